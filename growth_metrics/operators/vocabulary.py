@@ -1,0 +1,17 @@
+"""Guarded collection of the short lists that define columns and model terms."""
+
+from pyspark.sql import DataFrame, Row
+
+MAX_VOCABULARY = 100_000
+
+
+def collect_vocabulary(entries: DataFrame, what: str) -> list[Row]:
+    """Collect one row per action or channel, sorted.
+
+    These lists follow the product, not the number of customers. One that is absurdly long means
+    that a column holds the wrong data, so the job stops instead of filling memory or cutting it.
+    """
+    rows = entries.take(MAX_VOCABULARY + 1)
+    if len(rows) > MAX_VOCABULARY:
+        raise ValueError(f"The data has over {MAX_VOCABULARY:,} distinct {what}")
+    return sorted(rows)
