@@ -5,27 +5,13 @@ from pyspark.sql import functions as F
 
 from growth_metrics.definitions import UNKNOWN
 
-# The code points with the Unicode White_Space property, as inclusive ranges.
-WHITE_SPACE_RANGES = (
-    (0x0009, 0x000D),
-    (0x0020, 0x0020),
-    (0x0085, 0x0085),
-    (0x00A0, 0x00A0),
-    (0x1680, 0x1680),
-    (0x2000, 0x200A),
-    (0x2028, 0x2029),
-    (0x202F, 0x202F),
-    (0x205F, 0x205F),
-    (0x3000, 0x3000),
-)
-_WHITE_SPACE = "".join(
-    f"\\u{point:04X}" for first, last in WHITE_SPACE_RANGES for point in range(first, last + 1)
-)
+# Unicode white space at either end. The lookbehind keeps a long inner run from being rescanned.
+_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
 def channel_label_sql(column: str) -> str:
     """SQL text of :func:`normalize_channel`, for use in view definitions."""
-    trimmed = f"nullif(btrim({column}, '{_WHITE_SPACE}'), '')"
+    trimmed = f"nullif(regexp_replace({column}, r'{_OUTER_SPACE}', ''), '')"
     return f"coalesce(initcap({trimmed}), '{UNKNOWN}')"
 
 

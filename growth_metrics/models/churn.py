@@ -16,6 +16,7 @@ from growth_metrics.models.logistic import AdoptionModel
 from growth_metrics.operators.ranking import running_totals
 from growth_metrics.operators.retention import TENURE
 from growth_metrics.schemas import BIGINT, DOUBLE, STRING, schema_of
+from growth_metrics.sources.scratch import discarding_scratch
 from growth_metrics.sources.tables import local_table
 
 HOLDOUT_START = date(2025, 12, 1)
@@ -26,6 +27,7 @@ TRAINING_QUALITY = schema_of(training_rows=BIGINT, churned=BIGINT, train_auc=DOU
 HOLDOUT_QUALITY = schema_of(split=STRING, subscribers=BIGINT, churned=BIGINT, auc=DOUBLE)
 
 
+@discarding_scratch()
 def fit_churn_model(rows: DataFrame, snapshot: date = SNAPSHOT_DATE) -> AdoptionModel:
     """Fit the model with the study's settings."""
     return AdoptionModel.fit(count_profiles(rows), snapshot)
@@ -46,6 +48,7 @@ def score_subscribers(
     return scored.selectExpr("customerid", "unseen_channel", "probability AS churn_probability")
 
 
+@discarding_scratch()
 def training_quality(rows: DataFrame) -> DataFrame:
     """One row with the training size and the AUC of the model on its own training rows."""
     profiles = count_profiles(rows)
@@ -54,6 +57,7 @@ def training_quality(rows: DataFrame) -> DataFrame:
     return local_table(rows.sparkSession, [quality], TRAINING_QUALITY)
 
 
+@discarding_scratch()
 def holdout_quality(
     rows: DataFrame, holdout_start: date = HOLDOUT_START, snapshot: date = SNAPSHOT_DATE
 ) -> DataFrame:

@@ -30,7 +30,9 @@ logger = logging.getLogger(__name__)
 INVERSE_PENALTY = 1.0
 MAX_ITERATIONS = 5000
 
-TOLERANCE = 1e-8
+# Brings every coefficient within about 1e-6 of the optimum; rounding stalls a tighter search.
+TOLERANCE = 1e-7
+
 CHANNEL_PREFIX = "channel_"
 INTERCEPT = "intercept"
 

@@ -8,23 +8,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growth_metrics.concurrency import side_by_side
+from growth_metrics.functions.measures import total
 from growth_metrics.models.churn import CHURN_ODDS
 from growth_metrics.models.features import PROFILE_COLUMNS
-from growth_metrics.models.logistic import AdoptionModel
+from growth_metrics.models.logistic import TOLERANCE, AdoptionModel
 from growth_metrics.schemas import BIGINT, DOUBLE, INT, schema_of
-from growth_metrics.sources.scratch import materialize
+from growth_metrics.sources.scratch import discarding_scratch, materialize
 from growth_metrics.sources.tables import local_table
 
 RESAMPLES = 40
 SEED = 17
 
-# Far below the sampling noise that the refits measure, and reached in half the iterations.
-REFIT_TOLERANCE = 1e-5
+# Sampling noise shrinks with the root of the row count. A refit's tolerance is this much of that
+# root's inverse, which keeps the solver's error near 1% of the noise and saves iterations.
+REFIT_PRECISION = 0.05
 
 # P(X <= k) for X ~ Poisson(1), up to where the rest is below the resolution of a 32-bit hash.
 _POISSON_CDF = tuple(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
 
 
+@discarding_scratch()
 def odds_ratio_stability(
     rows: DataFrame, resamples: int = RESAMPLES, seed: int = SEED
 ) -> DataFrame:
@@ -38,10 +41,12 @@ def odds_ratio_stability(
         raise ValueError("A spread needs at least two resamples")
     spark = rows.sparkSession
     profiles = resampled_profiles(rows, resamples, seed)
+    (size,) = profiles.agg(total("rows_0")).first()
 
     def refit(resample: int) -> list[tuple[int, int, float]]:
         drawn = profiles.withColumn("row_count", F.col(f"rows_{resample}")).where("row_count > 0")
-        ratios = AdoptionModel.fit(drawn, tolerance=REFIT_TOLERANCE).odds_ratios()
+        tolerance = REFIT_PRECISION / math.sqrt(size + 1) if resample else TOLERANCE
+        ratios = AdoptionModel.fit(drawn, tolerance=tolerance).odds_ratios()
         return [(resample, action, ratio) for action, ratio in ratios.items()]
 
     results = side_by_side(spark, *(partial(refit, n) for n in range(resamples + 1)))

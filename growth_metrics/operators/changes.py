@@ -1,12 +1,12 @@
 """Applying changes to the raw tables: usage events to the totals, and updates to the customers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growth_metrics.functions.dates import utc_day
 from growth_metrics.functions.measures import non_negative
 from growth_metrics.operators.joins import known_ids, look_up
-from growth_metrics.schemas import CUSTOMER_UPDATES, CUSTOMERS
+from growth_metrics.schemas import CUSTOMER_UPDATES, CUSTOMERS, EVENTS, conform_schema
 
 ACCEPTED = "accepted"
 
@@ -16,13 +16,23 @@ REQUIRED_EVENT_COLUMNS = ("customerid", "action_type_id", "event_ts")
 USAGE_KEY = ("customerid", "action_type_id")
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Add each event's ``status`` and UTC ``event_date``, and raise a negative count to 0."""
+def event_status() -> Column:
+    """``accepted``, or ``missing_<column>`` for the first required column that an event lacks."""
     reasons = [F.when(F.isnull(name), f"missing_{name}") for name in REQUIRED_EVENT_COLUMNS]
+    return F.coalesce(*reasons, F.lit(ACCEPTED))
+
+
+def dated_events(events: DataFrame) -> DataFrame:
+    """Events in their canonical schema, with the UTC days on which they happened and arrived."""
+    days = {"event_date": utc_day("event_ts"), "received_date": utc_day("received_ts")}
+    return conform_schema(events, EVENTS).withColumns(days)
+
+
+def clean_events(events: DataFrame) -> DataFrame:
+    """Add each event's ``status``, and raise a negative count to 0 with a flag."""
     return events.withColumns(
         {
-            "status": F.coalesce(*reasons, F.lit(ACCEPTED)),
-            "event_date": utc_day("event_ts"),
+            "status": event_status(),
             "usage_count": non_negative("usage_count"),
             "dq_negative_usage": F.col("usage_count") < 0,
         }

@@ -14,7 +14,7 @@ from growth_metrics.operators.lift import (
 )
 from growth_metrics.operators.vocabulary import collect_vocabulary
 from growth_metrics.schemas import BIGINT, DOUBLE, INT, schema_of
-from growth_metrics.sources.scratch import materialize
+from growth_metrics.sources.scratch import discarding_scratch, materialize
 from growth_metrics.sources.tables import local_table
 
 SELECTION = schema_of(round_no=INT, action_type_id=BIGINT, adopters=BIGINT, lift=DOUBLE)
@@ -77,6 +77,7 @@ def adoption_lift_by_channel(customers: DataFrame, usage: DataFrame) -> DataFram
     )
 
 
+@discarding_scratch()
 def core_action_selection(customers: DataFrame, usage: DataFrame) -> DataFrame:
     """Greedy forward selection: keep adding the action that gives the whole set the highest lift.
 

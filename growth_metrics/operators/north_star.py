@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growth_metrics.functions.measures import total
+from growth_metrics.operators.reshaping import with_null_row
 
 PREVIEW_ROWS = 200
 
@@ -66,11 +67,13 @@ def north_star_figures(detail: DataFrame) -> DataFrame:
 
     A channel's ``subscribers`` are its rows with an id, while the overall figure counts all rows.
     """
-    cells = _cells(detail)
-    rates = [*_rates(detail), *_churn_split()]
-    channels = cells.groupBy("channel").agg(total("rows", "has_id").alias("subscribers"), *rates)
-    overall = cells.agg(total("rows").alias("subscribers"), *rates)
-    return channels.unionByName(overall, allowMissingColumns=True)
+    cells = _cells(detail).withColumn("channel", F.explode(F.array("channel", F.lit(None))))
+    subscribers = total("rows", F.col("has_id") | F.isnull("channel"))
+    return (
+        with_null_row(cells)
+        .groupBy("channel")
+        .agg(subscribers.alias("subscribers"), *_rates(detail), *_churn_split())
+    )
 
 
 def subscriber_preview(detail: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

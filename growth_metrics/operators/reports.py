@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growth_metrics.definitions import CORE_ACTIONS, DEFAULT_DEFINITIONS, MetricDefinitions
@@ -17,8 +17,7 @@ from growth_metrics.functions.measures import customers_where, median_days, tota
 from growth_metrics.operators.cleaning import unflagged_sql, valid_customers
 from growth_metrics.operators.joins import look_up
 from growth_metrics.operators.kpis import customer_milestones
-from growth_metrics.operators.reshaping import aggregate_to_rows
-from growth_metrics.sources.tables import local_table
+from growth_metrics.operators.reshaping import aggregate_to_rows, with_null_row
 
 # The windows, in days, that a review of the early-churn definition compares.
 SENSITIVITY_WINDOWS = (15, 30, 45)
@@ -208,10 +207,9 @@ def product_kpis(
             customers_where(F.col("subscribed") & F.col("core_adopted")).alias("adopters"),
         )
     )
-    listed = products.select("product_id", "product_name")
-    lines = listed.union(local_table(products.sparkSession, [(None, None)], listed.schema))
+    lines = with_null_row(products.select("product_id", "product_name"))
     return lines.join(counts, F.col("product_id").eqNullSafe(F.col("held_product")), "left").select(
-        *listed.columns,
+        *lines.columns,
         *(F.zeroifnull(n).alias(n) for n in ("customers", "subscribers", "churned_customers")),
         F.try_divide("subscribers", "customers").alias("conversion_rate"),
         F.try_divide("churned_customers", "subscribers").alias("churn_rate"),

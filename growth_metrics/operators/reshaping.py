@@ -1,4 +1,4 @@
-"""Helpers for reports that list one measure per row."""
+"""Helpers for giving reports their lines."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several tables with the same columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), tables)
+    """The rows of several tables, matched by column name; null where a table lacks a column."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def with_null_row(table: DataFrame) -> DataFrame:
+    """The table and one row of nulls, for a report's catch-all line that must always be there."""
+    return stack([table, table.sparkSession.range(0, 1, numPartitions=1).select()])
 
 
 def aggregate_to_rows(table: DataFrame, lines: Iterable[Column]) -> DataFrame:

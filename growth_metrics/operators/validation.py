@@ -14,6 +14,7 @@ from growth_metrics.operators.joins import known_ids
 from growth_metrics.operators.power_users import power_user_sensitivity
 from growth_metrics.operators.reshaping import aggregate_to_rows, stack
 from growth_metrics.schemas import DOUBLE, STRING, schema_of
+from growth_metrics.sources.scratch import discarding_scratch
 from growth_metrics.sources.tables import local_table
 
 # The columns of each KPI view that must lie between 0 and 1.
@@ -131,6 +132,7 @@ def check_rate_ranges(views: Mapping[str, DataFrame]) -> DataFrame:
     return ranges.withColumn("status", status(F.col("out_of_range_rates") == 0))
 
 
+@discarding_scratch()
 def validation_report(
     customers_raw: DataFrame,
     usage_raw: DataFrame,

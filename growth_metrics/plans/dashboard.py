@@ -1,7 +1,7 @@
 """The data behind the North Star dashboard. Spark aggregates; a front end only has to draw."""
 
 from collections.abc import Collection
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,49 +10,31 @@ from growth_metrics.plans.publishing import SUBSCRIBER_VIEW
 from growth_metrics.sources.catalog import qualified
 
 
+@dataclass(frozen=True)
 class Dashboard:
-    """Every panel for a selection of channels, all by default, from the published subscriber view.
+    """Three small, lazy tables that hold everything the dashboard shows.
 
-    Each panel is a small, lazy DataFrame. An empty selection is an error.
+    ``channel_options`` lists the channels to choose from, whatever is selected now. ``figures``
+    has the volume and every rate, per selected channel and overall. ``preview`` has the first 200
+    selected subscribers.
     """
 
-    def __init__(
-        self, spark: SparkSession, namespace: str, channels: Collection[str] | None = None
-    ) -> None:
-        self._subscribers = spark.table(qualified(namespace, SUBSCRIBER_VIEW))
-        self._selected = north_star.filter_channels(self._subscribers, channels)
-
-    @cached_property
-    def channel_options(self) -> DataFrame:
-        """The sorted channels to choose from, whatever is selected now."""
-        return north_star.channel_options(self._subscribers)
-
-    @cached_property
-    def figures(self) -> DataFrame:
-        """All rates in one table: a row per channel and an overall row."""
-        return north_star.north_star_figures(self._selected)
-
-    @cached_property
-    def headline(self) -> DataFrame:
-        """The North Star of the selection, with the rates that support it."""
-        return north_star.north_star_headline(self._selected)
-
-    @cached_property
-    def by_channel(self) -> DataFrame:
-        """Each selected channel against the selection as a whole."""
-        return north_star.north_star_by_channel(self._selected)
-
-    @cached_property
-    def volume(self) -> DataFrame:
-        """Subscribers per selected channel."""
-        return north_star.subscriber_volume_by_channel(self._selected)
-
-    @cached_property
-    def by_churn(self) -> DataFrame:
-        """The North Star of churned and of retained subscribers."""
-        return north_star.north_star_by_churn(self._selected)
-
-    @cached_property
-    def preview(self) -> DataFrame:
-        """The first 200 selected subscribers."""
-        return north_star.subscriber_preview(self._selected)
+    channel_options: DataFrame
+    figures: DataFrame
+    preview: DataFrame
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, namespace: str, channels: Collection[str] | None = None
+    ) -> "Dashboard":
+        """From the namespace's published subscriber view, for the selected channels or for all.
+
+        An empty selection is an error.
+        """
+        subscribers = spark.table(qualified(namespace, SUBSCRIBER_VIEW))
+        selected = north_star.filter_channels(subscribers, channels)
+        return cls(
+            north_star.channel_options(subscribers),
+            north_star.north_star_figures(selected),
+            north_star.subscriber_preview(selected),
+        )

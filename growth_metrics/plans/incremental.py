@@ -1,7 +1,7 @@
 """Stored tables that take in batches of events or updates, so that no full reload is needed.
 
-Each class keeps its tables under the folder ``store``. A batch costs in proportion to its own
-size, and giving the same input again, after a stop or by mistake, changes nothing.
+Each class keeps its tables under the folder ``store``. A batch writes only its own changes,
+and giving the same input again, after a stop or by mistake, changes nothing.
 """
 
 from itertools import pairwise
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.concurrency import side_by_side
-from growth_metrics.functions.dates import utc_day
 from growth_metrics.operators import activity, changes
 from growth_metrics.schemas import (
     BIGINT,
@@ -37,7 +36,14 @@ CLEAN_EVENTS = schema_of(
     dq_negative_usage=BOOLEAN,
     dq_unknown_customer=BOOLEAN,
 )
-RECEIVED_EVENTS = schema_of(EVENTS, received_date=DATE)
+MERGED_EVENTS = schema_of(
+    event_id=BIGINT,
+    customerid=BIGINT,
+    action_type_id=BIGINT,
+    usage_count=BIGINT,
+    event_ts=TIMESTAMP,
+    received_date=DATE,
+)
 USAGE_TOTALS = schema_of(USAGE, merged_events=BIGINT, last_event_ts=TIMESTAMP, is_new=BOOLEAN)
 DAILY_SKETCHES = schema_of(activity_date=DATE, users=BINARY)
 
@@ -54,17 +60,17 @@ class EventStore:
 
         Stops before storing anything if ``events`` lacks a column of the event schema.
         """
-        cleaned = changes.clean_events(with_received_date(events))
-        usable = F.col("status") == changes.ACCEPTED
+        dated = changes.dated_events(events)
+        usable = changes.event_status() == changes.ACCEPTED
 
         def add(table: EventTable, rows: DataFrame) -> None:
             flagged = changes.flag_unknown_customers(table.unseen(rows), customers_raw)
-            table.append(table.batches.next_batch_id(), flagged)
+            table.append(table.batches.next_batch_id(), changes.clean_events(flagged))
 
         side_by_side(
             events.sparkSession,
-            lambda: add(self.accepted, cleaned.where(usable)),
-            lambda: add(self.quarantine, cleaned.where(~usable)),
+            lambda: add(self.accepted, dated.where(usable)),
+            lambda: add(self.quarantine, dated.where(~usable)),
         )
 
     def read(self) -> DataFrame:
@@ -79,7 +85,7 @@ class UsageTotals:
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        self.seen = EventTable(spark, f"{store}/merged_events", RECEIVED_EVENTS, "received_date")
+        self.seen = EventTable(spark, f"{store}/merged_events", MERGED_EVENTS, "received_date")
         self.totals = BatchTable(spark, f"{store}/totals", USAGE_TOTALS, changes.add_up_totals)
 
     def open(self, usage_raw: DataFrame) -> None:
@@ -88,7 +94,7 @@ class UsageTotals:
 
     def merge(self, events: DataFrame) -> None:
         """Add the events not merged before, updating known pairs and inserting new ones."""
-        self.seen.admit(self.seen.batches.next_batch_id(), with_received_date(events))
+        self.seen.admit(self.seen.batches.next_batch_id(), changes.dated_events(events))
         # Usually just this batch, but also one that a stopped run admitted without adding it.
         for batch_id in range(self.totals.next_batch_id(), self.seen.batches.next_batch_id()):
             self.totals.append(batch_id, changes.event_totals(self.seen.read_batch(batch_id)))
@@ -137,11 +143,6 @@ class ActivitySketches:
         return activity.estimate_active_users(self.days.read())
 
 
-def with_received_date(events: DataFrame) -> DataFrame:
-    """Events in their canonical schema, plus the UTC day on which they were received."""
-    return conform_schema(events, EVENTS).withColumn("received_date", utc_day("received_ts"))
-
-
 def deliveries(events: DataFrame, count: int) -> list[DataFrame]:
     """Cut a backlog of events into ``count`` equal spans of arrival time, which hold all of it."""
     arrival = F.unix_micros("received_ts")

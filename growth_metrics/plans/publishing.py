@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from growth_metrics.definitions import DEFAULT_DEFINITIONS, MetricDefinitions
 from growth_metrics.operators import view_sql
 from growth_metrics.operators.reshaping import stack
-from growth_metrics.sources.catalog import point_table_at, qualified, replace_view
+from growth_metrics.sources.catalog import create_namespace, point_table_at, qualified, replace_view
 from growth_metrics.sources.tables import read_table, table_path
 
 RAW_TABLES = ("customers_raw", "usage_raw")
@@ -36,7 +36,8 @@ def view_queries(
 
 
 def attach_raw_tables(spark: SparkSession, namespace: str, data_dir: str) -> None:
-    """Use raw tables that already lie in ``data_dir`` as those of an existing namespace."""
+    """Use raw tables that already lie in ``data_dir`` as those of a namespace, uncopied."""
+    create_namespace(spark, namespace)
     for name in RAW_TABLES:
         schema = read_table(spark, data_dir, name).schema
         point_table_at(spark, namespace, name, table_path(data_dir, name), schema)

@@ -1,6 +1,9 @@
-"""The warehouse refresh: from the two CSV exports to stored tables, published views and checks."""
+"""The warehouse refresh: from the two CSV exports to stored tables, published views and checks.
 
-from dataclasses import dataclass, replace
+Next to each raw table, ``<table>_files`` reports on the files of its last load, refused or not.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +11,9 @@ from growth_metrics.concurrency import side_by_side
 from growth_metrics.definitions import DEFAULT_DEFINITIONS, MetricDefinitions
 from growth_metrics.operators.validation import validation_checks
 from growth_metrics.plans.publishing import publish_views
-from growth_metrics.sources.catalog import create_namespace, replace_table
+from growth_metrics.sources.catalog import replace_table
 from growth_metrics.sources.csv_exports import Export, read_customers_csv, read_usage_csv
+from growth_metrics.sources.scratch import discarding_scratch
 
 
 @dataclass(frozen=True)
@@ -22,16 +26,19 @@ class Refresh:
     checks: DataFrame
 
 
+@discarding_scratch()
 def load_customers(spark: SparkSession, path: str, namespace: str) -> Export:
     """Replace ``customers_raw`` with the sound files under ``path``; returns the stored rows."""
     return _store(read_customers_csv(spark, path), namespace, "customers_raw")
 
 
+@discarding_scratch()
 def load_usage(spark: SparkSession, path: str, namespace: str) -> Export:
     """Replace ``usage_raw`` with the sound files under ``path``; returns the stored rows."""
     return _store(read_usage_csv(spark, path), namespace, "usage_raw")
 
 
+@discarding_scratch()
 def refresh(
     spark: SparkSession,
     customers_path: str,
@@ -45,7 +52,6 @@ def refresh(
     read before either table is replaced, so a missing one leaves the warehouse as it was. Every
     step replaces its output whole, so a stopped run is repaired by running it again.
     """
-    create_namespace(spark, namespace)
     customer_export, usage_export = side_by_side(
         spark,
         lambda: read_customers_csv(spark, customers_path),
@@ -61,4 +67,9 @@ def refresh(
 
 
 def _store(export: Export, namespace: str, table: str) -> Export:
-    return replace(export, rows=replace_table(export.rows, namespace, table))
+    rows, files = side_by_side(
+        export.rows.sparkSession,
+        lambda: replace_table(export.rows, namespace, table),
+        lambda: replace_table(export.files, namespace, f"{table}_files"),
+    )
+    return Export(rows, files)

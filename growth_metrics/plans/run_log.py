@@ -15,6 +15,7 @@ from growth_metrics.definitions import DEFAULT_DEFINITIONS, MetricDefinitions
 from growth_metrics.functions.measures import FAIL
 from growth_metrics.operators.cleaning import clean_customers, clean_usage
 from growth_metrics.operators.reports import executive_kpi_summary
+from growth_metrics.operators.reshaping import stack
 from growth_metrics.operators.validation import (
     DEFAULT_TOLERANCES,
     REPORT,
@@ -102,8 +103,7 @@ class RunLog:
             [("definition", name, str(setting)) for name, setting in settings.items()],
             schema_of(section=STRING, metric=STRING, detail=STRING),
         )
-        entries = verdicts.unionByName(headlines, allowMissingColumns=True)
-        entries = entries.unionByName(in_force, allowMissingColumns=True)
+        entries = stack([headlines, verdicts, in_force])
         _append(self.entries, entries.withColumn("run_date", F.lit(run_date)))
 
     def history(self) -> DataFrame:

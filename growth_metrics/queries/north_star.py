@@ -48,7 +48,7 @@ def north_star_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = inputs.namespace(spark, data_dir, "dashboard")
     publishing.attach_raw_tables(spark, namespace, data_dir)
     publishing.publish_views(spark, namespace)
-    return Dashboard(spark, namespace).figures
+    return Dashboard.read(spark, namespace).figures
 
 
 NORTH_STAR_DASHBOARD_SQL = f"""

@@ -132,9 +132,11 @@ class BatchTable:
         return [folder.path for folder in committed if needed and folder < needed[0]]
 
     def _committed(self) -> list[_Folder]:
-        markers = find_paths(self.spark, self.path, "batch_id=*/write=*/_SUCCESS")
+        """In order, with one folder per batch and kind even if two attempts both got through."""
+        markers = sorted(find_paths(self.spark, self.path, "batch_id=*/write=*/_SUCCESS"))
         matches = map(_COMMIT.fullmatch, markers)
-        return sorted(_Folder(int(m["batch_id"]), m["kind"] == "whole", m["path"]) for m in matches)
+        paths = {(int(m["batch_id"]), m["kind"] == "whole"): m["path"] for m in matches}
+        return sorted(_Folder(*batch, path) for batch, path in paths.items())
 
     def _current(self, before: int | None = None) -> list[_Folder]:
         """The last whole copy, if there is one, and the batches after it."""

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,8 +34,8 @@ def replace_table(frame: DataFrame, namespace: str, name: str) -> DataFrame:
     spark = frame.sparkSession
     table = qualified(namespace, name)
     create_namespace(spark, namespace)
-    home = spark.sql(f"DESCRIBE NAMESPACE {qualified(namespace)}").collect()
-    folder = f"{dict(home)['Location']}/{name}_loads/{uuid.uuid4().hex}"
+    home = unquote(spark.catalog.getDatabase(qualified(namespace)).locationUri)
+    folder = f"{home}/{name}_loads/{uuid.uuid4().hex}"
     frame.write.parquet(folder)
     point_table_at(spark, namespace, name, folder, frame.schema)
     return spark.table(table)

@@ -18,7 +18,7 @@ from growth_metrics.functions.csv_fields import parse_as, split_fields, unquote
 from growth_metrics.functions.measures import status
 from growth_metrics.schemas import BIGINT, CUSTOMERS, STRING, USAGE, schema_of
 from growth_metrics.sources.scratch import materialize
-from growth_metrics.sources.text_files import read_lines
+from growth_metrics.sources.text_files import number_lines, scan_text
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +35,8 @@ FILE_REPORT = schema_of(
     refusal=STRING,
 )
 
+_IS_DATA = "line_no != 1 AND NOT is_empty"
+
 
 @dataclass(frozen=True)
 class Export:
@@ -54,12 +56,12 @@ class Export:
 
 def read_customers_csv(spark: SparkSession, path: str) -> Export:
     """Read customer files strictly. Header names vary between exports, so position counts."""
-    return read_by_position(read_lines(spark, path), CUSTOMERS)
+    return read_by_position(scan_text(spark.read, path), CUSTOMERS)
 
 
 def read_usage_csv(spark: SparkSession, path: str) -> Export:
     """Read usage files strictly, binding their three integers by position."""
-    return read_by_position(read_lines(spark, path), USAGE)
+    return read_by_position(scan_text(spark.read, path), USAGE)
 
 
 def read_customers_lenient(spark: SparkSession, path: str) -> Export:
@@ -68,48 +70,47 @@ def read_customers_lenient(spark: SparkSession, path: str) -> Export:
     An unreadable cancellation date becomes null instead of refusing the file, and a missing
     channel becomes ``Unknown``. Other channels stay exactly as written.
     """
-    export = read_by_position(read_lines(spark, path), CUSTOMERS, lenient={"cancel_date"})
+    export = read_by_position(scan_text(spark.read, path), CUSTOMERS, lenient={"cancel_date"})
     return replace(export, rows=export.rows.fillna({"channel": UNKNOWN}))
 
 
 def read_usage_by_header(spark: SparkSession, path: str) -> Export:
     """Read usage files by their own headers, in any column order, dropping extra columns."""
-    return read_by_header(read_lines(spark, path), USAGE, USAGE_HEADER_ALIASES)
+    return read_by_header(scan_text(spark.read, path), USAGE, USAGE_HEADER_ALIASES)
 
 
 def read_by_position(
-    lines: DataFrame, schema: T.StructType, lenient: Collection[str] = ()
+    scanned: DataFrame, schema: T.StructType, lenient: Collection[str] = ()
 ) -> Export:
-    """Bind the fields of numbered lines to ``schema`` in order, whatever the header says.
+    """Bind the fields of lines from ``scan_text`` to ``schema`` in order, whatever the header says.
 
     An unreadable value in a ``lenient`` column becomes null and doesn't refuse its file.
     """
-    return _accept_sound_files(_parse_by_position(lines, schema, lenient), schema)
+    return _accept_sound_files(number_lines(_parse_by_position(scanned, schema, lenient)), schema)
 
 
-def read_by_header(lines: DataFrame, schema: T.StructType, aliases: Mapping[str, str]) -> Export:
-    """Bind the fields of numbered lines to ``schema`` by the names in each file's first line.
+def read_by_header(scanned: DataFrame, schema: T.StructType, aliases: Mapping[str, str]) -> Export:
+    """Bind the fields of lines from ``scan_text`` to ``schema`` by the names in each file's header.
 
     A file is refused unless its header names every column exactly once.
     """
+    lines = number_lines(scanned)
     header = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "")
     names = F.transform(split_fields(header), lambda field: _canonical(unquote(field), aliases))
+    places = [(F.array_position("names", name) - 1).cast("int") for name in schema.names]
     layouts = (
         lines.where(F.col("line_no") == 1)
         .select("file_name", names.alias("names"))
         .select(
             "file_name",
             F.array_size("names").alias("width"),
-            F.array(*(F.array_position("names", name) - 1 for name in schema.names))
-            .cast("array<int>")
-            .alias("positions"),
+            F.array(*places).alias("places"),
             _header_faults(F.col("names"), schema).alias("header_faults"),
         )
     )
-    headed = lines.join(materialize(layouts, "headers"), "file_name", "left")
-    headed = headed.fillna({"header_faults": "no header"})
-    positions = [F.col("positions")[index] for index in range(len(schema))]
-    return _accept_sound_files(_parse(headed, schema, positions, F.col("width")), schema)
+    laid_out = lines.join(materialize(layouts, "headers"), "file_name", "left")
+    parsed = _parse(laid_out.fillna({"header_faults": "no header"}), schema)
+    return _accept_sound_files(materialize(parsed, "parsed-lines"), schema)
 
 
 def audit_by_position(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -120,43 +121,39 @@ def audit_by_position(lines: DataFrame, schema: T.StructType) -> DataFrame:
 def _parse_by_position(
     lines: DataFrame, schema: T.StructType, lenient: Collection[str] = ()
 ) -> DataFrame:
-    positions = [F.lit(index) for index in range(len(schema))]
-    lines = lines.withColumn("header_faults", F.lit(""))
-    return _parse(lines, schema, positions, F.lit(len(schema)), lenient)
+    layout = {"width": len(schema), "places": list(range(len(schema))), "header_faults": ""}
+    return _parse(lines.withColumns({k: F.lit(v) for k, v in layout.items()}), schema, lenient)
 
 
-def _parse(
-    lines: DataFrame,
-    schema: T.StructType,
-    positions: list[Column],
-    width: Column,
-    lenient: Collection[str] = (),
-) -> DataFrame:
-    """Add the typed columns of ``schema`` to every line, with ``is_data`` and ``is_malformed``."""
+def _parse(lines: DataFrame, schema: T.StructType, lenient: Collection[str] = ()) -> DataFrame:
+    """Turn ``line_text`` into the typed columns of ``schema``, plus ``is_empty`` and ``is_sound``.
+
+    Each line comes with its file's ``width`` and with the ``places`` of the wanted fields.
+    """
     texts = {
-        f"{name}_text": unquote(F.get("fields", position))
-        for name, position in zip(schema.names, positions, strict=True)
+        f"{name}_text": unquote(F.get("fields", F.col("places")[index]))
+        for index, name in enumerate(schema.names)
     }
     values = {f.name: parse_as(F.col(f"{f.name}_text"), f.dataType) for f in schema}
-
-    is_data = (F.col("line_no") != 1) & (F.col("line_text") != "")
-    sound = F.array_size("fields").eqNullSafe(width)
+    is_sound = F.array_size("fields").eqNullSafe(F.col("width"))
     for name in schema.names:
         if name not in lenient:
-            sound &= F.col(name).isNotNull() | F.col(f"{name}_text").isNull()
+            is_sound &= F.isnotnull(name) | F.isnull(f"{name}_text")
     return (
         lines.withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(texts)
         .withColumns(values)
-        .withColumns({"is_data": is_data, "is_malformed": is_data & ~sound})
+        .withColumns({"is_empty": F.col("line_text") == "", "is_sound": is_sound})
+        .drop("line_text", "width", "places", "fields", *texts)
     )
 
 
 def _report(parsed: DataFrame) -> DataFrame:
+    is_malformed = F.expr(f"{_IS_DATA} AND NOT is_sound")
     counts = parsed.groupBy("file_name", "header_faults").agg(
-        F.count_if("is_data").alias("data_lines"),
-        F.count_if("is_malformed").alias("malformed_lines"),
-        F.min(F.when(F.col("is_malformed"), F.col("line_no"))).alias("first_malformed_line"),
+        F.count_if(F.expr(_IS_DATA)).alias("data_lines"),
+        F.count_if(is_malformed).alias("malformed_lines"),
+        F.min(F.when(is_malformed, F.col("line_no"))).alias("first_malformed_line"),
     )
     line_faults = F.format_string(
         "%d malformed line(s), the first at line %d", "malformed_lines", "first_malformed_line"
@@ -170,8 +167,8 @@ def _report(parsed: DataFrame) -> DataFrame:
 
 
 def _accept_sound_files(parsed: DataFrame, schema: T.StructType) -> Export:
-    """Judge every file, log the refused ones and keep the data lines of the others."""
-    everything = Export(parsed.where("is_data"), materialize(_report(parsed), "file-report"))
+    """Judge every file from its stored, parsed lines; log the refused and keep the others' rows."""
+    everything = Export(parsed.where(_IS_DATA), materialize(_report(parsed), "file-report"))
     for file_name, refusal in everything.refused.select("file_name", "refusal").toLocalIterator():
         logger.warning("Refused %s: %s", file_name, refusal)
     rows = everything.rows.join(everything.refused, "file_name", "left_anti")

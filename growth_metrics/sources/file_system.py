@@ -1,23 +1,25 @@
-"""Path lookups through Hadoop's file system API, so that they work wherever Spark can read."""
+"""Path lookups through Hadoop's file system API, which reaches wherever Spark can read."""
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` in full, with its scheme, as Spark's readers and writers would resolve it."""
-    location, file_system = _resolve(spark, path)
+    location, file_system = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern; none if the folder doesn't exist."""
     literal_folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", folder)
-    location, file_system = _resolve(spark, f"{literal_folder}/{pattern}")
+    location, file_system = resolve(spark, f"{literal_folder}/{pattern}")
     return [match.getPath().toString() for match in file_system.globStatus(location) or ()]
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop path object for ``path``, and its file system."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location, location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

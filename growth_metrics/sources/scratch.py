@@ -3,11 +3,18 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growth_metrics.sources.file_system import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's place in the folder that the session names in ``spark.checkpoint.dir``.
@@ -36,10 +43,25 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
+    if cleanup := _cleanup.get():
+        own_folder, file_system = resolve(spark, path)
+        cleanup.callback(file_system.delete, own_folder, True)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` wrote inside, and nothing else.
+
+    For steps whose results are stored or collected by then. It also works as a decorator.
+    Elsewhere the tables stay, because a returned DataFrame may still have to read them.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 @functools.cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="growth-metrics-")

@@ -4,22 +4,17 @@ A file is either a plain file or, when it is too long for one task to write, a f
 consecutive pieces laid out as ``<file>/first_line=<n>/<piece>``. Both are read in parallel splits.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from growth_metrics.sources.scratch import materialize
 
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 500_000
 
 _PIECE_SUFFIX = r"/first_line=([0-9]+)/[^/]+$"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a file, or of every file under a folder or pattern."""
-    return number_lines(scan_text(spark.read, path))
-
-
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Each line, without its LF or CRLF ending, with the file and split that it was read from."""
     text = reader.text(str(path), lineSep="\n", recursiveFileLookup=True)
@@ -34,11 +29,11 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the output of :func:`scan_text` from 1 within each file, without sorting any file.
+    """Give each row of :func:`scan_text`, or of a projection of it, its file and line number.
 
-    A task reads a split in order, so a line's number is its position in the split plus the
-    sizes of the splits before it. Positions hold only for one scan, which is why they are stored.
-    That also makes validation and loading see the same text if a file is replaced meanwhile.
+    A task reads a split in order, so a line's number is its position in the split plus the sizes
+    of the splits before it, and no file has to be sorted. Positions hold only for one scan, which
+    is why the rows are stored. All later steps then see the same lines, even if a file changes.
     """
     split = ["file_path", "file_block_start"]
     lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()), "lines")
@@ -55,8 +50,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
             (first_line - F.col("first_position")).alias("shift"),
         )
     )
+    content = scanned.drop(*split).columns
     return lines.join(materialize(splits, "splits"), split).select(
-        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
+        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), *content
     )
 
 

@@ -10,6 +10,7 @@ from growth_metrics.definitions import SNAPSHOT_DATE
 from growth_metrics.functions.dates import SECONDS_PER_HOUR, more_than_hours_apart
 from growth_metrics.operators.activity import active_events
 from growth_metrics.operators.joins import of_customers_in
+from growth_metrics.operators.reshaping import stack
 from growth_metrics.schemas import BIGINT, DATE, EVENTS, TIMESTAMP, schema_of
 from growth_metrics.sources.batch_table import BatchTable, add_up, latest_batch_wins
 from growth_metrics.sources.event_table import EventTable
@@ -21,6 +22,9 @@ QUIET_AFTER_HOURS = 30 * 24
 SNAPSHOT_TIME = datetime.combine(SNAPSHOT_DATE, time.min, UTC)
 
 DATED_EVENTS = schema_of(EVENTS, activity_date=DATE)
+COUNTED_EVENTS = schema_of(
+    event_id=BIGINT, customerid=BIGINT, usage_count=BIGINT, activity_date=DATE
+)
 DAILY_FIGURES = schema_of(
     activity_date=DATE, active_users=BIGINT, total_usage=BIGINT, late_events=BIGINT
 )
@@ -41,7 +45,7 @@ class DailyActiveUsers(StreamingJob):
     ) -> None:
         super().__init__(store)
         self.late_after_hours = late_after_hours
-        self.timely = EventTable(spark, f"{store}/timely_events", DATED_EVENTS, "activity_date")
+        self.timely = EventTable(spark, f"{store}/timely_events", COUNTED_EVENTS, "activity_date")
         self.late = EventTable(spark, f"{store}/late_events", DATED_EVENTS, "activity_date")
         by_day = add_up(DAILY_FIGURES, "activity_date")
         self.days = BatchTable(spark, f"{store}/days", DAILY_FIGURES, by_day)
@@ -59,12 +63,12 @@ class DailyActiveUsers(StreamingJob):
         visit = ["activity_date", "customerid"]
         counted = self.timely.read_days_of(timely, before=batch_id).select(visit).distinct()
         new_visits = timely.select(visit).distinct().join(counted, visit, "left_anti")
-        changes = (
-            new_visits.withColumn("active_users", F.lit(1))
-            .unionByName(timely.withColumnRenamed("usage_count", "total_usage"), True)
-            .unionByName(late.withColumn("late_events", F.lit(1)), True)
-        )
-        self.days.append(batch_id, self.days.merge(changes))
+        changes = [
+            new_visits.withColumn("active_users", F.lit(1)),
+            timely.withColumnRenamed("usage_count", "total_usage"),
+            late.withColumn("late_events", F.lit(1)),
+        ]
+        self.days.append(batch_id, self.days.merge(stack(changes)))
 
     def read(self) -> DataFrame:
         return self.days.read()

@@ -35,6 +35,11 @@ class LiveChurn(StreamingJob):
         opening = _contributions(self.customers.read(before=OPENING_BATCH + 1), sign=1)
         self.figures.append(OPENING_BATCH, self.figures.merge(opening))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        if not self.figures.has_batch(OPENING_BATCH):
+            raise RuntimeError("Call open() with the customers before starting the stream")
+        return stream
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.customers.upsert(batch, batch_id)
         mentioned = of_customers_in(self.customers.versions.read_batch(batch_id))

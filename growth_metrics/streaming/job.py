@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from growth_metrics.sources.scratch import discarding_scratch
+
 
 class StreamingJob(ABC):
     """Keeps tables under the folder ``store`` current from a stream.
@@ -40,7 +42,7 @@ class StreamingJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store}/checkpoint")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(discarding_scratch()(self.apply_batch))
             .trigger(**trigger)
             .start()
         )

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.functions.measures import non_negative, total
+from growth_metrics.operators.reshaping import stack
 from growth_metrics.plans.incremental import UsageTotals
 from growth_metrics.schemas import BIGINT, USAGE, schema_of
 from growth_metrics.sources.batch_table import BatchTable
 from growth_metrics.sources.csv_exports import FILE_REPORT, read_by_position
 from growth_metrics.sources.tables import file_stream
-from growth_metrics.sources.text_files import number_lines, scan_text
+from growth_metrics.sources.text_files import scan_text
 from growth_metrics.streaming.job import StreamingJob
 
 ADOPTERS = schema_of(customerid=BIGINT, action_type_id=BIGINT)
@@ -40,7 +41,7 @@ class UsageFileLoader(StreamingJob):
         self.figures = BatchTable(spark, f"{store}/figures", ACTION_FIGURES, _add_up_figures)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        export = read_by_position(number_lines(batch), USAGE)
+        export = read_by_position(batch, USAGE)
         self.files.append(batch_id, export.files)
         self.rows.append(batch_id, export.rows)
         rows = self.rows.read_batch(batch_id)
@@ -53,8 +54,7 @@ class UsageFileLoader(StreamingJob):
             {"usage_rows": F.lit(1), "total_usage": non_negative("total_usage")}
         )
         won = self.adopters.read_batch(batch_id).withColumn("adopting_customers", F.lit(1))
-        changes = loaded.unionByName(won, allowMissingColumns=True)
-        self.figures.append(batch_id, _add_up_figures(changes))
+        self.figures.append(batch_id, _add_up_figures(stack([loaded, won])))
 
     def read(self) -> DataFrame:
         return self.figures.read()

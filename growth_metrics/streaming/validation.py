@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.functions.measures import FAIL, status
+from growth_metrics.operators.changes import dated_events
 from growth_metrics.operators.joins import known_ids
+from growth_metrics.operators.reshaping import stack
 from growth_metrics.operators.validation import DEFAULT_TOLERANCES, Tolerances
-from growth_metrics.plans.incremental import with_received_date
 from growth_metrics.schemas import BIGINT, BOOLEAN, DATE, STRING, schema_of
 from growth_metrics.sources.batch_table import BatchTable, add_up, latest_batch_wins
 from growth_metrics.sources.event_table import EventTable
 from growth_metrics.streaming.job import StreamingJob
 
+CHECKED_COLUMNS = ("customerid", "action_type_id", "usage_count")
+
 EVENT_IDS = schema_of(event_id=BIGINT, received_date=DATE)
 COUNTS = schema_of(
     received_date=DATE,
@@ -49,17 +52,14 @@ class DeliveryValidation(StreamingJob):
         self.notices = BatchTable(spark, f"{store}/notifications", NOTICES, by_day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_received_date(stream).drop("product_id", "event_ts", "received_ts")
+        return dated_events(stream).select(*EVENT_IDS.names, *CHECKED_COLUMNS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         first_copies = self.seen.admit(batch_id, batch.select(EVENT_IDS.names))
         earlier = self.outcomes.read(before=batch_id)
-        changes = (
-            self._count(batch)
-            .unionByName(first_copies.withColumn("repeated_rows", F.lit(-1)), True)
-            .unionByName(earlier, True)
-        )
-        self.outcomes.append(batch_id, self._judge(add_up(COUNTS, "received_date")(changes)))
+        not_repeats = first_copies.withColumn("repeated_rows", F.lit(-1))
+        counts = add_up(COUNTS, "received_date")(stack([earlier, self._count(batch), not_repeats]))
+        self.outcomes.append(batch_id, self._judge(counts))
 
         fails = F.col("status") == FAIL
         failed_before = earlier.select("received_date", fails.alias("failed_before"))
@@ -83,14 +83,13 @@ class DeliveryValidation(StreamingJob):
     def _count(self, batch: DataFrame) -> DataFrame:
         """A batch's counts per day and id. Every row is a repeat until its first copy is found."""
         rows = F.count("*")
-        nullable = ("customerid", "action_type_id", "usage_count")
         unmatched = F.isnotnull("customerid") & F.isnull("known")
         return (
             batch.groupBy("received_date", "customerid")
             .agg(
                 rows.alias("total_rows"),
                 rows.alias("repeated_rows"),
-                *((rows - F.count(name)).alias(f"null_{name}") for name in nullable),
+                *((rows - F.count(name)).alias(f"null_{name}") for name in CHECKED_COLUMNS),
             )
             .join(known_ids(self.customers_raw), "customerid", "left")
             .withColumn("unmatched_rows", F.when(unmatched, F.col("total_rows")))
