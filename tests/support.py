@@ -1,18 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+import inspect
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from growth_metrics.schemas import TABLES
+from growth_metrics.sources.batch_table import BatchTable
 
 
 def sample_data(scale: str) -> str:
@@ -28,6 +34,25 @@ def moment(text: str | None) -> datetime | None:
     return datetime.fromisoformat(text).replace(tzinfo=UTC) if text else None
 
 
+def customer(customerid, signup="2025-01-01", channel="PPC", subscribed=None, cancelled=None):
+    """A row of ``customers_raw``."""
+    return customerid, day(signup), channel, day(subscribed), day(cancelled)
+
+
+def event(event_id, customerid, happened, action=1, count=1, received=None, product=None):
+    """A row of ``usage_events``, received at once unless told otherwise."""
+    times = moment(happened), moment(received or happened)
+    return event_id, customerid, action, product, count, *times
+
+
+def write_csv(path: Path, header: str, rows: Iterable[Sequence]) -> str:
+    """Write rows that need no quoting as a CSV file."""
+    lines = (",".join("" if value is None else str(value) for value in row) for row in rows)
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join([header, *lines]) + "\n", encoding="utf-8")
+    return str(path)
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     schema = to_arrow_schema(TABLES[name])
     return pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
@@ -52,6 +77,32 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_of(query: Callable) -> str | None:
+    """The DuckDB statement that stands beside a query, if it has one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+def run_ahead(steps: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
+    """Run many small Spark jobs side by side. Each failure is raised where its result is read."""
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(step) for key, step in steps.items()}
+
+
+@contextmanager
+def stopping_before_write_to(table_folder: str) -> Iterator[None]:
+    """Expect the enclosed job to die just as it is about to write to the named stored table."""
+    append = BatchTable.append
+
+    def stop_or_append(table: BatchTable, batch_id: int, rows: DataFrame) -> None:
+        if table.path.endswith(f"/{table_folder}"):
+            raise ConnectionError("stopped on purpose")
+        append(table, batch_id, rows)
+
+    with patch.object(BatchTable, "append", stop_or_append):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Plain tuples. Going through Arrow keeps timestamps in UTC."""
     if isinstance(result, DataFrame):
@@ -61,6 +112,17 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return [tuple(map(_in_utc, row)) for row in result]
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan by which a DataFrame ran, without the drafts of adaptive execution."""
+    kept, draft_depth = [], None
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if draft_depth is None or depth <= draft_depth:
+            draft_depth = depth if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
+
+
 def only_row(result: DataFrame) -> dict:
     (row,) = result.collect()
     return row.asDict()
