@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             logger.info("Wrote %s/%s", args.output, name)
         else:
             print(name)
-            table.show(args.rows, truncate=40)
+            table.show(args.rows, truncate=120)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:

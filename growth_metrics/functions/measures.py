@@ -1,5 +1,6 @@
 """Small measures that many metrics are made of."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -46,6 +47,11 @@ def latest_of_all(moments: Sequence[Column]) -> Column:
     return F.when(F.forall(everything, F.isnotnull), F.array_max(everything))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested Python value as one literal, where ``lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def status(passed: Column) -> Column:
     """``PASS`` where the condition holds; ``FAIL`` where it doesn't or can't be judged."""
     return F.when(passed, PASS).otherwise(FAIL)

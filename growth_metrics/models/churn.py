@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from growth_metrics.definitions import SNAPSHOT_DATE
 from growth_metrics.functions.measures import total
 from growth_metrics.models.features import churn_rows, conversion_rows, count_profiles, trainable
+from growth_metrics.models.fitting import DEFAULT_FIT, FitSettings
 from growth_metrics.models.logistic import AdoptionModel
 from growth_metrics.operators.ranking import running_totals
 from growth_metrics.operators.retention import TENURE
@@ -28,9 +29,11 @@ HOLDOUT_QUALITY = schema_of(split=STRING, subscribers=BIGINT, churned=BIGINT, au
 
 
 @discarding_scratch()
-def fit_churn_model(rows: DataFrame, snapshot: date = SNAPSHOT_DATE) -> AdoptionModel:
-    """Fit the model with the study's settings."""
-    return AdoptionModel.fit(count_profiles(rows), snapshot)
+def fit_churn_model(
+    rows: DataFrame, snapshot: date = SNAPSHOT_DATE, settings: FitSettings = DEFAULT_FIT
+) -> AdoptionModel:
+    """Fit the model of churn on labelled rows whose tenure runs to ``snapshot``."""
+    return AdoptionModel.fit(count_profiles(rows), snapshot, settings)
 
 
 def score_churn(model: AdoptionModel, rows: DataFrame) -> DataFrame:

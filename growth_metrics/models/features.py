@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growth_metrics.concurrency import side_by_side
 from growth_metrics.definitions import SNAPSHOT_DATE, UNKNOWN
-from growth_metrics.functions.measures import total
+from growth_metrics.functions.measures import constant, total
 from growth_metrics.operators.joins import look_up
 from growth_metrics.operators.ranking import running_totals
 from growth_metrics.operators.retention import (
@@ -27,6 +28,8 @@ from growth_metrics.operators.vocabulary import collect_vocabulary
 from growth_metrics.sources.scratch import materialize
 
 PROFILE_COLUMNS = ("label", "channel", TENURE, "tried", "adopted")
+CHANNEL_PREFIX = "channel_"
+INTERCEPT = "intercept"
 
 
 @dataclass(frozen=True)
@@ -67,10 +70,11 @@ class FeatureSpace:
     def measure(cls, profiles: DataFrame) -> "FeatureSpace":
         """Measure the output of :func:`count_profiles`."""
         rows, days = F.col("row_count"), F.col(TENURE).cast("decimal(9,0)")
+        sums = {"n": F.lit(1), "positives": F.col("label"), "days": days, "squares": days * days}
         per_channel = (
             trainable(profiles)
             .groupBy("channel")
-            .agg(*map(F.sum, [rows, rows * F.col("label"), days * rows, days * days * rows]))
+            .agg(*(F.sum(value * rows).alias(name) for name, value in sums.items()))
         )
         adopting = days.isNotNull() & F.array_contains("adopted", F.col("action"))
         per_action = (
@@ -78,14 +82,15 @@ class FeatureSpace:
             .groupBy("action")
             .agg(total(rows, adopting))
         )
-        channels = collect_vocabulary(per_channel, "channels")
+        channels, adopters = side_by_side(
+            profiles.sparkSession,
+            lambda: collect_vocabulary(per_channel, "channels"),
+            lambda: collect_vocabulary(per_action, "actions"),
+        )
         n, positives, day_sum, day_squares = (
-            int(sum(channel[column] for channel in channels)) for column in range(1, 5)
+            int(sum(channel[name] for channel in channels)) for name in sums
         )
-        actions = {
-            action: Scale.from_sums(n, adopters, adopters)
-            for action, adopters in collect_vocabulary(per_action, "actions")
-        }
+        actions = {action: Scale.from_sums(n, ones, ones) for action, ones in adopters}
         labels = tuple(row.channel for row in channels)
         return cls(n, positives, actions, Scale.from_sums(n, day_sum, day_squares), labels)
 
@@ -94,6 +99,25 @@ class FeatureSpace:
         """Whether there is anything to learn."""
         return 0 < self.positives < self.rows
 
+    @property
+    def flag_names(self) -> dict[int, str]:
+        """The feature name of each action's adoption flag."""
+        return {action: f"{ADOPTION_PREFIX}{action}" for action in self.actions}
+
+    @property
+    def channel_names(self) -> dict[str, str]:
+        """The feature name of each channel's indicator."""
+        return {label: CHANNEL_PREFIX + label for label in self.channels}
+
+    @property
+    def scales(self) -> dict[str, Scale]:
+        """Every term of a model by name, in reporting order, with its scaling."""
+        return {
+            **{name: self.actions[action] for action, name in self.flag_names.items()},
+            TENURE: self.tenure,
+            **dict.fromkeys([*self.channel_names.values(), INTERCEPT], Scale(0.0, 1.0)),
+        }
+
 
 def churn_rows(
     customers_raw: DataFrame, usage_raw: DataFrame, snapshot: date = SNAPSHOT_DATE
@@ -127,17 +151,23 @@ def count_profiles(rows: DataFrame) -> DataFrame:
 
 def standardize(rows: DataFrame, space: FeatureSpace) -> DataFrame:
     """One row per labelled row and numeric feature, with its ``raw_value`` and ``z_score``."""
-
-    def entry(feature: str, raw_value: str, scale: Scale) -> str:
-        return f"""struct('{feature}' AS feature, {raw_value} AS raw_value,
-            ({raw_value} - {scale.mean!r}D) * {scale.factor!r}D AS z_score)"""
-
-    flags = [
-        entry(f"{ADOPTION_PREFIX}{action}", f"bigint(array_contains(adopted, {action}))", scale)
-        for action, scale in space.actions.items()
-    ]
-    entries = ", ".join([*flags, entry(TENURE, TENURE, space.tenure)])
-    return trainable(rows).selectExpr("customerid", f"inline(array({entries}))")
+    actions = {name: action for action, name in space.flag_names.items()} | {TENURE: None}
+    terms = constant(
+        [
+            {"feature": name, "action": actions[name], "mean": scale.mean, "factor": scale.factor}
+            for name, scale in space.scales.items()
+            if name in actions
+        ],
+        "array<struct<feature:string,action:bigint,mean:double,factor:double>>",
+    )
+    flag = F.array_contains("adopted", F.col("action")).cast("bigint")
+    raw_value = F.when(F.isnull("action"), F.col(TENURE)).otherwise(flag)
+    return (
+        trainable(rows)
+        .select("*", F.inline(terms))
+        .withColumn("raw_value", raw_value)
+        .selectExpr("customerid", "feature", "raw_value", "(raw_value - mean) * factor AS z_score")
+    )
 
 
 def channel_categories(training_rows: DataFrame) -> DataFrame:

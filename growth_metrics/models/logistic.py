@@ -4,38 +4,22 @@ Adoption flags and tenure are z-scored, so their coefficients and odds ratios ar
 deviation. Every training channel has an unscaled indicator, and an unseen channel sets none.
 """
 
-import logging
 import math
-import statistics
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.definitions import SNAPSHOT_DATE
-from growth_metrics.models.features import FeatureSpace, Scale, class_weight, trainable
+from growth_metrics.models.features import CHANNEL_PREFIX, INTERCEPT, FeatureSpace, Scale, trainable
+from growth_metrics.models.fitting import DEFAULT_FIT, FitSettings, solve, with_feature_vectors
 from growth_metrics.operators.joins import look_up
 from growth_metrics.operators.retention import ADOPTION_PREFIX, TENURE
 from growth_metrics.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from growth_metrics.sources.tables import local_table
 
-logger = logging.getLogger(__name__)
-
-# The study's settings: inverse strength of the penalty, and the solver's iteration limit.
-INVERSE_PENALTY = 1.0
-MAX_ITERATIONS = 5000
-
-# Brings every coefficient within about 1e-6 of the optimum; rounding stalls a tighter search.
-TOLERANCE = 1e-7
-
-CHANNEL_PREFIX = "channel_"
-INTERCEPT = "intercept"
-
 COEFFICIENTS = schema_of(
     feature=STRING, coefficient=DOUBLE, odds_factor=DOUBLE, training_rows=BIGINT
 )
@@ -67,29 +51,13 @@ class AdoptionModel:
         cls,
         profiles: DataFrame,
         snapshot: date = SNAPSHOT_DATE,
-        inverse_penalty: float = INVERSE_PENALTY,
-        max_iterations: int = MAX_ITERATIONS,
-        tolerance: float = TOLERANCE,
+        settings: FitSettings = DEFAULT_FIT,
     ) -> "AdoptionModel":
-        """Fit on the output of ``features.count_profiles``, whose tenure runs to ``snapshot``.
-
-        Minimises ``inverse_penalty`` times the class-weighted logistic loss, plus half the sum of
-        the squared coefficients. The intercept isn't penalised.
-        """
+        """Fit on the output of ``features.count_profiles``, whose tenure runs to ``snapshot``."""
         space = FeatureSpace.measure(profiles)
         if not space.has_both_classes:
             return cls(space, {}, snapshot)
-        # MLlib averages the loss, and balanced weights sum to the number of rows.
-        solution = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / (inverse_penalty * space.rows),
-            standardization=False,
-            maxIter=max_iterations,
-            tol=tolerance,
-        ).fit(_design_matrix(profiles, space))
-        if solution.summary.totalIterations >= max_iterations:
-            logger.warning("The model didn't converge in %d iterations", max_iterations)
-        return cls(space, _named_coefficients(solution, space), snapshot)
+        return cls(space, solve(with_feature_vectors(profiles, space), space, settings), snapshot)
 
     @property
     def is_fitted(self) -> bool:
@@ -108,8 +76,8 @@ class AdoptionModel:
 
         # What adopting each action adds to the log-odds, and the log-odds of adopting none.
         steps = {
-            action: coefficient(f"{ADOPTION_PREFIX}{action}") * scale.factor
-            for action, scale in self.space.actions.items()
+            action: coefficient(name) * self.space.actions[action].factor
+            for action, name in self.space.flag_names.items()
         }
         base = coefficient(INTERCEPT) - sum(
             step * self.space.actions[action].mean for action, step in steps.items()
@@ -123,7 +91,7 @@ class AdoptionModel:
         )
         channels = local_table(
             rows.sparkSession,
-            [(label, coefficient(CHANNEL_PREFIX + label)) for label in self.space.channels],
+            [(label, coefficient(name)) for label, name in self.space.channel_names.items()],
             schema_of(channel=STRING, channel_effect=DOUBLE),
         )
         scored = look_up(trainable(rows), channels, "channel").select(
@@ -152,8 +120,8 @@ class AdoptionModel:
 
     def odds_ratios(self) -> dict[int, float]:
         """Each action's odds ratio, adjusted for the other actions, tenure and channel."""
-        actions = self.space.actions if self.is_fitted else ()
-        return {a: math.exp(self.coefficients[f"{ADOPTION_PREFIX}{a}"]) for a in actions}
+        flags = self.space.flag_names if self.is_fitted else {}
+        return {action: math.exp(self.coefficients[name]) for action, name in flags.items()}
 
     def odds_ratio_table(self, spark: SparkSession, column: str) -> DataFrame:
         """:meth:`odds_ratios` as ``action_type_id`` and ``column``, lowest ratio first."""
@@ -162,16 +130,10 @@ class AdoptionModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model at a new ``path`` as a Parquet table with one row per feature."""
-        space = self.space
-        scales = {
-            **dict(zip(_flag_names(space), space.actions.values(), strict=True)),
-            TENURE: space.tenure,
-            **dict.fromkeys([*_channel_names(space), INTERCEPT], Scale(0.0, 1.0)),
-        }
-        training = (space.rows, space.positives, self.snapshot)
+        training = (self.space.rows, self.space.positives, self.snapshot)
         rows = [
             (name, self.coefficients.get(name), scale.mean, scale.deviation, *training)
-            for name, scale in scales.items()
+            for name, scale in self.space.scales.items()
         ]
         local_table(spark, rows, SAVED_MODEL).write.parquet(path)
 
@@ -195,61 +157,5 @@ class AdoptionModel:
             scale(TENURE),
             tuple(sorted(suffixes(CHANNEL_PREFIX))),
         )
-        names = [*_flag_names(space), TENURE, *_channel_names(space), INTERCEPT]
-        coefficients = {name: terms[name].coefficient for name in names if space.has_both_classes}
-        return cls(space, coefficients, training.snapshot)
-
-
-def _flag_names(space: FeatureSpace) -> list[str]:
-    return [f"{ADOPTION_PREFIX}{action}" for action in space.actions]
-
-
-def _channel_names(space: FeatureSpace) -> list[str]:
-    return [CHANNEL_PREFIX + label for label in space.channels]
-
-
-def _design_matrix(profiles: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Weighted sparse vectors of flags, channels and tenure.
-
-    Flags are scaled but not centred, which keeps them sparse. That shifts only the intercept.
-    """
-    label = F.col("label")
-    balance = class_weight(label, F.lit(space.rows), F.lit(space.positives).cast("bigint"))
-    flags = F.transform("adopted", lambda action: F.concat(F.lit(ADOPTION_PREFIX), action))
-    design = trainable(profiles).select(
-        label,
-        (F.col("row_count") * balance).alias("weight"),
-        F.array_append(flags, F.concat(F.lit(CHANNEL_PREFIX), "channel")).alias("terms"),
-        space.tenure.z_score(F.col(TENURE)).alias("tenure"),
-    )
-    factors = [scale.factor for scale in space.actions.values()] + [1.0] * len(space.channels)
-    for stage in (
-        CountVectorizerModel.from_vocabulary(
-            [*_flag_names(space), *_channel_names(space)], inputCol="terms", outputCol="indicators"
-        ),
-        ElementwiseProduct(
-            scalingVec=Vectors.dense(factors), inputCol="indicators", outputCol="scaled"
-        ),
-        VectorAssembler(inputCols=["scaled", "tenure"], outputCol="features"),
-    ):
-        design = stage.transform(design)
-    return design
-
-
-def _named_coefficients(solution: LogisticRegressionModel, space: FeatureSpace) -> dict[str, float]:
-    """Name the solution for :func:`_design_matrix` and restate it for centred flags."""
-    flags, channels = _flag_names(space), _channel_names(space)
-    values = solution.coefficients.toArray().tolist()
-    found = dict(zip([*flags, *channels, TENURE], values, strict=True))
-    centring = sum(
-        found[flag] * scale.factor * scale.mean
-        for flag, scale in zip(flags, space.actions.values(), strict=True)
-    )
-    # Moving a common amount from the channels to the intercept changes no prediction. Only the
-    # penalty settles it, too faintly for the solver on large data; its optimum is a mean of 0.
-    common = statistics.fmean(found[channel] for channel in channels)
-    return {
-        **{name: found[name] for name in [*flags, TENURE]},
-        **{channel: found[channel] - common for channel in channels},
-        INTERCEPT: solution.intercept + centring + common,
-    }
+        fitted = space.scales if space.has_both_classes else ()
+        return cls(space, {name: terms[name].coefficient for name in fitted}, training.snapshot)

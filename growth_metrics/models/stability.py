@@ -2,16 +2,16 @@
 
 import itertools
 import math
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growth_metrics.concurrency import side_by_side
-from growth_metrics.functions.measures import total
 from growth_metrics.models.churn import CHURN_ODDS
-from growth_metrics.models.features import PROFILE_COLUMNS
-from growth_metrics.models.logistic import TOLERANCE, AdoptionModel
+from growth_metrics.models.features import PROFILE_COLUMNS, FeatureSpace
+from growth_metrics.models.fitting import DEFAULT_FIT, FitSettings, solve, with_feature_vectors
 from growth_metrics.schemas import BIGINT, DOUBLE, INT, schema_of
 from growth_metrics.sources.scratch import discarding_scratch, materialize
 from growth_metrics.sources.tables import local_table
@@ -23,8 +23,10 @@ SEED = 17
 # root's inverse, which keeps the solver's error near 1% of the noise and saves iterations.
 REFIT_PRECISION = 0.05
 
-# P(X <= k) for X ~ Poisson(1), up to where the rest is below the resolution of a 32-bit hash.
-_POISSON_CDF = tuple(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
+REFITS = schema_of(resample=INT, action_type_id=BIGINT, ratio=DOUBLE)
+
+# Of 10,000 lots, how many bear each number from 0 up, for a Poisson distribution with mean 1.
+_POISSON_LOTS = tuple(round(10_000 / math.e / math.factorial(k)) for k in range(8))
 
 
 @discarding_scratch()
@@ -39,22 +41,9 @@ def odds_ratio_stability(
     """
     if resamples < 2:
         raise ValueError("A spread needs at least two resamples")
-    spark = rows.sparkSession
-    profiles = resampled_profiles(rows, resamples, seed)
-    (size,) = profiles.agg(total("rows_0")).first()
-
-    def refit(resample: int) -> list[tuple[int, int, float]]:
-        drawn = profiles.withColumn("row_count", F.col(f"rows_{resample}")).where("row_count > 0")
-        tolerance = REFIT_PRECISION / math.sqrt(size + 1) if resample else TOLERANCE
-        ratios = AdoptionModel.fit(drawn, tolerance=tolerance).odds_ratios()
-        return [(resample, action, ratio) for action, ratio in ratios.items()]
-
-    results = side_by_side(spark, *(partial(refit, n) for n in range(resamples + 1)))
-    fits = local_table(
-        spark,
-        itertools.chain.from_iterable(results),
-        schema_of(resample=INT, action_type_id=BIGINT, ratio=DOUBLE),
-    ).withColumn("place", F.rank().over(Window.partitionBy("resample").orderBy("ratio")))
+    by_ratio = Window.partitionBy("resample").orderBy("ratio")
+    fits = _refits(resampled_profiles(rows, resamples, seed), resamples)
+    fits = fits.withColumn("place", F.rank().over(by_ratio))
     full = fits.where("resample = 0").selectExpr(
         "action_type_id", f"ratio AS {CHURN_ODDS}", "place AS odds_rank"
     )
@@ -84,17 +73,44 @@ def resampled_profiles(rows: DataFrame, resamples: int, seed: int = SEED) -> Dat
     retried task draws the same again. Rows without an id are told apart by their features.
     """
     subscriber = F.coalesce("customerid", F.xxhash64(*PROFILE_COLUMNS))
-    drawn = (F.sum(_copies(seed, n)).alias(f"rows_{n}") for n in range(1, resamples + 1))
+    lots = F.concat(*(F.array_repeat(F.lit(k), size) for k, size in enumerate(_POISSON_LOTS)))
+    copies = F.transform(
+        F.sequence(F.lit(0), F.lit(resamples)),
+        lambda resample: lots[F.pmod(F.hash(F.lit(seed), resample, "key"), sum(_POISSON_LOTS))],
+    )
+    drawn = (F.expr(f"sum(copies[{n}]) AS rows_{n}") for n in range(1, resamples + 1))
     profiles = (
-        rows.withColumn("subscriber", subscriber)
+        rows.withColumn("key", subscriber)
+        .withColumn("copies", copies)
         .groupBy(*PROFILE_COLUMNS)
         .agg(F.count("*").alias("rows_0"), *drawn)
     )
     return materialize(profiles, "resamples")
 
 
-def _copies(seed: int, resample: int) -> Column:
-    """A Poisson(1) draw: the number of steps of the distribution that a uniform hash passes."""
-    uniform = f"hash({seed:d}, {resample:d}, subscriber)"
-    steps = (round(share * 2**32) - 2**31 for share in _POISSON_CDF)
-    return F.expr(" + ".join(f"int({uniform} >= {step})" for step in steps))
+def _refits(profiles: DataFrame, resamples: int) -> DataFrame:
+    """The odds ratios of each resample that has both classes; resample 0 is the full data.
+
+    All fits share the full data's scaling and feature vectors, so that their ratios are in the
+    same unit. Each balances its own classes.
+    """
+    spark = profiles.sparkSession
+    space = FeatureSpace.measure(profiles.withColumn("row_count", F.col("rows_0")))
+    if not space.has_both_classes:
+        return local_table(spark, [], REFITS)
+    design = materialize(with_feature_vectors(profiles, space), "feature-vectors")
+    counts = [F.col(f"rows_{resample}") for resample in range(resamples + 1)]
+    sizes = design.agg(*(F.struct(F.sum(n), F.sum(n * F.col("label"))) for n in counts)).first()
+    rough = FitSettings(tolerance=REFIT_PRECISION / math.sqrt(space.rows))
+
+    def refit(resample: int) -> list[tuple[int, int, float]]:
+        size, positives = sizes[resample]
+        drawn = replace(space, rows=size, positives=positives)
+        if not drawn.has_both_classes:
+            return []
+        weighted = design.withColumn("row_count", counts[resample]).where("row_count > 0")
+        found = solve(weighted, drawn, rough if resample else DEFAULT_FIT)
+        return [(resample, a, math.exp(found[flag])) for a, flag in space.flag_names.items()]
+
+    fits = side_by_side(spark, *(partial(refit, resample) for resample in range(resamples + 1)))
+    return local_table(spark, itertools.chain.from_iterable(fits), REFITS)

@@ -35,7 +35,7 @@ SKETCH_PRECISION = 14
 
 
 def active_events(events: DataFrame) -> DataFrame:
-    """The active events, redeliveries included, with their ``activity_date`` and ``month_start``."""
+    """The active events, redeliveries included, with ``activity_date`` and ``month_start``."""
     day = utc_day("event_ts")
     return events.where(
         "customerid IS NOT NULL AND event_ts IS NOT NULL AND usage_count > 0"
@@ -162,7 +162,7 @@ def cohort_retention(
 def north_star_monthly_trend(
     customers: DataFrame, events: DataFrame, core_actions: Sequence[int] = CORE_ACTIONS
 ) -> DataFrame:
-    """For each month with activity, the share of its subscribers who used every core action in it."""
+    """For each month with activity, the share of its subscribers who used every core action."""
     flags = {f"used_action_{action}": action for action in core_actions}
     month = F.col("month_start")
     subscribed = (month_start("start_date") <= month) & (F.coalesce("end_date", month) >= month)

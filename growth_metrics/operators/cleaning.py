@@ -56,7 +56,7 @@ def clean_customers(customers_raw: DataFrame) -> DataFrame:
 
 
 def clean_usage(usage_raw: DataFrame) -> DataFrame:
-    """The usage fact: every raw row, with negative counts raised to 0 and flags on the raw value."""
+    """The usage fact: every raw row, negative counts raised to 0, with flags on the raw value."""
     return usage_raw.selectExpr(*CLEAN_USAGE_COLUMNS)
 
 

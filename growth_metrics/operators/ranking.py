@@ -13,7 +13,7 @@ from growth_metrics.sources.tables import local_table
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """For each amount, add its sum up to each row as ``<name>`` and its whole sum as ``all_<name>``.
+    """Add each amount's sum up to each row as ``<name>``, and its whole sum as ``all_<name>``.
 
     A window without partitions would pull the table through one task. Here the rows are cut into
     ranges of ``order`` that are summed in parallel, and each range starts from the sum of those

@@ -100,7 +100,7 @@ class UsageTotals:
             self.totals.append(batch_id, changes.event_totals(self.seen.read_batch(batch_id)))
 
     def read(self) -> DataFrame:
-        """One row per customer and action. ``is_new`` marks pairs that the opening balance lacks."""
+        """One row per customer and action. ``is_new`` marks pairs not in the opening balance."""
         return self.totals.read()
 
 
@@ -152,7 +152,9 @@ def deliveries(events: DataFrame, count: int) -> list[DataFrame]:
     span = (last - first) // count + 1
     bounds = [F.timestamp_micros(F.lit(first + n * span)) for n in range(count + 1)]
     received = F.col("received_ts")
-    return [events.where((received >= start) & (received < end)) for start, end in pairwise(bounds)]
+    spans = [(received >= start) & (received < end) for start, end in pairwise(bounds)]
+    spans[0] |= received.isNull()
+    return [events.where(within) for within in spans]
 
 
 def _unite_by_day(sketches: DataFrame) -> DataFrame:

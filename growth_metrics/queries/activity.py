@@ -101,7 +101,8 @@ def north_star_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORTH_STAR_MONTHLY_TREND_SQL = f"""
 WITH {SUBSCRIPTIONS}, {ACTIVE},
-used AS (SELECT customerid, month, list(DISTINCT action_type_id) AS actions FROM active GROUP BY ALL)
+used AS (
+    SELECT customerid, month, list(DISTINCT action_type_id) AS actions FROM active GROUP BY ALL)
 SELECT month AS month_start, count(customerid) AS subscribers,
        count(*) FILTER (list_contains(actions, 1)) AS used_action_1,
        count(*) FILTER (list_contains(actions, 3)) AS used_action_3,

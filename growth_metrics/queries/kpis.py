@@ -124,5 +124,5 @@ QUALIFY total_usage_sum >= max(total_usage_sum) FILTER (place = (75 * n + 99) //
 
 
 def usage_quantiles_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles 0 to 100 of each action's usage, to review thresholds and outliers."""
+    """Approximate percentiles 0 to 100 of each action's usage, which expose its outliers."""
     return power_users.usage_quantiles_by_action(inputs.usage(spark, data_dir))

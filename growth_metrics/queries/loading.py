@@ -101,7 +101,7 @@ GROUP BY source, file_name"""
 
 
 def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the nine views over the raw tables, then read each back by name and count its rows."""
+    """Publish the nine views over the raw tables, then count each one's rows, reading by name."""
     namespace = inputs.namespace(spark, data_dir, "views")
     publishing.attach_raw_tables(spark, namespace, data_dir)
     return publishing.view_row_counts(spark, namespace, publishing.publish_views(spark, namespace))

@@ -127,7 +127,7 @@ FROM detail"""
 
 
 def subscriber_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 200 subscribers by id with their North Star flag; only their usage is aggregated."""
+    """The first 200 subscribers by id with their North Star flag; only their usage is summed."""
     customers, usage = inputs.clean_tables(spark, data_dir)
     first = north_star.first_by_id(subscriber_rows(customers))
     their_usage = usage.join(first, "customerid", "left_semi")

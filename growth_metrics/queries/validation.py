@@ -100,7 +100,7 @@ FROM ({statement})"""
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the raw tables PASS or FAIL, record that under today's UTC date and notify a failure."""
+    """Judge the raw tables PASS or FAIL, record that by UTC date and notify a failure."""
     report = validation.validation_report(*inputs.raw_tables(spark, data_dir))
     return ValidationLog(spark, inputs.lasting_store(spark, data_dir, "validation")).record(report)
 
@@ -119,7 +119,8 @@ judged AS (
         WHEN metric = 'unmatched_usage_key_rate' THEN value <= 0.01
         WHEN metric = 'abs_delta_from_1' THEN value < 0.001
         ELSE 100 * value <= size END, 'PASS', 'FAIL') AS status
-    FROM measures WHERE metric NOT IN ('total_rows', 'signup_share_sum') AND metric NOT LIKE '%keys')
+    FROM measures
+    WHERE metric NOT IN ('total_rows', 'signup_share_sum') AND metric NOT LIKE '%keys')
 FROM judged
 UNION ALL SELECT 'overall', 'failed_checks', count(*), if(count(*) = 0, 'PASS', 'FAIL')
 FROM judged WHERE status = 'FAIL'"""
@@ -155,7 +156,8 @@ FROM (SELECT {rule} AS hit FROM {table} t)"""
         (
             "usage_raw",
             "unknown_customer",
-            "customerid NOTNULL AND NOT EXISTS (FROM customers_raw WHERE customerid = t.customerid)",
+            "customerid NOTNULL AND (customerid IN (SELECT customerid FROM customers_raw))"
+            " IS NOT TRUE",
         ),
     ]
 )

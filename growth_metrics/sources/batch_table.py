@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from growth_metrics.functions.measures import total
 from growth_metrics.schemas import BIGINT, conform_schema, schema_of
 from growth_metrics.sources.file_system import find_paths
+from growth_metrics.sources.tables import local_table
 
 # Number of the batch that holds a table's content before a stream's batch 0.
 OPENING_BATCH = -1
@@ -145,10 +146,11 @@ class BatchTable:
         return folders[last_whole:]
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
-        reader = self.spark.read.schema(schema_of(self.schema, batch_id=BIGINT))
+        schema = schema_of(self.schema, batch_id=BIGINT)
         if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*(folder.path for folder in folders))
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
         (

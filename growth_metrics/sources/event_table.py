@@ -51,10 +51,16 @@ class EventTable:
         """The events stored, ``before`` a batch if given, on the days that ``events`` fall on."""
         stored = self.batches.read(before)
         if stored.inputFiles():
-            # One value per calendar day. As literals, they prune folders and row groups.
-            days = [day for (day,) in events.select(self.day).distinct().collect()]
-            dates = [day for day in days if day is not None]
-            months = sorted({day.replace(day=1) for day in dates})
-            wanted = F.col("month").isin(months) & F.col(self.day).isin(dates)
-            stored = stored.where(wanted | F.col("month").isNull() if None in days else wanted)
+            stored = stored.where(self._on_days_of(events))
         return stored.drop("month")
+
+    def _on_days_of(self, events: DataFrame) -> str:
+        """A filter with one literal per calendar day, which prunes folders and row groups."""
+        found = events.select(self.day).distinct().select(F.col(self.day).cast("string"))
+        days = [day for (day,) in found.collect()]
+        undated = "month IS NULL" if None in days else "false"
+        dates = [f"DATE '{day}'" for day in days if day]
+        if not dates:
+            return undated
+        months = ", ".join(f"trunc({date}, 'month')" for date in dates)
+        return f"month IN ({months}) AND {self.day} IN ({', '.join(dates)}) OR {undated}"

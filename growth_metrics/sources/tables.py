@@ -27,7 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Read an input table as a stream with its fixed schema: its files now, and any added later."""
+    """Read an input table as a stream with its fixed schema: its files now, and any added later.
+
+    Stops if the files that are there already lack a column.
+    """
+    if spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)).inputFiles():
+        read_table(spark, data_dir, name)
     # The file source takes a folder or a pattern. A pattern matches a single-file table as well.
     pattern = table_path(data_dir, f"{{{name}}}")
     reader = file_stream(spark).schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.functions.measures import non_negative, total
+from growth_metrics.operators.joins import of_customers_in
 from growth_metrics.operators.reshaping import stack
 from growth_metrics.plans.incremental import UsageTotals
 from growth_metrics.schemas import BIGINT, USAGE, schema_of
@@ -47,7 +48,7 @@ class UsageFileLoader(StreamingJob):
         rows = self.rows.read_batch(batch_id)
 
         adoptions = rows.where("total_usage > 0 AND customerid IS NOT NULL").select(ADOPTERS.names)
-        known = self.adopters.read(before=batch_id)
+        known = self.adopters.read(batch_id, of_customers_in(adoptions))
         self.adopters.append(batch_id, adoptions.distinct().subtract(known))
 
         loaded = rows.withColumns(

@@ -81,11 +81,13 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         midnight = moment(str(pick(SIGNUP_DAYS) + timedelta(pick(DAY_GAPS[:12]))))
         happened = midnight + pick([timedelta(0), timedelta(0), TICK, -TICK, timedelta(hours=5)])
         product = pick([None, 0, 1, 2, 3, 99])
-        return event_id, customerid, action, product, count, maybe(happened), happened + pick(DELAYS)
+        received = happened + pick(DELAYS)
+        return event_id, customerid, action, product, count, maybe(happened), received
 
     def update(update_id):
         updated = moment("2026-04-11") + timedelta(hours=rng.randrange(3))
-        return update_id, updated, rng.random() < 0.25, pick(IDS[::2] + UNKNOWN_IDS), *customer()[1:]
+        is_deleted = rng.random() < 0.25
+        return update_id, updated, is_deleted, pick(IDS[::2] + UNKNOWN_IDS), *customer()[1:]
 
     def booking(spend_id):
         channel = pick([*CHANNELS[4:], "radio"])

@@ -49,8 +49,8 @@ def test_each_flag_hits_one_customer_and_is_never_null(customers, flag, flagged)
 def test_usage_flags_describe_the_raw_value(table):
     raw = table("usage_raw", [(1, 1, -2), (2, 1, None), (3, 1, 0), (4, 1, 2**40)])
     assert_rows(
-        cleaning.clean_usage(raw).drop("action_type_id"),
-        [(1, 0, False, True), (2, None, True, None), (3, 0, False, False), (4, 2**40, False, False)],
+        cleaning.clean_usage(raw).drop("customerid", "action_type_id"),
+        [(0, False, True), (None, True, None), (0, False, False), (2**40, False, False)],
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growth_metrics.models import churn, features, stability
+from growth_metrics.models.fitting import FitSettings
 from growth_metrics.models.logistic import AdoptionModel
 from growth_metrics.plans.study import retention_study
 from growth_metrics.queries import loading, models
@@ -66,7 +67,8 @@ def exact(folder):
 
 
 def test_coefficients_are_the_optimum(result_of, exact):
-    expected = [(name, c, math.exp(c), len(exact.training)) for name, c in exact.coefficients.items()]
+    rows = len(exact.training)
+    expected = [(name, c, math.exp(c), rows) for name, c in exact.coefficients.items()]
     assert_rows(result_of("churn_model_coefficients"), expected, ordered=True, tolerance=CLOSE)
 
 
@@ -179,7 +181,7 @@ def test_constant_features_get_no_weight(table):
     rows += [customer(n, subscribed="2025-01-02", cancelled="2025-02-01") for n in (5, 6, 7)]
     usage = [(n, 1, 1) for n in range(1, 8)] + [(1, 2, 0), (1, 3, 1), (2, 3, 1), (5, 3, 1)]
     labelled = features.churn_rows(table("customers_raw", rows), table("usage_raw", usage))
-    model = AdoptionModel.fit(features.count_profiles(labelled), inverse_penalty=0.3)
+    model = churn.fit_churn_model(labelled, settings=FitSettings(inverse_penalty=0.3))
 
     exact = brute_force.fit(rows, usage, inverse_penalty=0.3)
     assert model.coefficients == pytest.approx(exact.coefficients, abs=CLOSE)
