@@ -14,6 +14,7 @@ from growth_metrics.functions.measures import total
 from growth_metrics.models.features import churn_rows, conversion_rows, count_profiles, trainable
 from growth_metrics.models.fitting import DEFAULT_FIT, FitSettings
 from growth_metrics.models.logistic import AdoptionModel
+from growth_metrics.operators.copies import unfold_copies
 from growth_metrics.operators.ranking import running_totals
 from growth_metrics.operators.retention import TENURE
 from growth_metrics.schemas import BIGINT, DOUBLE, STRING, schema_of
@@ -37,8 +38,8 @@ def fit_churn_model(
 
 
 def score_churn(model: AdoptionModel, rows: DataFrame) -> DataFrame:
-    """Each row's label as ``churn_proxy``, next to its fitted ``churn_probability``."""
-    return model.score(rows).selectExpr(
+    """Each customer row's label as ``churn_proxy``, next to its fitted ``churn_probability``."""
+    return unfold_copies(model.score(rows)).selectExpr(
         "customerid", "label AS churn_proxy", "probability AS churn_probability"
     )
 
@@ -47,7 +48,7 @@ def score_subscribers(
     model: AdoptionModel, customers_raw: DataFrame, usage_raw: DataFrame
 ) -> DataFrame:
     """Score subscribers that the model may never have seen, with its own snapshot and scaling."""
-    scored = model.score(churn_rows(customers_raw, usage_raw, model.snapshot))
+    scored = unfold_copies(model.score(churn_rows(customers_raw, usage_raw, model.snapshot)))
     return scored.selectExpr("customerid", "unseen_channel", "probability AS churn_probability")
 
 

@@ -1,8 +1,9 @@
 """Inputs of the adoption models: labelled rows, their scaling, channel encoding and class weights.
 
 A labelled row has ``customerid``, its raw ``channel``, a 0/1 ``label``, its tenure, and two sorted
-arrays: the actions it ``tried`` (has usage rows for) and those it ``adopted``. Rows without a
-signup date have no tenure. They help to name the actions, but are neither fitted nor scored.
+arrays: the actions it ``tried`` (has usage rows for) and those it ``adopted``. It stands for
+``row_count`` equal customer rows. Rows without a signup date have no tenure. They help to name the
+actions, but are neither fitted nor scored.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from growth_metrics.concurrency import side_by_side
 from growth_metrics.definitions import SNAPSHOT_DATE, UNKNOWN
 from growth_metrics.functions.measures import constant, total
+from growth_metrics.operators.copies import fold_copies, unfold_copies
 from growth_metrics.operators.joins import look_up
 from growth_metrics.operators.ranking import running_totals
 from growth_metrics.operators.retention import (
@@ -145,12 +147,12 @@ def count_profiles(rows: DataFrame) -> DataFrame:
     Weighting by that count gives the same fit and the same AUC as the rows themselves. The
     solver's many passes then read a table that stops growing long before the customer base does.
     """
-    profiles = rows.groupBy(*PROFILE_COLUMNS).agg(F.count("*").alias("row_count"))
+    profiles = rows.groupBy(*PROFILE_COLUMNS).agg(F.sum("row_count").alias("row_count"))
     return materialize(profiles, "profiles")
 
 
 def standardize(rows: DataFrame, space: FeatureSpace) -> DataFrame:
-    """One row per labelled row and numeric feature, with its ``raw_value`` and ``z_score``."""
+    """One row per customer row and numeric feature, with its ``raw_value`` and ``z_score``."""
     actions = {name: action for action, name in space.flag_names.items()} | {TENURE: None}
     terms = constant(
         [
@@ -163,7 +165,7 @@ def standardize(rows: DataFrame, space: FeatureSpace) -> DataFrame:
     flag = F.array_contains("adopted", F.col("action")).cast("bigint")
     raw_value = F.when(F.isnull("action"), F.col(TENURE)).otherwise(flag)
     return (
-        trainable(rows)
+        unfold_copies(trainable(rows))
         .select("*", F.inline(terms))
         .withColumn("raw_value", raw_value)
         .selectExpr("customerid", "feature", "raw_value", "(raw_value - mean) * factor AS z_score")
@@ -222,10 +224,14 @@ def _labelled(
             F.sort_array(F.collect_list(F.when(F.col("uses") > 0, action))).alias("adopted"),
         )
     )
-    return look_up(customers, action_sets, "customerid").select(
+    described = customers.select(
         "customerid",
         F.col(outcome_date).isNotNull().cast("int").alias("label"),
         "channel",
         tenure(snapshot).alias(TENURE),
-        *(F.coalesce(name, F.array()).alias(name) for name in ("tried", "adopted")),
+    )
+    return (
+        fold_copies(described)
+        .join(action_sets, "customerid", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("tried", "adopted")})
     )

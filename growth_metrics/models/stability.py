@@ -74,16 +74,16 @@ def resampled_profiles(rows: DataFrame, resamples: int, seed: int = SEED) -> Dat
     """
     subscriber = F.coalesce("customerid", F.xxhash64(*PROFILE_COLUMNS))
     lots = F.concat(*(F.array_repeat(F.lit(k), size) for k, size in enumerate(_POISSON_LOTS)))
-    copies = F.transform(
+    draws = F.transform(
         F.sequence(F.lit(0), F.lit(resamples)),
         lambda resample: lots[F.pmod(F.hash(F.lit(seed), resample, "key"), sum(_POISSON_LOTS))],
     )
-    drawn = (F.expr(f"sum(copies[{n}]) AS rows_{n}") for n in range(1, resamples + 1))
+    drawn = (F.expr(f"sum(row_count * draws[{n}]) AS rows_{n}") for n in range(1, resamples + 1))
     profiles = (
         rows.withColumn("key", subscriber)
-        .withColumn("copies", copies)
+        .withColumn("draws", draws)
         .groupBy(*PROFILE_COLUMNS)
-        .agg(F.count("*").alias("rows_0"), *drawn)
+        .agg(F.sum("row_count").alias("rows_0"), *drawn)
     )
     return materialize(profiles, "resamples")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from growth_metrics.functions.dates import utc_day
 from growth_metrics.functions.measures import non_negative
+from growth_metrics.operators.copies import fold_copies, unfold_copies
 from growth_metrics.operators.joins import known_ids, look_up
 from growth_metrics.schemas import CUSTOMER_UPDATES, CUSTOMERS, EVENTS, conform_schema
 
@@ -89,13 +90,13 @@ def latest_updates(updates: DataFrame) -> DataFrame:
         updates.where("customerid IS NOT NULL")
         .groupBy("customerid")
         .agg(winner.alias("winner"))
-        .select("customerid", "winner.*")
+        .select("customerid", "winner.*", F.lit(1).alias("row_count"))
     )
 
 
 def as_customer_versions(customers_raw: DataFrame) -> DataFrame:
-    """Customer rows in the shape of updates, with a null ``update_id`` to mark them as original."""
-    return customers_raw.withColumns(
+    """Folded customer rows in the shape of updates; a null ``update_id`` marks them as original."""
+    return fold_copies(customers_raw).withColumns(
         {
             "update_id": F.lit(None).cast("bigint"),
             "updated_ts": F.lit(None).cast("timestamp"),
@@ -116,4 +117,4 @@ def resolve_customer_versions(versions: DataFrame) -> DataFrame:
 
 def current_customers(resolved: DataFrame) -> DataFrame:
     """The customer rows among resolved versions, each with the ``update_id`` that wrote it."""
-    return resolved.where("NOT is_deleted").select(*CUSTOMERS.names, "update_id")
+    return unfold_copies(resolved.where("NOT is_deleted")).select(*CUSTOMERS.names, "update_id")

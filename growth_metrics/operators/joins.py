@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Most metrics avoid the problem by aggregating both sides to one row per customer before they join.
-These helpers are for results that must keep every input row.
+These helpers are for results that must keep every input row. If those rows can be identical, they
+are folded first, as ``copies`` explains.
 """
 
 from collections.abc import Callable

@@ -89,12 +89,15 @@ def core_action_usage(usage: DataFrame, core_actions: Sequence[int] = CORE_ACTIO
 
 
 def north_star_subscriber_detail(
-    customers: DataFrame, usage: DataFrame, core_actions: Sequence[int] = CORE_ACTIONS
+    customers: DataFrame,
+    usage: DataFrame,
+    core_actions: Sequence[int] = CORE_ACTIONS,
+    folded: bool = False,
 ) -> DataFrame:
     """Each valid subscriber row with its channel, churn flag and core-action adoption.
 
     ``north_star_both_core`` means that every core action was adopted. No usage gives false.
+    With ``folded``, equal rows come once with a ``row_count``, which is cheaper to aggregate.
     """
-    return evaluate(
-        view_sql.subscriber_detail, customers=customers, usage=usage, core_actions=core_actions
-    )
+    definition = view_sql.folded_subscriber_detail if folded else view_sql.subscriber_detail
+    return evaluate(definition, customers=customers, usage=usage, core_actions=core_actions)

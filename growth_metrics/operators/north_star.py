@@ -1,6 +1,8 @@
 """Cuts of the North Star: the share of subscribers who adopted every core action.
 
 ``detail`` is the output of ``kpis.north_star_subscriber_detail`` or the view published from it.
+All but the preview also take its folded form.
+
 Shares are taken over its rows, and a share of no rows is null.
 """
 
@@ -48,7 +50,8 @@ def north_star_by_channel(detail: DataFrame) -> DataFrame:
 
 def subscriber_volume_by_channel(detail: DataFrame) -> DataFrame:
     """Subscriber rows with an id per channel, smallest first: the scale behind each rate."""
-    volumes = detail.groupBy("channel").agg(F.count("customerid").alias("subscribers"))
+    subscribers = total(_row_count(detail), F.isnotnull("customerid"))
+    volumes = detail.groupBy("channel").agg(subscribers.alias("subscribers"))
     return volumes.orderBy("subscribers", "channel")
 
 
@@ -90,11 +93,15 @@ def _adoption_flags(detail: DataFrame) -> list[str]:
     return [name for name in detail.columns if name.startswith("adopted_action_")]
 
 
+def _row_count(detail: DataFrame) -> Column:
+    return F.col("row_count") if "row_count" in detail.columns else F.lit(1)
+
+
 def _cells(detail: DataFrame) -> DataFrame:
     """Row counts per channel and combination of flags, so that several cuts share one pass."""
     has_id = F.col("customerid").isNotNull().alias("has_id")
     flags = [*_adoption_flags(detail), "north_star_both_core", "has_cancel_date"]
-    return detail.groupBy("channel", has_id, *flags).agg(F.count("*").alias("rows"))
+    return detail.groupBy("channel", has_id, *flags).agg(F.sum(_row_count(detail)).alias("rows"))
 
 
 def _share(flag: str, among: Column | None = None) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from growth_metrics.definitions import SNAPSHOT_DATE, UNKNOWN
 from growth_metrics.operators.cleaning import customer_dq_flags, unflagged_sql
+from growth_metrics.operators.copies import fold_copies, unfold_copies
 from growth_metrics.operators.joins import customer_ids, look_up
 from growth_metrics.operators.lift import adopter_counts, churn_classes, with_lift
 from growth_metrics.operators.vocabulary import collect_vocabulary
@@ -83,7 +84,7 @@ def adoption_features(
     found = columns_by_action(pivot, USAGE_PREFIX)
     flags = (f"int(`{name}` > 0) AS `{ADOPTION_PREFIX}{action}`" for action, name in found.items())
     return (
-        look_up(subscribers, pivot, "customerid")
+        unfold_copies(look_up(fold_copies(subscribers), pivot, "customerid"))
         .fillna(0, list(found.values()))
         .selectExpr("*", *flags)
         .withColumn(TENURE, tenure(snapshot))

@@ -18,6 +18,7 @@ from growth_metrics.operators.cleaning import (
     CLEAN_USAGE_COLUMNS,
     unflagged_sql,
 )
+from growth_metrics.operators.copies import unfold_copies_sql
 
 # A sketched percentile is off by at most one part in this many of the rows.
 PERCENTILE_ACCURACY = 10_000
@@ -175,27 +176,33 @@ def power_users(customers: str, usage: str, percentile: int) -> str:
 
 
 def subscriber_detail(customers: str, usage: str, core_actions: Sequence[int]) -> str:
-    """Each valid subscriber row with its core-action flags.
+    """Each valid subscriber row with its core-action flags."""
+    return unfold_copies_sql(folded_subscriber_detail(customers, usage, core_actions))
 
-    The join keeps every customer row, so it is written as ``joins.look_up`` explains.
-    """
+
+def folded_subscriber_detail(customers: str, usage: str, core_actions: Sequence[int]) -> str:
+    """The distinct rows of :func:`subscriber_detail`, each with its ``row_count``."""
     if not core_actions:
         raise ValueError("Name at least one core action")
     flags = {f"`adopted_action_{action:d}`": action for action in core_actions}
     used = ", ".join(f"bool_or(action_type_id = {a}) AS {flag}" for flag, a in flags.items())
     return f"""
-        WITH core AS (
-            SELECT customerid AS adopter, {used}
+        WITH subscribers AS (
+            SELECT customerid, channel, isnotnull(cancel_date) AS has_cancel_date,
+                   count(*) AS row_count
+            FROM {customers}
+            WHERE isnotnull(first_subscription_date) AND {unflagged_sql()}
+            GROUP BY ALL
+        ),
+        core AS (
+            SELECT customerid, {used}
             FROM {usage}
-            WHERE action_type_id IN ({", ".join(map(str, core_actions))})
-              AND total_usage > 0 AND customerid IS NOT NULL
+            WHERE action_type_id IN ({", ".join(map(str, core_actions))}) AND total_usage > 0
             GROUP BY customerid
         )
-        SELECT customerid,
-               channel,
-               isnotnull(cancel_date) AS has_cancel_date,
+        SELECT customerid, channel, has_cancel_date,
                {", ".join(f"{flag} IS TRUE AS {flag}" for flag in flags)},
-               ({" AND ".join(flags)}) IS TRUE AS north_star_both_core
-        FROM {customers} LEFT JOIN core ON customerid <=> adopter
-        WHERE isnotnull(first_subscription_date) AND {unflagged_sql()}
+               ({" AND ".join(flags)}) IS TRUE AS north_star_both_core,
+               row_count
+        FROM subscribers LEFT JOIN core USING (customerid)
     """

@@ -25,7 +25,7 @@ from growth_metrics.schemas import (
     conform_schema,
     schema_of,
 )
-from growth_metrics.sources.batch_table import OPENING_BATCH, BatchTable, Transform
+from growth_metrics.sources.batch_table import OPENING_BATCH, BatchTable
 from growth_metrics.sources.event_table import EventTable
 
 CLEAN_EVENTS = schema_of(
@@ -45,6 +45,7 @@ MERGED_EVENTS = schema_of(
     received_date=DATE,
 )
 USAGE_TOTALS = schema_of(USAGE, merged_events=BIGINT, last_event_ts=TIMESTAMP, is_new=BOOLEAN)
+CUSTOMER_VERSIONS = schema_of(CUSTOMER_UPDATES, row_count=BIGINT)
 DAILY_SKETCHES = schema_of(activity_date=DATE, users=BINARY)
 
 
@@ -109,7 +110,7 @@ class CustomerTable:
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         self.versions = BatchTable(
-            spark, f"{store}/customers", CUSTOMER_UPDATES, changes.resolve_customer_versions
+            spark, f"{store}/customers", CUSTOMER_VERSIONS, changes.resolve_customer_versions
         )
 
     def open(self, customers_raw: DataFrame) -> None:
@@ -123,9 +124,9 @@ class CustomerTable:
         winners = changes.latest_updates(conform_schema(updates, CUSTOMER_UPDATES))
         self.versions.append(batch_id, winners)
 
-    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
-        """The customer rows, with the arguments of ``BatchTable.read``."""
-        return changes.current_customers(self.versions.read(before, narrow))
+    def read(self) -> DataFrame:
+        """The customer rows, each with the ``update_id`` that wrote it, or null if none did."""
+        return changes.current_customers(self.versions.read())
 
 
 class ActivitySketches:

@@ -18,6 +18,10 @@ _RATES = """avg(has_core::INT) AS north_star, avg(has_1::INT) AS adopt_action_1,
        avg(has_3::INT) AS adopt_action_3, avg(gone::INT) AS churn_proxy"""
 
 
+def _folded_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.north_star_subscriber_detail(*inputs.clean_tables(spark, data_dir), folded=True)
+
+
 def core_action_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's usage of the two core actions."""
     return kpis.core_action_usage(inputs.usage(spark, data_dir))
@@ -69,7 +73,7 @@ CHANNEL_OPTIONS_SQL = f"WITH {ADOPTION} SELECT DISTINCT channel FROM detail ORDE
 
 def north_star_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The North Star of all subscribers, with the adoption of each core action and churn."""
-    return north_star.north_star_headline(kpi_north_star_subscriber_detail(spark, data_dir))
+    return north_star.north_star_headline(_folded_detail(spark, data_dir))
 
 
 NORTH_STAR_HEADLINE_SQL = f"WITH {ADOPTION} SELECT count(*) AS subscribers, {_RATES} FROM detail"
@@ -77,7 +81,7 @@ NORTH_STAR_HEADLINE_SQL = f"WITH {ADOPTION} SELECT count(*) AS subscribers, {_RA
 
 def north_star_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel's North Star, weakest first, against that of all subscribers."""
-    return north_star.north_star_by_channel(kpi_north_star_subscriber_detail(spark, data_dir))
+    return north_star.north_star_by_channel(_folded_detail(spark, data_dir))
 
 
 _BY_CHANNEL = f"""
@@ -93,7 +97,7 @@ def north_star_selected_channels(
     spark: SparkSession, data_dir: str, channels: Collection[str] = COMPARED_CHANNELS
 ) -> DataFrame:
     """The chosen channels' North Star, weakest first, against that of those channels together."""
-    detail = kpi_north_star_subscriber_detail(spark, data_dir)
+    detail = _folded_detail(spark, data_dir)
     return north_star.north_star_by_channel(north_star.filter_channels(detail, channels))
 
 
@@ -115,7 +119,7 @@ GROUP BY channel ORDER BY subscribers, channel"""
 
 def north_star_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The North Star of subscribers who stayed, next to that of those who cancelled."""
-    return north_star.north_star_by_churn(kpi_north_star_subscriber_detail(spark, data_dir))
+    return north_star.north_star_by_churn(_folded_detail(spark, data_dir))
 
 
 NORTH_STAR_BY_CHURN_SQL = f"""

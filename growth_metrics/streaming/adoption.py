@@ -75,7 +75,7 @@ class LiveNorthStar(StreamingJob):
             customerid=BIGINT,
             channel=STRING,
             **dict.fromkeys([*self.flags, "north_star_both_core"], BOOLEAN),
-            subscriber_rows=BIGINT,
+            row_count=BIGINT,
         )
         by_customer = latest_batch_wins("customerid")
         by_channel = add_up(CHANNEL_FIGURES, "channel")
@@ -84,19 +84,16 @@ class LiveNorthStar(StreamingJob):
 
     def open(self, customers_raw: DataFrame, usage_raw: DataFrame) -> None:
         """Store the snapshot that the stream adds to. Does nothing on a restart."""
-        detail = north_star_subscriber_detail(
-            clean_customers(customers_raw), clean_usage(usage_raw), list(self.flags.values())
-        )
-        key = ["customerid", "channel", *self.flags, "north_star_both_core"]
-        subscribers = detail.groupBy(*key).agg(F.count("*").alias("subscriber_rows"))
-        self.progress.append(OPENING_BATCH, subscribers)
+        cleaned = clean_customers(customers_raw), clean_usage(usage_raw)
+        detail = north_star_subscriber_detail(*cleaned, list(self.flags.values()), folded=True)
+        self.progress.append(OPENING_BATCH, detail)
 
-        adopters = total("subscriber_rows", "north_star_both_core")
+        adopters = total("row_count", "north_star_both_core")
         figures = (
             self.progress.read_batch(OPENING_BATCH)
             .groupBy("channel")
             .agg(
-                total("subscriber_rows").alias("subscriber_rows"),
+                total("row_count").alias("subscriber_rows"),
                 adopters.alias("snapshot_adopters"),
                 adopters.alias("adopters"),
             )
@@ -130,7 +127,7 @@ class LiveNorthStar(StreamingJob):
         completed = self.progress.read_batch(batch_id).where("north_star_both_core")
         changes = completed.selectExpr(
             "channel",
-            "subscriber_rows AS adopters",
+            "row_count AS adopters",
             "0 AS subscriber_rows",
             "0 AS snapshot_adopters",
         )

@@ -32,7 +32,7 @@ class LiveChurn(StreamingJob):
     def open(self, customers_raw: DataFrame) -> None:
         """Store the customers that the updates apply to. Does nothing on a restart."""
         self.customers.open(customers_raw)
-        opening = _contributions(self.customers.read(before=OPENING_BATCH + 1), sign=1)
+        opening = _contributions(self.customers.versions.read_batch(OPENING_BATCH), sign=1)
         self.figures.append(OPENING_BATCH, self.figures.merge(opening))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,9 +42,10 @@ class LiveChurn(StreamingJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.customers.upsert(batch, batch_id)
-        mentioned = of_customers_in(self.customers.versions.read_batch(batch_id))
-        before = _contributions(self.customers.read(batch_id, mentioned), sign=-1)
-        after = _contributions(self.customers.read(batch_id + 1, mentioned), sign=1)
+        versions = self.customers.versions
+        mentioned = of_customers_in(versions.read_batch(batch_id))
+        before = _contributions(versions.read(batch_id, mentioned), sign=-1)
+        after = _contributions(versions.read(batch_id + 1, mentioned), sign=1)
         self.figures.append(batch_id, self.figures.merge(before.unionByName(after)))
 
     def read(self) -> DataFrame:
@@ -52,10 +53,10 @@ class LiveChurn(StreamingJob):
         return self.figures.read().where("customers > 0").withColumn("churn_rate", churn_rate)
 
 
-def _contributions(customers_raw: DataFrame, sign: int) -> DataFrame:
+def _contributions(versions: DataFrame, sign: int) -> DataFrame:
     """What each valid customer adds to the figures of each of their channels, times ``sign``."""
-    milestones = customer_milestones(clean_customers(customers_raw), by=["channel"])
-    return milestones.where("customerid IS NOT NULL").selectExpr(
+    customers = clean_customers(versions.where("NOT is_deleted AND customerid IS NOT NULL"))
+    return customer_milestones(customers, by=["channel"]).selectExpr(
         "channel",
         f"{sign} AS customers",
         f"{sign} * int(subscribed) AS total_subscribers",

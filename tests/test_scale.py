@@ -7,9 +7,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from growth_metrics.operators import kpis
-from growth_metrics.operators.changes import dated_events
+from growth_metrics.operators import changes, kpis, retention
 from growth_metrics.operators.cleaning import clean_customers, clean_usage
+from growth_metrics.operators.copies import fold_copies, unfold_copies
 from growth_metrics.operators.joins import look_up
 from growth_metrics.operators.ranking import running_totals
 from growth_metrics.plans.incremental import MERGED_EVENTS
@@ -60,11 +60,24 @@ def test_a_lookup_splits_a_hot_key_among_tasks(skewed, how):
     assert "skew=true" in executed(joined.agg(*map(F.max, joined.columns)))
 
 
-def test_the_subscriber_view_splits_a_hot_key_among_tasks(skewed):
-    detail = kpis.north_star_subscriber_detail(clean_customers(skewed[0]), clean_usage(skewed[1]))
-    summary = detail.agg(F.count_if("adopted_action_1"), F.max("channel"))
-    assert "skew=true" in executed(summary)
-    assert summary.first()[0] == 60_000
+def test_a_third_of_all_rows_being_copies_leaves_tasks_balanced(skewed):
+    raw, usage = skewed[0].withColumn("channel", F.lit("PPC")), skewed[1]
+    subscribers = retention.label_subscribers(raw)
+    for rows in (
+        kpis.north_star_subscriber_detail(clean_customers(raw), clean_usage(usage)),
+        retention.adoption_features(subscribers, retention.usage_pivot(subscribers, usage, [1])),
+        changes.current_customers(changes.as_customer_versions(raw)),
+    ):
+        tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        whole, largest = tasks.agg(F.sum("count"), F.max("count")).first()
+        assert whole == 60_000 and largest < 2 * whole / 32
+
+
+def test_unfolding_restores_any_number_of_copies(table):
+    rows = [(n or None, None, n) for n in range(30) for _ in range(n + 1)]
+    folded = fold_copies(table("usage_raw", rows))
+    assert folded.count() == 30
+    assert_rows(unfold_copies(folded), rows)
 
 
 def test_running_totals_carry_over_from_range_to_range(table):
@@ -115,7 +128,8 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 def test_a_batch_is_compared_only_with_stored_events_of_its_own_days(spark, tmp_path, table):
     days = ["2025-01-01", "2025-02-01", "2025-02-02", "2025-03-01"]
-    events = dated_events(table("usage_events", [event(n, 1, d) for n, d in enumerate(days)]))
+    rows = [event(number, 1, day) for number, day in enumerate(days)]
+    events = changes.dated_events(table("usage_events", rows))
     stored = EventTable(spark, tmp_path, MERGED_EVENTS, "received_date")
     stored.admit(0, events)
     candidates = stored.read_days_of(events.where("event_id = 2")).select("event_id")
