@@ -1,6 +1,7 @@
 """Records of scheduled runs by UTC run date: validation outcomes, KPI values and definitions.
 
-Earlier dates are always kept. A second run on the same date takes the place of the first.
+Earlier dates are always kept. A second run on the same date takes the place of the first,
+though a run that passes doesn't retract the notification of one that failed.
 """
 
 import hashlib
@@ -56,9 +57,8 @@ class ValidationLog:
             logger.warning(message)
             notice = [(run_date, len(names), message)]
             _append(self.notifications, local_table(report.sparkSession, notice, NOTIFICATIONS))
-        return _append(self.outcomes, report.withColumn("run_date", F.lit(run_date))).drop(
-            "run_date"
-        )
+        stored = _append(self.outcomes, report.withColumn("run_date", F.lit(run_date)))
+        return stored.drop("run_date")
 
 
 class RunLog:

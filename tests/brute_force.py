@@ -33,10 +33,11 @@ class NewtonModel:
     actions: list[int]
     outcome: int = CANCELLED
     inverse_penalty: float = 1.0
+    scaled_like: list[tuple] | None = None
 
     def __post_init__(self) -> None:
         self.channels = sorted({channel_of(row) for row in self.training})
-        numeric = self._numeric(self.training)
+        numeric = self._numeric(self.scaled_like or self.training)
         self.mean, deviation = numeric.mean(axis=0), numeric.std(axis=0)
         self.deviation = np.where(deviation > 0, deviation, np.inf)
 

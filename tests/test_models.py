@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date, timedelta
 from functools import partial
+from statistics import stdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -235,6 +236,31 @@ def test_the_bootstrap_tells_a_real_effect_from_noise(planted):
     assert 0.04 < noise.log_odds_standard_error < 0.1
 
 
+def test_the_bootstrap_spread_is_that_of_exact_fits_to_its_resamples(table, odd):
+    inputs = table("customers_raw", odd["customers_raw"]), table("usage_raw", odd["usage_raw"])
+    labelled = features.churn_rows(*inputs)
+    profiles = features.trainable(stability.resampled_profiles(labelled, resamples=3)).collect()
+    usage = [(n, action, 1) for n, profile in enumerate(profiles) for action in profile.adopted]
+
+    def drawn(resample):
+        rows = []
+        for n, profile in enumerate(profiles):
+            signup = brute_force.SNAPSHOT - timedelta(profile.tenure_days_since_signup)
+            row = (n, signup, profile.channel, signup, signup if profile.label else None)
+            rows += [row] * profile[f"rows_{resample}"]
+        return rows
+
+    full = brute_force.fit(brute_force.subscribers(odd["customers_raw"]), odd["usage_raw"])
+    refits = [brute_force.fit(drawn(n), usage, scaled_like=drawn(0)) for n in (1, 2, 3)]
+    expected = [
+        (action, ratio, stdev(math.log(fit.odds_ratios.get(action, 1)) for fit in refits))
+        for action, ratio in full.odds_ratios.items()
+    ]
+    found = stability.odds_ratio_stability(labelled, resamples=3)
+    spreads = found.select("action_type_id", churn.CHURN_ODDS, "log_odds_standard_error")
+    assert_rows(spreads, expected, tolerance=0.02)
+
+
 def test_resamples_differ_in_size_like_poisson_draws_and_ignore_partitioning(planted):
     profiles = stability.resampled_profiles(planted, resamples=30)
     assert_rows(stability.resampled_profiles(planted.repartition(5), resamples=30), profiles)

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from growth_metrics.plans.incremental import CustomerTable, UsageTotals
 from growth_metrics.queries import streams
+from growth_metrics.sources.batch_table import BatchTable
 from growth_metrics.sources.tables import stream_table
 from growth_metrics.streaming.activity import DailyActiveUsers, InactivityAlerts
 from growth_metrics.streaming.adoption import LiveNorthStar
@@ -57,6 +59,15 @@ def die_before_commit(job, stream):
         job.catch_up(stream)
 
 
+def compact_eagerly(holder):
+    """Make a job's tables compact within the few batches of a test."""
+    for part in vars(holder).values():
+        if isinstance(part, BatchTable):
+            part.compact_every = 1
+        elif isinstance(part, CustomerTable | UsageTotals):
+            compact_eagerly(part)
+
+
 def snapshot_alerts(spark, data_dir, store):
     return InactivityAlerts(spark, store), stream_table(spark, data_dir, "usage_events")
 
@@ -74,7 +85,7 @@ def snapshot_alerts(spark, data_dir, store):
     ],
     ids=["totals", "daily", "adoption", "north-star", "validation", "churn", "alerts"],
 )
-def test_shuffled_deliveries_and_two_crashes_change_nothing(
+def test_shuffled_deliveries_compaction_and_two_crashes_change_nothing(
     spark, tmp_path, odd, odd_dir, wire, last_table, statement
 ):
     source = "customer_updates" if wire is STREAMS["churn"] else "usage_events"
@@ -84,7 +95,9 @@ def test_shuffled_deliveries_and_two_crashes_change_nothing(
     rows = random.Random(2).sample(odd[source], len(odd[source]))
 
     def restart():
-        return wire(spark, str(landing.data_dir), str(tmp_path / "store"))
+        job, stream = wire(spark, str(landing.data_dir), str(tmp_path / "store"))
+        compact_eagerly(job)
+        return job, stream
 
     landing.deliver(rows[0::3])
     die_before_commit(*restart())
