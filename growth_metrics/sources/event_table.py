@@ -1,5 +1,7 @@
 """A stored table that holds each event once, however often and however late it is delivered."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -8,6 +10,8 @@ from growth_metrics.functions.dates import month_start
 from growth_metrics.schemas import DATE, schema_of
 from growth_metrics.sources.batch_table import BatchTable
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class EventTable:
     """Events by ``event_id``, in folders by month and sorted by the date column ``day``.
@@ -31,13 +35,13 @@ class EventTable:
 
     def unseen(self, events: DataFrame) -> DataFrame:
         """One copy of each of ``events`` that the table doesn't hold yet."""
-        stored = self.read_days_of(events).select("event_id")
+        stored = self.stored_keys(events, ["event_id"])
         return events.dropDuplicates(["event_id"]).join(stored, "event_id", "left_anti")
 
     def append(self, batch_id: int, unseen: DataFrame) -> None:
         """Store events that came from :meth:`unseen`."""
-        dated = unseen.withColumn("month", month_start(self.day))
-        self.batches.append(batch_id, dated.sortWithinPartitions("month", self.day))
+        in_order = self._with_month(unseen).sortWithinPartitions("month", self.day)
+        self.batches.append(batch_id, in_order)
 
     def read(self) -> DataFrame:
         """Every stored event."""
@@ -47,17 +51,33 @@ class EventTable:
         """The events that were new in one batch."""
         return self.batches.read_batch(batch_id).drop("month")
 
-    def read_days_of(self, events: DataFrame, before: int | None = None) -> DataFrame:
-        """The events stored, ``before`` a batch if given, on the days that ``events`` fall on."""
+    def stored_keys(
+        self, events: DataFrame, key: list[str], before: int | None = None
+    ) -> DataFrame:
+        """Stored values of the fixed-width columns ``key``, including all that ``events`` share.
+
+        Only the days that ``events`` fall on are read. A few strays can touch many old days, so the
+        thinnest days are sifted against a broadcast of their keys, up to ``MAX_BROADCAST_KEYS``.
+        Just the remaining, busy days reach the caller's shuffle in full.
+        """
         stored = self.batches.read(before)
-        if stored.inputFiles():
-            stored = stored.where(self._on_days_of(events))
-        return stored.drop("month")
+        if not stored.inputFiles():
+            return stored.select(key)
+        sizes = events.groupBy(self.day).count().select(F.col(self.day).cast("string"), "count")
+        thinnest_first = sorted(sizes.collect(), key=lambda row: row["count"])
+        days = [day for day, _ in thinnest_first]
+        thin = sum(n <= MAX_BROADCAST_KEYS for n in accumulate(n for _, n in thinnest_first))
+
+        on_thin_days = self._on_days(days[:thin])
+        strays = F.broadcast(self._with_month(events).where(on_thin_days).select(key))
+        sifted = stored.where(on_thin_days).select(key).join(strays, key, "left_semi")
+        return sifted.unionByName(stored.where(self._on_days(days[thin:])).select(key))
+
+    def _with_month(self, events: DataFrame) -> DataFrame:
+        return events.withColumn("month", month_start(self.day))
 
-    def _on_days_of(self, events: DataFrame) -> str:
+    def _on_days(self, days: list[str | None]) -> str:
         """A filter with one literal per calendar day, which prunes folders and row groups."""
-        found = events.select(self.day).distinct().select(F.col(self.day).cast("string"))
-        days = [day for (day,) in found.collect()]
         undated = "month IS NULL" if None in days else "false"
         dates = [f"DATE '{day}'" for day in days if day]
         if not dates:

@@ -61,7 +61,7 @@ class DailyActiveUsers(StreamingJob):
             lambda: self.late.admit(batch_id, batch.where(is_late)),
         )
         visit = ["activity_date", "customerid"]
-        counted = self.timely.read_days_of(timely, before=batch_id).select(visit).distinct()
+        counted = self.timely.stored_keys(timely, visit, before=batch_id).distinct()
         new_visits = timely.select(visit).distinct().join(counted, visit, "left_anti")
         changes = [
             new_visits.withColumn("active_users", F.lit(1)),

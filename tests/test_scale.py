@@ -14,7 +14,7 @@ from growth_metrics.operators.joins import look_up
 from growth_metrics.operators.ranking import running_totals
 from growth_metrics.plans.incremental import MERGED_EVENTS
 from growth_metrics.queries import all_queries
-from growth_metrics.sources.event_table import EventTable
+from growth_metrics.sources import event_table
 from tests.support import assert_rows, event, final_plan, sample_data
 
 # With these, Spark treats the tests' small tables as it would treat huge ones.
@@ -126,12 +126,18 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "event_id" not in scan and "received_ts" not in scan
 
 
-def test_a_batch_is_compared_only_with_stored_events_of_its_own_days(spark, tmp_path, table):
-    days = ["2025-01-01", "2025-02-01", "2025-02-02", "2025-03-01"]
-    rows = [event(number, 1, day) for number, day in enumerate(days)]
-    events = changes.dated_events(table("usage_events", rows))
-    stored = EventTable(spark, tmp_path, MERGED_EVENTS, "received_date")
-    stored.admit(0, events)
-    candidates = stored.read_days_of(events.where("event_id = 2")).select("event_id")
-    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 2025-02-01", executed(candidates))
-    assert_rows(candidates, [(2,)])
+def test_a_batch_meets_only_its_busy_days_in_full(spark, tmp_path, table, monkeypatch):
+    def events(**ids_by_month):
+        days = {"january": "2025-01-01", "february": "2025-02-01", "march": "2025-03-01"}
+        rows = [event(n, 1, days[month]) for month, ids in ids_by_month.items() for n in ids]
+        return changes.dated_events(table("usage_events", rows))
+
+    monkeypatch.setattr(event_table, "MAX_BROADCAST_KEYS", 2)
+    stored = event_table.EventTable(spark, tmp_path, MERGED_EVENTS, "received_date")
+    stored.admit(0, events(january=[1, 2], february=[3, 4], march=[5, 6]))
+    batch = events(january=[1], march=[6, 7, 8])
+
+    candidates = stored.stored_keys(batch, ["event_id"])
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 2025-03-01", executed(candidates))
+    assert_rows(candidates, [(1,), (5,), (6,)])
+    assert_rows(stored.admit(1, batch).select("event_id"), [(7,), (8,)])
