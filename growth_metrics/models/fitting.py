@@ -26,8 +26,8 @@ logger = logging.getLogger(__name__)
 class FitSettings:
     """How strongly coefficients are held back, and how hard the solver works.
 
-    The default tolerance brings every coefficient within about 1e-6 of the optimum. Rounding
-    stalls a tighter search.
+    The default tolerance brings coefficients within about 1e-6 of the optimum, and those of
+    channels with a billionth of the rows within 0.01. Rounding stalls a tighter search.
     """
 
     inverse_penalty: float = 1.0
