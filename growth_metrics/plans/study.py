@@ -14,6 +14,8 @@ from growth_metrics.models.features import churn_rows, count_profiles
 from growth_metrics.models.logistic import AdoptionModel
 from growth_metrics.operators.lift import adopter_counts, class_sizes, with_lift
 from growth_metrics.sources.csv_exports import read_customers_lenient, read_usage_by_header
+from growth_metrics.sources.scratch import discarding_scratch
+from growth_metrics.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 
@@ -28,15 +30,16 @@ class Study:
     actions_observed: list[int]
     model: AdoptionModel
     findings: DataFrame
-    refused_files: DataFrame
 
 
+@discarding_scratch()
 def retention_study(
     spark: SparkSession, customers_path: str, usage_path: str, snapshot: date = SNAPSHOT_DATE
 ) -> Study:
     """Give each action's adoption lift and adjusted odds of churn, and the model's training AUC.
 
     The exports are joined once, into profiles. Lift, fit and AUC are all taken from those.
+    Refused files are logged with their reasons.
     """
     customers, usage = side_by_side(
         spark,
@@ -65,4 +68,5 @@ def retention_study(
     churned, not_churned = population.agg(*class_sizes()).first()
     size = (churned + not_churned, churned, not_churned, list(model.space.actions))
     logger.info("Studied %d subscribers (%d churned, %d not) and the actions %s", *size)
-    return Study(*size, model, findings, customers.refused.unionByName(usage.refused))
+    # One row per action. Holding them lets the parsed copies of both exports be discarded.
+    return Study(*size, model, local_table(spark, findings.collect(), findings.schema))

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import UTC, datetime
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from growth_metrics.plans.incremental import CustomerTable, UsageTotals
 from growth_metrics.queries import streams
+from growth_metrics.schemas import MissingColumnError
 from growth_metrics.sources.batch_table import BatchTable
 from growth_metrics.sources.tables import stream_table
 from growth_metrics.streaming.activity import DailyActiveUsers, InactivityAlerts
@@ -38,9 +40,9 @@ class Landing:
         self.files.mkdir(parents=True)
 
     def deliver(self, rows):
-        path = self.files / f"delivery-{next(self.numbers)}.parquet"
-        pq.write_table(arrow_table(self.name, rows), path)
-        return path
+        unfinished = self.files / "_unfinished"
+        pq.write_table(arrow_table(self.name, rows), unfinished)
+        return unfinished.rename(self.files / f"delivery-{next(self.numbers)}.parquet")
 
     def stream(self, **options):
         return stream_table(self.spark, self.data_dir, self.name, **options)
@@ -177,6 +179,29 @@ def test_a_backlog_is_split_into_batches_and_late_events_are_set_aside(spark, tm
     assert_rows(job.catch_up(landing.stream()), [(day("2025-01-01"), 2, 6, 1)])
 
 
+def test_a_stream_whose_files_lack_a_column_does_not_start(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    events = arrow_table("usage_events", [event(1, 7, "2025-01-01")])
+    pq.write_table(events.drop_columns("usage_count"), landing.files / "narrow.parquet")
+    with pytest.raises(MissingColumnError, match="usage_count"):
+        landing.stream()
+
+
+def test_a_running_live_job_picks_up_files_and_measures_silence_up_to_now(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    job, stream = STREAMS["inactivity-alerts"](spark, str(landing.data_dir), tmp_path / "store")
+    query = job.start(stream, every="1 second")
+    try:
+        today = str(datetime.now(UTC).date())
+        landing.deliver([event(1, 7, "2020-01-01"), event(2, 8, today)])
+        # The first wait can end on a listing that was taken just before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [(7, moment("2020-01-01"), None)])
+
+
 @pytest.mark.parametrize("job", [LiveChurn, LiveNorthStar])
 def test_a_job_that_needs_a_snapshot_does_not_start_without_it(spark, tmp_path, job):
     with pytest.raises(RuntimeError, match="open"):
