@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -35,7 +35,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/scratch/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(
+    frame: DataFrame, purpose: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and read it back.
 
     Unlike a cache, the table survives the loss of executors. It also has a measured size, so
@@ -46,7 +48,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     if cleanup := _cleanup.get():
         own_folder, file_system = resolve(spark, path)
         cleanup.callback(file_system.delete, own_folder, True)
-    frame.write.parquet(path)
+    frame.write.options(**(options or {})).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
