@@ -44,7 +44,7 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def join_narrow(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Join wide ``rows``, such as texts, to a ``lookup`` of a few small columns and unique keys.
+    """Join wide ``rows``, such as texts, to a ``lookup`` of a few small columns.
 
     The lookup is stored and counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast, so the texts
     stay where they are; beyond that both sides are shuffled. Null keys match nothing.

@@ -1,10 +1,11 @@
 """Ready-made corpus queries. Each takes ``(spark, data_dir)`` and runs over whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growth_metrics.llm import packing, sharding, token_files
+from growth_metrics.llm import near_duplicates, packing, quality, secret_scan, sharding, token_files
 from growth_metrics.llm.frames import read_corpus_table
+from growth_metrics.llm.minhash import Similarity
 from growth_metrics.llm.tokenization import tokenizer_file
 from growth_metrics.sources.scratch import scratch_path
 
@@ -23,6 +24,39 @@ def token_stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 85% of their five-word shingles."""
+    return near_duplicates.find_near_duplicates(_documents(spark, data_dir), Similarity(percent=85))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials: counts and a digest of the base kinds, and the spans of all."""
+
+    def listed(spans: Column) -> Column:
+        described = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(described, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    return secret_scan.find_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality signals, and its verdict under cutoffs certified per language."""
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    judged = quality.judge_quality(docs, quality.calibrate_thresholds(docs, labels), ["doc_id"])
+    signals = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    broken = F.array_join("broken_rules", ",").alias("broken_rules")
+    return judged.select("doc_id", *signals, "base_failed", "kept", broken)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
