@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,18 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name if names_except([name], frame.columns) else unused_name(frame, f"_{name}")
 
 
+def rows_where(
+    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: str, reads: Iterable[str]
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, for which ``passes`` holds once ``judge`` has added columns.
+
+    ``judge`` sees only the columns ``reads`` under their own names, so it can't replace any other.
+    """
+    hidden = names_except(docs.columns, reads)
+    names = [f"_carried_{n}" if name in hidden else name for n, name in enumerate(docs.columns)]
+    return judge(docs.toDF(*names)).where(passes).select(*map(column, names)).toDF(*docs.columns)
+
+
 def join_narrow(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join wide ``rows``, such as texts, to a ``lookup`` of a few small columns.
 

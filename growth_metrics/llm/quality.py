@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growth_metrics.llm import binomial
-from growth_metrics.llm.frames import agreed_labels, column, join_narrow, unused_name
+from growth_metrics.llm.frames import agreed_labels, column, join_narrow, rows_where, unused_name
 from growth_metrics.llm.quality_signals import RATIOS, Ratio, measure_quality
 from growth_metrics.llm.tasks import Batches, Columns, map_batches
 from growth_metrics.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
@@ -122,6 +122,12 @@ def judge_quality(
     )
 
 
+def drop_low_quality(docs: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with the columns that they came with."""
+    reads = ["text", *thresholds.stratify_by]
+    return rows_where(docs, lambda rows: judge_quality(rows, thresholds), "kept", reads)
+
+
 def tightest_slack(excesses: Mapping[int, int], rate: float, significance: float) -> int | None:
     """The least slack that is proved safe, given how many good documents need each slack to pass."""
     trials, rejected, proved = sum(excesses.values()), 0, None

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growth_metrics.llm import near_duplicates, packing, quality, secret_scan, sharding, token_files
+from growth_metrics.llm import (
+    near_duplicates,
+    packing,
+    quality,
+    search,
+    secret_scan,
+    segmentation,
+    sharding,
+    token_files,
+    toxicity,
+)
 from growth_metrics.llm.frames import read_corpus_table
 from growth_metrics.llm.minhash import Similarity
 from growth_metrics.llm.tokenization import tokenizer_file
@@ -29,6 +39,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(_documents(spark, data_dir), Similarity(percent=85))
 
 
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best segmentations of each document, each checked by decoding it."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return segmentation.best_segmentations(_documents(spark, data_dir), model, n_best=4)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials: counts and a digest of the base kinds, and the spans of all."""
 
@@ -48,6 +64,23 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never sees the labels of the held-out third."""
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    held_out = toxicity.is_held_out(F.col("doc_id"))
+    model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for each whose id is divisible by 100."""
+    docs = _documents(spark, data_dir)
+    index = search.build_index(docs, scratch_path(spark, "search-index"))
+    queries = docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(index, queries, k=10)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and its verdict under cutoffs certified per language."""
     docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")

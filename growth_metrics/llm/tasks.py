@@ -76,10 +76,10 @@ def with_texts(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return docs.select(*(value.alias(f"c{place}") for place, value in enumerate(columns)))
 
 
-def text_slices(batches: Batches) -> Iterator[list[pa.Array]]:
-    """The columns of runs of rows with ``SLICE_BYTES`` of text at most, or one longer text."""
+def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
+    """The columns of runs of rows with ``max_bytes`` in their last column, or of one longer row."""
     for batch in batches:
-        for start, stop in runs(pc.binary_length(batch.columns[-1]).to_numpy(), SLICE_BYTES):
+        for start, stop in runs(pc.binary_length(batch.columns[-1]).to_numpy(), max_bytes):
             yield batch.slice(start, stop - start).columns
 
 
