@@ -1,4 +1,9 @@
-"""Ready-made corpus queries. Each takes ``(spark, data_dir)`` and runs over whole tables."""
+"""Ready-made corpus queries. Each takes ``(spark, data_dir)`` and runs over whole tables.
+
+Where plain SQL can state a result, the constant ``<NAME>_SQL`` does so in DuckDB's dialect.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +44,29 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(_documents(spark, data_dir), Similarity(percent=85))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE
+split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[place:place + 4], ' ') AS shingle
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 4, 1))) AS place FROM split)
+    WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT reach.doc_id, other FROM reach JOIN links ON reached = links.doc_id)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reach.doc_id) AS n_shingles,
+       min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM reach GROUP BY doc_id"""
+
+
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best segmentations of each document, each checked by decoding it."""
     model = tokenizer_file("piece_bpe_32k.model")
@@ -81,6 +109,28 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search(index, queries, k=10)
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[\pL\pN\pM]+') AS terms,
+           len(terms) / avg(len(terms)) OVER () AS relative_length, count(*) OVER () AS n
+    FROM documents),
+postings AS (
+    SELECT *, count(*) AS tf
+    FROM (SELECT * EXCLUDE terms, unnest(terms) AS term FROM split) GROUP BY ALL),
+scored AS (
+    SELECT doc_id, term, count(*) OVER (PARTITION BY term) AS df,
+           ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf
+               / (tf + 1.2 * (0.25 + 0.75 * relative_length)) AS weight
+    FROM postings),
+totals AS (
+    SELECT asked.doc_id AS query_id, scored.doc_id,
+           sum(round(weight * {search.SCORE_UNIT})) / {search.SCORE_UNIT} AS score
+    FROM postings asked JOIN scored USING (term) WHERE asked.doc_id % 100 = 0 GROUP BY ALL)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM totals QUALIFY rank <= 10"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and its verdict under cutoffs certified per language."""
     docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
