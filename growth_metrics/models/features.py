@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from growth_metrics.concurrency import side_by_side
 from growth_metrics.definitions import SNAPSHOT_DATE, UNKNOWN
-from growth_metrics.functions.measures import constant, total
+from growth_metrics.functions.measures import total
 from growth_metrics.operators.copies import fold_copies, unfold_copies
 from growth_metrics.operators.joins import look_up
 from growth_metrics.operators.ranking import running_totals
@@ -26,7 +26,6 @@ from growth_metrics.operators.retention import (
     net_usage,
     tenure,
 )
-from growth_metrics.operators.vocabulary import collect_vocabulary
 from growth_metrics.sources.scratch import materialize
 
 PROFILE_COLUMNS = ("label", "channel", TENURE, "tried", "adopted")
@@ -70,30 +69,16 @@ class FeatureSpace:
 
     @classmethod
     def measure(cls, profiles: DataFrame) -> "FeatureSpace":
-        """Measure the output of :func:`count_profiles`."""
-        rows, days = F.col("row_count"), F.col(TENURE).cast("decimal(9,0)")
-        sums = {"n": F.lit(1), "positives": F.col("label"), "days": days, "squares": days * days}
-        per_channel = (
-            trainable(profiles)
-            .groupBy("channel")
-            .agg(*(F.sum(value * rows).alias(name) for name, value in sums.items()))
-        )
-        adopting = days.isNotNull() & F.array_contains("adopted", F.col("action"))
-        per_action = (
-            profiles.withColumn("action", F.explode("tried"))
-            .groupBy("action")
-            .agg(total(rows, adopting))
-        )
+        """Measure the output of :func:`count_profiles`, collecting one row per model term."""
+        per_channel = trainable(profiles).groupBy("channel").agg(*_training_sums())
         channels, adopters = side_by_side(
-            profiles.sparkSession,
-            lambda: collect_vocabulary(per_channel, "channels"),
-            lambda: collect_vocabulary(per_action, "actions"),
+            profiles.sparkSession, per_channel.collect, _adopters_by_action(profiles).collect
         )
         n, positives, day_sum, day_squares = (
-            int(sum(channel[name] for channel in channels)) for name in sums
+            int(sum(channel[name] for channel in channels)) for name in per_channel.columns[1:]
         )
-        actions = {action: Scale.from_sums(n, ones, ones) for action, ones in adopters}
-        labels = tuple(row.channel for row in channels)
+        actions = {action: Scale.from_sums(n, ones, ones) for action, ones in sorted(adopters)}
+        labels = tuple(sorted(row.channel for row in channels))
         return cls(n, positives, actions, Scale.from_sums(n, day_sum, day_squares), labels)
 
     @property
@@ -151,33 +136,37 @@ def count_profiles(rows: DataFrame) -> DataFrame:
     return materialize(profiles, "profiles")
 
 
-def standardize(rows: DataFrame, space: FeatureSpace) -> DataFrame:
-    """One row per customer row and numeric feature, with its ``raw_value`` and ``z_score``."""
-    actions = {name: action for action, name in space.flag_names.items()} | {TENURE: None}
-    terms = constant(
-        [
-            {"feature": name, "action": actions[name], "mean": scale.mean, "factor": scale.factor}
-            for name, scale in space.scales.items()
-            if name in actions
-        ],
-        "array<struct<feature:string,action:bigint,mean:double,factor:double>>",
-    )
-    flag = F.array_contains("adopted", F.col("action")).cast("bigint")
-    raw_value = F.when(F.isnull("action"), F.col(TENURE)).otherwise(flag)
-    return (
-        unfold_copies(trainable(rows))
-        .select("*", F.inline(terms))
-        .withColumn("raw_value", raw_value)
-        .selectExpr("customerid", "feature", "raw_value", "(raw_value - mean) * factor AS z_score")
+def standardize(rows: DataFrame) -> DataFrame:
+    """One row per customer row and numeric feature, with its ``raw_value`` and ``z_score``.
+
+    The features stay a table, numbered from tenure's 0, so there may be any number of them.
+    """
+    n, _, day_sum, day_squares = map(int, trainable(rows).agg(*_training_sums()).first())
+    days = Scale.from_sums(n, day_sum, day_squares)
+    share = F.try_divide("adopters", F.lit(n))
+    flags = running_totals(_adopters_by_action(rows), ["action"], {"place": F.lit(1)})
+    flags = materialize(flags.select("place", "action", share.alias("mean")), "flag-scales")
+
+    flag, mean = F.array_contains("adopted", F.col("action")).cast("bigint"), F.col("mean")
+    flag_score = F.zeroifnull(F.try_divide(flag - mean, F.sqrt(mean * (1 - mean))))
+    is_tenure = F.col("place") == 0
+    places = F.explode(F.sequence(F.lit(0), F.lit(flags.count()).cast("bigint")))
+    cells = unfold_copies(trainable(rows)).withColumn("place", places)
+    return look_up(cells, flags, "place").select(
+        "customerid",
+        F.coalesce(F.concat(F.lit(ADOPTION_PREFIX), "action"), F.lit(TENURE)).alias("feature"),
+        F.when(is_tenure, F.col(TENURE)).otherwise(flag).alias("raw_value"),
+        F.when(is_tenure, days.z_score(F.col(TENURE))).otherwise(flag_score).alias("z_score"),
     )
 
 
 def channel_categories(training_rows: DataFrame) -> DataFrame:
     """Each training ``channel`` with its ``indicator_position``, from 0 in code point order."""
     channels = training_rows.select("channel").distinct()
-    return running_totals(channels, ["channel"], {"place": F.lit(1)}).select(
-        "channel", (F.col("place") - 1).cast("int").alias("indicator_position")
-    )
+    numbered = running_totals(channels, ["channel"], {"place": F.lit(1)})
+    # A few labels hold most rows. Stored, the list has a measured size and is broadcast if small.
+    position = (F.col("place") - 1).cast("int").alias("indicator_position")
+    return materialize(numbered.select("channel", position), "channel-categories")
 
 
 def one_hot_channel(rows: DataFrame, categories: DataFrame | None = None) -> DataFrame:
@@ -212,6 +201,18 @@ def balanced_class_weights(rows: DataFrame, label: str = "churn_proxy") -> DataF
     return rows.withColumn("sizes", sizes.scalar()).select(*rows.columns, weight.alias("weight"))
 
 
+def _training_sums() -> list[Column]:
+    days = F.col(TENURE).cast("decimal(9,0)")
+    values = {"n": F.lit(1), "positives": F.col("label"), "days": days, "squares": days * days}
+    return [total(value * F.col("row_count")).alias(name) for name, value in values.items()]
+
+
+def _adopters_by_action(rows: DataFrame) -> DataFrame:
+    adopting = F.col(TENURE).isNotNull() & F.array_contains("adopted", F.col("action"))
+    tried = rows.withColumn("action", F.explode("tried"))
+    return tried.groupBy("action").agg(total("row_count", adopting).alias("adopters"))
+
+
 def _labelled(
     customers: DataFrame, usage_raw: DataFrame, outcome_date: str, snapshot: date
 ) -> DataFrame:

@@ -1,6 +1,5 @@
 """Handing the adoption model to MLlib, and restating its answer in the model's own terms."""
 
-import logging
 import statistics
 from dataclasses import dataclass
 
@@ -19,7 +18,9 @@ from growth_metrics.models.features import (
 )
 from growth_metrics.operators.retention import ADOPTION_PREFIX, TENURE
 
-logger = logging.getLogger(__name__)
+
+class ConvergenceError(RuntimeError):
+    """The solver ran out of iterations, so its coefficients aren't the optimum."""
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def solve(design: DataFrame, space: FeatureSpace, settings: FitSettings) -> dict
         tol=settings.tolerance,
     ).fit(design.withColumn("weight", F.col("row_count") * balance))
     if solution.summary.totalIterations >= settings.max_iterations:
-        logger.warning("The model didn't converge in %d iterations", settings.max_iterations)
+        raise ConvergenceError(f"The model didn't converge in {settings.max_iterations} iterations")
     return _named_coefficients(solution, space)
 
 

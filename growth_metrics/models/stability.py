@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from growth_metrics.concurrency import side_by_side
 from growth_metrics.models.churn import CHURN_ODDS
 from growth_metrics.models.features import PROFILE_COLUMNS, FeatureSpace
-from growth_metrics.models.fitting import DEFAULT_FIT, FitSettings, solve, with_feature_vectors
+from growth_metrics.models.fitting import DEFAULT_FIT, solve, with_feature_vectors
 from growth_metrics.schemas import BIGINT, DOUBLE, INT, schema_of
 from growth_metrics.sources.scratch import discarding_scratch, materialize
 from growth_metrics.sources.tables import local_table
@@ -19,10 +19,6 @@ from growth_metrics.sources.tables import local_table
 RESAMPLES = 40
 SEED = 17
 
-# Sampling noise shrinks with the root of the row count. A refit's tolerance is this much of that
-# root's inverse, which keeps the solver's error near 1% of the noise and saves iterations.
-REFIT_PRECISION = 0.05
-
 REFITS = schema_of(resample=INT, action_type_id=BIGINT, ratio=DOUBLE)
 
 # Of 10,000 lots, how many bear each number from 0 up, for a Poisson distribution with mean 1.
@@ -98,10 +94,10 @@ def _refits(profiles: DataFrame, resamples: int) -> DataFrame:
     space = FeatureSpace.measure(profiles.withColumn("row_count", F.col("rows_0")))
     if not space.has_both_classes:
         return local_table(spark, [], REFITS)
-    design = materialize(with_feature_vectors(profiles, space), "feature-vectors")
+    # Cached for the many fits. A lost executor's share is read again from the stored table.
+    design = materialize(with_feature_vectors(profiles, space), "feature-vectors").persist()
     counts = [F.col(f"rows_{resample}") for resample in range(resamples + 1)]
     sizes = design.agg(*(F.struct(F.sum(n), F.sum(n * F.col("label"))) for n in counts)).first()
-    rough = FitSettings(tolerance=REFIT_PRECISION / math.sqrt(space.rows))
 
     def refit(resample: int) -> list[tuple[int, int, float]]:
         size, positives = sizes[resample]
@@ -109,8 +105,11 @@ def _refits(profiles: DataFrame, resamples: int) -> DataFrame:
         if not drawn.has_both_classes:
             return []
         weighted = design.withColumn("row_count", counts[resample]).where("row_count > 0")
-        found = solve(weighted, drawn, rough if resample else DEFAULT_FIT)
+        found = solve(weighted, drawn, DEFAULT_FIT)
         return [(resample, a, math.exp(found[flag])) for a, flag in space.flag_names.items()]
 
-    fits = side_by_side(spark, *(partial(refit, resample) for resample in range(resamples + 1)))
+    try:
+        fits = side_by_side(spark, *(partial(refit, number) for number in range(resamples + 1)))
+    finally:
+        design.unpersist()
     return local_table(spark, itertools.chain.from_iterable(fits), REFITS)

@@ -12,9 +12,10 @@ from growth_metrics.operators.lift import (
     class_sizes,
     with_lift,
 )
-from growth_metrics.operators.vocabulary import collect_vocabulary
+from growth_metrics.operators.ranking import running_totals
+from growth_metrics.operators.reshaping import stack
 from growth_metrics.schemas import BIGINT, DOUBLE, INT, schema_of
-from growth_metrics.sources.scratch import discarding_scratch, materialize
+from growth_metrics.sources.scratch import materialize
 from growth_metrics.sources.tables import local_table
 
 SELECTION = schema_of(round_no=INT, action_type_id=BIGINT, adopters=BIGINT, lift=DOUBLE)
@@ -47,6 +48,7 @@ def core_action_pairs(customers: DataFrame, usage: DataFrame) -> DataFrame:
     later = F.slice("adopted", F.col("place") + 2, F.array_size("adopted"))
     adopters = (
         sets.select("*", F.posexplode("adopted").alias("place", "action_a"))
+        .repartition("adopted", "place")
         .withColumn("action_b", F.explode(later))
         .groupBy("action_a", "action_b")
         .agg(*adopter_counts())
@@ -77,35 +79,35 @@ def adoption_lift_by_channel(customers: DataFrame, usage: DataFrame) -> DataFram
     )
 
 
-@discarding_scratch()
 def core_action_selection(customers: DataFrame, usage: DataFrame) -> DataFrame:
     """Greedy forward selection: keep adding the action that gives the whole set the highest lift.
 
     Ties go to the lowest id. Every adopted action gets a row, even after lift has begun to fall,
     so that the best size can be read off. There are no rows if a class is empty.
     """
-    sets = adoption_sets(customers, usage)
+    spark, sets = customers.sparkSession, adoption_sets(customers, usage)
     all_churned, all_retained = sets.agg(*class_sizes()).first()
-    counts = _adopters_by_action(sets) if all_churned and all_retained else {}
-    unused, picks = sorted(counts), []
-
-    def scaled_lift(action: int) -> int:
-        """Lift times both class sizes: an integer, so that ties are exact."""
-        churned, retained = counts.get(action, (0, 0))
-        return retained * all_churned - churned * all_retained
-
-    while unused:
-        best = max(unused, key=scaled_lift)
-        unused.remove(best)
-        adopters = sum(counts.get(best, ()))
-        lift = scaled_lift(best) / (all_churned * all_retained)
-        picks.append((len(picks) + 1, best, adopters, lift))
-        sets = sets.where(F.array_contains("adopted", best))
-        counts = _adopters_by_action(sets) if adopters and unused else {}
-    return local_table(customers.sparkSession, picks, SELECTION)
-
-
-def _adopters_by_action(sets: DataFrame) -> dict[int, tuple[int, int]]:
-    per_action = sets.select("*", F.explode("adopted").alias("action")).groupBy("action")
-    rows = collect_vocabulary(per_action.agg(*class_sizes()), "actions")
-    return {action: (churned, retained) for action, churned, retained in rows}
+    if not (all_churned and all_retained):
+        return local_table(spark, [], SELECTION)
+    action, each_action = F.col("action_type_id"), F.explode("adopted").alias("action_type_id")
+    unused = materialize(sets.select(each_action).distinct(), "candidate-actions")
+    # Lift times both class sizes is an integer, so ties are exact.
+    scaled_lift = F.expr(f"not_churned * {all_churned}BD - churned * {all_retained}BD")
+
+    picks, adopters = [], all_churned + all_retained
+    while adopters:
+        trials = stack([unused, sets.select(each_action, *CLASSES)]).groupBy(action)
+        best = trials.agg(*class_sizes()).orderBy(scaled_lift.desc(), action).first()
+        if best is None:
+            return local_table(spark, picks, SELECTION)
+        adopters = best.churned + best.not_churned
+        lift = best.not_churned / all_retained - best.churned / all_churned
+        picks.append((len(picks) + 1, best.action_type_id, adopters, lift))
+        sets = sets.where(F.array_contains("adopted", best.action_type_id))
+        unused = unused.where(action != best.action_type_id)
+
+    # Nobody adopted the whole set, so the other actions tie and follow in order of id.
+    rest = running_totals(unused, [action], {"place": F.lit(1)})
+    round_no = (F.col("place") + len(picks)).cast("int")
+    rest = rest.select(round_no, action, F.lit(0), F.lit(0.0))
+    return local_table(spark, picks, SELECTION).union(rest).orderBy("round_no")

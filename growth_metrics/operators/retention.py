@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growth_metrics.definitions import SNAPSHOT_DATE, UNKNOWN
+from growth_metrics.functions.measures import total
 from growth_metrics.operators.cleaning import customer_dq_flags, unflagged_sql
 from growth_metrics.operators.copies import fold_copies, unfold_copies
 from growth_metrics.operators.joins import customer_ids, look_up
 from growth_metrics.operators.lift import adopter_counts, churn_classes, with_lift
-from growth_metrics.operators.vocabulary import collect_vocabulary
 from growth_metrics.sources.scratch import materialize
 
 TENURE = "tenure_days_since_signup"
@@ -60,20 +60,22 @@ def usage_pivot(
     if actions is None:
         per_id = materialize(per_id, "subscriber-usage")
         found = per_id.select(F.explode(F.map_keys("uses"))).distinct()
-        actions = [action for (action,) in collect_vocabulary(found, "actions")]
+        actions = sorted(action for (action,) in found.collect())
     cells = (f"zeroifnull(uses[{action:d}]) AS `{USAGE_PREFIX}{action}`" for action in actions)
     return per_id.selectExpr("customerid", *cells)
 
 
-def fold_other_actions(pivot: DataFrame, actions: Sequence[int]) -> DataFrame:
-    """Give a pivot fixed columns: one for each of ``actions``, and one for all the others."""
-    found = columns_by_action(pivot, USAGE_PREFIX)
-    zero = F.lit(0).cast("bigint")
-    others = F.array(zero, *(name for action, name in found.items() if action not in actions))
-    return pivot.select(
-        "customerid",
-        *(found.get(action) or zero.alias(f"{USAGE_PREFIX}{action}") for action in actions),
-        F.aggregate(others, zero, lambda left, right: left + right).alias(f"{USAGE_PREFIX}other"),
+def fixed_usage_pivot(
+    subscribers: DataFrame, usage_raw: DataFrame, actions: Sequence[int]
+) -> DataFrame:
+    """:func:`usage_pivot` with a column for each of ``actions``, and one for all the others."""
+    action = F.col("action_type_id")
+    cells = {**{wanted: action == wanted for wanted in actions}, "other": ~action.isin([*actions])}
+    return (
+        usage_raw.where("customerid IS NOT NULL AND action_type_id IS NOT NULL")
+        .groupBy("customerid")
+        .agg(*(total("total_usage", of).alias(f"{USAGE_PREFIX}{n}") for n, of in cells.items()))
+        .join(customer_ids(subscribers), "customerid", "left_semi")
     )
 
 
@@ -91,19 +93,28 @@ def adoption_features(
     )
 
 
-def list_adopted_actions(features: DataFrame) -> DataFrame:
-    """The feature table with fixed columns: its flags become the text ``adopted_actions``."""
-    flags = columns_by_action(features, ADOPTION_PREFIX)
-    adopted = [F.when(F.col(name) == 1, str(action)) for action, name in flags.items()]
-    listed = F.concat_ws(",", *adopted).alias("adopted_actions")
-    return features.select("customerid", "channel", "churn_proxy", TENURE, listed)
+def list_adopted_actions(
+    subscribers: DataFrame, usage_raw: DataFrame, snapshot: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """The feature table with fixed columns: the text ``adopted_actions`` in place of the flags."""
+    adopted = (
+        net_usage(usage_raw)
+        .where("uses > 0")
+        .groupBy("customerid")
+        .agg(F.sort_array(F.collect_list("action_type_id")).cast("array<string>").alias("adopted"))
+    )
+    described = subscribers.select(
+        "customerid", "channel", "churn_proxy", tenure(snapshot).alias(TENURE)
+    )
+    return unfold_copies(look_up(fold_copies(described), adopted, "customerid")).select(
+        *described.columns, F.concat_ws(",", "adopted").alias("adopted_actions")
+    )
 
 
 def columns_by_action(table: DataFrame, prefix: str) -> dict[int, str]:
     """The per-action columns of a wide table by their action, ascending."""
     suffixes = (name.removeprefix(prefix) for name in table.columns if name.startswith(prefix))
-    actions = sorted(int(suffix) for suffix in suffixes if suffix != "other")
-    return {action: f"{prefix}{action}" for action in actions}
+    return {action: f"{prefix}{action}" for action in sorted(map(int, suffixes))}
 
 
 def retention_summary(subscribers: DataFrame, usage_raw: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def usage_pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers' raw usage with fixed columns: actions 1 to 7, and all others together."""
-    return retention.fold_other_actions(usage_pivot_wide(spark, data_dir), MAIN_ACTIONS)
+    return retention.fixed_usage_pivot(*_study_tables(spark, data_dir), MAIN_ACTIONS)
 
 
 _MAIN_CELLS = ", ".join(
@@ -56,7 +56,7 @@ def adoption_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adoption_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber row with its churn label, its tenure and the list of actions it adopted."""
-    return retention.list_adopted_actions(adoption_features_wide(spark, data_dir))
+    return retention.list_adopted_actions(*_study_tables(spark, data_dir))
 
 
 ADOPTION_FEATURES_SQL = f"""

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growth_metrics.models import churn, features, stability
-from growth_metrics.models.fitting import FitSettings
+from growth_metrics.models.fitting import ConvergenceError, FitSettings
 from growth_metrics.models.logistic import AdoptionModel
 from growth_metrics.plans.study import retention_study
 from growth_metrics.queries import loading, models
@@ -189,6 +189,26 @@ def test_constant_features_get_no_weight(table):
     assert {name for name, c in model.coefficients.items() if c} == {"action_adopt_3", "intercept"}
 
 
+def test_a_fit_that_does_not_converge_is_refused(customers_raw, usage_raw):
+    rows = features.churn_rows(customers_raw, usage_raw)
+    with pytest.raises(ConvergenceError):
+        churn.fit_churn_model(rows, settings=FitSettings(max_iterations=1))
+
+
+def test_standardizing_takes_any_number_of_channels(table):
+    rows = [customer(n, channel=f"c{n}", subscribed="2025-01-02") for n in range(100_005)]
+    usage = [(n, 1, 1) for n in range(0, 100_005, 5)]
+    labelled = features.churn_rows(table("customers_raw", rows), table("usage_raw", usage))
+    assert_rows(
+        features.standardize(labelled).groupBy("feature", "raw_value", "z_score").count(),
+        [
+            ("action_adopt_1", 1, 2.0, 20_001),
+            ("action_adopt_1", 0, -0.5, 80_004),
+            ("tenure_days_since_signup", 465, 0.0, 100_005),
+        ],
+    )
+
+
 def test_a_saved_model_loads_exactly(spark, tmp_path, customers_raw, usage_raw):
     snapshot = date(2024, 6, 1)
     model = churn.fit_churn_model(features.churn_rows(customers_raw, usage_raw, snapshot), snapshot)

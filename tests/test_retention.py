@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from growth_metrics.operators import core_actions, retention, vocabulary
+from growth_metrics.operators import core_actions, retention
 from growth_metrics.operators.cleaning import clean_customers, clean_usage
 from growth_metrics.queries import retention as queries
 from tests import brute_force
@@ -67,10 +67,17 @@ def test_the_wide_tables_have_a_column_for_every_observed_action(spark, odd, odd
     )
 
 
-def test_an_absurd_number_of_actions_stops_the_job(subscribers, usage_raw, monkeypatch):
-    monkeypatch.setattr(vocabulary, "MAX_VOCABULARY", 2)
-    with pytest.raises(ValueError, match="distinct actions"):
-        retention.usage_pivot(subscribers, usage_raw)
+def test_the_fixed_tables_take_any_number_of_actions_and_store_nothing(table):
+    rows = [customer(1, subscribed="2025-01-02")]
+    subscribers = retention.label_subscribers(table("customers_raw", rows))
+    actions = range(1, 100_002)
+    usage_raw = table("usage_raw", [(1, action, 2) for action in actions])
+
+    pivot = retention.fixed_usage_pivot(subscribers, usage_raw, [1, 7, -1])
+    assert_rows(pivot, [(1, 2, 2, 0, 2 * 99_999)])
+    listed = retention.list_adopted_actions(subscribers, usage_raw, day("2025-01-11"))
+    assert_rows(listed, [(1, "PPC", 0, 10, ",".join(map(str, actions)))])
+    assert not pivot.inputFiles() and not listed.inputFiles()
 
 
 def greedy_selection(customers, usage):
@@ -108,6 +115,7 @@ def test_tied_actions_are_picked_by_lowest_id(table):
         customer(1, subscribed="2025-01-02"),
         customer(2, subscribed="2025-01-02", cancelled="2025-03-01"),
     ]
-    usage = clean_usage(table("usage_raw", [(1, 9, 1), (1, 4, 1), (2, 2, 1)]))
+    usage = clean_usage(table("usage_raw", [(1, 9, 1), (1, 4, 1), (2, 2, 1), (2, 8, 1), (2, 5, 1)]))
     picks = core_actions.core_action_selection(clean_customers(table("customers_raw", rows)), usage)
-    assert_rows(picks, [(1, 4, 1, 1.0), (2, 9, 1, 1.0), (3, 2, 0, 0.0)], ordered=True)
+    without_adopters = [(3, 2, 0, 0.0), (4, 5, 0, 0.0), (5, 8, 0, 0.0)]
+    assert_rows(picks, [(1, 4, 1, 1.0), (2, 9, 1, 1.0), *without_adopters], ordered=True)
