@@ -8,11 +8,20 @@ from growth_metrics.definitions import UNKNOWN
 # Unicode white space at either end. The lookbehind keeps a long inner run from being rescanned.
 _OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
+# Beyond ASCII, initcap gives title case, which for some letters isn't upper case. Where the upper
+# case is several characters, as for ß, only the first stays upper.
+_CAPITALIZED = """concat(
+    left(upper(left(word, 1)), 1),
+    lower(substr(upper(left(word, 1)), 2)),
+    substr(lower(word), length(lower(left(word, 1))) + 1))"""
+
 
 def channel_label_sql(column: str) -> str:
     """SQL text of :func:`normalize_channel`, for use in view definitions."""
-    trimmed = f"nullif(regexp_replace({column}, r'{_OUTER_SPACE}', ''), '')"
-    return f"coalesce(initcap({trimmed}), '{UNKNOWN}')"
+    trimmed = f"regexp_replace({column}, r'{_OUTER_SPACE}', '')"
+    any_alphabet = f"array_join(transform(split({trimmed}, ' '), word -> {_CAPITALIZED}), ' ')"
+    titled = f"if(length({column}) = octet_length({column}), initcap({trimmed}), {any_alphabet})"
+    return f"if({column} RLIKE r'(?U)\\S', {titled}, '{UNKNOWN}')"
 
 
 def normalize_channel(column: str = "channel") -> Column:

@@ -14,6 +14,8 @@ LABELS = {
     "paid-SOCIAL\tads": "Paid-social\tads",
     "ÉVÉNEMENT": "Événement",
     "партнёр": "Партнёр",
+    "თბილისი": "Თბილისი",
+    "ǆep  ßTRASSE İZMİR": "Ǆep  Sstrasse İzmi\u0307r",
     "\N{IDEOGRAPHIC SPACE}\n": "Unknown",
     "": "Unknown",
     None: "Unknown",
