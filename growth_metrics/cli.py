@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from growth_metrics.definitions import DEFAULT_DEFINITIONS, SNAPSHOT_DATE, MetricDefinitions
 from growth_metrics.operators.validation import validation_report
 from growth_metrics.plans.dashboard import Dashboard
-from growth_metrics.plans.publishing import attach_raw_tables, publish_views
-from growth_metrics.plans.refresh import refresh
+from growth_metrics.plans.publishing import (
+    RAW_TABLES,
+    attach_raw_tables,
+    publish_pages,
+    publish_views,
+    view_row_counts,
+)
+from growth_metrics.plans.refresh import RefreshStopped, refresh
 from growth_metrics.plans.run_log import RunLog, ValidationLog
 from growth_metrics.plans.study import retention_study
 from growth_metrics.queries import all_queries
 from growth_metrics.queries.inputs import raw_tables
 from growth_metrics.session import build_session
-from growth_metrics.streaming.launch import STREAMS
+from growth_metrics.sources.catalog import qualified
+from growth_metrics.sources.scratch import release_scratch
+from growth_metrics.streaming.launch import STREAMS, run_live_views
 
 logger = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, in ``spark`` or else in a session with the recommended settings."""
+    """Run one command, in ``spark`` or else in a session of its own, whose scratch it releases."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
@@ -31,7 +39,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("growth_metrics").setLevel(logging.INFO)
-    for name, table in args.run(spark or build_session(args.master), args).items():
+    session = spark or build_session(args.master)
+    try:
+        _deliver(args.run(session, args), args)
+    except RefreshStopped as stopped:
+        _deliver({"files": stopped.files}, args)
+        raise SystemExit(str(stopped)) from stopped
+    finally:
+        if spark is None:
+            release_scratch(session)
+
+
+def _deliver(results: Mapping[str, DataFrame], args: argparse.Namespace) -> None:
+    for name, table in results.items():
         if args.output:
             table.write.parquet(f"{args.output}/{name}")
             logger.info("Wrote %s/%s", args.output, name)
@@ -50,11 +70,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFra
     definitions = MetricDefinitions(
         tuple(args.core_actions), args.early_churn_days, args.power_user_percentile
     )
-    done = refresh(spark, args.customers, args.usage, args.namespace, definitions)
-    results = {"files": done.customers.files.unionByName(done.usage.files), "checks": done.checks}
+    exports = args.customers, args.usage
+    done = refresh(spark, *exports, args.namespace, definitions, args.all_or_nothing)
+    results = {"files": done.files, "checks": done.checks}
     if args.store:
         log = RunLog(spark, args.store)
-        log.record(done.customers.rows, done.usage.rows, definitions=definitions)
+        log.record(done.customers.rows, done.usage.rows, definitions=definitions, load=done)
         results["history"] = log.history()
     return results
 
@@ -73,12 +94,26 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataF
     return vars(Dashboard.read(spark, args.namespace, args.channels))
 
 
+def _pages(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Publish the report pages over a folder's raw tables and action labels."""
+    attach_raw_tables(spark, args.namespace, args.data, [*RAW_TABLES, "action_labels"])
+    pages = publish_pages(spark, args.namespace)
+    return {page: spark.table(qualified(args.namespace, page)) for page in pages}
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Keep a namespace's views current from streams of customer updates and usage events."""
+    views = run_live_views(spark, args.data, args.store, args.namespace, args.every)
+    return {"views": view_row_counts(spark, args.namespace, views)}
+
+
 def _study(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Run the retention study on both CSV exports."""
     study = retention_study(spark, args.customers, args.usage, args.snapshot)
     if args.save_model:
         study.model.save(spark, args.save_model)
-    return {"findings": study.findings, "coefficients": study.model.coefficient_table(spark)}
+    coefficients = study.model.coefficient_table(spark)
+    return {"findings": study.findings, "coefficients": coefficients, "refused": study.refused}
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
@@ -116,6 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--core-actions", type=int, nargs="+", help="actions of the North Star")
     sub.add_argument("--early-churn-days", type=int, help="last day on which churn is early")
     sub.add_argument("--power-user-percentile", type=int, help="threshold of total usage")
+    sub.add_argument(
+        "--all-or-nothing", action="store_true", help="fail and replace nothing if a file is bad"
+    )
     sub.set_defaults(**vars(DEFAULT_DEFINITIONS))
 
     command(_validate, "data store")
@@ -123,6 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_dashboard, "namespace", optional="data")
     sub.add_argument("--channels", nargs="+", help="reporting channels to keep; all by default")
 
+    command(_pages, "data namespace")
+
+    sub = command(_live, "data store namespace")
+    sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
     sub = command(_study, "customers usage")
     sub.add_argument("--snapshot", type=date.fromisoformat, default=SNAPSHOT_DATE)
     sub.add_argument("--save-model", help="new path at which to store the fitted model")

@@ -7,6 +7,7 @@ from growth_metrics.functions.dates import utc_day
 from growth_metrics.functions.measures import non_negative
 from growth_metrics.operators.copies import fold_copies, unfold_copies
 from growth_metrics.operators.joins import known_ids, look_up
+from growth_metrics.operators.reshaping import stack
 from growth_metrics.schemas import CUSTOMER_UPDATES, CUSTOMERS, EVENTS, conform_schema
 
 ACCEPTED = "accepted"
@@ -42,7 +43,8 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 def flag_unknown_customers(rows: DataFrame, customers_raw: DataFrame) -> DataFrame:
     """Add ``dq_unknown_customer``: the row's id is null or belongs to no customer row."""
-    marked = look_up(rows, known_ids(customers_raw), "customerid")
+    named = look_up(rows.where("customerid IS NOT NULL"), known_ids(customers_raw), "customerid")
+    marked = stack([named, rows.where("customerid IS NULL")])
     return marked.withColumn("dq_unknown_customer", F.isnull("known")).drop("known")
 
 

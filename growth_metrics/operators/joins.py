@@ -5,8 +5,6 @@ These helpers are for results that must keep every input row. If those rows can
 are folded first, as ``copies`` explains.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +31,3 @@ def customer_ids(rows: DataFrame) -> DataFrame:
 def known_ids(customers: DataFrame) -> DataFrame:
     """:func:`customer_ids` with a marker ``known``, which a left join leaves null for other ids."""
     return customer_ids(customers).withColumn("known", F.lit(True))
-
-
-def of_customers_in(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows whose ``customerid`` occurs in ``batch``."""
-    return lambda rows: look_up(rows, customer_ids(batch), "customerid", "left_semi")

@@ -54,7 +54,9 @@ def power_user_list(totals: DataFrame, percentile: int = POWER_USER_PERCENTILE)
         (F.col("all_ranked") - F.col("ranked") + 1).alias("usage_rank"),
         F.try_divide(at_or_above.cast("double"), "all_uses").alias("cumulative_usage_share"),
     )
-    return look_up(totals, standings, "total_usage_sum", "inner")
+    threshold = levels.agg(F.min("total_usage_sum")).scalar()
+    heavy = totals.where(F.col("total_usage_sum") >= threshold)
+    return look_up(heavy, standings, "total_usage_sum", "inner")
 
 
 def usage_quantiles_by_action(usage: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -73,11 +75,20 @@ def usage_quantiles_by_action(usage: DataFrame, accuracy: int = PERCENTILE_ACCUR
             F.count("*").alias("usage_rows"),
         )
     )
-    # The sketch holds doubles, which can carry a huge count just past the true extremes.
-    inner = F.transform("inner", lambda value: F.least(F.greatest(value, "lowest"), "highest"))
-    values = F.concat(F.array("lowest"), inner, F.array("highest"))
-    return sketched.select(
-        "action_type_id", F.posexplode(values).alias("percentile", "usage_value"), "usage_rows"
+    values = F.concat(F.array("lowest"), "inner", F.array("highest"))
+    percentiles = sketched.select("*", F.posexplode(values).alias("percentile", "value"))
+
+    # The sketch holds doubles, which round counts from 2^53 up. Those are traced to a real count.
+    huge = (
+        usage.where(F.col("total_usage") >= 2**53)
+        .groupBy("action_type_id", F.col("total_usage").cast("double"))
+        .agg(F.min("total_usage"))
+        .toDF("action", "rounded", "real")
+    )
+    was_rounded = F.expr("action_type_id <=> action AND value = rounded AND percentile < 100")
+    value = F.coalesce("real", "value").alias("usage_value")
+    return percentiles.join(huge, was_rounded, "left").select(
+        "action_type_id", "percentile", value, "usage_rows"
     )
 
 

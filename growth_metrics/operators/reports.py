@@ -3,21 +3,21 @@
 Customer counts are distinct non-null ids, and an id seen in several groups counts in each.
 """
 
-import operator
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growth_metrics.definitions import CORE_ACTIONS, DEFAULT_DEFINITIONS, MetricDefinitions
 from growth_metrics.functions.dates import periods_of
-from growth_metrics.functions.measures import customers_where, median_days, total
-from growth_metrics.operators.cleaning import unflagged_sql, valid_customers
+from growth_metrics.functions.measures import constant, customers_where
+from growth_metrics.operators import view_sql
+from growth_metrics.operators.cleaning import subscriptions, valid_customers
 from growth_metrics.operators.joins import look_up
 from growth_metrics.operators.kpis import customer_milestones
-from growth_metrics.operators.reshaping import aggregate_to_rows, with_null_row
+from growth_metrics.operators.reshaping import aggregate_to_rows, stack, with_null_row
+from growth_metrics.operators.view_sql import evaluate
 
 # The windows, in days, that a review of the early-churn definition compares.
 SENSITIVITY_WINDOWS = (15, 30, 45)
@@ -46,6 +46,55 @@ def new_signups_by_period(
     )
 
 
+def period_kpis(
+    customers: DataFrame,
+    periods: Sequence[tuple[date, date]],
+    early_days: int = DEFAULT_DEFINITIONS.early_churn_days,
+) -> DataFrame:
+    """Conversion, churn and net growth in each period ``[start, end)``. Periods may overlap.
+
+    Conversion follows the period's signups however late they subscribe, and early churn follows its
+    new subscriptions past its end. Period churn is the share of its opening base that ends in it.
+    """
+    if not periods or any(start > end for start, end in periods):
+        raise ValueError("Give one or more periods, none of which ends before it starts")
+    listed = constant(
+        [{"period_start": str(start), "period_end": str(end)} for start, end in sorted({*periods})],
+        "array<struct<period_start:date,period_end:date>>",
+    )
+    period = ["period_start", "period_end"]
+    opens, closes = map(F.col, period)
+
+    def within(day: str) -> Column:
+        return (F.col(day) >= opens) & (F.col(day) < closes)
+
+    signups = (
+        valid_customers(customers, ["dq_subscription_before_signup"])
+        .select("*", F.inline(listed))
+        .where(F.isnotnull("customerid") & within("signup_date"))
+        .groupBy(*period, "customerid")
+        .agg((F.count("first_subscription_date") > 0).alias("converted"))
+    )
+    every_period = customers.sparkSession.range(0, 1, numPartitions=1).select(F.inline(listed))
+    facts = stack([every_period, signups, subscriptions(customers).select("*", F.inline(listed))])
+
+    was_open = (F.col("start_date") < opens) & (F.coalesce("end_date", opens) >= opens)
+    ended_early = within("start_date") & (F.datediff("end_date", "start_date") <= early_days)
+    signed_up, converted = F.count("converted"), F.count_if("converted")
+    opening, starts, ends = map(F.count_if, [was_open, within("start_date"), within("end_date")])
+    return facts.groupBy(*period).agg(
+        signed_up.alias("total_signups"),
+        converted.alias("converted_customers"),
+        F.try_divide(converted, signed_up).alias("trial_to_paid_conversion_rate"),
+        opening.alias("opening_subscribers"),
+        starts.alias("new_subscribers"),
+        ends.alias("cancellations"),
+        (starts - ends).alias("net_subscriber_growth"),
+        F.try_divide(F.count_if(was_open & within("end_date")), opening).alias("period_churn_rate"),
+        F.try_divide(F.count_if(ended_early), starts).alias("early_churn_rate"),
+    )
+
+
 def early_churn_sensitivity(
     customers: DataFrame, windows: Sequence[int] = SENSITIVITY_WINDOWS
 ) -> DataFrame:
@@ -70,60 +119,18 @@ def executive_kpi_summary(
 
     Each keeps the population of its view, yet both inputs are read only once.
     """
-    valid = F.expr(unflagged_sql())
-    paid = F.col("first_subscription_date").isNotNull()
-    days_to_cancel = F.datediff("cancel_date", "first_subscription_date")
-    per_id = (
-        valid_customers(customers, ["dq_subscription_before_signup"])
-        .groupBy("customerid")
-        .agg(
-            F.bool_or(paid).alias("converted"),
-            F.bool_or(valid).alias("valid"),
-            F.count_if(valid & paid).alias("subscriber_rows"),
-            F.bool_or(valid & F.col("cancel_date").isNotNull()).alias("cancelled"),
-            F.bool_or(valid & (days_to_cancel <= definitions.early_churn_days)).alias("early"),
-        )
-        .join(customer_engagement(usage, definitions.core_actions), "customerid", "left")
-    )
-    signups = F.count("customerid")
-    subscribers = customers_where(F.col("subscriber_rows") > 0)
-    churned = customers_where("cancelled")
-    active = customers_where(F.col("valid") & F.col("activated"))
-    core_rows = total("subscriber_rows", "core_adopted")
-    return per_id.agg(
-        signups.alias("total_signups"),
-        F.try_divide(customers_where("converted"), signups).alias("trial_to_paid_conversion_rate"),
-        subscribers.alias("total_subscribers"),
-        F.try_divide(churned, subscribers).alias("churn_rate"),
-        F.try_divide(customers_where("early"), subscribers).alias("early_churn_rate"),
-        (subscribers - churned).alias("net_subscriber_growth"),
-        active.alias("active_users"),
-        F.try_divide(active, customers_where("valid")).alias("active_usage_penetration"),
-        F.try_divide(core_rows, total("subscriber_rows")).alias("north_star"),
+    return evaluate(
+        view_sql.executive_summary,
+        customers=customers,
+        usage=usage,
+        core_actions=definitions.core_actions,
+        early_days=definitions.early_churn_days,
     )
 
 
 def conversion_by_channel(customers: DataFrame) -> DataFrame:
     """How well and how fast each channel converts, with the exact median wait over its rows."""
-    kept = valid_customers(customers, ["dq_subscription_before_signup"]).withColumn(
-        "wait", F.datediff("first_subscription_date", "signup_date")
-    )
-    counts = (
-        kept.groupBy("channel", "customerid")
-        .agg(
-            (F.count("first_subscription_date") > 0).alias("converted"),
-            (F.min("wait") == 0).alias("same_day"),
-        )
-        .groupBy("channel")
-        .agg(
-            F.count("customerid").alias("total_signups"),
-            customers_where("converted").alias("converted_customers"),
-            customers_where("same_day").alias("same_day_customers"),
-        )
-    )
-    rate = F.try_divide("converted_customers", "total_signups")
-    medians = kept.groupBy("channel").agg(median_days("wait").alias("median_days_to_convert"))
-    return counts.withColumn("trial_to_paid_conversion_rate", rate).join(medians, "channel")
+    return evaluate(view_sql.conversion_by_channel, customers=customers)
 
 
 def label_actions(rows: DataFrame, action_labels: DataFrame) -> DataFrame:
@@ -135,28 +142,8 @@ def feature_adoption_by_channel(
     customers: DataFrame, usage: DataFrame, action_labels: DataFrame
 ) -> DataFrame:
     """Adoption of each action among each channel's valid customers, with readable names."""
-    members = (
-        valid_customers(customers)
-        .where("customerid IS NOT NULL")
-        .select("customerid", "channel")
-        .distinct()
-    )
-    sizes = members.groupBy("channel").agg(F.count("*").alias("total_customers"))
-    adopters = (
-        usage.groupBy("customerid", "action_type_id")
-        .agg(F.bool_or(F.col("total_usage") > 0).alias("adopted"))
-        .join(members, "customerid")
-        .groupBy("channel", "action_type_id")
-        .agg(F.count_if("adopted").alias("adopting_customers"))
-    )
-    return label_actions(adopters.join(sizes, "channel"), action_labels).select(
-        "channel",
-        "action_type_id",
-        "action_label",
-        "adopting_customers",
-        "total_customers",
-        F.try_divide("adopting_customers", "total_customers").alias("feature_adoption_rate"),
-    )
+    page = view_sql.feature_adoption_by_channel
+    return evaluate(page, customers=customers, usage=usage, action_labels=action_labels)
 
 
 def activation_funnel(
@@ -219,9 +206,5 @@ def product_kpis(
 
 def customer_engagement(usage: DataFrame, core_actions: Sequence[int] = CORE_ACTIONS) -> DataFrame:
     """One row per id with positive usage: ``activated`` (true) and whether it ``core_adopted``."""
-    used = [F.bool_or(F.col("action_type_id").eqNullSafe(action)) for action in core_actions]
-    return (
-        usage.where("total_usage > 0 AND customerid IS NOT NULL")
-        .groupBy("customerid")
-        .agg(F.lit(True).alias("activated"), reduce(operator.and_, used).alias("core_adopted"))
-    )
+    positive = usage.where("total_usage > 0 AND customerid IS NOT NULL")
+    return evaluate(view_sql.engagement, usage=positive, core_actions=core_actions)

@@ -1,20 +1,23 @@
 """Checks on the raw tables and on the published rates, and the PASS or FAIL verdict on them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growth_metrics.concurrency import side_by_side
 from growth_metrics.definitions import DEFAULT_DEFINITIONS, MetricDefinitions
-from growth_metrics.functions.measures import FAIL, PASS, status
-from growth_metrics.operators import kpis
-from growth_metrics.operators.cleaning import clean_customers, clean_usage
+from growth_metrics.functions.channels import normalize_channel
+from growth_metrics.functions.measures import FAIL, PASS, status, total
+from growth_metrics.operators import kpis, view_sql
+from growth_metrics.operators.cleaning import clean_usage, customer_dq_flags
 from growth_metrics.operators.joins import known_ids
 from growth_metrics.operators.power_users import power_user_sensitivity
 from growth_metrics.operators.reshaping import aggregate_to_rows, stack
+from growth_metrics.operators.view_sql import evaluate
 from growth_metrics.schemas import DOUBLE, STRING, schema_of
-from growth_metrics.sources.scratch import discarding_scratch
+from growth_metrics.sources.scratch import discarding_scratch, materialize
 from growth_metrics.sources.tables import local_table
 
 # The columns of each KPI view that must lie between 0 and 1.
@@ -30,6 +33,7 @@ RATES_BY_VIEW = {
 # Shares are summed in floating point, so digits beyond these are noise.
 SHARE_DECIMALS = 9
 
+MEASURES = schema_of(check_type=STRING, metric=STRING, value=DOUBLE)
 REPORT = schema_of(check_name=STRING, metric=STRING, value=DOUBLE, status=STRING)
 
 
@@ -45,6 +49,116 @@ class Tolerances:
 DEFAULT_TOLERANCES = Tolerances()
 
 
+@dataclass(frozen=True)
+class Summary:
+    """All that validation needs of the raw tables, from one scan of usage and two of customers.
+
+    ``accounts`` has a row per id of either table, and one for each table's null ids. ``spellings``
+    has the distinct pairs of id and raw channel.
+    """
+
+    accounts: DataFrame
+    spellings: DataFrame
+    definitions: MetricDefinitions
+
+    @classmethod
+    def of(
+        cls,
+        customers_raw: DataFrame,
+        usage_raw: DataFrame,
+        definitions: MetricDefinitions = DEFAULT_DEFINITIONS,
+    ) -> "Summary":
+        """The summary as plans. A single use of it needs no :meth:`stored` copy."""
+        standings = evaluate(
+            view_sql.standings,
+            customers=customer_dq_flags(customers_raw),
+            extra=["count(*) AS customer_rows", *_nulls_sql("signup_date", "channel")],
+        )
+        # Actions are wrapped, since a set leaves out nulls and the null action is a group too.
+        engagement = evaluate(
+            view_sql.engagement,
+            usage=clean_usage(usage_raw),
+            core_actions=definitions.core_actions,
+            extra=[
+                "count(*) AS usage_rows",
+                *_nulls_sql("action_type_id", "total_usage"),
+                "sum(total_usage) FILTER (WHERE customerid IS NOT NULL) AS uses",
+                "collect_set(struct(action_type_id, total_usage > 0 AS adopted)) AS tried",
+            ],
+        )
+        spellings = customers_raw.select("customerid", "channel").distinct()
+        return cls(standings.join(engagement, "customerid", "full"), spellings, definitions)
+
+    def stored(self) -> "Summary":
+        """The same summary, computed once into scratch tables."""
+        accounts, spellings = side_by_side(
+            self.accounts.sparkSession,
+            lambda: materialize(self.accounts, "accounts"),
+            lambda: materialize(self.spellings, "spellings"),
+        )
+        return replace(self, accounts=accounts, spellings=spellings)
+
+    def headlines(self) -> DataFrame:
+        """The row of the executive summary."""
+        early_days = self.definitions.early_churn_days
+        return evaluate(view_sql.headlines, accounts=self.accounts, early_days=early_days)
+
+    def checks(self) -> DataFrame:
+        """The five checks of a refresh as one table of ``check_type``, ``metric`` and ``value``."""
+
+        def nulls(rows: str, *columns: str) -> dict[str, Column]:
+            return {
+                "total_rows": total(rows),
+                "null_customerid": total(rows, F.isnull("customerid")),
+                **{f"null_{name}": total(f"null_{name}") for name in columns},
+            }
+
+        keys = F.count("usage_rows")
+        matched = F.count_if(F.isnotnull("usage_rows") & F.isnotnull("customer_rows"))
+        measures = {
+            "row_counts": {
+                "customers_raw_rows": total("customer_rows"),
+                "usage_raw_rows": total("usage_rows"),
+            },
+            "null_checks_customers": nulls("customer_rows", "signup_date", "channel"),
+            "null_checks_usage": nulls("usage_rows", "action_type_id", "total_usage"),
+            "join_integrity": {
+                "distinct_usage_keys": keys,
+                "matched_usage_keys": matched,
+                "unmatched_usage_keys": keys - matched,
+                "unmatched_usage_key_rate": F.try_divide(keys - matched, keys),
+            },
+        }
+        lines = (
+            F.struct(F.lit(check), F.lit(metric), value).cast(MEASURES)
+            for check, values in measures.items()
+            for metric, value in values.items()
+        )
+        shares = check_share_reconciliation(self.spellings)
+        return aggregate_to_rows(self.accounts, lines).union(
+            shares.unpivot("check_type", None, "metric", "value")
+        )
+
+    def rate_views(self) -> dict[str, DataFrame]:
+        """The rates of each KPI view. Power users get the exact threshold, so reruns agree."""
+        valid = self.accounts.where("customerid IS NOT NULL AND valid_rows > 0")
+        adoption = F.try_divide("adopters", valid.agg(F.count("*")).scalar())
+        adopters = valid.select(F.inline("tried")).groupBy("action_type_id")
+        totals = valid.where("usage_rows > 0").selectExpr("uses * valid_rows AS total_usage_sum")
+        labelled = self.spellings.withColumn("channel", normalize_channel())
+        headlines = self.headlines()
+        return {
+            "kpi_signup_channel": kpis.kpi_signup_channel(labelled),
+            **dict.fromkeys(["kpi_conversion", "kpi_churn", "kpi_engagement_summary"], headlines),
+            "kpi_feature_adoption": adopters.agg(F.count_if("adopted").alias("adopters")).select(
+                adoption.alias("feature_adoption_rate")
+            ),
+            "kpi_power_users": power_user_sensitivity(
+                totals, [self.definitions.power_user_percentile]
+            ),
+        }
+
+
 def check_row_counts(customers_raw: DataFrame, usage_raw: DataFrame) -> DataFrame:
     """The number of rows in each raw table."""
     counts = customers_raw.agg(_check_type("row_counts"), F.count("*").alias("customers_raw_rows"))
@@ -86,36 +200,6 @@ def check_share_reconciliation(customers_raw: DataFrame) -> DataFrame:
     )
 
 
-def validation_checks(customers_raw: DataFrame, usage_raw: DataFrame) -> DataFrame:
-    """The five checks of a refresh as one table of ``check_type``, ``metric`` and ``value``."""
-    checks = (
-        check_row_counts(customers_raw, usage_raw),
-        check_customer_nulls(customers_raw),
-        check_usage_nulls(usage_raw),
-        check_join_integrity(customers_raw, usage_raw),
-        check_share_reconciliation(customers_raw),
-    )
-    return stack(check.unpivot("check_type", None, "metric", "value") for check in checks)
-
-
-def rate_views(
-    customers_raw: DataFrame,
-    usage_raw: DataFrame,
-    definitions: MetricDefinitions = DEFAULT_DEFINITIONS,
-) -> dict[str, DataFrame]:
-    """The KPI views that hold rates. Power users get the exact threshold, so reruns agree."""
-    customers, usage = clean_customers(customers_raw), clean_usage(usage_raw)
-    totals = kpis.customer_usage_totals(customers, usage)
-    return {
-        "kpi_signup_channel": kpis.kpi_signup_channel(customers),
-        "kpi_conversion": kpis.kpi_conversion(customers),
-        "kpi_churn": kpis.kpi_churn(customers, definitions.early_churn_days),
-        "kpi_engagement_summary": kpis.kpi_engagement_summary(customers, usage),
-        "kpi_feature_adoption": kpis.kpi_feature_adoption(customers, usage),
-        "kpi_power_users": power_user_sensitivity(totals, [definitions.power_user_percentile]),
-    }
-
-
 def check_rate_ranges(views: Mapping[str, DataFrame]) -> DataFrame:
     """For every rate of the named KPI views: its range, and a FAIL if it leaves ``[0, 1]``."""
 
@@ -138,20 +222,32 @@ def validation_report(
     usage_raw: DataFrame,
     tolerances: Tolerances = DEFAULT_TOLERANCES,
     definitions: MetricDefinitions = DEFAULT_DEFINITIONS,
+    source_losses: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Judge eleven measures PASS or FAIL, and add an ``overall`` row that counts the failures.
 
-    A measure that can't be taken, such as a rate over no rows, fails.
+    A measure that can't be taken, such as a rate over no rows, fails. ``source_losses`` are counts
+    of what the load lost of its files. Each adds a ``source_files`` row that passes only at 0.
     """
-    ranges = check_rate_ranges(rate_views(customers_raw, usage_raw, definitions))
+    summary = Summary.of(customers_raw, usage_raw, definitions).stored()
+    return judge_summary(summary, tolerances, source_losses)
+
+
+def judge_summary(
+    summary: Summary, tolerances: Tolerances, source_losses: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The :func:`validation_report` of a stored summary."""
+    ranges = check_rate_ranges(summary.rate_views())
     strays = ranges.selectExpr("'range_sanity'", "'out_of_range_rates'", "sum(out_of_range_rates)")
-    measures = validation_checks(customers_raw, usage_raw).union(strays)
-    values = {(check, metric): value for check, metric, value in measures.collect()}
+    measures = summary.checks().union(strays)
+    losses = {("source_files", metric): float(n) for metric, n in (source_losses or {}).items()}
+    values = losses | {(check, metric): value for check, metric, value in measures.collect()}
 
     def few_nulls(check: str):
         return lambda n: n == 0 or n / values[check, "total_rows"] <= tolerances.null_share
 
     rules = {
+        **dict.fromkeys(losses, lambda lost: lost == 0),
         ("row_counts", "customers_raw_rows"): lambda rows: rows > 0,
         ("row_counts", "usage_raw_rows"): lambda rows: rows > 0,
         ("null_checks_customers", "null_customerid"): lambda nulls: nulls == 0,
@@ -174,13 +270,17 @@ def validation_report(
     ]
     failed = sum(verdict == FAIL for *_, verdict in report)
     report.append(("overall", "failed_checks", float(failed), FAIL if failed else PASS))
-    return local_table(customers_raw.sparkSession, report, REPORT)
+    return local_table(summary.accounts.sparkSession, report, REPORT)
 
 
 def _check_type(name: str) -> Column:
     return F.lit(name).alias("check_type")
 
 
+def _nulls_sql(*columns: str) -> list[str]:
+    return [f"count_if({name} IS NULL) AS null_{name}" for name in columns]
+
+
 def _null_counts(*columns: str) -> list[Column]:
     rows = F.count("*")
     nulls = [(rows - F.count(name)).alias(f"null_{name}") for name in columns]

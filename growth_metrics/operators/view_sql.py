@@ -162,15 +162,18 @@ def usage_totals(customers: str, usage: str) -> str:
 
 
 def power_users(customers: str, usage: str, percentile: int) -> str:
-    """Customers at or above a sketched percentile of total usage."""
+    """Customers at or above a sketched percentile of total usage.
+
+    The sketch holds doubles, so the threshold is the least real total that rounds to its answer.
+    """
     sketch = f"approx_percentile(total_usage_sum, {percentile:d} / 100, {PERCENTILE_ACCURACY})"
     return f"""
         WITH totals AS ({usage_totals(customers, usage)})
-        SELECT bar AS p{percentile:d}_usage,
+        SELECT min(total_usage_sum) FILTER (WHERE total_usage_sum >= bar) AS p{percentile:d}_usage,
                count_if(total_usage_sum >= bar) AS power_users,
                count(*) AS active_usage_customers,
                count_if(total_usage_sum >= bar) / count(*) AS power_user_rate
-        FROM (SELECT total_usage_sum, (SELECT {sketch} FROM totals) AS bar FROM totals)
+        FROM (SELECT total_usage_sum, (SELECT double({sketch}) FROM totals) AS bar FROM totals)
         GROUP BY bar
     """
 
@@ -206,3 +209,147 @@ def folded_subscriber_detail(customers: str, usage: str, core_actions: Sequence[
                row_count
         FROM subscribers LEFT JOIN core USING (customerid)
     """
+
+
+def standings(customers: str, extra: Sequence[str] = ()) -> str:
+    """Where each id stands on conversion and churn, with ``extra`` aggregates of its rows."""
+    convertible, valid = unflagged_sql(["dq_subscription_before_signup"]), unflagged_sql()
+    return f"""
+        SELECT {", ".join(["customerid", *extra])},
+               bool_or({convertible}) AS signed_up,
+               count(first_subscription_date) FILTER (WHERE {convertible}) > 0 AS converted,
+               count_if({valid}) AS valid_rows,
+               count(first_subscription_date) FILTER (WHERE {valid}) AS subscriber_rows,
+               count(cancel_date) FILTER (WHERE {valid}) > 0 AS cancelled,
+               min(datediff(cancel_date, first_subscription_date)) FILTER (WHERE {valid})
+                   AS days_to_cancel
+        FROM {customers}
+        GROUP BY customerid
+    """
+
+
+def engagement(usage: str, core_actions: Sequence[int], extra: Sequence[str] = ()) -> str:
+    """Whether each id is ``activated`` and ``core_adopted``, with ``extra`` aggregates."""
+    used = (f"count_if(action_type_id = {a:d} AND total_usage > 0) > 0" for a in core_actions)
+    return f"""
+        SELECT {", ".join(["customerid", *extra])},
+               count_if(total_usage > 0) > 0 AS activated,
+               {" AND ".join(used)} AS core_adopted
+        FROM {usage}
+        GROUP BY customerid
+    """
+
+
+def headlines(accounts: str, early_days: int) -> str:
+    """The executive figures, from :func:`standings` joined to :func:`engagement`."""
+    return f"""
+        WITH counts AS (
+            SELECT count(customerid) FILTER (WHERE signed_up) AS signups,
+                   count(customerid) FILTER (WHERE converted) AS won,
+                   count(customerid) FILTER (WHERE subscriber_rows > 0) AS base,
+                   count(customerid) FILTER (WHERE cancelled) AS lost,
+                   count(customerid) FILTER (WHERE days_to_cancel <= {early_days:d}) AS lost_early,
+                   count(customerid) FILTER (WHERE valid_rows > 0) AS valid,
+                   count(customerid) FILTER (WHERE valid_rows > 0 AND activated) AS active,
+                   sum(if(core_adopted, subscriber_rows, 0)) AS core_rows,
+                   sum(subscriber_rows) AS all_rows
+            FROM {accounts}
+        )
+        SELECT signups AS total_signups,
+               try_divide(won, signups) AS trial_to_paid_conversion_rate,
+               base AS total_subscribers,
+               try_divide(lost, base) AS churn_rate,
+               try_divide(lost_early, base) AS early_churn_rate,
+               base - lost AS net_subscriber_growth,
+               active AS active_users,
+               try_divide(active, valid) AS active_usage_penetration,
+               try_divide(core_rows, all_rows) AS north_star
+        FROM counts
+    """
+
+
+def executive_summary(
+    customers: str, usage: str, core_actions: Sequence[int], early_days: int
+) -> str:
+    """The headlines of the conversion, churn, engagement and North Star views in one row."""
+    joined = f"({standings(customers)}) LEFT JOIN ({engagement(usage, core_actions)})"
+    return headlines(f"{joined} USING (customerid)", early_days)
+
+
+def conversion_by_channel(customers: str) -> str:
+    """Each channel's conversion over customers, and its median wait over rows."""
+    return f"""
+        WITH kept AS (
+            SELECT *, datediff(first_subscription_date, signup_date) AS wait
+            FROM {customers} WHERE {unflagged_sql(["dq_subscription_before_signup"])}
+        ),
+        signups AS (
+            SELECT channel, customerid, count(first_subscription_date) > 0 AS converted,
+                   min(wait) = 0 AS same_day
+            FROM kept GROUP BY channel, customerid
+        ),
+        counts AS (
+            SELECT channel, count(customerid) AS total_signups,
+                   count(customerid) FILTER (WHERE converted) AS converted_customers,
+                   count(customerid) FILTER (WHERE same_day) AS same_day_customers
+            FROM signups GROUP BY channel
+        ),
+        waits AS (SELECT channel, {median_days_sql("wait")} AS days FROM kept GROUP BY channel)
+        SELECT counts.*,
+               try_divide(converted_customers, total_signups) AS trial_to_paid_conversion_rate,
+               days AS median_days_to_convert
+        FROM counts JOIN waits ON counts.channel = waits.channel
+    """
+
+
+def feature_adoption_by_channel(customers: str, usage: str, action_labels: str) -> str:
+    """Adopters of each action among each channel's valid customers, with the action's name."""
+    return f"""
+        WITH members AS (
+            SELECT DISTINCT customerid, channel
+            FROM {customers} WHERE customerid IS NOT NULL AND {unflagged_sql()}
+        ),
+        sizes AS (SELECT channel, count(*) AS total_customers FROM members GROUP BY channel),
+        tried AS (
+            SELECT customerid, action_type_id, bool_or(total_usage > 0) AS adopted
+            FROM {usage} GROUP BY customerid, action_type_id
+        ),
+        adopters AS (
+            SELECT channel, action_type_id, count_if(adopted) AS adopting_customers
+            FROM tried JOIN members USING (customerid)
+            GROUP BY channel, action_type_id
+        )
+        SELECT channel, action_type_id, action_label, adopting_customers, total_customers,
+               try_divide(adopting_customers, total_customers) AS feature_adoption_rate
+        FROM adopters JOIN sizes USING (channel) LEFT JOIN {action_labels} USING (action_type_id)
+    """
+
+
+def live_customers(versions: str) -> str:
+    """The customer rows that stored versions amount to: each id's last update, or its originals."""
+    row = "signup_date, channel, first_subscription_date, cancel_date, update_id"
+    return unfold_copies_sql(f"""
+        WITH winners AS (
+            SELECT customerid,
+                   max_by(struct(is_deleted, {row}), struct(updated_ts, update_id)) AS winner
+            FROM {versions} WHERE update_id IS NOT NULL GROUP BY customerid
+        )
+        SELECT customerid, {row}, row_count
+        FROM {versions} AS originals
+        LEFT ANTI JOIN winners ON originals.customerid <=> winners.customerid
+        WHERE update_id IS NULL
+        UNION ALL
+        SELECT customerid, {row}, 1 FROM (SELECT customerid, winner.* FROM winners)
+        WHERE NOT is_deleted
+    """)
+
+
+def live_usage(totals: str) -> str:
+    """The usage table that the stored batches of running totals add up to."""
+    return f"""
+        SELECT customerid, action_type_id, sum(total_usage) AS total_usage,
+               sum(merged_events) AS merged_events, max(last_event_ts) AS last_event_ts,
+               bool_and(is_new) AS is_new
+        FROM {totals}
+        GROUP BY customerid, action_type_id
+    """

@@ -109,8 +109,9 @@ class CustomerTable:
     """The customer table, kept current from updates and removals that may arrive in any order."""
 
     def __init__(self, spark: SparkSession, store: str) -> None:
+        resolve = changes.resolve_customer_versions
         self.versions = BatchTable(
-            spark, f"{store}/customers", CUSTOMER_VERSIONS, changes.resolve_customer_versions
+            spark, f"{store}/customers", CUSTOMER_VERSIONS, resolve, key="customerid"
         )
 
     def open(self, customers_raw: DataFrame) -> None:
@@ -144,18 +145,17 @@ class ActivitySketches:
         return activity.estimate_active_users(self.days.read())
 
 
-def deliveries(events: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a backlog of events into ``count`` equal spans of arrival time, which hold all of it."""
-    arrival = F.unix_micros("received_ts")
-    first, last = events.agg(F.min(arrival), F.max(arrival)).first()
+def deliveries(rows: DataFrame, count: int, arrival: str = "received_ts") -> list[DataFrame]:
+    """Cut a backlog into ``count`` equal spans of ``arrival`` time, which hold all of it."""
+    micros, arrived = F.unix_micros(arrival), F.col(arrival)
+    first, last = rows.agg(F.min(micros), F.max(micros)).first()
     if first is None:
-        return [events]
+        return [rows]
     span = (last - first) // count + 1
     bounds = [F.timestamp_micros(F.lit(first + n * span)) for n in range(count + 1)]
-    received = F.col("received_ts")
-    spans = [(received >= start) & (received < end) for start, end in pairwise(bounds)]
-    spans[0] |= received.isNull()
-    return [events.where(within) for within in spans]
+    spans = [(arrived >= start) & (arrived < end) for start, end in pairwise(bounds)]
+    spans[0] |= arrived.isNull()
+    return [rows.where(within) for within in spans]
 
 
 def _unite_by_day(sketches: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Publishing the cleaning and KPI views, so that SQL users and reports can read them by name."""
+"""Publishing the cleaning views, KPI views and report pages, for SQL users to read by name."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +37,30 @@ def view_queries(
     }
 
 
-def attach_raw_tables(spark: SparkSession, namespace: str, data_dir: str) -> None:
+def page_queries(
+    namespace: str, definitions: MetricDefinitions = DEFAULT_DEFINITIONS
+) -> dict[str, str]:
+    """The SQL of each report page by name. They rest on the cleaning views and the labels."""
+    customers, usage = qualified(namespace, CUSTOMER_VIEW), qualified(namespace, USAGE_VIEW)
+    labels, early_days = qualified(namespace, "action_labels"), definitions.early_churn_days
+    return {
+        "executive_kpi_summary": view_sql.executive_summary(
+            customers, usage, definitions.core_actions, early_days
+        ),
+        "conversion_by_channel": view_sql.conversion_by_channel(customers),
+        "churn_by_channel": view_sql.churn(customers, early_days, by=["channel"]),
+        "feature_adoption_by_channel": view_sql.feature_adoption_by_channel(
+            customers, usage, labels
+        ),
+    }
+
+
+def attach_raw_tables(
+    spark: SparkSession, namespace: str, data_dir: str, names: Sequence[str] = RAW_TABLES
+) -> None:
     """Use raw tables that already lie in ``data_dir`` as those of a namespace, uncopied."""
     create_namespace(spark, namespace)
-    for name in RAW_TABLES:
+    for name in names:
         schema = read_table(spark, data_dir, name).schema
         point_table_at(spark, namespace, name, table_path(data_dir, name), schema)
 
@@ -53,6 +75,37 @@ def publish_views(
     return list(queries)
 
 
+def publish_pages(
+    spark: SparkSession, namespace: str, definitions: MetricDefinitions = DEFAULT_DEFINITIONS
+) -> list[str]:
+    """Create or replace the four report pages and the views beneath them; returns the pages' names.
+
+    The namespace needs the raw tables and ``action_labels``.
+    """
+    create_namespace(spark, namespace)
+    publish_views(spark, namespace, definitions)
+    queries = page_queries(namespace, definitions)
+    for name, query in queries.items():
+        replace_view(spark, namespace, name, query)
+    return list(queries)
+
+
+def view_figures(
+    spark: SparkSession, namespace: str, views: Sequence[str], labels: Sequence[str]
+) -> DataFrame:
+    """Read views back by name, as a row per figure: ``view_name``, labels, ``metric``, ``value``.
+
+    Every column that isn't one of ``labels`` is a metric. A label that a view lacks is null.
+    """
+
+    def figures(name: str) -> DataFrame:
+        view = spark.table(qualified(namespace, name)).withColumn("view_name", F.lit(name))
+        own_labels = [label for label in ["view_name", *labels] if label in view.columns]
+        return view.unpivot(own_labels, None, "metric", "value")
+
+    return stack(map(figures, views)).select("view_name", *labels, "metric", "value")
+
+
 def view_row_counts(spark: SparkSession, namespace: str, views: list[str]) -> DataFrame:
     """Read each view back by name and count its rows."""
     return stack(

@@ -6,12 +6,15 @@ Next to each raw table, ``<table>_files`` reports on the files of its last load,
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growth_metrics.concurrency import side_by_side
 from growth_metrics.definitions import DEFAULT_DEFINITIONS, MetricDefinitions
-from growth_metrics.operators.validation import validation_checks
+from growth_metrics.functions.measures import total
+from growth_metrics.operators.reshaping import stack
+from growth_metrics.operators.validation import Summary
 from growth_metrics.plans.publishing import publish_views
-from growth_metrics.sources.catalog import replace_table
+from growth_metrics.sources.catalog import replace_tables
 from growth_metrics.sources.csv_exports import Export, read_customers_csv, read_usage_csv
 from growth_metrics.sources.scratch import discarding_scratch
 
@@ -25,17 +28,44 @@ class Refresh:
     views: list[str]
     checks: DataFrame
 
+    @property
+    def files(self) -> DataFrame:
+        """The report on the files of both exports, each with its ``source``."""
+        return _file_reports(self.customers, self.usage)
+
+    @property
+    def refused(self) -> DataFrame:
+        """The report on the refused files."""
+        return self.files.where("refusal IS NOT NULL")
+
+    def source_losses(self) -> dict[str, int]:
+        """Each export's refused files, and the data lines that its stored table lacks."""
+        losses = {}
+        for source, export in (("customers", self.customers), ("usage", self.usage)):
+            refused, lines = export.files.agg(F.count("refusal"), total("data_lines")).first()
+            losses[f"{source}_refused_files"] = refused
+            losses[f"{source}_missing_rows"] = lines - export.rows.count()
+        return losses
+
+
+class RefreshStopped(RuntimeError):
+    """An export was incomplete, so nothing was replaced. ``files`` reports on both exports."""
+
+    def __init__(self, reason: str, files: DataFrame) -> None:
+        super().__init__(f"Nothing was replaced: {reason}")
+        self.files = files
+
 
 @discarding_scratch()
 def load_customers(spark: SparkSession, path: str, namespace: str) -> Export:
     """Replace ``customers_raw`` with the sound files under ``path``; returns the stored rows."""
-    return _store(read_customers_csv(spark, path), namespace, "customers_raw")
+    return _store(namespace, customers_raw=read_customers_csv(spark, path))[0]
 
 
 @discarding_scratch()
 def load_usage(spark: SparkSession, path: str, namespace: str) -> Export:
     """Replace ``usage_raw`` with the sound files under ``path``; returns the stored rows."""
-    return _store(read_usage_csv(spark, path), namespace, "usage_raw")
+    return _store(namespace, usage_raw=read_usage_csv(spark, path))[0]
 
 
 @discarding_scratch()
@@ -45,31 +75,46 @@ def refresh(
     usage_path: str,
     namespace: str,
     definitions: MetricDefinitions = DEFAULT_DEFINITIONS,
+    all_or_nothing: bool = False,
 ) -> Refresh:
     """Load both exports into ``namespace``, publish the views and check the stored tables.
 
     A step that fails stops the run, while a bad check result is only reported. Both exports are
-    read before either table is replaced, so a missing one leaves the warehouse as it was. Every
+    written before either table is replaced, so a missing one leaves the warehouse as it was. Every
     step replaces its output whole, so a stopped run is repaired by running it again.
+
+    Refused files are left out and reported. With ``all_or_nothing``, a refused file or an export
+    without files raises :class:`RefreshStopped` instead, and the table ``stopped_refresh_files``
+    holds the report.
     """
     customer_export, usage_export = side_by_side(
         spark,
         lambda: read_customers_csv(spark, customers_path),
         lambda: read_usage_csv(spark, usage_path),
     )
-    customers, usage = side_by_side(
-        spark,
-        lambda: _store(customer_export, namespace, "customers_raw"),
-        lambda: _store(usage_export, namespace, "usage_raw"),
-    )
+    if all_or_nothing:
+        _stop_unless_complete(_file_reports(customer_export, usage_export), namespace)
+    customers, usage = _store(namespace, customers_raw=customer_export, usage_raw=usage_export)
     views = publish_views(spark, namespace, definitions)
-    return Refresh(customers, usage, views, validation_checks(customers.rows, usage.rows))
+    return Refresh(customers, usage, views, Summary.of(customers.rows, usage.rows).checks())
 
 
-def _store(export: Export, namespace: str, table: str) -> Export:
-    rows, files = side_by_side(
-        export.rows.sparkSession,
-        lambda: replace_table(export.rows, namespace, table),
-        lambda: replace_table(export.files, namespace, f"{table}_files"),
-    )
-    return Export(rows, files)
+def _file_reports(customers: Export, usage: Export) -> DataFrame:
+    exports = {"customers": customers, "usage": usage}
+    return stack(e.files.select(F.lit(name).alias("source"), "*") for name, e in exports.items())
+
+
+def _stop_unless_complete(files: DataFrame, namespace: str) -> None:
+    refused = dict(files.groupBy("source").agg(F.count("refusal")).collect())
+    faults = [f"{name} has no files" for name in ("customers", "usage") if name not in refused]
+    faults += [f"{name} has {n} refused file(s)" for name, n in sorted(refused.items()) if n]
+    if faults:
+        (report,) = replace_tables(namespace, {"stopped_refresh_files": files})
+        raise RefreshStopped(", ".join(faults), report)
+
+
+def _store(namespace: str, **exports: Export) -> list[Export]:
+    rows = {table: export.rows for table, export in exports.items()}
+    reports = {f"{table}_files": export.files for table, export in exports.items()}
+    stored = replace_tables(namespace, rows | reports)
+    return list(map(Export, stored[: len(rows)], stored[len(rows) :]))

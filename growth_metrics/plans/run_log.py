@@ -1,7 +1,7 @@
 """Records of scheduled runs by UTC run date: validation outcomes, KPI values and definitions.
 
 Earlier dates are always kept. A second run on the same date takes the place of the first,
-though a run that passes doesn't retract the notification of one that failed.
+though a run that passes doesn't retract the notification or refused files of one that failed.
 """
 
 import hashlib
@@ -14,36 +14,41 @@ from pyspark.sql import functions as F
 
 from growth_metrics.definitions import DEFAULT_DEFINITIONS, MetricDefinitions
 from growth_metrics.functions.measures import FAIL
-from growth_metrics.operators.cleaning import clean_customers, clean_usage
-from growth_metrics.operators.reports import executive_kpi_summary
 from growth_metrics.operators.reshaping import stack
 from growth_metrics.operators.validation import (
     DEFAULT_TOLERANCES,
     REPORT,
+    Summary,
     Tolerances,
-    validation_report,
+    judge_summary,
 )
 from growth_metrics.plans.publishing import view_queries
+from growth_metrics.plans.refresh import Refresh
 from growth_metrics.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from growth_metrics.sources.batch_table import BatchTable, latest_batch_wins
+from growth_metrics.sources.scratch import discarding_scratch
 from growth_metrics.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 
 OUTCOMES = schema_of(schema_of(run_date=DATE), REPORT)
 NOTIFICATIONS = schema_of(run_date=DATE, failed_checks=BIGINT, message=STRING)
+REFUSALS = schema_of(run_date=DATE, source=STRING, file_name=STRING, refusal=STRING)
 ENTRIES = schema_of(run_date=DATE, section=STRING, metric=STRING, value=DOUBLE, detail=STRING)
 
 
 class ValidationLog:
-    """Stored validation ``outcomes``, and ``notifications`` for an alerting tool to pick up."""
+    """Stored ``outcomes``, every run's ``refused_files``, and ``notifications`` for alerting."""
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         by_date = latest_batch_wins("run_date")
         self.outcomes = BatchTable(spark, f"{store}/validation", OUTCOMES, by_date)
         self.notifications = BatchTable(spark, f"{store}/notifications", NOTIFICATIONS, by_date)
+        self.refused_files = BatchTable(spark, f"{store}/refused_files", REFUSALS, by_date)
 
-    def record(self, report: DataFrame, run_date: date | None = None) -> DataFrame:
+    def record(
+        self, report: DataFrame, run_date: date | None = None, refused: DataFrame | None = None
+    ) -> DataFrame:
         """Store a validation report, today's by default, and return it as stored.
 
         A failure is notified, not raised: the data is loaded and someone has to look at it. The
@@ -57,6 +62,8 @@ class ValidationLog:
             logger.warning(message)
             notice = [(run_date, len(names), message)]
             _append(self.notifications, local_table(report.sparkSession, notice, NOTIFICATIONS))
+        if refused is not None:
+            _append(self.refused_files, refused.withColumn("run_date", F.lit(run_date)))
         stored = _append(self.outcomes, report.withColumn("run_date", F.lit(run_date)))
         return stored.drop("run_date")
 
@@ -68,6 +75,7 @@ class RunLog:
         self.validation = ValidationLog(spark, store)
         self.entries = BatchTable(spark, f"{store}/runs", ENTRIES, latest_batch_wins("run_date"))
 
+    @discarding_scratch()
     def record(
         self,
         customers_raw: DataFrame,
@@ -75,25 +83,26 @@ class RunLog:
         run_date: date | None = None,
         definitions: MetricDefinitions = DEFAULT_DEFINITIONS,
         tolerances: Tolerances = DEFAULT_TOLERANCES,
+        load: Refresh | None = None,
     ) -> None:
         """Log one run, today's by default, in three sections.
 
         ``kpi`` has the headline values. ``validation`` has each measure, with its verdict as the
         ``detail``. ``definition`` has each setting and a fingerprint of each view's SQL, so that
-        a revised formula shows up even if nobody announced it.
+        a revised formula shows up even if nobody announced it. Given the ``load`` that stored the
+        tables, the verdict also fails if that lost files or rows.
         """
         run_date = run_date or _today()
-        report = validation_report(customers_raw, usage_raw, tolerances, definitions)
-        verdicts = self.validation.record(report, run_date).selectExpr(
+        summary = Summary.of(customers_raw, usage_raw, definitions).stored()
+        report = judge_summary(summary, tolerances, load and load.source_losses())
+        verdicts = self.validation.record(report, run_date, load and load.refused).selectExpr(
             "'validation' AS section",
             "concat(check_name, '.', metric) AS metric",
             "value",
             "status AS detail",
         )
         headlines = (
-            executive_kpi_summary(
-                clean_customers(customers_raw), clean_usage(usage_raw), definitions
-            )
+            summary.headlines()
             .withColumn("section", F.lit("kpi"))
             .unpivot("section", None, "metric", "value")
         )

@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Study:
-    """The size of the study, its fitted ``model``, and one row of ``findings`` per action."""
+    """The study's size and ``model``, its ``findings`` per action, and the files ``refused``."""
 
     subscribers: int
     churned: int
@@ -30,6 +30,7 @@ class Study:
     actions_observed: list[int]
     model: AdoptionModel
     findings: DataFrame
+    refused: DataFrame
 
 
 @discarding_scratch()
@@ -39,7 +40,6 @@ def retention_study(
     """Give each action's adoption lift and adjusted odds of churn, and the model's training AUC.
 
     The exports are joined once, into profiles. Lift, fit and AUC are all taken from those.
-    Refused files are logged with their reasons.
     """
     customers, usage = side_by_side(
         spark,
@@ -68,5 +68,6 @@ def retention_study(
     churned, not_churned = population.agg(*class_sizes()).first()
     size = (churned + not_churned, churned, not_churned, list(model.space.actions))
     logger.info("Studied %d subscribers (%d churned, %d not) and the actions %s", *size)
-    # One row per action. Holding them lets the parsed copies of both exports be discarded.
-    return Study(*size, model, local_table(spark, findings.collect(), findings.schema))
+    # One row per action. Holding them lets the profiles be discarded.
+    findings = local_table(spark, findings.collect(), findings.schema)
+    return Study(*size, model, findings, customers.refused.union(usage.refused))

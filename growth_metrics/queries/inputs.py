@@ -1,15 +1,23 @@
 """What the queries take from a folder of input tables, and where they keep what they store."""
 
+import functools
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growth_metrics.concurrency import side_by_side
 from growth_metrics.operators.cleaning import clean_customers, clean_usage
+from growth_metrics.operators.joins import look_up
 from growth_metrics.sources.catalog import create_namespace
-from growth_metrics.sources.scratch import scratch_path, shared_folder
+from growth_metrics.sources.scratch import scratch_path
 from growth_metrics.sources.tables import read_table
-from growth_metrics.sources.text_files import write_lines
+from growth_metrics.sources.text_files import archived_name, write_lines
+
+logger = logging.getLogger(__name__)
+
+STORE_SETTING = "spark.growth_metrics.store"
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -37,34 +45,64 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "usage_events")
 
 
-def csv_folder(spark: SparkSession, data_dir: str, lines_table: str) -> str:
-    """A new folder holding the CSV files that are archived, line by line, in ``lines_table``."""
-    folder = scratch_path(spark, lines_table)
-    write_lines(read_table(spark, data_dir, lines_table), folder)
+def csv_folder(
+    spark: SparkSession, data_dir: str, lines_table: str, without: DataFrame | None = None
+) -> str:
+    """A new folder holding the CSV files that are archived, line by line, in ``lines_table``.
+
+    ``without`` is a report on files of an earlier such folder, which are then left out.
+    """
+    folder, lines = scratch_path(spark, lines_table), read_table(spark, data_dir, lines_table)
+    if without is not None:
+        names = without.select(archived_name(F.col("file_name")).alias("file_name"))
+        lines = look_up(lines, names, "file_name", "left_anti")
+    write_lines(lines, folder)
     return folder
 
 
-def csv_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """The folders of the customer export and of the usage export."""
+def csv_folders(spark: SparkSession, data_dir: str, without: DataFrame | None = None) -> list[str]:
+    """The folders of the customer and the usage export, ``without`` the reported files."""
+
+    def restore(lines_table: str, source: str) -> str:
+        own = None if without is None else without.where(F.col("source") == source)
+        return csv_folder(spark, data_dir, lines_table, own)
+
     return side_by_side(
         spark,
-        lambda: csv_folder(spark, data_dir, "customer_csv_lines"),
-        lambda: csv_folder(spark, data_dir, "usage_csv_lines"),
+        lambda: restore("customer_csv_lines", "customers"),
+        lambda: restore("usage_csv_lines", "usage"),
     )
 
 
 def lasting_store(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A job's folder for this input. It is the same in every run, so history builds up there."""
-    return f"{shared_folder(spark)}/stores/{_job_key(spark, data_dir, job)}"
+    """A job's folder for this input. It is the same in every run, so history builds up there.
+
+    It lies under ``spark.growth_metrics.store``, or else in the SQL warehouse, never in scratch.
+    """
+    return f"{_store_root(spark)}/{_job_key(job, data_dir)}"
 
 
 def namespace(spark: SparkSession, data_dir: str, job: str) -> str:
     """A job's catalog namespace for this input, located in its :func:`lasting_store`."""
-    name = f"growth_{_job_key(spark, data_dir, job)}"
-    create_namespace(spark, name, lasting_store(spark, data_dir, job))
+    store = lasting_store(spark, data_dir, job)
+    name = f"growth_{_job_key(job, store)}"
+    create_namespace(spark, name, store)
     return name
 
 
-def _job_key(spark: SparkSession, data_dir: str, job: str) -> str:
-    places = f"{shared_folder(spark)} {data_dir}"
-    return f"{job}_{hashlib.sha256(places.encode()).hexdigest()[:10]}"
+def _store_root(spark: SparkSession) -> str:
+    if named := spark.conf.get(STORE_SETTING, None):
+        return named.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:"):
+        _warn_of_local_history(warehouse)
+    return f"{warehouse}/growth_metrics"
+
+
+@functools.cache
+def _warn_of_local_history(warehouse: str) -> None:
+    logger.warning("History lasts only as long as %s; set %s", warehouse, STORE_SETTING)
+
+
+def _job_key(job: str, place: str) -> str:
+    return f"{job}_{hashlib.sha256(str(place).encode()).hexdigest()[:10]}"

@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics import schemas
+from growth_metrics.operators import snapshots
 from growth_metrics.operators.reshaping import stack
 from growth_metrics.plans import publishing, refresh
 from growth_metrics.queries import inputs
 from growth_metrics.queries.shared_sql import CUSTOMER_FILES, CUSTOMERS, USAGE_FILES, checks_over
 from growth_metrics.sources import csv_exports
-from growth_metrics.sources.tables import read_table
+from growth_metrics.sources.catalog import qualified, replace_table, replace_tables
+from growth_metrics.sources.scratch import discarding_scratch, materialize
+from growth_metrics.sources.tables import local_table, read_table
+
+ATTEMPTS = schemas.schema_of(
+    attempt=schemas.INT,
+    source=schemas.STRING,
+    outcome=schemas.STRING,
+    **dict.fromkeys(["delivered_files", "refused_files", "live_rows", "live_ids"], schemas.BIGINT),
+)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +33,109 @@ WITH {CUSTOMER_FILES}, {USAGE_FILES}, {checks_over("loaded_customers", "loaded_u
 FROM checks"""
 
 
+def refresh_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh live tables only if no file is refused, then try again without the refused ones."""
+    namespace = inputs.namespace(spark, data_dir, "guarded")
+    replace_tables(namespace, {n: read_table(spark, data_dir, n) for n in publishing.RAW_TABLES})
+    publishing.publish_views(spark, namespace)
+    views = {"customers": publishing.CUSTOMER_VIEW, "usage": publishing.USAGE_VIEW}
+
+    lines, refused = [], None
+    for attempt in (1, 2):
+        folders = inputs.csv_folders(spark, data_dir, without=refused)
+        try:
+            done = refresh.refresh(spark, *folders, namespace, all_or_nothing=True)
+            outcome, files = "REPLACED", done.files
+        except refresh.RefreshStopped as stopped:
+            outcome, files = "STOPPED", stopped.files
+        refused = files.where("refusal IS NOT NULL")
+        for source, view in views.items():
+            delivered = files.where(F.col("source") == source).agg(F.count("*"), F.count("refusal"))
+            live = spark.table(qualified(namespace, view))
+            sizes = live.agg(F.count("*"), F.count_distinct("customerid"))
+            lines.append((attempt, source, outcome, *delivered.first(), *sizes.first()))
+    return local_table(spark, lines, ATTEMPTS)
+
+
+REFRESH_ALL_OR_NOTHING_SQL = f"""
+WITH {CUSTOMER_FILES}, {USAGE_FILES},
+files AS (
+    SELECT 'customers' AS source, bool_or(malformed) AS bad FROM customer_lines GROUP BY file_name
+    UNION ALL SELECT 'usage', bool_or(malformed) FROM usage_lines GROUP BY file_name),
+contents(source, outcome, live_rows, live_ids) AS (
+    SELECT 'customers', 'STOPPED', count(*), count(DISTINCT customerid) FROM customers_raw
+    UNION ALL SELECT 'usage', 'STOPPED', count(*), count(DISTINCT customerid) FROM usage_raw
+    UNION ALL SELECT 'usage', 'REPLACED', count(*), count(DISTINCT customerid) FROM loaded_usage
+    UNION ALL
+    SELECT 'customers', 'REPLACED', count(*), count(DISTINCT customerid) FROM loaded_customers),
+deliveries AS (
+    SELECT attempt, source, count(bad) FILTER (attempt = 1 OR NOT bad) AS delivered_files,
+           count(*) FILTER (attempt = 1 AND bad) AS refused_files
+    FROM (SELECT DISTINCT source, unnest([1, 2]) AS attempt FROM contents)
+    LEFT JOIN files USING (source) GROUP BY ALL),
+attempts AS (
+    SELECT *, if(bool_or(refused_files > 0 OR delivered_files = 0) OVER (PARTITION BY attempt),
+                 'STOPPED', 'REPLACED') AS outcome
+    FROM deliveries)
+SELECT attempt, source, outcome, delivered_files, refused_files, live_rows, live_ids
+FROM attempts JOIN contents USING (source, outcome)"""
+
+
+@discarding_scratch()
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the keys that each refresh added, removed, changed or restated, and store them."""
+    exports = [read_table(spark, data_dir, f"{kind}_snapshots") for kind in ("customer", "usage")]
+    runs = snapshots.run_dates(*exports)
+    compared = materialize(snapshots.compare_exports(*exports, runs), "compared-keys")
+    namespace = inputs.namespace(spark, data_dir, "changes")
+    replace_table(compared.where("change != 'unchanged'"), namespace, "changed_keys")
+    counts = snapshots.count_changes(compared, runs)
+    return local_table(spark, sorted(counts.collect()), counts.schema)
+
+
+def _key_changes(source: str, table: str, key: str, row: str, restated: str) -> str:
+    same_key = " AND ".join(f"old.{n} IS NOT DISTINCT FROM new.{n}" for n in key.split(", "))
+    return f"""(
+WITH versions AS (
+    SELECT run_date, {key}, list_sort(list(struct_pack({row}))) AS rows FROM {table} GROUP BY ALL),
+compared AS (
+    SELECT coalesce(new.run_date, old.next_run) AS run_date, old.rows AS was, new.rows AS now
+    FROM (FROM versions JOIN runs USING (run_date)) old
+    FULL JOIN versions new ON old.next_run = new.run_date AND {same_key})
+SELECT run_date, '{source}' AS source, coalesce(sum(len(was)), 0)::BIGINT AS rows_before,
+       coalesce(sum(len(now)), 0)::BIGINT AS rows_after,
+       count(now) FILTER (was IS NULL) AS added_keys,
+       count(was) FILTER (now IS NULL) AS removed_keys,
+       count(*) FILTER (to_json(was) = to_json(now)) AS unchanged_keys,
+       count(*) FILTER (to_json(was) <> to_json(now)) AS changed_keys,
+       count(now) FILTER (was NOTNULL AND ({restated})) AS restated_keys
+FROM (SELECT next_run AS run_date FROM runs WHERE next_run NOTNULL)
+LEFT JOIN compared USING (run_date) GROUP BY run_date)"""
+
+
+_CUSTOMER_VALUES = schemas.CUSTOMERS.names[1:]
+_LOST_A_VALUE = " OR ".join(
+    f"NOT list_has_all([r.{name} FOR r IN now], [r.{name} FOR r IN was])"
+    for name in _CUSTOMER_VALUES
+)
+_USAGE_FELL = " < ".join(
+    f"list_sum([coalesce(r.total_usage, 0) FOR r IN {rows}])" for rows in ("now", "was")
+)
+
+EXPORT_CHANGES_SQL = """
+WITH runs AS (
+    SELECT run_date, lead(run_date) OVER (ORDER BY run_date) AS next_run
+    FROM (SELECT run_date FROM customer_snapshots UNION SELECT run_date FROM usage_snapshots))
+FROM {} UNION ALL FROM {}""".format(
+    _key_changes(
+        "customers", "customer_snapshots", "customerid", ", ".join(_CUSTOMER_VALUES), _LOST_A_VALUE
+    ),
+    _key_changes(
+        "usage", "usage_snapshots", "customerid, action_type_id", "total_usage", _USAGE_FELL
+    ),
+)
+
+
 def load_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the raw customer table with the well-formed CSV files, and return it."""
     folder = inputs.csv_folder(spark, data_dir, "customer_csv_lines")

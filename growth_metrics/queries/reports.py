@@ -1,10 +1,12 @@
 """Report pages: the KPIs by period, channel and product."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from growth_metrics.operators import kpis, reports
+from growth_metrics.plans import publishing
 from growth_metrics.queries import inputs
 from growth_metrics.queries.kpis import (
     CHURN_MEASURES,
@@ -14,9 +16,16 @@ from growth_metrics.queries.kpis import (
     KPI_FEATURE_ADOPTION_SQL,
 )
 from growth_metrics.queries.north_star import NORTH_STAR_HEADLINE_SQL
-from growth_metrics.queries.shared_sql import ADOPTION, CUSTOMERS
+from growth_metrics.queries.shared_sql import ADOPTION, CUSTOMERS, SUBSCRIPTIONS, figures_of
 from growth_metrics.sources.tables import read_table
 
+# The last full year, six weeks in its autumn, and the 30 days before the snapshot.
+REPORTING_PERIODS = (
+    (date(2025, 1, 1), date(2026, 1, 1)),
+    (date(2025, 9, 8), date(2025, 10, 20)),
+    (date(2026, 3, 12), date(2026, 4, 11)),
+)
+
 
 def executive_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of conversion, churn, engagement and the North Star in one row."""
@@ -53,6 +62,35 @@ FROM (SELECT *, unnest(['week', 'month', 'quarter']) AS grain FROM customers_raw
 WHERE customerid NOTNULL AND signup_date NOTNULL GROUP BY ALL"""
 
 
+def period_kpis(
+    spark: SparkSession, data_dir: str, periods: Sequence[tuple[date, date]] = REPORTING_PERIODS
+) -> DataFrame:
+    """Conversion, churn and net subscriber growth in each of the caller's reporting periods."""
+    return reports.period_kpis(inputs.customers(spark, data_dir), periods)
+
+
+PERIOD_KPIS_SQL = f"WITH {SUBSCRIPTIONS}" + " UNION ALL ".join(
+    f"""
+FROM (SELECT DATE '{start}' AS period_start, DATE '{end}' AS period_end,
+             count(DISTINCT customerid) AS total_signups,
+             count(DISTINCT customerid) FILTER (first_subscription_date NOTNULL)
+                 AS converted_customers,
+             converted_customers / nullif(total_signups, 0) AS trial_to_paid_conversion_rate
+      FROM convertible WHERE signup_date >= '{start}' AND signup_date < '{end}')
+POSITIONAL JOIN (
+    SELECT count(*) FILTER (opening) AS opening_subscribers,
+           count(*) FILTER (starts) AS new_subscribers, count(*) FILTER (ends) AS cancellations,
+           new_subscribers - cancellations AS net_subscriber_growth,
+           count(*) FILTER (opening AND ends) / nullif(opening_subscribers, 0) AS period_churn_rate,
+           count(*) FILTER (starts AND ended <= started + 30) / nullif(new_subscribers, 0)
+               AS early_churn_rate
+    FROM (SELECT *, started < '{start}' AND (ended < '{start}') IS NOT TRUE AS opening,
+                 started >= '{start}' AND started < '{end}' AS starts,
+                 ended >= '{start}' AND ended < '{end}' AS ends FROM subscriptions))"""
+    for start, end in REPORTING_PERIODS
+)
+
+
 def conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well and how fast each channel converts signups into subscribers."""
     return reports.conversion_by_channel(inputs.customers(spark, data_dir))
@@ -122,6 +160,28 @@ FROM sized JOIN usage_raw USING (customerid) LEFT JOIN action_labels USING (acti
 GROUP BY channel, action_type_id, action_label, total_customers"""
 
 
+def publish_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four report pages as views, then read every figure of them back by name."""
+    namespace = inputs.namespace(spark, data_dir, "pages")
+    tables = [*publishing.RAW_TABLES, "action_labels"]
+    publishing.attach_raw_tables(spark, namespace, data_dir, tables)
+    pages, labels = publishing.publish_pages(spark, namespace), _PAGE_LABELS.split(", ")
+    return publishing.view_figures(spark, namespace, pages, labels)
+
+
+_PAGE_LABELS = "channel, action_type_id, action_label"
+
+PUBLISH_REPORT_PAGES_SQL = figures_of(
+    {
+        "executive_kpi_summary": EXECUTIVE_KPI_SUMMARY_SQL,
+        "conversion_by_channel": CONVERSION_BY_CHANNEL_SQL,
+        "churn_by_channel": CHURN_BY_CHANNEL_SQL,
+        "feature_adoption_by_channel": FEATURE_ADOPTION_BY_CHANNEL_SQL,
+    },
+    _PAGE_LABELS,
+)
+
+
 def activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each channel loses customers between signup, usage, payment, the core and staying."""
     return reports.activation_funnel(*inputs.clean_tables(spark, data_dir))

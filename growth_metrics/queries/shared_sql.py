@@ -1,5 +1,8 @@
 """Common table expressions that the queries' DuckDB statements share."""
 
+import re
+from collections.abc import Mapping
+
 _SPACE = r"[\pZ\t\n\v\f\r\x{85}]+"
 
 CHANNEL_LABEL = f"""coalesce(array_to_string(list_transform(
@@ -150,3 +153,24 @@ checks(check_type, metric, value) AS (
     UNION ALL SELECT 'reconciliation_channel_share', 'signup_share_sum', round(s, 9) FROM share_sum
     UNION ALL SELECT 'reconciliation_channel_share', 'abs_delta_from_1', round(abs(s - 1), 9)
         FROM share_sum)"""
+
+
+def over_tables(statement: str, customers: str, usage: str) -> str:
+    """A statement about the raw tables, restated for two other relations."""
+    return re.sub(r"\busage_raw\b", usage, re.sub(r"\bcustomers_raw\b", customers, statement))
+
+
+def figures_of(statements: Mapping[str, str], labels: str) -> str:
+    """Every figure of the named results as ``view_name``, the labels, ``metric`` and ``value``."""
+    is_label = f"name IN {tuple(labels.split(', '))}"
+    parts = (
+        f"""
+SELECT '{view}' AS view_name, *
+FROM (SELECT COLUMNS(lambda name: {is_label} OR name = 'kept'),
+             COLUMNS(lambda name: NOT {is_label} AND name <> 'kept')::DOUBLE
+      FROM (SELECT *, true AS kept FROM ({statement})))
+UNPIVOT INCLUDE NULLS (
+    value FOR metric IN (COLUMNS(lambda name: NOT {is_label} AND name <> 'kept')))"""
+        for view, statement in statements.items()
+    )
+    return f"SELECT view_name, {labels}, metric, value FROM ({' UNION ALL BY NAME '.join(parts)})"

@@ -2,13 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growth_metrics.queries import inputs
-from growth_metrics.queries.shared_sql import ACTIVE, ADOPTION, CHANNEL_LABEL, UPDATED, USAGE_FILES
+from growth_metrics.concurrency import side_by_side
+from growth_metrics.operators.reshaping import stack
+from growth_metrics.plans import publishing
+from growth_metrics.plans.incremental import deliveries
+from growth_metrics.queries import inputs, kpis
+from growth_metrics.queries.incremental import MERGE_USAGE_TOTALS_SQL
+from growth_metrics.queries.loading import PUBLISH_KPI_VIEWS_SQL
+from growth_metrics.queries.north_star import NORTH_STAR_HEADLINE_SQL
+from growth_metrics.queries.shared_sql import (
+    ACTIVE,
+    ADOPTION,
+    CHANNEL_LABEL,
+    UPDATED,
+    USAGE_FILES,
+    figures_of,
+    over_tables,
+)
+from growth_metrics.sources.catalog import qualified
 from growth_metrics.sources.scratch import scratch_path
-from growth_metrics.sources.tables import read_table, stream_table
+from growth_metrics.sources.tables import read_table, stream_table, table_path
 from growth_metrics.streaming.activity import DailyActiveUsers, InactivityAlerts
 from growth_metrics.streaming.adoption import CoreAdoption, LiveNorthStar
 from growth_metrics.streaming.churn import LiveChurn
+from growth_metrics.streaming.live_tables import LiveCustomers, LiveUsage
 from growth_metrics.streaming.usage import UsageFileLoader, UsageTotalsStream, watch_folder
 from growth_metrics.streaming.validation import DeliveryValidation
 
@@ -143,3 +160,50 @@ SELECT customerid, event_ts AS last_active_ts,
        lead(event_ts) OVER (PARTITION BY customerid ORDER BY event_ts) AS resumed_ts
 FROM (SELECT DISTINCT customerid, event_ts FROM active WHERE day < DATE '2026-04-11')
 QUALIFY coalesce(resumed_ts, TIMESTAMPTZ '2026-04-11 00:00:00+00') > event_ts + INTERVAL 720 HOUR"""
+
+
+def live_kpi_views(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Stream updates and events into the tables beneath the published views, and read those."""
+    namespace, store = inputs.namespace(spark, data_dir, "live"), scratch_path(spark, "live-tables")
+    customers = LiveCustomers(spark, f"{store}/customers", namespace)
+    usage = LiveUsage(spark, f"{store}/usage", namespace)
+    customers_raw, usage_raw = inputs.raw_tables(spark, data_dir)
+    side_by_side(spark, lambda: customers.open(customers_raw), lambda: usage.open(usage_raw))
+    views = publishing.publish_views(spark, namespace)
+
+    def replay(job: LiveCustomers | LiveUsage, table: str, arrival: str) -> None:
+        """Land the backlog in spans of arrival time, resuming the stream for each."""
+        for delivery in deliveries(read_table(spark, data_dir, table), batches, arrival):
+            delivery.write.mode("append").parquet(table_path(f"{store}/landing", table))
+            job.catch_up(stream_table(spark, f"{store}/landing", table))
+
+    side_by_side(
+        spark,
+        lambda: replay(customers, "customer_updates", "updated_ts"),
+        lambda: replay(usage, "usage_events", "received_ts"),
+    )
+    figures = publishing.view_figures(spark, namespace, [*_FIGURES], ["channel", "action_type_id"])
+    sizes = publishing.view_row_counts(spark, namespace, views)
+    north_star = spark.table(qualified(namespace, publishing.SUBSCRIBER_VIEW)).selectExpr(
+        f"'{publishing.SUBSCRIBER_VIEW}' AS view_name", "avg(int(north_star_both_core)) north_star"
+    )
+    overall = (table.unpivot("view_name", None, "metric", "value") for table in (sizes, north_star))
+    return stack([figures.where("metric != 'median_days_to_convert'"), *overall])
+
+
+_FIGURES = {
+    "kpi_signup_channel": kpis.KPI_SIGNUP_CHANNEL_SQL,
+    "kpi_conversion": f"SELECT * EXCLUDE median_days_to_convert FROM ({kpis.KPI_CONVERSION_SQL})",
+    "kpi_churn": kpis.KPI_CHURN_SQL,
+    "kpi_engagement_summary": kpis.KPI_ENGAGEMENT_SUMMARY_SQL,
+    "kpi_feature_adoption": kpis.KPI_FEATURE_ADOPTION_SQL,
+}
+_ALL_FIGURES = f"""
+{figures_of(_FIGURES, "channel, action_type_id")}
+UNION ALL SELECT view_name, NULL, NULL, 'row_count', row_count FROM ({PUBLISH_KPI_VIEWS_SQL})
+UNION ALL SELECT 'kpi_north_star_subscriber_detail', NULL, NULL, 'north_star', north_star
+FROM ({NORTH_STAR_HEADLINE_SQL})"""
+
+LIVE_KPI_VIEWS_SQL = f"""
+WITH {UPDATED}, merged AS ({MERGE_USAGE_TOTALS_SQL})
+{over_tables(_ALL_FIGURES, "updated", "merged")}"""

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from growth_metrics.operators import diagnostics, validation
+from growth_metrics.plans.refresh import refresh
 from growth_metrics.plans.run_log import RunLog, ValidationLog
 from growth_metrics.queries import inputs, kpis
-from growth_metrics.queries.shared_sql import CUSTOMERS, checks_over
-from growth_metrics.sources.tables import read_table
+from growth_metrics.queries.shared_sql import (
+    CUSTOMER_FILES,
+    CUSTOMERS,
+    USAGE_FILES,
+    checks_over,
+    over_tables,
+)
+from growth_metrics.sources.scratch import discarding_scratch
+from growth_metrics.sources.tables import local_table, read_table
 
 _CHECKS = checks_over("customers_raw", "usage_raw")
 
@@ -71,9 +79,12 @@ CHECK_SHARE_RECONCILIATION_SQL = _one_check(
 )
 
 
+@discarding_scratch()
 def check_rate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every KPI rate lies between 0 and 1."""
-    return validation.check_rate_ranges(validation.rate_views(*inputs.raw_tables(spark, data_dir)))
+    summary = validation.Summary.of(*inputs.raw_tables(spark, data_dir)).stored()
+    ranges = validation.check_rate_ranges(summary.rate_views())
+    return local_table(spark, ranges.collect(), ranges.schema)
 
 
 CHECK_RATE_RANGES_SQL = " UNION ALL ".join(
@@ -126,6 +137,35 @@ UNION ALL SELECT 'overall', 'failed_checks', count(*), if(count(*) = 0, 'PASS',
 FROM judged WHERE status = 'FAIL'"""
 
 
+def refresh_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both CSV exports and log a verdict that also fails if files or rows were lost."""
+    namespace = inputs.namespace(spark, data_dir, "judged")
+    load = refresh(spark, *inputs.csv_folders(spark, data_dir), namespace)
+    tables = load.customers.rows, load.usage.rows
+    report = validation.validation_report(*tables, source_losses=load.source_losses())
+    log = ValidationLog(spark, inputs.lasting_store(spark, data_dir, "verdicts"))
+    return log.record(report, refused=load.refused)
+
+
+REFRESH_VERDICT_SQL = f"""
+WITH {CUSTOMER_FILES}, {USAGE_FILES},
+losses(metric, value) AS (
+    SELECT 'customers_refused_files', count(DISTINCT file_name) FROM customer_lines WHERE malformed
+    UNION ALL
+    SELECT 'usage_refused_files', count(DISTINCT file_name) FROM usage_lines WHERE malformed
+    UNION ALL SELECT 'customers_missing_rows', count(*) - (SELECT count(*) FROM loaded_customers)
+    FROM customer_lines WHERE is_data
+    UNION ALL SELECT 'usage_missing_rows', count(*) - (SELECT count(*) FROM loaded_usage)
+    FROM usage_lines WHERE is_data),
+verdicts AS (
+    FROM ({over_tables(VALIDATION_REPORT_SQL, "loaded_customers", "loaded_usage")})
+    WHERE check_name <> 'overall'
+    UNION ALL SELECT 'source_files', metric, value, if(value = 0, 'PASS', 'FAIL') FROM losses)
+FROM verdicts
+UNION ALL SELECT 'overall', 'failed_checks', count(*), if(count(*) = 0, 'PASS', 'FAIL')
+FROM verdicts WHERE status = 'FAIL'"""
+
+
 def refresh_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log today's KPI values, validation outcome and definitions, and return the whole history."""
     log = RunLog(spark, inputs.lasting_store(spark, data_dir, "run_log"))

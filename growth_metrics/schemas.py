@@ -49,6 +49,8 @@ TABLES = {
     "usage_csv_lines": FILE_LINES,
     "usage_events": EVENTS,
     "customer_updates": CUSTOMER_UPDATES,
+    "customer_snapshots": schema_of(schema_of(run_date=DATE), CUSTOMERS),
+    "usage_snapshots": schema_of(schema_of(run_date=DATE), USAGE),
     "customer_products": schema_of(customerid=BIGINT, product_id=BIGINT),
     "marketing_spend": schema_of(
         spend_id=BIGINT, spend_date=DATE, channel=STRING, campaign=STRING, amount_cents=BIGINT

@@ -10,27 +10,35 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growth_metrics.functions.measures import total
-from growth_metrics.schemas import BIGINT, conform_schema, schema_of
+from growth_metrics.operators.joins import look_up
+from growth_metrics.schemas import BIGINT, INT, conform_schema, schema_of
 from growth_metrics.sources.file_system import find_paths
 from growth_metrics.sources.tables import local_table
 
 # Number of the batch that holds a table's content before a stream's batch 0.
 OPENING_BATCH = -1
-BATCHES_PER_COMPACTION = 16
+BATCHES_PER_COMPACTION = 8
+KEY_BUCKETS = 4096
+# Parquet skips pages by their least and greatest value, so small pages make lookups cheap.
+ROWS_PER_PAGE = 1024
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_COMMIT = re.compile(r"(?P<path>.*/batch_id=(?P<batch_id>-?\d+)/write=(?P<kind>\w+)-\w+)/_SUCCESS")
+_COMMIT = re.compile(
+    r"(?P<path>.*/batch_id=(?P<last>-?\d+)/write=(changes|since(?P<first>-?\d+))-\w+)/_SUCCESS"
+)
 
 
 class _Folder(NamedTuple):
-    batch_id: int
-    is_whole: bool
+    """The rows of the batches from ``first`` to ``last``."""
+
+    last: int
+    first: int
     path: str
 
 
@@ -57,8 +65,13 @@ class BatchTable:
     """A stored table to which a batch adds only its own changes.
 
     Without ``merge`` the table is the union of its batches. With it, ``merge`` combines the rows
-    of several batches on reading, and every ``compact_every`` batches its result is stored whole,
-    so that reads don't slow down as history grows. A single batch must not need merging itself.
+    of several batches on reading; a single batch must not need merging itself. Every
+    ``compact_every`` batches are compacted into one folder, as many of those into a larger one, and
+    so on. Both the folders that a read opens and the times that a row is rewritten thus grow only
+    with the logarithm of the history.
+
+    Rows are stored in order of ``cluster_by``, or of a hash bucket of ``key``. A read that asks for
+    a few values of those skips the rest of the files.
     """
 
     def __init__(
@@ -67,95 +80,132 @@ class BatchTable:
         path: str,
         schema: T.StructType,
         merge: Transform | None = None,
+        key: str | None = None,
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
         compact_every: int = BATCHES_PER_COMPACTION,
     ) -> None:
+        if compact_every < 2:
+            raise ValueError("A compaction needs at least two batches")
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.merge = merge
+        self.key = key
         self.partition_by = list(partition_by)
+        self.cluster_by = ["key_bucket"] if key else list(cluster_by)
         self.compact_every = compact_every
+        self._known: list[_Folder] = []
 
     def batch_ids(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
-        return sorted({folder.batch_id for folder in self._committed()})
+        return sorted({folder.last for folder in self._committed()})
 
     def next_batch_id(self) -> int:
         """The number after the last committed batch, starting from 0."""
         return max(self.batch_ids(), default=OPENING_BATCH) + 1
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether the batch is committed, alone or as part of a compacted copy."""
-        return any(
-            folder.batch_id == batch_id or (folder.is_whole and folder.batch_id > batch_id)
-            for folder in self._committed()
-        )
+        """Whether the batch is committed, alone or as part of a compacted folder."""
+        return any(folder.first <= batch_id <= folder.last for folder in self._committed())
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Commit ``rows`` as batch ``batch_id``, unless that batch is committed already."""
         if self.has_batch(batch_id):
             return
         self._write(batch_id, "changes", rows)
-        if self.merge and len(self._current()) > self.compact_every:
-            self.compact()
+        span = 1
+        while batch_id > 0 and (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
+            self.compact(since=batch_id + 1 - span)
 
-    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a batch.
 
-        ``narrow`` picks whole keys out of the stored rows, so that only those are merged.
+        With ``keys_of``, only the rows whose ``key`` occurs there, read from their buckets alone.
         """
-        folders = self._current(before)
-        rows = self._scan(folders)
-        if narrow:
-            rows = narrow(rows)
-        if self.merge and len(folders) > 1:
-            rows = self.merge(rows)
-        return rows.select(*self.schema.names)
+        return self._merged(self._current(before), keys_of)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
-        folders = [f for f in self._committed() if f.batch_id == batch_id and not f.is_whole]
-        return self._scan(folders).select(*self.schema.names)
+        return self._merged([f for f in self._committed() if f.first == f.last == batch_id])
 
-    def compact(self) -> None:
-        """Store the merged table whole, so that later reads start from it."""
-        folders = self._current()
+    def compact(self, since: int = OPENING_BATCH) -> None:
+        """Store the batches from ``since`` on as one folder, which later reads open instead."""
+        folders = [folder for folder in self._current() if folder.last >= since]
         if len(folders) > 1:
-            self._write(folders[-1].batch_id, "whole", self.read())
+            self._write(folders[-1].last, f"since{folders[0].first}", self._merged(folders))
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows now, unmerged."""
+        return [folder.path for folder in self._current()]
 
     def superseded(self) -> list[str]:
         """Folders that a retention job may clear: neither a read nor a restart needs them."""
-        committed = self._committed()
-        if not committed:
-            return []
-        needed = self._current(before=committed[-1].batch_id)
-        return [folder.path for folder in committed if needed and folder < needed[0]]
+        newest = self.next_batch_id() - 1
+        needed = self._current(before=newest)
+        return [f.path for f in self._committed() if f.last < newest and f not in needed]
 
     def _committed(self) -> list[_Folder]:
-        """In order, with one folder per batch and kind even if two attempts both got through."""
-        markers = sorted(find_paths(self.spark, self.path, "batch_id=*/write=*/_SUCCESS"))
-        matches = map(_COMMIT.fullmatch, markers)
-        paths = {(int(m["batch_id"]), m["kind"] == "whole"): m["path"] for m in matches}
-        return sorted(_Folder(*batch, path) for batch, path in paths.items())
+        """In order. Batches are numbered in a row, so history is listed once and then followed."""
+        if not self._known:
+            self._known = self._list("*")
+        while self._known:
+            newest = self._known[-1].last
+            recent = self._list(f"{{{newest},{newest + 1}}}")
+            if not recent:
+                self._known = self._list("*")
+                break
+            self._known = [folder for folder in self._known if folder.last < newest] + recent
+            if recent[-1].last == newest:
+                break
+        return self._known
+
+    def _list(self, batch_ids: str) -> list[_Folder]:
+        """One folder per range of batches, even if two attempts both got through."""
+        markers = find_paths(self.spark, self.path, f"batch_id={batch_ids}/write=*/_SUCCESS")
+        matches = filter(None, map(_COMMIT.fullmatch, sorted(markers)))
+        paths = {(int(m["last"]), int(m["first"] or m["last"])): m["path"] for m in matches}
+        return sorted(_Folder(*batches, path) for batches, path in paths.items())
 
     def _current(self, before: int | None = None) -> list[_Folder]:
-        """The last whole copy, if there is one, and the batches after it."""
-        folders = [f for f in self._committed() if before is None or f.batch_id < before]
-        last_whole = max((n for n, folder in enumerate(folders) if folder.is_whole), default=0)
-        return folders[last_whole:]
-
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        schema = schema_of(self.schema, batch_id=BIGINT)
+        """The fewest folders that hold each batch once, oldest first."""
+        chosen = []
+        for folder in sorted(self._committed(), key=lambda f: (-f.last, f.first)):
+            if before is None or folder.last < before:
+                chosen.append(folder)
+                before = folder.first
+        return chosen[::-1]
+
+    def _merged(self, folders: list[_Folder], keys_of: DataFrame | None = None) -> DataFrame:
         if not folders:
-            return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(folder.path for folder in folders))
+            return local_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(schema_of(self.schema, key_bucket=INT, batch_id=BIGINT))
+        rows = reader.option("basePath", self.path).parquet(*(folder.path for folder in folders))
+        if keys_of is not None:
+            buckets = keys_of.select(self._key_bucket().cast("string")).distinct().collect()
+            rows = rows.where(f"key_bucket IN ({', '.join(n for (n,) in buckets) or 'NULL'})")
+            rows = look_up(rows, keys_of.select(self.key).distinct(), self.key, "left_semi")
+        if self.merge and len(folders) > 1:
+            rows = self.merge(rows)
+        return rows.select(*self.schema.names)
+
+    def _key_bucket(self) -> Column:
+        key = F.col(self.key).cast(self.schema[self.key].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
 
     def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
+        rows = conform_schema(rows, self.schema)
+        if self.key:
+            rows = rows.withColumn("key_bucket", self._key_bucket())
+        if order := self.partition_by + self.cluster_by:
+            rows = rows.hint("rebalance", *order).sortWithinPartitions(*order)
         (
-            conform_schema(rows, self.schema)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .option("parquet.page.row.count.limit", ROWS_PER_PAGE)
             .partitionBy(self.partition_by)
             .parquet(f"{self.path}/batch_id={batch_id}/write={kind}-{uuid.uuid4().hex}")
         )
+        others = [folder for folder in self._known if folder.last != batch_id]
+        self._known = sorted(others + self._list(str(batch_id)))

@@ -2,11 +2,15 @@
 
 import re
 import uuid
+from collections.abc import Mapping
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from growth_metrics.concurrency import side_by_side
+from growth_metrics.sources.batch_table import BatchTable
 from growth_metrics.sources.file_system import absolute_path
 
 
@@ -25,20 +29,26 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 
 def replace_table(frame: DataFrame, namespace: str, name: str) -> DataFrame:
-    """Store ``frame`` as the whole new content of a table, and return the stored table.
+    """Store ``frame`` as the whole new content of a table, and return the stored table."""
+    return replace_tables(namespace, {name: frame})[0]
 
-    The rows go to a new folder, and the table is pointed there only once they are complete.
-    Readers see the old rows or the new, and a stopped run leaves the old table usable. Earlier
+
+def replace_tables(namespace: str, contents: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Replace the named tables together, and return them as stored.
+
+    The rows go to new folders, and the tables are pointed there only once all are complete.
+    Readers see the old rows or the new, and a failed write leaves every old table usable. Earlier
     folders are left for the readers that may still be using them.
     """
-    spark = frame.sparkSession
-    table = qualified(namespace, name)
+    spark = next(iter(contents.values())).sparkSession
+    tables = [qualified(namespace, name) for name in contents]
     create_namespace(spark, namespace)
     home = unquote(spark.catalog.getDatabase(qualified(namespace)).locationUri)
-    folder = f"{home}/{name}_loads/{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
-    point_table_at(spark, namespace, name, folder, frame.schema)
-    return spark.table(table)
+    folders = {name: f"{home}/{name}_loads/{uuid.uuid4().hex}" for name in contents}
+    side_by_side(spark, *(partial(contents[n].write.parquet, path) for n, path in folders.items()))
+    for name, frame in contents.items():
+        point_table_at(spark, namespace, name, folders[name], frame.schema)
+    return list(map(spark.table, tables))
 
 
 def point_table_at(
@@ -54,8 +64,24 @@ def point_table_at(
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} has other columns and isn't an external table")
         spark.sql(f"DROP TABLE {table}")
-    columns = ", ".join(f"{qualified(f.name)} {f.dataType.simpleString()}" for f in schema)
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
+    spark.sql(f"CREATE TABLE {table} ({_columns(schema)}) USING parquet LOCATION {location}")
+
+
+def register_batches(batches: BatchTable, namespace: str, name: str) -> str:
+    """Make a table's folders the partitions of a catalog table, without copying them.
+
+    Returns a SQL relation with the unmerged rows of exactly the folders that are current.
+    """
+    spark, table = batches.spark, qualified(namespace, name)
+    location = _text(absolute_path(spark, batches.path))
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({_columns(batches.schema)}, folder STRING) "
+        f"USING parquet PARTITIONED BY (folder) LOCATION {location}"
+    )
+    folders = {_text(path.rpartition("=")[2]): _text(path) for path in batches.folders()}
+    partitions = (f"PARTITION (folder = {key}) LOCATION {path}" for key, path in folders.items())
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+    return f"(SELECT * FROM {table} WHERE folder IN ({', '.join(folders)}))"
 
 
 def replace_view(spark: SparkSession, namespace: str, name: str, query: str) -> None:
@@ -63,6 +89,10 @@ def replace_view(spark: SparkSession, namespace: str, name: str, query: str) ->
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(namespace, name)} AS {query}")
 
 
+def _columns(schema: T.StructType) -> str:
+    return ", ".join(f"{qualified(f.name)} {f.dataType.simpleString()}" for f in schema)
+
+
 def _text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

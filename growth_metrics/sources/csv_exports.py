@@ -3,22 +3,31 @@
 Fields are comma-separated, optionally double-quoted with inner quotes doubled, and never trimmed.
 An empty field is null. Line 1 is the header, and empty lines are skipped. A malformed line
 suggests a damaged export, so its whole file is refused; the other files are still read.
+
+Files are scanned once to be judged and again for their rows, so they must not change meanwhile.
+No sound line is shuffled or copied to scratch.
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growth_metrics.definitions import UNKNOWN
 from growth_metrics.functions.csv_fields import parse_as, split_fields, unquote
-from growth_metrics.functions.measures import status
+from growth_metrics.functions.measures import FAIL, status
+from growth_metrics.operators.copies import fold_copies, unfold_copies
+from growth_metrics.operators.joins import look_up
+from growth_metrics.operators.reshaping import stack
 from growth_metrics.schemas import BIGINT, CUSTOMERS, STRING, USAGE, schema_of
-from growth_metrics.sources.scratch import materialize
-from growth_metrics.sources.text_files import number_lines, scan_text
+from growth_metrics.sources import text_files
+from growth_metrics.sources.file_system import unread_files
+from growth_metrics.sources.scratch import materialize, scratch_path
+from growth_metrics.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +44,8 @@ FILE_REPORT = schema_of(
     refusal=STRING,
 )
 
-_IS_DATA = "line_no != 1 AND NOT is_empty"
+# Given the number of files that were read, the others with the reason why they weren't.
+Unread = Callable[[int], Iterable[tuple[str, str]]]
 
 
 @dataclass(frozen=True)
@@ -56,12 +66,12 @@ class Export:
 
 def read_customers_csv(spark: SparkSession, path: str) -> Export:
     """Read customer files strictly. Header names vary between exports, so position counts."""
-    return read_by_position(scan_text(spark.read, path), CUSTOMERS)
+    return read_by_position(CUSTOMERS, *_open(spark, path))
 
 
 def read_usage_csv(spark: SparkSession, path: str) -> Export:
     """Read usage files strictly, binding their three integers by position."""
-    return read_by_position(scan_text(spark.read, path), USAGE)
+    return read_by_position(USAGE, *_open(spark, path))
 
 
 def read_customers_lenient(spark: SparkSession, path: str) -> Export:
@@ -70,52 +80,74 @@ def read_customers_lenient(spark: SparkSession, path: str) -> Export:
     An unreadable cancellation date becomes null instead of refusing the file, and a missing
     channel becomes ``Unknown``. Other channels stay exactly as written.
     """
-    export = read_by_position(scan_text(spark.read, path), CUSTOMERS, lenient={"cancel_date"})
+    export = read_by_position(CUSTOMERS, *_open(spark, path), lenient={"cancel_date"})
     return replace(export, rows=export.rows.fillna({"channel": UNKNOWN}))
 
 
 def read_usage_by_header(spark: SparkSession, path: str) -> Export:
     """Read usage files by their own headers, in any column order, dropping extra columns."""
-    return read_by_header(scan_text(spark.read, path), USAGE, USAGE_HEADER_ALIASES)
+    return read_by_header(USAGE, *_open(spark, path), USAGE_HEADER_ALIASES)
 
 
 def read_by_position(
-    scanned: DataFrame, schema: T.StructType, lenient: Collection[str] = ()
+    schema: T.StructType,
+    scanned: DataFrame,
+    unread: Unread = lambda files_read: (),
+    lenient: Collection[str] = (),
 ) -> Export:
     """Bind the fields of lines from ``scan_text`` to ``schema`` in order, whatever the header says.
 
     An unreadable value in a ``lenient`` column becomes null and doesn't refuse its file.
     """
-    return _accept_sound_files(number_lines(_parse_by_position(scanned, schema, lenient)), schema)
+    return _accept_sound_files(_parse_by_position(scanned, schema, lenient), schema, unread)
 
 
-def read_by_header(scanned: DataFrame, schema: T.StructType, aliases: Mapping[str, str]) -> Export:
+def read_by_header(
+    schema: T.StructType, scanned: DataFrame, unread: Unread, aliases: Mapping[str, str]
+) -> Export:
     """Bind the fields of lines from ``scan_text`` to ``schema`` by the names in each file's header.
 
     A file is refused unless its header names every column exactly once.
     """
-    lines = number_lines(scanned)
-    header = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "")
-    names = F.transform(split_fields(header), lambda field: _canonical(unquote(field), aliases))
+    first_lines = (
+        scanned.where("file_block_start = 0")
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("line_text", "position").alias("line_text"))
+    )
+    own_header = F.when(text_files.first_line_of_piece() == 1, F.col("line_text"))
+    header = F.max(own_header).over(Window.partitionBy(text_files.file_name()))
+    fields = split_fields(F.regexp_replace("header", "^\N{BYTE ORDER MARK}", ""))
     places = [(F.array_position("names", name) - 1).cast("int") for name in schema.names]
     layouts = (
-        lines.where(F.col("line_no") == 1)
-        .select("file_name", names.alias("names"))
+        first_lines.withColumn("header", header)
+        .withColumn("names", F.transform(fields, lambda field: _canonical(unquote(field), aliases)))
         .select(
-            "file_name",
+            "file_path",
             F.array_size("names").alias("width"),
             F.array(*places).alias("places"),
             _header_faults(F.col("names"), schema).alias("header_faults"),
         )
     )
-    laid_out = lines.join(materialize(layouts, "headers"), "file_name", "left")
-    parsed = _parse(laid_out.fillna({"header_faults": "no header"}), schema)
-    return _accept_sound_files(materialize(parsed, "parsed-lines"), schema)
+    laid_out = look_up(scanned, materialize(layouts, "headers"), "file_path")
+    return _accept_sound_files(_parse(laid_out, schema), schema, unread)
 
 
 def audit_by_position(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """The report that a strict load of these numbered lines would give, without loading them."""
-    return _report(_parse_by_position(lines, schema))
+    is_data = F.expr("line_no != 1 AND NOT is_empty")
+    is_malformed = is_data & ~F.col("is_sound")
+    files = _parse_by_position(lines, schema).groupBy("file_name", "header_faults")
+    counts = files.agg(
+        F.count_if(is_data).alias("data_lines"),
+        F.count_if(is_malformed).alias("malformed_lines"),
+        F.min(F.when(is_malformed, F.col("line_no"))).alias("first_malformed_line"),
+    )
+    return _judge(counts).select(*FILE_REPORT.names)
+
+
+def _open(spark: SparkSession, path: str) -> tuple[DataFrame, Unread]:
+    return text_files.scan_text(spark.read, path), partial(unread_files, spark, path)
 
 
 def _parse_by_position(
@@ -126,7 +158,7 @@ def _parse_by_position(
 
 
 def _parse(lines: DataFrame, schema: T.StructType, lenient: Collection[str] = ()) -> DataFrame:
-    """Turn ``line_text`` into the typed columns of ``schema``, plus ``is_empty`` and ``is_sound``.
+    """Read ``line_text`` as the typed columns of ``schema``, plus ``is_empty`` and ``is_sound``.
 
     Each line comes with its file's ``width`` and with the ``places`` of the wanted fields.
     """
@@ -144,17 +176,11 @@ def _parse(lines: DataFrame, schema: T.StructType, lenient: Collection[str] = ()
         .withColumns(texts)
         .withColumns(values)
         .withColumns({"is_empty": F.col("line_text") == "", "is_sound": is_sound})
-        .drop("line_text", "width", "places", "fields", *texts)
+        .drop("width", "places", "fields", *texts)
     )
 
 
-def _report(parsed: DataFrame) -> DataFrame:
-    is_malformed = F.expr(f"{_IS_DATA} AND NOT is_sound")
-    counts = parsed.groupBy("file_name", "header_faults").agg(
-        F.count_if(F.expr(_IS_DATA)).alias("data_lines"),
-        F.count_if(is_malformed).alias("malformed_lines"),
-        F.min(F.when(is_malformed, F.col("line_no"))).alias("first_malformed_line"),
-    )
+def _judge(counts: DataFrame) -> DataFrame:
     line_faults = F.format_string(
         "%d malformed line(s), the first at line %d", "malformed_lines", "first_malformed_line"
     )
@@ -163,16 +189,99 @@ def _report(parsed: DataFrame) -> DataFrame:
     )
     loaded_rows = F.when(refusal.isNull(), F.col("data_lines")).otherwise(0)
     verdict = {"loaded_rows": loaded_rows, "status": status(loaded_rows > 0), "refusal": refusal}
-    return counts.withColumns(verdict).select(*FILE_REPORT.names)
+    return counts.withColumns(verdict)
+
 
+def _count_splits(lines: DataFrame) -> DataFrame:
+    """A row per split. A task reads a split in order, so its least ``position`` is its first line.
 
-def _accept_sound_files(parsed: DataFrame, schema: T.StructType) -> Export:
-    """Judge every file from its stored, parsed lines; log the refused and keep the others' rows."""
-    everything = Export(parsed.where(_IS_DATA), materialize(_report(parsed), "file-report"))
-    for file_name, refusal in everything.refused.select("file_name", "refusal").toLocalIterator():
-        logger.warning("Refused %s: %s", file_name, refusal)
-    rows = everything.rows.join(everything.refused, "file_name", "left_anti")
-    return replace(everything, rows=rows.select(*schema.names))
+    ``header_hash`` is set if the split begins with a header that would pass for a data line.
+    """
+    split = ["file_path", "file_block_start", "header_faults"]
+    unsound_at = F.when(~F.col("is_empty") & ~F.col("is_sound"), F.col("position"))
+    groups = lines.groupBy(*split, unsound_at.alias("unsound_at")).agg(
+        F.min("position").alias("first"),
+        F.count("*").alias("size"),
+        F.count("line_hash").alias("filled"),
+        F.min_by("line_hash", "position").alias("first_hash"),
+    )
+    place = F.col("first") - F.min("first").over(Window.partitionBy(*split))
+    has_header = text_files.is_first_split() & (F.col("place") == 0)
+    malformed_place = F.when(F.isnotnull("unsound_at") & ~has_header, F.col("place"))
+    header_hash = F.when(has_header, F.col("first_hash"))
+    return (
+        groups.withColumn("place", place)
+        .groupBy(*split)
+        .agg(
+            F.sum("size").alias("size"),
+            (F.sum("filled") - F.count(header_hash)).alias("data_lines"),
+            F.count(malformed_place).alias("malformed_lines"),
+            F.min(malformed_place).alias("malformed_place"),
+            F.max(F.when(F.isnull("unsound_at"), header_hash)).alias("header_hash"),
+        )
+    )
+
+
+def _count_files(splits: DataFrame) -> DataFrame:
+    """A row per file. A line's number is its place in its split plus the splits before that."""
+    so_far = Window.partitionBy("file_name", "file_path").orderBy("file_block_start")
+    first_line = text_files.first_line_of_piece() + F.sum("size").over(so_far) - F.col("size")
+    return (
+        splits.withColumn("file_name", text_files.file_name())
+        .repartition("file_name")
+        .withColumn("first_line", first_line)
+        .groupBy("file_name", "header_faults")
+        .agg(
+            F.sum("data_lines").alias("data_lines"),
+            F.sum("malformed_lines").alias("malformed_lines"),
+            F.min(F.col("first_line") + F.col("malformed_place")).alias("first_malformed_line"),
+            F.max("header_hash").alias("header_hash"),
+            F.collect_set("file_path").alias("paths"),
+        )
+    )
+
+
+def _accept_sound_files(parsed: DataFrame, schema: T.StructType, unread: Unread) -> Export:
+    """Judge every file, store the report, and give the rows of the files that weren't refused."""
+    spark = parsed.sparkSession
+    line_hash = F.when(~F.col("is_empty"), F.xxhash64("line_text"))
+    position = F.monotonically_increasing_id()
+    lines = parsed.withColumns({"position": position, "line_hash": line_hash})
+
+    seen, path = Observation(), scratch_path(spark, "file-report")
+    judged = _judge(_count_files(_count_splits(lines))).observe(
+        seen,
+        F.zeroifnull(F.sum(F.size("paths"))).alias("paths"),
+        F.count("header_hash").alias("sound_headers"),
+        F.count("refusal").alias("refused"),
+        F.min(F.concat("file_name", F.lit(": "), "refusal")).alias("example"),
+    )
+    judged.write.parquet(path)
+    found = seen.get
+    if missed := [(name, 0, 0, None, 0, FAIL, why) for name, why in unread(found["paths"])]:
+        local_table(spark, missed, FILE_REPORT).write.mode("append").parquet(path)
+    if refused := found["refused"] + len(missed):
+        example = found["example"] or missed[0][0]
+        logger.warning("Refused %d file(s), such as %s. All are in %s", refused, example, path)
+    files = spark.read.schema(judged.schema).parquet(path)
+
+    # In an accepted file only the header can be unsound, so most headers go without a lookup.
+    rows = lines.where("is_sound AND NOT is_empty")
+    if found["refused"] or found["sound_headers"]:
+        special = files.where("refusal IS NOT NULL OR header_hash IS NOT NULL")
+        special = special.select(F.explode("paths").alias("file_path"), "refusal", "header_hash")
+        rows = look_up(rows, special, "file_path").where("refusal IS NULL")
+    if found["sound_headers"]:
+        rows = _without_headers(rows, schema)
+    return Export(rows.select(*schema.names), files.select(*FILE_REPORT.names))
+
+
+def _without_headers(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Take one copy off the lines that are the same as their file's header."""
+    like_header = F.col("line_hash").eqNullSafe(F.col("header_hash"))
+    alike = rows.where(like_header).select(text_files.file_name().alias("file"), *schema.names)
+    others = fold_copies(alike).withColumn("row_count", F.col("row_count") - 1)
+    return stack([rows.where(~like_header), unfold_copies(others.where("row_count > 0"))])
 
 
 def _canonical(name: Column, aliases: Mapping[str, str]) -> Column:

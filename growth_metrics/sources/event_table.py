@@ -14,7 +14,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 class EventTable:
-    """Events by ``event_id``, in folders by month and sorted by the date column ``day``.
+    """Events by ``event_id``, in folders by month and clustered by the date column ``day``.
 
     A redelivery can come at any time, so no watermark could expire the ids already seen. But it
     is an identical row, so it can only repeat an event of its own day. A batch is therefore
@@ -24,7 +24,7 @@ class EventTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, day: str) -> None:
         self.day = day
         self.batches = BatchTable(
-            spark, path, schema_of(schema, month=DATE), partition_by=["month"]
+            spark, path, schema_of(schema, month=DATE), partition_by=["month"], cluster_by=[day]
         )
 
     def admit(self, batch_id: int, events: DataFrame) -> DataFrame:
@@ -40,8 +40,7 @@ class EventTable:
 
     def append(self, batch_id: int, unseen: DataFrame) -> None:
         """Store events that came from :meth:`unseen`."""
-        in_order = self._with_month(unseen).sortWithinPartitions("month", self.day)
-        self.batches.append(batch_id, in_order)
+        self.batches.append(batch_id, self._with_month(unseen))
 
     def read(self) -> DataFrame:
         """Every stored event."""

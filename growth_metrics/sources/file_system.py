@@ -1,6 +1,7 @@
 """Path lookups through Hadoop's file system API, which reaches wherever Spark can read."""
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,7 +20,33 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(location) or ()]
 
 
+def unread_files(spark: SparkSession, pattern: str, files_read: int) -> Iterator[tuple[str, str]]:
+    """The files that Spark's readers pass over without notice, each with the reason.
+
+    The folders are walked only if they hold more than ``files_read`` files. Hidden files without
+    content, such as ``_SUCCESS``, are markers and not missed data.
+    """
+    location, file_system = resolve(spark, pattern)
+    roots = list(file_system.globStatus(location) or ())
+    if sum(file_system.getContentSummary(r.getPath()).getFileCount() for r in roots) <= files_read:
+        return
+
+    def walk(entry: JavaObject, is_hidden: bool) -> Iterator[tuple[str, str]]:
+        if entry.isDirectory():
+            for child in file_system.listStatus(entry.getPath()):
+                yield from walk(child, is_hidden or _has_hidden_name(child))
+        elif is_hidden == (entry.getLen() > 0):
+            yield entry.getPath().toUri().toString(), "hidden name" if is_hidden else "empty file"
+
+    for root in roots:
+        yield from walk(root, root.isFile() and _has_hidden_name(root))
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop path object for ``path``, and its file system."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location, location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def _has_hidden_name(entry: JavaObject) -> bool:
+    return bool(re.fullmatch(r"_[^=]*|\..*|.*\._COPYING_", entry.getPath().getName()))

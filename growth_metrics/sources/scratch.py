@@ -14,6 +14,8 @@ from growth_metrics.sources.file_system import resolve
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+# The paths that this process has made up and not yet removed. Nothing else is ever removed.
+_own_paths: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +33,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/scratch/{purpose}-{uuid.uuid4().hex}"
+    """A path in this application's part of the shared folder that nothing has used yet."""
+    application = spark.sparkContext.applicationId
+    path = f"{shared_folder(spark)}/scratch/{application}/{purpose}-{uuid.uuid4().hex}"
+    _own_paths.add(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove every scratch table of this process. DataFrames that read them stop working."""
+    for path in list(_own_paths):
+        _remove(spark, path)
 
 
 def materialize(
@@ -46,8 +57,7 @@ def materialize(
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
     if cleanup := _cleanup.get():
-        own_folder, file_system = resolve(spark, path)
-        cleanup.callback(file_system.delete, own_folder, True)
+        cleanup.callback(_remove, spark, path)
     frame.write.options(**(options or {})).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -57,13 +67,19 @@ def discarding_scratch() -> Iterator[None]:
     """On leaving, remove the tables that :func:`materialize` wrote inside, and nothing else.
 
     For steps whose results are stored or collected by then. It also works as a decorator.
-    Elsewhere the tables stay, because a returned DataFrame may still have to read them.
+    Elsewhere the tables stay until :func:`release_scratch`, as a DataFrame may still read them.
     """
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
 
 
+def _remove(spark: SparkSession, own_path: str) -> None:
+    folder, file_system = resolve(spark, own_path)
+    file_system.delete(folder, True)
+    _own_paths.discard(own_path)
+
+
 @functools.cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="growth-metrics-")

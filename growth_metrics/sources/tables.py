@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from growth_metrics.schemas import TABLES, conform_schema
+from growth_metrics.sources.missing_columns import check_files, marking_missing, stop_at_missing
 
 # Input per micro-batch, so that a backlog is worked off in steps that each commit.
 BYTES_PER_BATCH = 256 * 2**30
@@ -20,8 +21,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table in its canonical schema, stopping if it lacks a column."""
-    return conform_schema(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
+    """Read an input table in its canonical schema, stopping if any file lacks a column."""
+    path = table_path(data_dir, name)
+    table = conform_schema(spark.read.parquet(path), TABLES[name])
+    if len(table.inputFiles()) > 1:
+        check_files(spark, path, TABLES[name])
+    return table
 
 
 def stream_table(
@@ -29,14 +34,14 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream with its fixed schema: its files now, and any added later.
 
-    Stops if the files that are there already lack a column.
+    A file that lacks a column fails its micro-batch before that commits anything.
     """
     if spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)).inputFiles():
-        read_table(spark, data_dir, name)
+        conform_schema(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
     # The file source takes a folder or a pattern. A pattern matches a single-file table as well.
     pattern = table_path(data_dir, f"{{{name}}}")
-    reader = file_stream(spark).schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(pattern)
+    reader = file_stream(spark).schema(marking_missing(TABLES[name]))
+    return stop_at_missing(reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern))
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -1,15 +1,13 @@
-"""Text files as tables of numbered lines: ``file_name``, ``line_no``, ``line_text``.
+"""Text files read as lines, and restored from ``file_name``, ``line_no`` and ``line_text``.
 
 A file is either a plain file or, when it is too long for one task to write, a folder of
 consecutive pieces laid out as ``<file>/first_line=<n>/<piece>``. Both are read in parallel splits.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from growth_metrics.sources.scratch import materialize
-
 LINES_PER_PIECE = 500_000
 
 _PIECE_SUFFIX = r"/first_line=([0-9]+)/[^/]+$"
@@ -28,32 +26,28 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give each row of :func:`scan_text`, or of a projection of it, its file and line number.
+def file_name() -> Column:
+    """The file of a row of :func:`scan_text`: its path, or the folder of its pieces."""
+    return F.regexp_replace("file_path", _PIECE_SUFFIX, "")
 
-    A task reads a split in order, so a line's number is its position in the split plus the sizes
-    of the splits before it, and no file has to be sorted. Positions hold only for one scan, which
-    is why the rows are stored. All later steps then see the same lines, even if a file changes.
-    """
-    split = ["file_path", "file_block_start"]
-    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()), "lines")
-
-    piece_start = F.regexp_extract("file_path", _PIECE_SUFFIX, 1).try_cast("bigint")
-    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
-    first_line = F.coalesce(piece_start, F.lit(1)) + F.sum("size").over(so_far) - F.col("size")
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("size"))
-        .select(
-            *split,
-            F.regexp_replace("file_path", _PIECE_SUFFIX, "").alias("file_name"),
-            (first_line - F.col("first_position")).alias("shift"),
-        )
-    )
-    content = scanned.drop(*split).columns
-    return lines.join(materialize(splits, "splits"), split).select(
-        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), *content
-    )
+
+def first_line_of_piece() -> Column:
+    """The number of the line with which a row's ``file_path`` begins."""
+    return F.coalesce(F.regexp_extract("file_path", _PIECE_SUFFIX, 1).try_cast("bigint"), F.lit(1))
+
+
+def is_first_split() -> Column:
+    """Whether a row comes from the split that begins with line 1 of its file."""
+    return (F.col("file_block_start") == 0) & (first_line_of_piece() == 1)
+
+
+def archived_name(name: Column) -> Column:
+    """The name that :func:`write_lines` was given for a file. Folder names and URIs escape it."""
+
+    def unescape(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    return unescape(unescape(F.substring_index(name, "/file_name=", -1)))
 
 
 def write_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -73,5 +67,6 @@ def write_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_
         .select(*piece, "text")
         .write.partitionBy(*piece)
         .option("maxRecordsPerFile", 0)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .text(folder, lineSep="\r\n")
     )

@@ -9,7 +9,6 @@ from growth_metrics.concurrency import side_by_side
 from growth_metrics.definitions import SNAPSHOT_DATE
 from growth_metrics.functions.dates import SECONDS_PER_HOUR, more_than_hours_apart
 from growth_metrics.operators.activity import active_events
-from growth_metrics.operators.joins import of_customers_in
 from growth_metrics.operators.reshaping import stack
 from growth_metrics.schemas import BIGINT, DATE, EVENTS, TIMESTAMP, schema_of
 from growth_metrics.sources.batch_table import BatchTable, add_up, latest_batch_wins
@@ -94,7 +93,8 @@ class InactivityAlerts(StreamingJob):
         super().__init__(store)
         self.cutoff = cutoff
         self.quiet_after_hours = quiet_after_hours
-        self.spells = BatchTable(spark, f"{store}/alerts", SPELLS, latest_batch_wins("customerid"))
+        by_customer = latest_batch_wins("customerid")
+        self.spells = BatchTable(spark, f"{store}/alerts", SPELLS, by_customer, key="customerid")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         times = active_events(stream).select("customerid", "event_ts")
@@ -107,7 +107,7 @@ class InactivityAlerts(StreamingJob):
             F.min("event_ts").alias("first_active_ts"), F.max("event_ts").alias("last_active_ts")
         )
         stretches = materialize(stretches.drop("slot"), "activity-stretches")
-        earlier = self.spells.read(batch_id, of_customers_in(stretches)).drop("resumed_ts")
+        earlier = self.spells.read(batch_id, keys_of=stretches).drop("resumed_ts")
         self.spells.append(batch_id, self._join_up(stretches.unionByName(earlier)))
 
     def read(self) -> DataFrame:

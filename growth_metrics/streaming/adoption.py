@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from growth_metrics.definitions import CORE_ACTIONS
 from growth_metrics.functions.measures import total
 from growth_metrics.operators.cleaning import clean_customers, clean_usage
-from growth_metrics.operators.joins import of_customers_in
 from growth_metrics.operators.kpis import north_star_subscriber_detail
 from growth_metrics.operators.onboarding import first_core_uses
 from growth_metrics.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, schema_of
@@ -79,7 +78,7 @@ class LiveNorthStar(StreamingJob):
         )
         by_customer = latest_batch_wins("customerid")
         by_channel = add_up(CHANNEL_FIGURES, "channel")
-        self.progress = BatchTable(spark, f"{store}/progress", schema, by_customer)
+        self.progress = BatchTable(spark, f"{store}/progress", schema, by_customer, "customerid")
         self.figures = BatchTable(spark, f"{store}/figures", CHANNEL_FIGURES, by_channel)
 
     def open(self, customers_raw: DataFrame, usage_raw: DataFrame) -> None:
@@ -116,7 +115,7 @@ class LiveNorthStar(StreamingJob):
         )
         used = materialize(used, "core-uses")
         moved_on = (
-            self.progress.read(batch_id, of_customers_in(used))
+            self.progress.read(batch_id, keys_of=used)
             .join(used, "customerid")
             .where(" OR ".join(f"(now_{flag} AND NOT {flag})" for flag in self.flags))
             .withColumns({flag: F.col(flag) | F.col(f"now_{flag}") for flag in self.flags})

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.operators.cleaning import clean_customers
-from growth_metrics.operators.joins import of_customers_in
 from growth_metrics.operators.kpis import customer_milestones
 from growth_metrics.plans.incremental import CustomerTable
 from growth_metrics.schemas import BIGINT, STRING, schema_of
 from growth_metrics.sources.batch_table import OPENING_BATCH, BatchTable, add_up
+from growth_metrics.sources.scratch import materialize
 from growth_metrics.streaming.job import StreamingJob
 
 CHANNEL_FIGURES = schema_of(
@@ -43,9 +43,10 @@ class LiveChurn(StreamingJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.customers.upsert(batch, batch_id)
         versions = self.customers.versions
-        mentioned = of_customers_in(versions.read_batch(batch_id))
-        before = _contributions(versions.read(batch_id, mentioned), sign=-1)
-        after = _contributions(versions.read(batch_id + 1, mentioned), sign=1)
+        updates = versions.read_batch(batch_id)
+        earlier = materialize(versions.read(batch_id, keys_of=updates), "earlier-versions")
+        before = _contributions(earlier, sign=-1)
+        after = _contributions(versions.merge(earlier.unionByName(updates)), sign=1)
         self.figures.append(batch_id, self.figures.merge(before.unionByName(after)))
 
     def read(self) -> DataFrame:

@@ -2,17 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growth_metrics.plans.publishing import publish_views
 from growth_metrics.sources.tables import read_table, stream_table
 from growth_metrics.streaming.activity import DailyActiveUsers, InactivityAlerts
 from growth_metrics.streaming.adoption import CoreAdoption, LiveNorthStar
 from growth_metrics.streaming.churn import LiveChurn
 from growth_metrics.streaming.job import StreamingJob
+from growth_metrics.streaming.live_tables import LiveCustomers, LiveUsage
 from growth_metrics.streaming.usage import UsageFileLoader, UsageTotalsStream, watch_folder
 from growth_metrics.streaming.validation import DeliveryValidation
 
 Wiring = tuple[StreamingJob, DataFrame]
 
 
+def run_live_views(
+    spark: SparkSession, data_dir: str, store: str, namespace: str, every: str | None = None
+) -> list[str]:
+    """Publish the views over live tables and run both streams; returns the views' names.
+
+    Without ``every`` it returns once the input is used up. If one stream fails, both stop.
+    """
+    customers = LiveCustomers(spark, f"{store}/customers", namespace)
+    usage = LiveUsage(spark, f"{store}/usage", namespace)
+    customers.open(read_table(spark, data_dir, "customers_raw"))
+    usage.open(read_table(spark, data_dir, "usage_raw"))
+    views = publish_views(spark, namespace)
+    running = []
+    try:
+        for job, table in ((customers, "customer_updates"), (usage, "usage_events")):
+            running.append(job.start(stream_table(spark, data_dir, table), every))
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+    return views
+
+
 def _usage_files(spark: SparkSession, csv_folder: str, store: str) -> Wiring:
     return UsageFileLoader(spark, store), watch_folder(spark, csv_folder)
 

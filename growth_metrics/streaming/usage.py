@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.functions.measures import non_negative, total
-from growth_metrics.operators.joins import of_customers_in
 from growth_metrics.operators.reshaping import stack
 from growth_metrics.plans.incremental import UsageTotals
 from growth_metrics.schemas import BIGINT, USAGE, schema_of
@@ -38,17 +37,17 @@ class UsageFileLoader(StreamingJob):
         super().__init__(store)
         self.files = BatchTable(spark, f"{store}/files", FILE_REPORT)
         self.rows = BatchTable(spark, f"{store}/usage", USAGE)
-        self.adopters = BatchTable(spark, f"{store}/adopters", ADOPTERS)
+        self.adopters = BatchTable(spark, f"{store}/adopters", ADOPTERS, key="customerid")
         self.figures = BatchTable(spark, f"{store}/figures", ACTION_FIGURES, _add_up_figures)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        export = read_by_position(batch, USAGE)
+        export = read_by_position(USAGE, batch)
         self.files.append(batch_id, export.files)
         self.rows.append(batch_id, export.rows)
         rows = self.rows.read_batch(batch_id)
 
         adoptions = rows.where("total_usage > 0 AND customerid IS NOT NULL").select(ADOPTERS.names)
-        known = self.adopters.read(batch_id, of_customers_in(adoptions))
+        known = self.adopters.read(batch_id, keys_of=adoptions)
         self.adopters.append(batch_id, adoptions.distinct().subtract(known))
 
         loaded = rows.withColumns(

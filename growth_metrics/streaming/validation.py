@@ -9,13 +9,15 @@ from growth_metrics.operators.joins import known_ids
 from growth_metrics.operators.reshaping import stack
 from growth_metrics.operators.validation import DEFAULT_TOLERANCES, Tolerances
 from growth_metrics.schemas import BIGINT, BOOLEAN, DATE, STRING, schema_of
-from growth_metrics.sources.batch_table import BatchTable, add_up, latest_batch_wins
+from growth_metrics.sources.batch_table import OPENING_BATCH, BatchTable, add_up, latest_batch_wins
 from growth_metrics.sources.event_table import EventTable
+from growth_metrics.sources.scratch import materialize, scratch_path
 from growth_metrics.streaming.job import StreamingJob
 
 CHECKED_COLUMNS = ("customerid", "action_type_id", "usage_count")
 
 EVENT_IDS = schema_of(event_id=BIGINT, received_date=DATE)
+KNOWN_IDS = schema_of(customerid=BIGINT, known=BOOLEAN)
 COUNTS = schema_of(
     received_date=DATE,
     total_rows=BIGINT,
@@ -48,17 +50,20 @@ class DeliveryValidation(StreamingJob):
         self.tolerances = tolerances
         by_day = latest_batch_wins("received_date")
         self.seen = EventTable(spark, f"{store}/event_ids", EVENT_IDS, "received_date")
-        self.outcomes = BatchTable(spark, f"{store}/outcomes", OUTCOMES, by_day)
+        self.outcomes = BatchTable(spark, f"{store}/outcomes", OUTCOMES, by_day, "received_date")
         self.notices = BatchTable(spark, f"{store}/notifications", NOTICES, by_day)
+        self.known = BatchTable(spark, scratch_path(spark, "ids"), KNOWN_IDS, key="customerid")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        self.known.append(OPENING_BATCH, known_ids(self.customers_raw))
         return dated_events(stream).select(*EVENT_IDS.names, *CHECKED_COLUMNS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         first_copies = self.seen.admit(batch_id, batch.select(EVENT_IDS.names))
-        earlier = self.outcomes.read(before=batch_id)
+        counted = self._count(batch)
+        earlier = self.outcomes.read(batch_id, keys_of=counted)
         not_repeats = first_copies.withColumn("repeated_rows", F.lit(-1))
-        counts = add_up(COUNTS, "received_date")(stack([earlier, self._count(batch), not_repeats]))
+        counts = add_up(COUNTS, "received_date")(stack([earlier, counted, not_repeats]))
         self.outcomes.append(batch_id, self._judge(counts))
 
         fails = F.col("status") == FAIL
@@ -81,19 +86,18 @@ class DeliveryValidation(StreamingJob):
         return self.notices.read().where("NOT is_withdrawn").drop("is_withdrawn")
 
     def _count(self, batch: DataFrame) -> DataFrame:
-        """A batch's counts per day and id. Every row is a repeat until its first copy is found."""
+        """A batch's counts per day. Every row is a repeat until its first copy is found."""
         rows = F.count("*")
         unmatched = F.isnotnull("customerid") & F.isnull("known")
-        return (
-            batch.groupBy("received_date", "customerid")
-            .agg(
-                rows.alias("total_rows"),
-                rows.alias("repeated_rows"),
-                *((rows - F.count(name)).alias(f"null_{name}") for name in CHECKED_COLUMNS),
-            )
-            .join(known_ids(self.customers_raw), "customerid", "left")
-            .withColumn("unmatched_rows", F.when(unmatched, F.col("total_rows")))
+        counts = batch.groupBy("received_date", "customerid").agg(
+            rows.alias("total_rows"),
+            rows.alias("repeated_rows"),
+            *((rows - F.count(name)).alias(f"null_{name}") for name in CHECKED_COLUMNS),
         )
+        counts = materialize(counts, "counts-by-id")
+        matched = counts.join(self.known.read(keys_of=counts), "customerid", "left")
+        matched = matched.withColumn("unmatched_rows", F.when(unmatched, F.col("total_rows")))
+        return materialize(add_up(COUNTS, "received_date")(matched), "counts-by-day")
 
     def _judge(self, days: DataFrame) -> DataFrame:
         rows = F.col("total_rows")

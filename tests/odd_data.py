@@ -109,6 +109,13 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             for line_no, text in enumerate(texts, 1)
         ]
 
+    def snapshots(make_row, run_dates):
+        rows, history = [], []
+        for run_date in run_dates:
+            rows = with_copies([*filter(maybe, rows), *(make_row() for _ in range(15))])
+            history += [(run_date, *row) for row in rows]
+        return history
+
     usage_header = "CUSTOMERID,action_type_id,total_usage"
     return {
         "customers_raw": with_copies([customer() for _ in range(70)]),
@@ -137,4 +144,6 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
                 *([usage_header, *lines(usage, 2), broken] for broken in BROKEN_USAGE_LINES),
             ]
         ),
+        "customer_snapshots": snapshots(customer, SIGNUP_DAYS[:3] + SIGNUP_DAYS[5:7]),
+        "usage_snapshots": snapshots(usage, SIGNUP_DAYS[1:6]),
     }

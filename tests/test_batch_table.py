@@ -1,5 +1,6 @@
 """Commits, replays and compaction of the tables behind the incremental jobs."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,6 +9,7 @@ import pytest
 
 from growth_metrics.concurrency import side_by_side
 from growth_metrics.schemas import BIGINT, STRING, schema_of
+from growth_metrics.sources import scratch
 from growth_metrics.sources.batch_table import BatchTable, add_up, latest_batch_wins
 from growth_metrics.sources.scratch import discarding_scratch, materialize, shared_folder
 from growth_metrics.sources.tables import local_table
@@ -49,12 +51,12 @@ def test_a_write_without_its_commit_marker_is_ignored(spark, tmp_path, counters)
 def test_an_upsert_replaces_only_its_keys_and_earlier_states_stay_readable(
     spark, tmp_path, counters
 ):
-    table = BatchTable(spark, tmp_path, COUNTERS, latest_batch_wins("name"))
+    table = BatchTable(spark, tmp_path, COUNTERS, latest_batch_wins("name"), key="name")
     table.append(9, counters(a=1, b=1))
     table.append(10, counters(b=2, c=2))
     assert_rows(table.read(), [("a", 1), ("b", 2), ("c", 2)])
     assert_rows(table.read(before=10), [("a", 1), ("b", 1)])
-    assert_rows(table.read(narrow=lambda rows: rows.where("name = 'b'")), [("b", 2)])
+    assert_rows(table.read(keys_of=counters(b=0, d=0)), [("b", 2)])
 
 
 def test_compaction_bounds_what_a_read_opens_and_changes_no_result(spark, tmp_path, counters):
@@ -69,7 +71,26 @@ def test_compaction_bounds_what_a_read_opens_and_changes_no_result(spark, tmp_pa
     assert_rows(table.read(before=4), [("a", 4), ("b", 6)])
     assert_rows(table.read_batch(4), [("a", 1), ("b", 4)])
     stale = {path.rpartition("/")[2] for path in table.superseded()}
-    assert len(stale) == 6 and not stale & {path.rpartition("/")[2] for path in opened}
+    assert len(stale) == 5 and not stale & {path.rpartition("/")[2] for path in opened}
+
+
+def test_an_append_only_table_compacts_its_recent_batches_by_itself(spark, tmp_path, counters):
+    writer, reader = (BatchTable(spark, tmp_path, COUNTERS, compact_every=3) for _ in range(2))
+    for batch_id in range(-1, 12):
+        writer.append(batch_id, counters(a=batch_id))
+        assert reader.next_batch_id() == batch_id + 1
+    kinds = [re.search("write=(.*)-", path)[1] for path in reader.folders()]
+    assert kinds == ["changes", "since0", "since9"]
+    assert_rows(reader.read(), [("a", batch_id) for batch_id in range(-1, 12)])
+
+
+def test_an_application_releases_its_own_scratch_only(spark, counters, monkeypatch):
+    foreign = materialize(counters(a=1), "test")
+    monkeypatch.setattr(scratch, "_own_paths", set())
+    (own,) = materialize(counters(a=2), "test").inputFiles()
+    scratch.release_scratch(spark)
+    assert not Path(urlparse(own).path).parent.exists()
+    assert_rows(foreign, [("a", 1)])
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, counters):

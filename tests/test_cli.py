@@ -42,6 +42,19 @@ def test_a_refresh_publishes_the_given_definitions(spark, exports, capsys):
     assert only_row(spark.table("from_cli.kpi_churn"))["early_churn_customers"] == 2
 
 
+def test_an_all_or_nothing_refresh_exits_with_an_error(spark, tmp_path, exports, capsys):
+    write_csv(tmp_path / "customers.csv", "header", [("torn",)])
+    with pytest.raises(SystemExit, match="customers has 1 refused"):
+        main(["refresh", *exports, "--namespace", "cli_stopped", "--all-or-nothing"], spark)
+    assert "1 malformed line(s)" in capsys.readouterr().out
+    assert not spark.catalog.tableExists("cli_stopped.usage_raw")
+
+
+def test_the_report_pages_are_published_and_printed(spark, data, capsys):
+    main(["pages", *data, "--namespace", "cli_pages"], spark)
+    assert "median_days_to_convert" in capsys.readouterr().out
+
+
 def test_the_dashboard_prints_the_selected_channels(spark, data, capsys):
     main(["dashboard", *data, "--namespace", "cli_dashboard", "--channels", "Seo"], spark)
     options, figures = capsys.readouterr().out.split("figures")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from growth_metrics.functions.csv_fields import split_fields, unquote
 from growth_metrics.schemas import CUSTOMERS, USAGE
 from growth_metrics.sources import csv_exports
-from growth_metrics.sources.text_files import number_lines, scan_text, write_lines
+from growth_metrics.sources.text_files import scan_text, write_lines
 from tests.odd_data import BROKEN_CUSTOMER_LINES, BROKEN_USAGE_LINES
 from tests.support import assert_rows, customer, write_csv
 
@@ -132,5 +132,29 @@ def test_lines_survive_a_trip_through_files_written_in_pieces(spark, table, tmp_
     write_lines(shuffled, str(tmp_path / "files"), lines_per_piece=10)
     assert len(list(tmp_path.rglob("part-*"))) == 5
 
-    found = number_lines(scan_text(spark.read, tmp_path / "files")).where("line_text != ''")
-    assert_rows(found.withColumn("file_name", F.substring_index("file_name", "=", -1)), lines)
+    found = [
+        (piece.parts[-3].removeprefix("file_name="), line_no, text)
+        for piece in tmp_path.rglob("part-*")
+        for line_no, text in enumerate(
+            piece.read_bytes().decode().split("\r\n"), int(piece.parts[-2].partition("=")[2])
+        )
+        if text
+    ]
+    assert_rows(found, lines)
+
+
+def test_a_file_in_pieces_has_one_header_and_one_numbering(spark, table, tmp_path):
+    lines = [("sound.csv", n, "1,1,1") for n in range(1, 30)]
+    lines += [("torn.csv", n, "torn" if n in (1, 21, 25) else "2,2,2") for n in range(1, 30)]
+    write_lines(table("usage_csv_lines", lines), str(tmp_path / "files"), lines_per_piece=10)
+    export = csv_exports.read_usage_csv(spark, str(tmp_path / "files"))
+    assert_rows(export.rows, [(1, 1, 1)] * 28)
+    assert refusals(export) == {"file_name=torn.csv": "2 malformed line(s), the first at line 21"}
+
+
+def test_files_that_spark_passes_over_are_reported(spark, tmp_path):
+    folder = write_files(tmp_path, good="header\n1,1,1\n", _late="header\n2,2,2\n", hollow="")
+    (tmp_path / "_SUCCESS").touch()
+    export = csv_exports.read_usage_csv(spark, folder)
+    assert_rows(export.rows, [(1, 1, 1)])
+    assert refusals(export) == {"_late.csv": "hidden name", "hollow.csv": "empty file"}

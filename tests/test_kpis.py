@@ -139,3 +139,14 @@ def test_sketched_usage_quantiles_are_values_near_their_ranks(spark, odd_dir):
             assert (quantiles[0], quantiles[100]) == (ordered[0], ordered[-1])
             for p, value in enumerate(quantiles):
                 assert lies_at_rank(value, ordered, (p - 0.1) / 100, (p + 0.1) / 100)
+
+
+def test_sketched_values_too_large_for_a_double_are_still_real_values(table):
+    counts = [2**53 + 1 + 4 * n for n in range(300)]
+    usage = table("usage_raw", [(n, None, uses) for n, uses in enumerate(counts)])
+    quantiles = [row.usage_value for row in power_users.usage_quantiles_by_action(usage).collect()]
+    assert len(quantiles) == 101 and {counts[0], counts[-1]} <= set(quantiles) <= set(counts)
+
+    customers = clean_customers(table("customers_raw", map(customer, range(300))))
+    kpi = only_row(kpis.kpi_power_users(customers, usage))
+    assert (kpi["p75_usage"], kpi["power_users"]) == (counts[224], 76)

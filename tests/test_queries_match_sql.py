@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from growth_metrics.queries import all_queries
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_rows, final_plan, run_ahead, run_sql, sample_data, sql_of
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
@@ -29,12 +30,12 @@ def folders(odd_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The rows and the plan of each selected case."""
+    """The rows, the plan and the column types of each selected case."""
     cases = [test.callspec.params for test in request.session.items if test.path == request.path]
 
     def run(tables, name):
-        frame = QUERIES[name](spark, folders[tables])
-        return frame.toArrow(), final_plan(frame)
+        frame = all_queries()[name](spark, folders[tables])
+        return frame.toArrow(), final_plan(frame), frame.dtypes
 
     return run_ahead({(case["tables"], case["name"]): partial(run, **case) for case in cases})
 
@@ -42,9 +43,16 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(results, folders, name, tables):
-    actual, plan = results[tables, name].result()
+    actual, plan, _ = results[tables, name].result()
     expected = run_sql(sql_of(QUERIES[name]), folders[tables])
     assert actual.column_names == expected.column_names
     assert actual.num_rows > 0 or tables == "empty"
     assert_rows(actual, expected, ordered=name in SORTED_RESULTS)
     assert not UNSCALABLE_STEPS.search(plan)
+
+
+@pytest.mark.parametrize("tables", ["odd"])
+@pytest.mark.parametrize("name", RESULT_COLUMNS)
+def test_query_has_its_promised_columns(results, name, tables):
+    *_, columns = results[tables, name].result()
+    assert ", ".join(map(" ".join, columns)) == RESULT_COLUMNS[name]

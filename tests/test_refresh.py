@@ -7,7 +7,8 @@ from growth_metrics.definitions import MetricDefinitions
 from growth_metrics.operators import kpis
 from growth_metrics.plans import publishing
 from growth_metrics.plans.dashboard import Dashboard
-from growth_metrics.plans.refresh import load_usage, refresh
+from growth_metrics.plans.refresh import RefreshStopped, load_usage, refresh
+from growth_metrics.plans.run_log import RunLog
 from growth_metrics.sources.catalog import create_namespace, qualified, replace_table
 from tests.support import assert_rows, only_row, write_csv
 from tests.worked_example import CUSTOMERS, USAGE
@@ -102,6 +103,42 @@ def test_refused_files_are_reported_in_a_table_beside_the_rows(spark, tmp_path):
     assert refused["file_name"].endswith("/short.csv")
 
 
+@pytest.mark.parametrize(("rows", "reason"), [([(1, 2)], "1 refused"), (None, "no files")])
+def test_an_all_or_nothing_refresh_keeps_the_old_tables(spark, refreshed, tmp_path, rows, reason):
+    one_customer = write_csv(tmp_path / "customers.csv", "header", CUSTOMERS[:1])
+    (tmp_path / "usage").mkdir()
+    if rows:
+        write_csv(tmp_path / "usage" / "short.csv", "header", rows)
+    with pytest.raises(RefreshStopped, match=f"usage has {reason}"):
+        refresh(spark, one_customer, str(tmp_path / "usage"), "refreshed", all_or_nothing=True)
+    assert_rows(spark.table("refreshed.customers_raw"), CUSTOMERS)
+    assert_rows(spark.table("refreshed.usage_raw"), USAGE)
+
+
+def test_a_refused_file_fails_a_run_whose_loaded_rows_are_clean(spark, tmp_path):
+    one_customer = write_csv(tmp_path / "customers.csv", "header", CUSTOMERS[:1])
+    write_csv(tmp_path / "usage" / "sound.csv", "header", [(1, 1, 1)])
+    write_csv(tmp_path / "usage" / "short.csv", "header", [(1, 1, 1), (1, 2)])
+    load = refresh(spark, one_customer, str(tmp_path / "usage"), "lossy")
+    log = RunLog(spark, tmp_path / "log")
+    log.record(load.customers.rows, load.usage.rows, load=load)
+
+    failed = log.validation.outcomes.read().where("status = 'FAIL'").select("metric", "value")
+    expected = [("usage_refused_files", 1.0), ("usage_missing_rows", 2.0), ("failed_checks", 2.0)]
+    assert_rows(failed, expected)
+    assert "usage_refused_files" in only_row(log.validation.notifications.read())["message"]
+    assert only_row(log.validation.refused_files.read())["file_name"].endswith("/short.csv")
+
+
+def test_report_pages_are_read_by_name_and_follow_a_later_load(spark, exports, table, tmp_path):
+    refresh(spark, *exports, "paged")
+    replace_table(table("action_labels", [(2, "Edit")]), "paged", "action_labels")
+    assert len(publishing.publish_pages(spark, "paged")) == 4
+    load_usage(spark, write_csv(tmp_path / "usage.csv", "header", [(5, 2, 1)]), "paged")
+    page = spark.newSession().sql("SELECT * FROM paged.feature_adoption_by_channel")
+    assert_rows(page, [("Unknown", 2, "Edit", 1, 2, 0.5)])
+
+
 def test_a_failed_write_leaves_the_old_table(spark, usage_raw, tmp_path):
     create_namespace(spark, "kept", str(tmp_path / "it's a place"))
     replace_table(usage_raw, "kept", "usage_raw")

@@ -3,51 +3,36 @@
 import os
 import random
 from datetime import UTC, datetime
-from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from growth_metrics.plans.incremental import CustomerTable, UsageTotals
-from growth_metrics.queries import streams
+from growth_metrics.queries import incremental, streams
 from growth_metrics.schemas import MissingColumnError
 from growth_metrics.sources.batch_table import BatchTable
+from growth_metrics.sources.event_table import EventTable
 from growth_metrics.sources.tables import stream_table
 from growth_metrics.streaming.activity import DailyActiveUsers, InactivityAlerts
 from growth_metrics.streaming.adoption import LiveNorthStar
 from growth_metrics.streaming.churn import LiveChurn
-from growth_metrics.streaming.launch import STREAMS
+from growth_metrics.streaming.launch import STREAMS, run_live_views
 from growth_metrics.streaming.validation import DeliveryValidation
 from tests.support import (
+    Landing,
     arrow_table,
     assert_rows,
+    customer,
     day,
     event,
     moment,
+    only_row,
     run_sql,
     stopping_before_write_to,
 )
 
 
-class Landing:
-    """A data folder in which the files of one table arrive over time."""
-
-    def __init__(self, spark, folder, name="usage_events"):
-        self.spark, self.name, self.numbers = spark, name, count()
-        self.data_dir = folder / "data"
-        self.files = self.data_dir / f"{name}.parquet"
-        self.files.mkdir(parents=True)
-
-    def deliver(self, rows):
-        unfinished = self.files / "_unfinished"
-        pq.write_table(arrow_table(self.name, rows), unfinished)
-        return unfinished.rename(self.files / f"delivery-{next(self.numbers)}.parquet")
-
-    def stream(self, **options):
-        return stream_table(self.spark, self.data_dir, self.name, **options)
-
-
 def die_before_commit(job, stream):
     """Let a micro-batch write all its tables, then stop before Spark records it as done."""
     apply_batch = job.apply_batch
@@ -65,8 +50,8 @@ def compact_eagerly(holder):
     """Make a job's tables compact within the few batches of a test."""
     for part in vars(holder).values():
         if isinstance(part, BatchTable):
-            part.compact_every = 1
-        elif isinstance(part, CustomerTable | UsageTotals):
+            part.compact_every = 2
+        elif isinstance(part, CustomerTable | UsageTotals | EventTable):
             compact_eagerly(part)
 
 
@@ -92,8 +77,7 @@ def test_shuffled_deliveries_compaction_and_two_crashes_change_nothing(
 ):
     source = "customer_updates" if wire is STREAMS["churn"] else "usage_events"
     landing = Landing(spark, tmp_path, source)
-    for name in ("customers_raw", "usage_raw"):
-        pq.write_table(arrow_table(name, odd[name]), landing.data_dir / f"{name}.parquet")
+    land_raw_tables(landing, odd)
     rows = random.Random(2).sample(odd[source], len(odd[source]))
 
     def restart():
@@ -187,6 +171,66 @@ def test_a_stream_whose_files_lack_a_column_does_not_start(spark, tmp_path):
         landing.stream()
 
 
+def land_narrow_file(landing, name):
+    events = arrow_table("usage_events", [event(2, 7, "2025-01-01", count=7)])
+    pq.write_table(events.drop_columns("usage_count"), landing.files / f"{name}.parquet")
+
+
+def land_raw_tables(landing, tables):
+    for name in ("customers_raw", "usage_raw"):
+        pq.write_table(arrow_table(name, tables[name]), landing.data_dir / f"{name}.parquet")
+
+
+@pytest.mark.parametrize("narrow_name", ["a-first", "z-last"])
+@pytest.mark.parametrize("query", [incremental.ingest_usage_events, incremental.merge_usage_totals])
+def test_one_file_without_a_column_stops_a_batch_job(spark, tmp_path, odd, query, narrow_name):
+    landing = Landing(spark, tmp_path)
+    land_raw_tables(landing, odd)
+    landing.deliver([event(1, 7, "2025-01-01", count=None)])
+    land_narrow_file(landing, narrow_name)
+    with pytest.raises(MissingColumnError, match="usage_count"):
+        query(spark, str(landing.data_dir))
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() - {"usage-files", "churn"}))
+def test_a_narrow_file_that_lands_later_stops_a_stream_unwritten(spark, tmp_path, odd, name):
+    landing, store = Landing(spark, tmp_path), tmp_path / "store"
+    land_raw_tables(landing, odd)
+    landing.deliver([event(1, 7, "2025-01-01", count=None)])
+    job, stream = STREAMS[name](spark, str(landing.data_dir), str(store))
+    land_narrow_file(landing, "narrow")
+    with pytest.raises(StreamingQueryException, match=r"narrow.parquet lacks .* usage_count"):
+        job.catch_up(stream)
+    assert not list(store.glob("*/batch_id=0/*/_SUCCESS"))
+
+
+def test_another_session_sees_each_merged_batch_in_the_views(spark, tmp_path, odd, odd_dir):
+    events, updates = Landing(spark, tmp_path), Landing(spark, tmp_path, "customer_updates")
+    land_raw_tables(events, odd)
+    analyst = spark.newSession()
+
+    def catch_up():
+        run_live_views(spark, str(events.data_dir), str(tmp_path / "store"), "live")
+        return only_row(analyst.sql("SELECT * FROM live.kpi_engagement_summary"))["active_users"]
+
+    events.deliver([event(10_000, 5000, "2026-04-12")])
+    before_the_customer = catch_up()
+    updates.deliver([(10_000, moment("2026-04-13"), False, *customer(5000))])
+    assert catch_up() == before_the_customer + 1
+
+    events.deliver(odd["usage_events"])
+    updates.deliver(odd["customer_updates"])
+    with stopping_before_write_to("totals"):
+        catch_up()
+    catch_up()
+    for table, statement in [
+        ("customers_raw", incremental.UPSERT_CUSTOMERS_SQL),
+        ("usage_raw", incremental.MERGE_USAGE_TOTALS_SQL),
+    ]:
+        others = analyst.sql(f"SELECT * FROM live.{table} WHERE NOT customerid <=> 5000")
+        assert_rows(others, run_sql(statement, odd_dir))
+
+
 def test_a_running_live_job_picks_up_files_and_measures_silence_up_to_now(spark, tmp_path):
     landing = Landing(spark, tmp_path)
     job, stream = STREAMS["inactivity-alerts"](spark, str(landing.data_dir), tmp_path / "store")

@@ -1,14 +1,18 @@
 """The checks, the verdict on them, and the logs that keep both."""
 
+from functools import partial
+
 import pytest
 
 from growth_metrics.definitions import MetricDefinitions
 from growth_metrics.operators import validation
 from growth_metrics.operators.validation import REPORT, Tolerances
+from growth_metrics.plans import run_log
 from growth_metrics.plans.run_log import RunLog, ValidationLog
 from growth_metrics.queries.validation import refresh_run_log
+from growth_metrics.sources import scratch
 from growth_metrics.sources.tables import local_table
-from tests.support import assert_rows, customer, day, only_row
+from tests.support import assert_rows, customer, day, only_row, write_tables
 
 
 def failures(report) -> set[tuple[str, str]]:
@@ -97,6 +101,11 @@ def test_the_run_log_shows_that_a_definition_moved_a_kpi(spark, tmp_path, custom
     assert_rows(verdicts, [("FAIL",), ("FAIL",)])
 
 
-def test_a_run_on_empty_tables_is_logged_too(spark, empty_dir):
-    sections = refresh_run_log(spark, empty_dir).groupBy("section").count()
-    assert_rows(sections, [("kpi", 9), ("validation", 12), ("definition", 15)])
+def test_runs_with_different_scratch_folders_build_one_history(spark, tmp_path, monkeypatch):
+    empty_tables = write_tables(tmp_path, {})
+    for run_date in ("2026-04-01", "2026-04-02"):
+        monkeypatch.setattr(scratch, "_single_machine_folder", partial(str, tmp_path / run_date))
+        monkeypatch.setattr(run_log, "_today", partial(day, run_date))
+        history = refresh_run_log(spark, empty_tables)
+    sections = history.groupBy("run_date", "section").count().drop("run_date")
+    assert_rows(sections, [("kpi", 9), ("validation", 12), ("definition", 15)] * 2)
