@@ -68,9 +68,9 @@ def expand_conversations(
 ) -> DataFrame:
     """An example per turn of ``target_role``: all turns up to it, with only that reply trainable.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The result
-    has ``conv_id``, ``n_turns``, the formatted ``text``, its loss mask as the code points from
-    ``loss_start`` to before ``loss_end``, and ``is_whole``, which says that no turn follows.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The
+    result has ``conv_id``, ``n_turns``, the formatted ``text``, its loss mask as the code points
+    from ``loss_start`` to before ``loss_end``, and ``is_whole``, which says that no turn follows.
     ``keep_unanswered`` adds an example without loss for a conversation that ends in another role.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and
@@ -123,8 +123,8 @@ def expand_conversations(
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Digests of each conversation, read from its examples alone, to compare with their source.
 
-    ``turns_sha256`` covers role, newline, text, newline for each turn of the whole conversation, and
-    is null if that has no example. ``loss_sha256`` covers all unescaped text under the loss masks.
+    ``turns_sha256`` covers role, newline, text, newline for each turn of the whole conversation,
+    and is null if that has no example. ``loss_sha256`` covers the unescaped text under all masks.
     """
     start, end = F.col("loss_start").cast("int"), F.col("loss_end").cast("int")
     read = examples.select(
@@ -158,7 +158,7 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
 
 
 def _spread(conversations: DataFrame) -> DataFrame:
-    """Deal out the cuts of long conversations, whose examples grow with the square of their turns."""
+    """Deal out the cuts of long conversations, whose output grows with their length squared."""
     is_long = F.size("cuts") > EXAMPLES_PER_TASK
     firsts = F.sequence(F.lit(1), F.size("cuts"), F.lit(EXAMPLES_PER_TASK))
     partitions = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))

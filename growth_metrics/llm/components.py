@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
 
     Tasks replace the links they hold by stars around the smallest nodes. Then, until the stars
     agree, each link skips to its target's smallest target, and the links of a node meet in one
-    task. Paths halve each time. Links are never gathered by root, so a giant component stays spread.
+    task. Paths halve each time. Links are never gathered by root, so a giant stays spread out.
     """
     stored = materialize(links.select(*LINKS.names), "links")
     tasks = max(math.ceil(stored.count() / links_per_task), 1)

@@ -61,9 +61,9 @@ def remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity)
     crowds = connected_components(members.select("node", F.col("anchor").alias("other")).distinct())
     placed = with_roots(members.select("node").distinct(), crowds, "crowd").join(suspects, "node")
 
-    def compare(tile: pa.Table) -> Columns:
+    def compare(tile: pa.Table) -> Iterator[Columns]:
         left, right = (tile.filter(pc.field("is_left") == side) for side in (True, False))
-        return _links_between(left, right, similarity)
+        yield _links_between(left, right, similarity)
 
     return map_groups(_tiles(placed), ["crowd", "left_block", "right_block"], compare, LINKS)
 
@@ -85,10 +85,10 @@ def _own_shingles(suspects: DataFrame) -> DataFrame:
             offsets = run_offsets(bucket)
             yield bucket[offsets[:-1]], to_binary(found.view(np.uint8), offsets * found.itemsize)
 
-    def count(bucket: pa.Table) -> Columns:
+    def count(bucket: pa.Table) -> Iterator[Columns]:
         found = from_binary(bucket["found"].combine_chunks(), _OCCURRENCE)[0]
         found = _fold_shared(found, len(found))
-        return np.unique(found["node"][found["root"] != _SHARED], return_counts=True)
+        yield np.unique(found["node"][found["root"] != _SHARED], return_counts=True)
 
     packed = suspects.select("node", "root", "shingles")
     dealt = map_batches(packed, deal, schema_of(bucket=BIGINT, found=BINARY))

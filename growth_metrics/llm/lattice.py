@@ -1,44 +1,51 @@
 """The best paths through a lattice, by forward Viterbi and backward A* (Nagata, 1994).
 
-A lattice lists, for each position, the edges that end there as (start, score, label). Paths lead
-from position 0 to the last one. Scores are integers, so sums are exact and ties are real ties.
+A lattice is a function that gives the edges that end at a position, each as (start, score, label).
+Paths begin at position 0. Scores are integers, so sums are exact and ties are real ties.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 from typing import Any
 
 Edge = tuple[int, int, Any]
-Lattice = Sequence[Sequence[Edge]]
+Lattice = Callable[[int], Sequence[Edge]]
 
 
-def forward_scores(lattice: Lattice) -> list[int]:
-    """The score of the best path to each position. Each must be reachable."""
-    best = [0]
-    for edges in lattice[1:]:
-        best.append(max([best[start] + score for start, score, _ in edges]))
+def forward_scores(edges_to: Lattice, end: int) -> Sequence[int]:
+    """The score of the best path to each position up to ``end``. Each must be reachable."""
+    best = array("q", [0])
+    for position in range(1, end + 1):
+        best.append(max([best[start] + score for start, score, _ in edges_to(position)]))
     return best
 
 
-def best_paths(lattice: Lattice) -> Iterator[tuple[int, list]]:
-    """Every path's score and labels, best first, found as they are asked for.
+def best_paths(edges_to: Lattice, end: int, wanted: int) -> Iterator[tuple[int, list]]:
+    """The score and labels of the ``wanted`` best paths to ``end``, or of all if there are fewer.
 
     The search grows suffixes from the end. The forward score is exactly the best that the missing
-    prefix can add, so a suffix's priority is the score of a real path and nothing is explored in
-    vain. Of equal suffixes the one nearest to completion goes first.
+    prefix can add, so a suffix's priority is the score of a real path. Hence nothing is explored in
+    vain, and only the ``wanted`` best suffixes need keeping. Of equal ones the longest goes first.
     """
-    forward, ticket = forward_scores(lattice), count()
-    agenda = [(-forward[-1], len(lattice) - 1, next(ticket), 0, None)]
-    while agenda:
+    forward, ticket = forward_scores(edges_to, end), count()
+    agenda = [(-forward[end], end, next(ticket), 0, None)]
+    while agenda and wanted:
         _, position, _, suffix_score, suffix = heapq.heappop(agenda)
-        for start, score, label in lattice[position]:
+        if position == 0:
+            yield suffix_score, list(_labels(suffix))
+            wanted -= 1
+            continue
+        for start, score, label in edges_to(position):
             score += suffix_score
             entry = -forward[start] - score, start, next(ticket), score, (label, suffix)
             heapq.heappush(agenda, entry)
-        if position == 0:
-            labels = []
-            while suffix:
-                label, suffix = suffix
-                labels.append(label)
-            yield suffix_score, labels
+        if len(agenda) > 2 * wanted + 100:
+            agenda = heapq.nsmallest(wanted, agenda)
+
+
+def _labels(suffix: tuple | None) -> Iterator:
+    while suffix:
+        label, suffix = suffix
+        yield label

@@ -4,8 +4,8 @@
 2. The forest proposes neighbours (``lsh_forest``), and each pair is confirmed on its full sets.
 3. Crowded regions that still hold several components are searched exactly (``crowds``).
 
-No link is false, barring a collision of 64-bit shingle hashes. One is missed only if its texts share
-a region in no tree, which by default has a chance of 1e-7 at the threshold and far less above it.
+No link is false, barring a collision of 64-bit shingle hashes. One is missed only if its texts
+share a region in no tree. By default that has a chance of 1e-7 at the threshold, and less above it.
 """
 
 from collections.abc import Iterator
@@ -58,7 +58,7 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the smallest id of each group. Rows that share an id stay or go together."""
+    """The smallest id's document of each group. Rows that share an id stay or go together."""
     verdicts = find_near_duplicates(docs, similarity).groupBy("doc_id").agg(F.max("kept"))
     dropped = verdicts.toDF("doc_id", "kept").where("NOT kept").select("doc_id")
     return join_narrow(docs, dropped, "doc_id", "left_anti")

@@ -6,6 +6,7 @@ capacity, it takes the one with the smallest weighted norm of what would remain,
 weighted dot product of demand and remainder (Panigrahy et al., 2011).
 """
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,7 @@ from growth_metrics.llm.tasks import (
     Columns,
     map_batches,
     map_groups,
+    runs,
     text_slices,
     with_texts,
 )
@@ -31,12 +34,13 @@ from growth_metrics.llm.tokenization import DocumentEncoder
 from growth_metrics.schemas import BIGINT, BINARY, INT, schema_of
 from growth_metrics.sources.scratch import materialize
 
+_IDS = T.ArrayType(INT)
+_TOKENS_PER_BATCH = 2**20
+
 PIECES = schema_of(doc_id=BIGINT, piece=INT, start=BIGINT, length=BIGINT, ids_crc32=BIGINT)
+PLACEMENTS = schema_of(PIECES, sequence_id=BIGINT, offset=BIGINT)
 SEQUENCES = schema_of(
-    sequence_id=BIGINT,
-    doc_ids=T.ArrayType(BIGINT),
-    offsets=T.ArrayType(BIGINT),
-    ids=T.ArrayType(INT),
+    sequence_id=BIGINT, doc_ids=T.ArrayType(BIGINT), offsets=T.ArrayType(BIGINT), ids=_IDS
 )
 
 
@@ -68,36 +72,45 @@ class PackingRule:
         return np.array([self.max_tokens, self.max_documents, attention], float)
 
 
-@dataclass(frozen=True)
 class Packing:
-    """The stored pieces of a corpus, and the place of each."""
+    """The stored pieces of a corpus, dealt at random into pools that are packed in parallel."""
+
+    def __init__(self, pieces: DataFrame, pools: int, rule: PackingRule, id_type: str):
+        self._pieces = pieces.withColumn("pool", F.pmod(F.xxhash64("row"), F.lit(pools)))
+        self._pack = functools.partial(_pack_pool, pools=pools, rule=rule)
+        self._id_type = id_type
 
-    _pieces: DataFrame
-    _placed: DataFrame
-    _id_type: str
+    def placements(self, with_ids: bool = False) -> DataFrame:
+        """A row per piece, with the pieces of a sequence together and in order.
 
-    def placements(self) -> DataFrame:
-        """A row per piece: the columns of ``PIECES``, ``sequence_id`` and ``offset`` in it."""
-        return self._placed.drop("row")
+        Only lengths are shuffled, unless each piece's ``ids`` are asked for.
+        """
+        pack, id_type = self._pack, self._id_type
+
+        def describe(pool: pa.Table) -> Iterator[Columns]:
+            for placed in pack(pool):
+                ids = [arrays.to_lists(*_unpack(placed["ids"], id_type))] if with_ids else []
+                yield *placed.select(PLACEMENTS.names).columns, *ids
+
+        if with_ids:
+            return map_groups(self._pieces, ["pool"], describe, schema_of(PLACEMENTS, ids=_IDS))
+        return map_groups(self._pieces.drop("ids"), ["pool"], describe, PLACEMENTS)
 
     def sequences(self) -> DataFrame:
         """A row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
-        id_type = self._id_type
+        pack, id_type = self._pack, self._id_type
 
-        def concatenate(batches: Batches) -> Iterator[Columns]:
-            for batch in batches:
-                *described, pieces = batch.columns
-                ids, offsets = arrays.from_binary(pieces.flatten(), id_type)
-                firsts = arrays.offsets_of(pieces.value_lengths().to_numpy())
-                yield *described, arrays.to_lists(ids.astype(np.int32), offsets[firsts])
+        def concatenate(pool: pa.Table) -> Iterator[Columns]:
+            for placed in pack(pool):
+                firsts = arrays.run_offsets(placed["sequence_id"].to_numpy())
+                ids, offsets = _unpack(placed["ids"], id_type)
+                yield (
+                    placed["sequence_id"].take(firsts[:-1]),
+                    *(arrays.to_lists(placed[name], firsts) for name in ("doc_id", "offset")),
+                    arrays.to_lists(ids, offsets[firsts]),
+                )
 
-        gathered = (
-            self._placed.join(self._pieces.select("row", "ids"), "row")
-            .groupBy("sequence_id")
-            .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"))
-            .select("sequence_id", "pieces.doc_id", "pieces.offset", "pieces.ids")
-        )
-        return map_batches(gathered, concatenate, SEQUENCES)
+        return map_groups(self._pieces, ["pool"], concatenate, SEQUENCES)
 
 
 def pack_documents(
@@ -112,24 +125,13 @@ def pack_documents(
     Only documents longer than a sequence are cut, into full pieces and a rest. A null or empty text
     is a piece of one token. Every row is packed, whether its id is null or repeated.
 
-    Pieces are dealt at random into pools that are packed in parallel, which wastes part of one
-    sequence per pool. Only lengths are shuffled for that; the ids move if sequences are asked for.
+    A task holds a pool of about ``pieces_per_pool`` pieces, and wastes part of one sequence on it.
     """
     encoder = DocumentEncoder(docs.sparkSession, tokenizer_path, end_id)
     pieces = _cut(docs, encoder, rule.max_tokens).withColumn("row", F.monotonically_increasing_id())
     pieces = materialize(pieces, "pieces", LARGE_ROWS)
     pools = max(math.ceil(pieces.count() / pieces_per_pool), 1)
-    carried = schema_of(PIECES, row=BIGINT)
-
-    def pack(pool: pa.Table) -> Columns:
-        pool = pool.sort_by([("length", "descending"), *((n, "ascending") for n in carried.names)])
-        sequences, offsets = best_fit(pool["length"].to_numpy(), rule)
-        sequence_ids = sequences * pools + pool["pool"].to_numpy()
-        return *(pool[name].combine_chunks() for name in carried.names), sequence_ids, offsets
-
-    pooled = pieces.select(*carried.names, F.pmod(F.xxhash64("row"), F.lit(pools)).alias("pool"))
-    schema = schema_of(carried, sequence_id=BIGINT, offset=BIGINT)
-    return Packing(pieces, map_groups(pooled, ["pool"], pack, schema), encoder.id_type)
+    return Packing(pieces, pools, rule, encoder.id_type)
 
 
 def best_fit(lengths: np.ndarray, rule: PackingRule) -> tuple[np.ndarray, np.ndarray]:
@@ -156,6 +158,28 @@ def best_fit(lengths: np.ndarray, rule: PackingRule) -> tuple[np.ndarray, np.nda
     return sequences, offsets
 
 
+def _pack_pool(pool: pa.Table, pools: int, rule: PackingRule) -> Iterator[pa.RecordBatch]:
+    """A pool's pieces with their places, in batches of whole sequences."""
+    pieces = pool.combine_chunks().to_batches()[0]
+    tie_breaks = ((name, "ascending") for name in ("doc_id", "piece", "row"))
+    longest_first = pc.sort_indices(pieces, [("length", "descending"), *tie_breaks]).to_numpy()
+    lengths = pieces["length"].to_numpy()[longest_first]
+    sequences, offsets = best_fit(lengths, rule)
+
+    in_order = np.lexsort((offsets, sequences))
+    firsts = arrays.run_offsets(sequences[in_order])
+    for start, stop in runs(arrays.row_sums(lengths[in_order], firsts), _TOKENS_PER_BATCH):
+        chosen = in_order[firsts[start] : firsts[stop]]
+        sequence_ids = sequences[chosen] * pools + pieces["pool"][0].as_py()
+        placed = pieces.take(longest_first[chosen]).append_column("sequence_id", sequence_ids)
+        yield placed.append_column("offset", offsets[chosen])
+
+
+def _unpack(packed: pa.Array, id_type: str) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = arrays.from_binary(packed, id_type)
+    return ids.astype(np.int32), offsets
+
+
 def _cut(docs: DataFrame, encoder: DocumentEncoder, max_tokens: int) -> DataFrame:
     def cut(batches: Batches) -> Iterator[Columns]:
         for doc_ids, texts in text_slices(batches):

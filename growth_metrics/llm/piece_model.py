@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from growth_metrics.llm.arrays import from_binary
-from growth_metrics.llm.lattice import Lattice
+from growth_metrics.llm.lattice import Edge, Lattice
 
 SPACE_MARK = "▁"
 # Scores are kept in millionths.
@@ -52,8 +52,8 @@ class PieceModel:
             piece.piece.replace(SPACE_MARK, " "): (round(score * SCORE_UNIT), (piece_id,))
             for (piece_id, piece), score in zip(usable, scores, strict=True)
         }
-        prefixes = {piece[:size]: () for piece in self.pieces for size in range(1, len(piece))}
-        self._prefixes = prefixes | self.pieces
+        suffixes = {piece[cut:]: () for piece in self.pieces for cut in range(1, len(piece))}
+        self._suffixes = suffixes | self.pieces
         self._unknown_score = round((min(scores) - UNKNOWN_PENALTY) * SCORE_UNIT)
 
         surfaces = [_surface(piece, proto.trainer_spec.unk_surface) for piece in proto.pieces]
@@ -86,17 +86,26 @@ class PieceModel:
         """An edge, labelled with its ids, for each piece in a normalized text.
 
         A character that isn't a piece gets its bytes, or the unknown id if the model has none.
+        Edges are found on demand, so even a very long word is never held as a whole lattice.
         """
-        lattice, prefixes = [[] for _ in range(len(text) + 1)], self._prefixes
-        for start, character in enumerate(text):
-            if character not in self.pieces:
-                lattice[start + 1].append((start, self._unknown_score, self._fallback(character)))
-            for end in range(start + 1, len(lattice)):
-                if (piece := prefixes.get(text[start:end])) is None:
+        suffixes, recent = self._suffixes, {}
+
+        def edges_to(end: int) -> list[Edge]:
+            if end in recent:
+                return recent[end]
+            if len(recent) > 4096:
+                recent.clear()
+            edges = recent[end] = []
+            if text[end - 1] not in self.pieces:
+                edges.append((end - 1, self._unknown_score, self._fallback(text[end - 1])))
+            for start in range(end - 1, -1, -1):
+                if (piece := suffixes.get(text[start:end])) is None:
                     break
                 if piece:
-                    lattice[end].append((start, *piece))
-        return lattice
+                    edges.append((start, *piece))
+            return edges
+
+        return edges_to
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The text of each row of ids. Bytes that aren't UTF-8 become U+FFFD."""

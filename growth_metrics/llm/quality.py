@@ -102,8 +102,8 @@ def judge_quality(
 ) -> DataFrame:
     """Add ``broken_rules`` and ``kept`` to the result of ``measure_quality``.
 
-    ``kept`` is false if ``base_failed`` is set or a rule is broken. A ratio that ties with its cutoff
-    passes. Each row is judged by its own text and stratum, whatever its id.
+    ``kept`` is false if ``base_failed`` is set or a rule is broken. A ratio that ties with its
+    cutoff passes. Each row is judged by its own text and stratum, whatever its id.
     """
     key, slack = unused_name(docs, "stratum"), unused_name(docs, "slack")
     keyed = docs.withColumn(key, F.xxhash64(_stratum(thresholds.stratify_by)))
@@ -129,7 +129,7 @@ def drop_low_quality(docs: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 
 def tightest_slack(excesses: Mapping[int, int], rate: float, significance: float) -> int | None:
-    """The least slack that is proved safe, given how many good documents need each slack to pass."""
+    """The least slack that is proved safe, given how many good documents need each slack."""
     trials, rejected, proved = sum(excesses.values()), 0, None
     for slack in sorted({0, *excesses}, reverse=True):
         if binomial.lower_tail(rejected, trials, rate) > significance:

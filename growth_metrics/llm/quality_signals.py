@@ -59,7 +59,7 @@ RATIOS = (
 
 
 def measure_quality(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (all by default), the ``SIGNALS`` and ``base_failed``, without a shuffle.
+    """The columns ``keep`` (all by default), the ``SIGNALS`` and ``base_failed``.
 
     Words are split on ASCII white space and measured in code points. Lines count if they have a
     word, and are duplicates if they equal an earlier one. Repeat words lie in a window of three

@@ -8,7 +8,7 @@ of the text, so the text is searched over a short lattice of just those words' a
 
 import functools
 from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -105,16 +105,17 @@ class Segmenter:
             varied = sorted((closest + first).tolist())
             choices = [self._alternatives(words.vocabulary[words.ids[at]].as_py()) for at in varied]
             settled = best_scores[row] - sum(paths[0][0] for paths in choices)
-            lattice = [[], *([(n, *path) for path in paths] for n, paths in enumerate(choices))]
-            edges = pairwise([first - 1, *varied, stop])
-            fixed = [best_ids[starts[after + 1] : starts[before]] for after, before in edges]
-            for rank, (score, chosen) in enumerate(islice(best_paths(lattice), self._n_best), 1):
+            lattice = {n + 1: [(n, *path) for path in paths] for n, paths in enumerate(choices)}
+            gaps = pairwise([first - 1, *varied, stop])
+            fixed = [best_ids[starts[after + 1] : starts[before]] for after, before in gaps]
+            found = best_paths(lattice.get, len(varied), self._n_best)
+            for rank, (score, chosen) in enumerate(found, 1):
                 ids = np.concatenate([*chain(*zip(fixed, chosen, strict=False)), fixed[-1]])
                 yield row, rank, (settled + score) / SCORE_UNIT, ids
 
     def _summary(self, word: str) -> list[int]:
         """A word's best score, what its second path loses, and the ids of its best path."""
-        paths = best_paths(self.model.lattice(word))
+        paths = best_paths(self.model.lattice(word), len(word), 2)
         (score, labels), second = next(paths), next(paths, None)
         return [score, score - second[0] if second else _NO_ALTERNATIVE, *chain(*labels)]
 
@@ -122,7 +123,8 @@ class Segmenter:
         return self._short_word_paths(word) if len(word) <= 64 else self._word_paths(word)
 
     def _word_paths(self, word: bytes) -> list[tuple[int, np.ndarray]]:
-        paths = islice(best_paths(self.model.lattice(word.decode())), self._n_best)
+        text = word.decode(errors="replace")
+        paths = best_paths(self.model.lattice(text), len(text), self._n_best)
         return [(score, np.fromiter(chain(*labels), np.int32)) for score, labels in paths]
 
 

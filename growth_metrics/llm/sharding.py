@@ -2,7 +2,7 @@
 
 This is Maglev hashing (Eisenbud et al., 2016). Each shard derives an order of preference over the
 slots of a prime-sized table from its name, and the shards take turns claiming their next free slot.
-Their slot counts thus differ by one at most, and most slots keep their owner when shards come or go.
+Their slot counts thus differ by one at most, and few slots change hands when shards come or go.
 """
 
 import functools

@@ -1,6 +1,5 @@
 """Running NumPy and Arrow code on the executors, a bounded amount of data at a time."""
 
-import functools
 import io
 import uuid
 import zipfile
@@ -10,7 +9,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,12 +24,14 @@ SLICE_BYTES = 2 * 2**20
 Columns = Sequence[pa.Array | np.ndarray | list]
 Batches = Iterator[pa.RecordBatch]
 
+_supplied_applications: set[str] = set()
+
 
 def map_batches(
     frame: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: T.StructType
 ) -> DataFrame:
     """Run ``task`` over each partition. It yields the columns of ``schema``, by position."""
-    _ship_library(frame.sparkSession.sparkContext)
+    _ship_library(frame.sparkSession)
     arrow_schema = to_arrow_schema(schema)
     return frame.mapInArrow(
         lambda batches: (_record_batch(columns, arrow_schema) for columns in task(batches)), schema
@@ -39,14 +39,18 @@ def map_batches(
 
 
 def map_groups(
-    frame: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], Columns], schema: T.StructType
+    frame: DataFrame,
+    keys: Sequence[str],
+    task: Callable[[pa.Table], Iterable[Columns]],
+    schema: T.StructType,
 ) -> DataFrame:
     """Run ``task`` on each group of ``keys``, whose size the caller must have bounded."""
-    _ship_library(frame.sparkSession.sparkContext)
+    _ship_library(frame.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
-    def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_record_batch(task(group), arrow_schema)])
+    def run(group: Batches) -> Batches:
+        for columns in task(pa.Table.from_batches(group)):
+            yield _record_batch(columns, arrow_schema)
 
     return frame.groupBy(*keys).applyInArrow(run, schema)
 
@@ -112,17 +116,16 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-@functools.cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, present and future, so they needn't have it installed."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # Imported from an archive, which spark-submit has distributed.
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    # A package that isn't a folder came from an archive, which spark-submit has distributed.
+    if context.applicationId in _supplied_applications or not package.is_dir():
+        return
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
         for source in package.rglob("*.py"):
             zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.builder.getOrCreate()
     path, file_system = resolve(spark, f"{shared_folder(spark)}/code/{uuid.uuid4().hex}.zip")
     stream = file_system.create(path)
     try:
@@ -130,3 +133,4 @@ def _ship_library(context: SparkContext) -> None:
     finally:
         stream.close()
     context.addPyFile(file_system.makeQualified(path).toString())
+    _supplied_applications.add(context.applicationId)

@@ -87,10 +87,10 @@ class Panel:
 
         n_words, member = np.diff(words.offsets).clip(min=1), self._listed[:, entries]
         distinct = np.array([np.bincount(rows, listed, size) for listed in member])
-        density = np.array([np.bincount(rows, listed * counts, size) for listed in member]) / n_words
+        totals = np.array([np.bincount(rows, listed * counts, size) for listed in member])
         matches = [np.asarray(pc.match_substring_regex(texts, p)) for p in self._patterns]
         matches = np.array(matches, bool).reshape(-1, size)
-        return Evidence(rows, entries, counts, n_words, density.T, distinct.T, matches.T)
+        return Evidence(rows, entries, counts, n_words, (totals / n_words).T, distinct.T, matches.T)
 
     def votes(self, evidence: Evidence) -> np.ndarray:
         """A row of votes for each text, in the order of ``voters``."""

@@ -1,7 +1,7 @@
 """From a regular expression to a Boolean query over trigrams that each of its matches satisfies.
 
-The idea is that of Cox (2012). Trigrams are ASCII and in lower case, so a query holds whether or not
-the pattern ignores case. A query may let texts through that don't match, but never the reverse.
+The idea is that of Cox (2012). Trigrams are ASCII and in lower case, so a query holds whether or
+not the pattern ignores case. A query may let texts through that don't match, but never the reverse.
 """
 
 import re

@@ -19,8 +19,8 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c",
     "one",
     "It's 2,048.50: DON'T  stop\n\nNow\n \n\tthen\r\nend. ",
-    "Ünïcödé ÀB×÷, ΟΔΟΣ İi ǅ é ≠ 漢字。かな 😀‍👍 ﬁn",
-    "a  b  　 c\u0085 d \ne᠎ f\x1c g\x00h ﻿i",
+    "Ünïcödé ÀB×÷, ΟΔΟΣ İi ǅ e\u0301 =\u0338 漢字。かな 😀\u200d👍 ﬁn",
+    "a\u00a0 b \u2003\u3000 c\u0085 d\u2028\ne\u180e f\x1c g\x00h \ufeffi",
     "<|endoftext|> x<|endoftext|>y </s> ▁mark▁ \\n",
 ]
 LONG_TEXT = " ".join(f"word{n % 5003}" for n in range(300_000))

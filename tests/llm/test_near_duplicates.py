@@ -117,7 +117,8 @@ def test_components_are_found_when_no_task_holds_a_whole_one(frame, with_setting
     rng.shuffle(links)
     with with_settings({"spark.sql.shuffle.partitions": "3"}):
         found = connected_components(frame(links, node="int64", other="int64"), links_per_task=60)
-    assert_rows(found, [pair for pair in smallest_reachable(nodes, links).items() if len({*pair}) > 1])
+    roots = smallest_reachable(nodes, links)
+    assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
 def test_the_query_matches_its_sql(spark):

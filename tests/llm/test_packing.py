@@ -85,6 +85,8 @@ def test_sequences_hold_every_piece_where_it_was_placed(documents, rows):
     packing = pack_documents(docs, TOKENIZER, 1, PackingRule(512), pieces_per_pool=1000)
     placements = rows_of(packing.placements())
     assert_rows([row[:5] for row in placements], expected_pieces(rows, 512))
+    with_ids = rows_of(packing.placements(with_ids=True))
+    assert_rows([(*row[:4], checksum(row[-1]), *row[5:7]) for row in with_ids], placements)
 
     sequences = {sequence: rest for sequence, *rest in rows_of(packing.sequences())}
     assert sequence_sizes(placements) == {n: len(ids) for n, (*_, ids) in sequences.items()}

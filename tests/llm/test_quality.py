@@ -25,7 +25,8 @@ def base_signals(text):
     counts = Counter(windows)
     repeats = len({at + n for at, w in enumerate(windows) if counts[w] > 1 for n in range(3)})
     sizes = len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text))
-    return *sizes, len(lines) - len(set(lines)), repeats, len(words) < 50 or 2 * repeats > len(words)
+    failed = len(words) < 50 or 2 * repeats > len(words)
+    return *sizes, len(lines) - len(set(lines)), repeats, failed
 
 
 @pytest.fixture(scope="module")
@@ -47,8 +48,8 @@ def test_signals_are_exact(documents):
 @pytest.mark.parametrize(("errors", "trials"), [(0, 1), (0, 59), (3, 200), (30, 200), (80, 2000)])
 def test_binomial_tails_and_bounds_are_exact(errors, trials):
     def tail(rate):
-        terms = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(errors + 1))
-        return float(sum(terms))
+        few = range(errors + 1)
+        return float(sum(math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in few))
 
     assert binomial.lower_tail(errors, trials, 0.05) == pytest.approx(tail(Fraction(1, 20)))
     assert tail(binomial.upper_bound(errors, trials, 0.01)) == pytest.approx(0.01, rel=1e-6)
@@ -79,7 +80,8 @@ def test_each_stratum_gets_the_cutoff_that_its_own_holdout_proves(documents, lab
     thresholds = quality.calibrate_thresholds(with_clashes(docs, "label stratum"), known)
 
     judged = quality.judge_quality(docs, thresholds).selectExpr("lang", "good", "int(kept) kept")
-    kept = {(lang, good): share for lang, good, share in judged.groupBy("lang", "good").avg("kept").collect()}
+    shares = judged.groupBy("lang", "good").avg("kept").collect()
+    kept = {(lang, good): share for lang, good, share in shares}
     assert kept.pop((None, 0)) == 0 and min(kept.values()) >= 0.95
     cutoffs = {row.stratum: row for row in thresholds.cutoffs().where("rule = 'symbols'").collect()}
     assert cutoffs["[null]"].cutoff < 0.15 < cutoffs['["code"]'].cutoff

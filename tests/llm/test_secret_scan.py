@@ -15,7 +15,7 @@ from tests.support import assert_rows, final_plan, rows_of, sample_data
 
 HEX = "0123456789abcdef" * 2
 FRAGMENTS = [
-    *("token", "TOKEN", "Api_Key", "apikey", "passwd", "paſſword", "secret", "toKen"),
+    *("token", "TOKEN", "Api_Key", "apikey", "passwd", "paſſword", "secret", "to\u212aen"),
     *("=", "=", ": ", " = ", '"', "'", " ", " ", "\n", "😀", "é", "abc", "hunter2!", HEX, HEX[:23]),
     *("AKIA", "AKIA" + "X" * 16, "ghp_" + "x" * 36, "xoxb-" + "0" * 10, "sk_live_" + "x" * 16),
     *("AIza" + "x" * 35, " eyJxxxxxxxx.eyJxxxxxxxx.xxxxxxxx", "db://me:madeup@host"),
@@ -51,7 +51,8 @@ def holds(query, text):
 
 def test_queries_demand_what_every_match_contains():
     assert trigram_query("AKIA[A-Z0-9]+") == AllOf(frozenset({"aki", "kia"}))
-    assert trigram_query(r"ab(c|d)\d+xyz") == AllOf(frozenset({AnyOf(frozenset({"abc", "abd"})), "xyz"}))
+    either = AnyOf(frozenset({"abc", "abd"}))
+    assert trigram_query(r"ab(c|d)\d+xyz") == AllOf(frozenset({either, "xyz"}))
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) == EVERYTHING] == ["hex"]
 
 
@@ -103,7 +104,7 @@ def test_a_stored_full_index_serves_any_rule(documents):
 
 def test_redaction_merges_overlaps_and_touches_nothing_else(documents):
     texts = {
-        f'😀 token = "x{HEX}y"﻿{HEX}': '😀 token = "[SECRET]"﻿[SECRET]',
+        f'😀 token = "x{HEX}y"\ufeff{HEX}': '😀 token = "[SECRET]"\ufeff[SECRET]',
         f"{HEX} is db://me:madeup@host": "[SECRET] is db://me:[SECRET]@host",
         "token: short": "token: short",
         None: None,

@@ -56,7 +56,7 @@ def test_a_unigram_model_gives_the_librarys_n_best():
 
 
 def test_odd_texts_decode_to_themselves(documents):
-    rows = [*ODD_ROWS, (40, "ab" * 3000), *enumerate(scrambled_texts(300), 100)]
+    rows = [*ODD_ROWS, (40, "ab" * 50_000), *enumerate(scrambled_texts(300), 100)]
     best = best_segmentations(with_clashes(documents(rows), "rank ids"), MODEL, n_best=2)
     decoded = decode_pieces(with_clashes(best, "Text"), MODEL)
     found = rows_of(decoded.select("doc_id", "text", "rank", "lossless"))
@@ -67,7 +67,7 @@ def test_odd_texts_decode_to_themselves(documents):
 
 def test_null_ids_and_empty_tables(spark, documents):
     lists = spark.sql("SELECT explode(array(NULL, array(1, NULL, 22557, 2, 258))) AS ids")
-    assert_rows(decode_pieces(lists, MODEL), [("",), ("Hello�",)])
+    assert_rows(decode_pieces(lists, MODEL), [("",), ("Hello\ufffd",)])
     assert best_segmentations(documents([]), MODEL).isEmpty()
 
 

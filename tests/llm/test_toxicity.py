@@ -86,6 +86,6 @@ def test_the_query_finds_held_out_toxic_documents(spark):
     truth = dict(sample_rows("labels", ["doc_id", "toxic"], "sf0.1"))
     scored = rows_of(queries.toxicity_scores(spark, sample_data("sf0.1")))
     assert len(scored) == 10_000
-    pairs = np.array([(truth[n], flag) for n, held_out, _, flag in scored if held_out and n in truth])
+    pairs = np.array([(truth[n], flag) for n, unseen, _, flag in scored if unseen and n in truth])
     caught = pairs.all(axis=1).sum()
     assert caught / pairs[:, 0].sum() > 0.88 and caught / pairs[:, 1].sum() > 0.98
