@@ -37,8 +37,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4,096 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1).placements()
+    """The token ids of every document, piece by piece, in sequences of up to 4,096 tokens."""
+    packed = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return packed.placements(with_ids=True)
 
 
 STAGES = [
