@@ -90,24 +90,24 @@ def core_action_selection(customers: DataFrame, usage: DataFrame) -> DataFrame:
     if not (all_churned and all_retained):
         return local_table(spark, [], SELECTION)
     action, each_action = F.col("action_type_id"), F.explode("adopted").alias("action_type_id")
-    unused = materialize(sets.select(each_action).distinct(), "candidate-actions")
+    candidates = materialize(sets.select(each_action).distinct(), "candidate-actions")
     # Lift times both class sizes is an integer, so ties are exact.
     scaled_lift = F.expr(f"not_churned * {all_churned}BD - churned * {all_retained}BD")
 
-    picks, adopters = [], all_churned + all_retained
+    picks, adopters, is_unused = [], all_churned + all_retained, F.lit(True)
     while adopters:
-        trials = stack([unused, sets.select(each_action, *CLASSES)]).groupBy(action)
-        best = trials.agg(*class_sizes()).orderBy(scaled_lift.desc(), action).first()
+        trials = stack([candidates, sets.select(each_action, *CLASSES)]).where(is_unused)
+        best = trials.groupBy(action).agg(*class_sizes()).sort(scaled_lift.desc(), action).first()
         if best is None:
             return local_table(spark, picks, SELECTION)
         adopters = best.churned + best.not_churned
         lift = best.not_churned / all_retained - best.churned / all_churned
         picks.append((len(picks) + 1, best.action_type_id, adopters, lift))
         sets = sets.where(F.array_contains("adopted", best.action_type_id))
-        unused = unused.where(action != best.action_type_id)
+        is_unused &= action != best.action_type_id
 
     # Nobody adopted the whole set, so the other actions tie and follow in order of id.
-    rest = running_totals(unused, [action], {"place": F.lit(1)})
+    rest = running_totals(candidates.where(is_unused), [action], {"place": F.lit(1)})
     round_no = (F.col("place") + len(picks)).cast("int")
     rest = rest.select(round_no, action, F.lit(0), F.lit(0.0))
     return local_table(spark, picks, SELECTION).union(rest).orderBy("round_no")
