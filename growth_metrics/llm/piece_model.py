@@ -54,7 +54,7 @@ class PieceModel:
         }
         suffixes = {piece[cut:]: () for piece in self.pieces for cut in range(1, len(piece))}
         self._suffixes = suffixes | self.pieces
-        self._unknown_score = round((min(scores) - UNKNOWN_PENALTY) * SCORE_UNIT)
+        self.unknown_score = round((min(scores) - UNKNOWN_PENALTY) * SCORE_UNIT)
 
         surfaces = [_surface(piece, proto.trainer_spec.unk_surface) for piece in proto.pieces]
         self._surfaces = pa.array(surfaces, pa.large_binary())
@@ -85,7 +85,6 @@ class PieceModel:
     def lattice(self, text: str) -> Lattice:
         """An edge, labelled with its ids, for each piece in a normalized text.
 
-        A character that isn't a piece gets its bytes, or the unknown id if the model has none.
         Edges are found on demand, so even a very long word is never held as a whole lattice.
         """
         suffixes, recent = self._suffixes, {}
@@ -97,7 +96,7 @@ class PieceModel:
                 recent.clear()
             edges = recent[end] = []
             if text[end - 1] not in self.pieces:
-                edges.append((end - 1, self._unknown_score, self._fallback(text[end - 1])))
+                edges.append((end - 1, self.unknown_score, self.fallback(text[end - 1])))
             for start in range(end - 1, -1, -1):
                 if (piece := suffixes.get(text[start:end])) is None:
                     break
@@ -113,7 +112,8 @@ class PieceModel:
         texts = (str(data[a:b], "utf-8", "replace") for a, b in pairwise(starts[offsets].tolist()))
         return [text.removeprefix(self._lead) for text in texts]
 
-    def _fallback(self, character: str) -> tuple[int, ...]:
+    def fallback(self, character: str) -> tuple[int, ...]:
+        """The ids of a character that isn't a piece: its bytes, or else the unknown id."""
         if self._byte_ids:
             return tuple(self._byte_ids[byte] for byte in character.encode())
         return (self._processor.unk_id(),)

@@ -1,9 +1,9 @@
 """The exact N best SentencePiece segmentations of whole texts, and their decoding.
 
 A text's lattice narrows to one position wherever no piece spans a place, roughly between words.
-So the search of ``lattice`` runs on two levels. Each distinct word is searched once for its two
-best paths. Only the N - 1 words that lose least by their second path can differ in the N best paths
-of the text, so the text is searched over a short lattice of just those words' alternatives.
+So the forward pass runs once per distinct word, and also tells what its second path would lose.
+Only the N - 1 words that lose least need differ in the N best paths of the text. Backward A* finds
+their alternatives, and then the text's best paths in the short lattice that those form.
 """
 
 import functools
@@ -30,6 +30,7 @@ from growth_metrics.llm.tasks import (
     text_slices,
     with_texts,
 )
+from growth_metrics.llm.word_viterbi import WordViterbi
 from growth_metrics.llm.words import WordMemo, split_at
 from growth_metrics.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema_of
 
@@ -37,8 +38,6 @@ SEGMENTATIONS = schema_of(
     doc_id=BIGINT, rank=INT, score=DOUBLE, ids=T.ArrayType(INT), lossless=BOOLEAN
 )
 
-_NO_ALTERNATIVE = np.iinfo(np.int64).max
-
 
 def best_segmentations(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFrame:
     """The ``n_best`` segmentations of each text, or all if it has fewer, by ``rank`` from 1.
@@ -87,7 +86,7 @@ class Segmenter:
 
     def __init__(self, model: PieceModel, n_best: int):
         self.model, self._n_best = model, n_best
-        self._summaries = WordMemo(lambda words: map(self._summary, words), typecode="q")
+        self._summaries = WordMemo(WordViterbi(model).summarize, typecode="q")
         self._short_word_paths = functools.lru_cache(2**16 // n_best)(self._word_paths)
 
     def segment(self, texts: pa.Array) -> Iterator[tuple[int, int, float, np.ndarray]]:
@@ -113,12 +112,6 @@ class Segmenter:
                 ids = np.concatenate([*chain(*zip(fixed, chosen, strict=False)), fixed[-1]])
                 yield row, rank, (settled + score) / SCORE_UNIT, ids
 
-    def _summary(self, word: str) -> list[int]:
-        """A word's best score, what its second path loses, and the ids of its best path."""
-        paths = best_paths(self.model.lattice(word), len(word), 2)
-        (score, labels), second = next(paths), next(paths, None)
-        return [score, score - second[0] if second else _NO_ALTERNATIVE, *chain(*labels)]
-
     def _alternatives(self, word: bytes) -> list[tuple[int, np.ndarray]]:
         return self._short_word_paths(word) if len(word) <= 64 else self._word_paths(word)
 
