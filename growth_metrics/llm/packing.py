@@ -76,7 +76,8 @@ class Packing:
     """The stored pieces of a corpus, dealt at random into pools that are packed in parallel."""
 
     def __init__(self, pieces: DataFrame, pools: int, rule: PackingRule, id_type: str):
-        self._pieces = pieces.withColumn("pool", F.pmod(F.xxhash64("row"), F.lit(pools)))
+        pool = F.pmod(F.xxhash64("row"), F.lit(pools)).cast("int")
+        self._pieces = pieces.withColumn("pool", pool).repartitionById(pools, "pool")
         self._pack = functools.partial(_pack_pool, pools=pools, rule=rule)
         self._id_type = id_type
 

@@ -20,6 +20,7 @@ from growth_metrics.sources.scratch import shared_folder
 
 # Text that is worked on at once. Working arrays take about twenty times as much.
 SLICE_BYTES = 2 * 2**20
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 Batches = Iterator[pa.RecordBatch]
@@ -31,7 +32,7 @@ def map_batches(
     frame: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: T.StructType
 ) -> DataFrame:
     """Run ``task`` over each partition. It yields the columns of ``schema``, by position."""
-    _ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     arrow_schema = to_arrow_schema(schema)
     return frame.mapInArrow(
         lambda batches: (_record_batch(columns, arrow_schema) for columns in task(batches)), schema
@@ -45,7 +46,7 @@ def map_groups(
     schema: T.StructType,
 ) -> DataFrame:
     """Run ``task`` on each group of ``keys``, whose size the caller must have bounded."""
-    _ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
     def run(group: Batches) -> Batches:
@@ -75,8 +76,12 @@ def map_texts(
 
 
 def with_texts(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The input for :func:`text_slices`: the columns ``keep`` and last the text, never null."""
-    columns = [*map(column, keep), F.coalesce(F.col("text").cast("string"), F.lit(""))]
+    """The input for :func:`text_slices`: the columns ``keep`` and last the text, never null.
+
+    Bytes that aren't UTF-8 become U+FFFD.
+    """
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    columns = [*map(column, keep), F.coalesce(text, F.lit(""))]
     return docs.select(*(value.alias(f"c{place}") for place, value in enumerate(columns)))
 
 
@@ -116,6 +121,13 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """A batch is held several times on its way to Python, so keep it small unless told not to."""
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, 7 * SLICE_BYTES // 2)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, present and future, so they needn't have it installed."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]

@@ -8,6 +8,7 @@ import functools
 import json
 import os
 import string
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -73,15 +74,12 @@ def _load(definition: str) -> tuple[WordMemo, bytes | None]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(words: list[str]) -> list[list[int]]:
-        blocks = (words[start : start + 1024] for start in range(0, len(words), 1024))
-        return [
-            encoding.ids
-            for block in blocks
-            for encoding in tokenizer.encode_batch_fast(block, add_special_tokens=False)
-        ]
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        rows = [word.ids for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain(*rows), np.int64), offsets_of(np.array(list(map(len, rows))))
 
-    return WordMemo(encode), _separable_punctuation(json.loads(definition))
+    typecode = "H" if max(tokenizer.get_vocab().values()) < 2**16 else "I"
+    return WordMemo(encode, typecode=typecode), _separable_punctuation(json.loads(definition))
 
 
 def _separable_punctuation(config: dict) -> bytes | None:

@@ -5,8 +5,8 @@ A word's second path leaves the best one at a single position, so it loses the l
 a position on the best path was won.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -29,8 +29,8 @@ class WordViterbi:
         edges = [model.pieces.get(prefix, (_NO_EDGE, (0,))) for prefix in nodes]
         self._scores, self._ids = np.array([(score, *ids) for score, ids in edges]).T
 
-    def summarize(self, words: Sequence[str]) -> Iterator[list[int]]:
-        """Each word's best score, what its second path loses, and the ids of its best path."""
+    def summarize(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A row per word: its best score, what its second path loses, and its best path's ids."""
         lengths = np.array(list(map(len, words)))
         starts = offsets_of(lengths + 1)[:-1]
         points = np.frombuffer(" ".join([*words, ""]).encode("utf-32-le"), "<i4").copy()
@@ -50,10 +50,11 @@ class WordViterbi:
         on_path = _trace_back(steps, starts + lengths)
         firsts, chosen = np.searchsorted(on_path, starts), edges[on_path, steps[on_path] - 1]
         losses = np.minimum.reduceat(margins[on_path], firsts)
-        path_ids = ids[ranges(offsets_of(sizes)[chosen], sizes[chosen])].tolist()
-        bounds = offsets_of(sizes[chosen])[np.append(firsts, len(chosen))].tolist()
-        summaries = best[starts + lengths].tolist(), losses.tolist(), pairwise(bounds)
-        return ([score, loss, *path_ids[a:b]] for score, loss, (a, b) in zip(*summaries))
+        path_ids = ids[ranges(offsets_of(sizes)[chosen], sizes[chosen])]
+        bounds = offsets_of(sizes[chosen])[np.append(firsts, len(chosen))]
+        heads = np.column_stack([best[starts + lengths], losses]).ravel()
+        rows = np.insert(path_ids, np.repeat(bounds[:-1], 2), heads)
+        return rows, bounds + 2 * np.arange(len(bounds))
 
     def _find_edges(self, points: np.ndarray) -> np.ndarray:
         """The trie node of the text that ends at each position, by its length less one; else 0."""

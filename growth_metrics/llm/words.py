@@ -6,9 +6,8 @@ is costly per word, such as hashing or tokenizing, then runs on the distinct wor
 
 import string
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -76,17 +75,18 @@ def _runs_of(texts: pa.Array, members: bytes) -> Words:
 
 
 class WordMemo:
-    """Remembers the integers that ``compute`` gives for each word, within a memory budget.
+    """Remembers the values and offsets that ``compute`` gives for words, within a memory budget.
 
-    When the budget is spent it starts afresh, which costs time and changes no result.
+    Words and values lie in flat buffers, which take a third of what a dictionary would. When the
+    budget is spent it starts afresh, which costs time and changes no result.
     """
 
-    BYTES_PER_ENTRY = 120
+    WORDS_PER_CALL = 2048
 
     def __init__(
         self,
-        compute: Callable[[list[str]], Iterable[Sequence[int]]],
-        max_bytes: int = 128 * 2**20,
+        compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        max_bytes: int = 64 * 2**20,
         typecode: str = "i",
     ):
         self._compute, self._max_bytes, self._typecode = compute, max_bytes, typecode
@@ -94,28 +94,37 @@ class WordMemo:
 
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The values and offsets of these distinct words."""
-        if self._bytes > self._max_bytes:
+        buffers = self._words, self._word_offsets, self._values, self._offsets
+        if sum(len(buffer) * buffer.itemsize for buffer in buffers) > self._max_bytes:
             self._forget()
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
-        if len(new := np.flatnonzero(entries < 0)):
-            entries[new] = self._learn(words[new])
+        entries = self._find(vocabulary)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._offsets) - 1 + np.arange(len(new))
+        for start in range(0, len(new), self.WORDS_PER_CALL):
+            self._learn(vocabulary.take(new[start : start + self.WORDS_PER_CALL]))
         offsets = np.frombuffer(self._offsets, np.int64)
         lengths = offsets[entries + 1] - offsets[entries]
         values = np.frombuffer(self._values, self._typecode)[ranges(offsets[entries], lengths)]
         return values, offsets_of(lengths)
 
-    def _learn(self, words: np.ndarray) -> range:
-        results = list(self._compute([word.decode(errors="replace") for word in words]))
-        for values in results:
-            self._values.extend(values)
-            self._offsets.append(len(self._values))
-        entries = range(len(self._entries), len(self._entries) + len(words))
-        self._entries.update(zip(words, entries, strict=True))
-        self._bytes += sum(map(len, words)) + self.BYTES_PER_ENTRY * len(words)
-        self._bytes += sum(map(len, results)) * self._values.itemsize
+    def _find(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's entry, or -1. Only the smaller side, the vocabulary, needs a hash table."""
+        known = to_binary(np.asarray(self._words), np.asarray(self._word_offsets))
+        places = pc.index_in(known, vocabulary)
+        entries = np.full(len(vocabulary), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         return entries
 
+    def _learn(self, new: pa.Array) -> None:
+        values, offsets = self._compute(new.cast(pa.string()).to_numpy(False).tolist())
+        _append_rows(self._values, self._offsets, values, offsets)
+        _append_rows(self._words, self._word_offsets, *from_binary(new))
+
     def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._values, self._offsets, self._bytes = array(self._typecode), array("q", [0]), 0
+        self._words, self._word_offsets = array("B"), array("q", [0])
+        self._values, self._offsets = array(self._typecode), array("q", [0])
+
+
+def _append_rows(values: array, offsets: array, more: np.ndarray, more_offsets: np.ndarray) -> None:
+    offsets.frombytes((more_offsets[1:] + len(values)).tobytes())
+    values.frombytes(more.astype(values.typecode).tobytes())

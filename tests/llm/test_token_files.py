@@ -13,6 +13,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from growth_metrics.llm import queries
+from growth_metrics.llm.arrays import from_binary
 from growth_metrics.llm.huffman import HuffmanCode, code_lengths
 from growth_metrics.llm.token_files import read_token_range, read_token_stream, write_token_stream
 from growth_metrics.llm.tokenization import DocumentEncoder, tokenizer_file
@@ -46,8 +47,16 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     assert_library_ids(spark, str(tmp_path / "prefixed.json"))
 
 
+def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(spark, tmp_path):
+    # A made-up text with a stray byte.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
+    write_token_stream(docs, str(tmp_path), TOKENIZER, 2)
+    ids = read_token_stream(spark, str(tmp_path)).first().ids
+    assert [np.frombuffer(ids, "<u4").tolist()] == library_ids(["a\ufffdb"])
+
+
 def test_a_full_memo_starts_afresh_without_changing_results():
-    memo = WordMemo(lambda words: [list(word.encode()) for word in words], max_bytes=300)
+    memo = WordMemo(lambda words: from_binary(pa.array(words)), max_bytes=80)
     for words in ([b"ab", b"c"], [b"c", b"de"], [b"ab", b"de", b"f"]):
         assert bytes(memo.look_up(pa.array(words))[0].tolist()) == b"".join(words)
 
