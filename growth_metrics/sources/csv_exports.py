@@ -266,7 +266,8 @@ def _accept_sound_files(parsed: DataFrame, schema: T.StructType, unread: Unread)
     files = spark.read.schema(judged.schema).parquet(path)
 
     # In an accepted file only the header can be unsound, so most headers go without a lookup.
-    rows = lines.where("is_sound AND NOT is_empty")
+    # A plain filter would be pushed below the parsing, and repeat it at every mention of a field.
+    rows = lines.selectExpr("*", "explode(if(is_sound AND NOT is_empty, array(1), NULL)) AS kept")
     if found["refused"] or found["sound_headers"]:
         special = files.where("refusal IS NOT NULL OR header_hash IS NOT NULL")
         special = special.select(F.explode("paths").alias("file_path"), "refusal", "header_hash")

@@ -12,7 +12,7 @@ from growth_metrics.schemas import CUSTOMERS, USAGE
 from growth_metrics.sources import csv_exports
 from growth_metrics.sources.text_files import scan_text, write_lines
 from tests.odd_data import BROKEN_CUSTOMER_LINES, BROKEN_USAGE_LINES
-from tests.support import assert_rows, customer, write_csv
+from tests.support import assert_rows, customer, final_plan, write_csv
 
 USAGE_HEADER = "CUSTOMERID,action_type_id,total_usage"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
@@ -70,6 +70,11 @@ def test_one_bad_line_refuses_its_file_and_no_other(spark, tmp_path, caplog):
     assert_rows(export.files.select("loaded_rows", "status"), [(3, "PASS"), *[(0, "FAIL")] * 2])
 
 
+def test_a_scan_splits_each_line_once(spark, tmp_path):
+    export = csv_exports.read_usage_csv(spark, write_files(tmp_path, good="header\n1,1,1\n"))
+    assert final_plan(export.rows).count("split(") == 1
+
+
 def test_only_line_one_is_the_header_whatever_it_says(spark, tmp_path):
     folder = write_files(tmp_path, numeric="1,1,1\n1,1,1\n", blank="\n2,2,2\n")
     assert_rows(csv_exports.read_usage_csv(spark, folder).rows, [(1, 1, 1), (2, 2, 2)])
