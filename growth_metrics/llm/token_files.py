@@ -124,7 +124,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 
 
 def _count_ids(tokens: DataFrame, id_type: str, id_limit: int) -> np.ndarray:
-    """How often each id occurs. Tasks and the driver hold one number per id of the vocabulary."""
+    """How often each id occurs. Only one number per id of the vocabulary is ever held."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         counts = np.zeros(id_limit, np.int64)

@@ -43,7 +43,7 @@ def tokenizer_file(name: str) -> str:
 
 
 class DocumentEncoder:
-    """Turns texts into ids, each text followed by ``end_id``. Made on the driver, used in tasks."""
+    """Turns texts into ids, each text followed by ``end_id``. It can be sent to tasks."""
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
         definition = Path(tokenizer_path).read_text(encoding="utf-8")

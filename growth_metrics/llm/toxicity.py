@@ -8,6 +8,7 @@ A score depends on the text alone.
 """
 
 import functools
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -30,6 +31,7 @@ from growth_metrics.sources.scratch import discarding_scratch, materialize
 
 # The label model holds a count per pattern of votes, and this bounds their number.
 MAX_VOTERS = 20
+EXAMPLES_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class Training:
 
     Counts cover all documents. The classifier is fitted on about ``max_examples`` of them, chosen
     by a hash of their id, and knows the ``max_entries`` learned words and stems with most evidence.
+    Its solver stops after ``max_steps`` steps, even if the weights are still moving a little.
     """
 
     lexicons: Mapping[str, str] = field(default_factory=SEED_LEXICONS.copy)
@@ -45,6 +48,7 @@ class Training:
     learned_lexicons: int = 6
     max_entries: int = 20_000
     max_examples: int = 1_000_000
+    max_steps: int = 100
     penalty: float = 0.3
 
 
@@ -97,14 +101,18 @@ def fit_toxicity_model(
     if not (total := int(counts.sum())):
         prior_odds = label_model.prior / (1 - label_model.prior)
         return ToxicityModel(panel, label_model, np.zeros(panel.n_features), np.log(prior_odds))
-    sample = ballots.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < training.max_examples)
+    size = min(total, training.max_examples)
+    sample = ballots.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < size)
+    # A fixed order keeps the way in which rows happened to arrive out of the solver's rounding.
+    tasks = math.ceil(size / EXAMPLES_PER_TASK)
+    sample = sample.repartitionById(tasks, F.hash("doc_id")).sortWithinPartitions("doc_id")
     fitted = LogisticRegression(
         weightCol="weight",
-        regParam=training.penalty / min(total, training.max_examples),
+        regParam=training.penalty / size,
         standardization=False,
-        maxIter=100,
+        maxIter=training.max_steps,
         tol=1e-5,
-    ).fit(_examples(sample.hint("rebalance"), label_model))
+    ).fit(_examples(sample, label_model))
     return ToxicityModel(panel, label_model, fitted.coefficients.toArray(), fitted.intercept)
 
 

@@ -62,10 +62,11 @@ def test_slang_that_no_list_has_is_learned_from_labels(documents, model):
     assert scored.where("predicted != toxic").isEmpty()
 
 
-def test_the_voters_alone_can_train_the_classifier(documents, labels):
+def test_the_voters_alone_train_the_classifier_whatever_the_row_order(documents, labels):
     docs = documents(corpus(500, [INSULTS], seed=3), toxic="int32")
-    scored = score_toxicity(docs, fit_toxicity_model(docs, labels([])))
-    assert scored.where("predicted != toxic").isEmpty()
+    fitted = fit_toxicity_model(docs, labels([]))
+    assert score_toxicity(docs, fitted).where("predicted != toxic").isEmpty()
+    assert (fit_toxicity_model(docs.repartition(2), labels([])).weights == fitted.weights).all()
 
 
 def test_odd_rows_are_scored_and_kept(documents, model):
