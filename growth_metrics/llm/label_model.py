@@ -5,6 +5,10 @@ form the tree with the most conditional mutual information (Chow and Liu, 1968),
 each other aren't counted twice. Expectation-maximization estimates the tree and its tables from how
 often each pattern of votes occurs, as in data programming (Ratner et al., 2016). Known classes help
 where there are any, but none are needed.
+
+No such model is exact, and a large unlabelled corpus can pull its hidden class towards whatever
+explains the votes best, such as the language. So unlabelled rows lose weight, as in Nigam et al.
+(2000), when they would make the model contradict the known classes.
 """
 
 from dataclasses import dataclass
@@ -17,6 +21,8 @@ UNKNOWN = -1
 # Pseudo-counts of each vote given the negative and the positive class. They state the belief that a
 # voter mostly abstains and is otherwise right, which matters only for one that has hardly voted.
 _BELIEF = np.array([[1.0, 0.001, 0.1], [1.0, 0.1, 0.001]])
+# What all unlabelled rows together may weigh, as multiples of the labelled ones.
+_UNLABELLED_MASSES = (np.inf, 100, 10, 1, 0.1, 0.01)
 
 
 @dataclass(frozen=True)
@@ -59,7 +65,34 @@ class LabelModel:
 def fit_label_model(
     votes: np.ndarray, counts: np.ndarray, known: np.ndarray, max_steps: int = 200
 ) -> LabelModel:
-    """Fit to distinct rows of ``votes`` with their ``counts`` and class: 0, 1 or ``UNKNOWN``."""
+    """Fit to distinct rows of ``votes`` with their ``counts`` and class: 0, 1 or ``UNKNOWN``.
+
+    Unlabelled rows get the greatest weight at which the log loss on the known classes is within
+    one per voter of the least found. A handful of labels thus can't overrule the corpus.
+    """
+    labelled = known != UNKNOWN
+    if labelled.all() or len(np.unique(known[labelled])) < 2:
+        return _converge(votes, counts, known, max_steps)
+
+    def log_loss(model: LabelModel) -> float:
+        right = np.abs(1 - known[labelled] - model.posterior(votes[labelled]))
+        return -np.log(right.clip(min=1e-3)) @ counts[labelled]
+
+    parity = counts[labelled].sum() / counts[~labelled].sum()
+    weights = sorted({min(mass * parity, 1.0) for mass in _UNLABELLED_MASSES}, reverse=True)
+    fits = [_converge(votes, counts * np.where(labelled, 1, w), known, max_steps) for w in weights]
+    tolerated = min(map(log_loss, fits)) + votes.shape[1]
+    return next(model for model in fits if log_loss(model) <= tolerated)
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probability that has these log odds."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _converge(
+    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, max_steps: int
+) -> LabelModel:
     beliefs = sigmoid(2.0 * ((votes == POSITIVE).sum(1) - (votes == NEGATIVE).sum(1)) - 3)
     for _ in range(max_steps):
         shares = np.where(known == UNKNOWN, beliefs, known)
@@ -70,11 +103,6 @@ def fit_label_model(
     return model
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """The probability that has these log odds."""
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     voters = votes.shape[1]
     joint = np.zeros((2, 3 * voters, 3 * voters))

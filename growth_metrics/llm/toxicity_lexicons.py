@@ -1,7 +1,7 @@
 """Lexicons learned from labelled documents, for the languages and slang that no list covers."""
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from growth_metrics.llm.tasks import (
     text_slices,
     with_texts,
 )
-from growth_metrics.llm.toxicity_voters import entries_of
+from growth_metrics.llm.toxicity_voters import VOTING_DENSITY, entries_of
 from growth_metrics.llm.words import split_terms
 from growth_metrics.schemas import BIGINT, STRING, schema_of
 from growth_metrics.sources.scratch import materialize
@@ -30,6 +30,11 @@ from growth_metrics.sources.scratch import materialize
 MIN_EVIDENCE = 7.0
 MIN_LIFT = 8.0
 
+# By label, the documents that hold an entry at all, and those that dwell on it.
+_COUNTS = schema_of(
+    entry=STRING, holding_0=BIGINT, holding_1=BIGINT, dwelling_0=BIGINT, dwelling_1=BIGINT
+)
+
 
 def learn_lexicons(
     docs: DataFrame, labels: DataFrame, lexicons: int, max_entries: int
@@ -38,6 +43,9 @@ def learn_lexicons(
 
     All labelled documents are counted, but of those that share their least shingle only one, since
     a much-copied text would otherwise make all its words look telling.
+
+    Long harmless texts mention almost any word once. So an entry is also judged by the documents
+    that dwell on it: they use it more than once, and densely enough to make a lexicon vote.
     """
     labelled = join_narrow(docs, labels, "doc_id", "inner")
     keyed = map_texts(labelled, _least_shingles, schema_of(key=BIGINT), ["doc_id", "label"])
@@ -48,11 +56,9 @@ def learn_lexicons(
         return {}
 
     counts = _document_counts(join_narrow(docs, distinct, "doc_id", "inner"))
-    toxic, other = F.least("toxic", F.lit(sizes[1])), F.least("other", F.lit(sizes[0]))
-    independent = _fit(toxic + other, sizes[0] + sizes[1])
-    evidence = _fit(toxic, sizes[1]) + _fit(other, sizes[0]) - independent
-    telling = (evidence >= MIN_EVIDENCE) & (toxic / sizes[1] >= MIN_LIFT * other / sizes[0])
-    strongest = counts.where(telling).orderBy(evidence.desc(), "entry").limit(max_entries)
+    evidence = F.greatest(_evidence("holding", sizes), _evidence("dwelling", sizes))
+    telling = counts.withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
+    strongest = telling.orderBy(F.desc("evidence"), "entry").limit(max_entries)
 
     learned = {f"learned_{number}": [] for number in range(lexicons)}
     for (entry,) in strongest.select("entry").collect():
@@ -67,27 +73,39 @@ def _least_shingles(texts: pa.Array) -> Columns:
 
 
 def _document_counts(labelled: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``other`` documents each ``entry`` occurs."""
+    """The ``_COUNTS`` of each entry, summed in each slice of texts before they are shuffled."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         for labels, texts in text_slices(batches):
             words, is_toxic = split_terms(texts), labels.to_numpy() == 1
-            rows, terms = _distinct_pairs(row_numbers(words.offsets), words.ids)
+            rows, terms, uses = _tally(row_numbers(words.offsets), words.ids)
+            enough = np.maximum(VOTING_DENSITY * np.diff(words.offsets), 2)
             for forms in entries_of(words.vocabulary):
                 forms = forms.dictionary_encode(null_encoding="encode")
-                holders, entries = _distinct_pairs(rows, forms.indices.to_numpy()[terms])
-                sides = entries[is_toxic[holders]], entries[~is_toxic[holders]]
+                holders, entries, totals = _tally(rows, forms.indices.to_numpy()[terms], uses)
+                toxic, dwells = is_toxic[holders], totals >= enough[holders]
+                sides = ~toxic, toxic, dwells & ~toxic, dwells & toxic
                 size = len(forms.dictionary)
-                yield forms.dictionary, *(np.bincount(side, minlength=size) for side in sides)
+                yield forms.dictionary, *(np.bincount(entries[s], minlength=size) for s in sides)
+
+    partial = map_batches(with_texts(labelled, ["label"]), count, _COUNTS).dropna(subset="entry")
+    return partial.groupBy("entry").sum(*_COUNTS.names[1:]).toDF(*_COUNTS.names)
+
 
-    schema = schema_of(entry=STRING, toxic=BIGINT, other=BIGINT)
-    partial = map_batches(with_texts(labelled, ["label"]), count, schema).where("entry IS NOT NULL")
-    return partial.groupBy("entry").sum("toxic", "other").toDF(*schema.names)
+def _tally(
+    rows: np.ndarray, ids: np.ndarray, weights: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of row and id, and the count or total weight of each."""
+    encoded = pc.dictionary_encode(rows << 32 | ids)
+    pairs = encoded.dictionary.to_numpy()
+    return pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(encoded.indices.to_numpy(), weights)
 
 
-def _distinct_pairs(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = pc.unique(rows << 32 | ids).to_numpy()
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _evidence(usage: str, sizes: Mapping[int, int]) -> Column:
+    """The log likelihood ratio that this usage depends on the label; null without enough lift."""
+    other, toxic = (F.least(f"{usage}_{label}", F.lit(sizes[label])) for label in (0, 1))
+    ratio = _fit(toxic, sizes[1]) + _fit(other, sizes[0]) - _fit(toxic + other, sizes[0] + sizes[1])
+    return F.when(toxic / sizes[1] >= MIN_LIFT * other / sizes[0], ratio)
 
 
 def _fit(hits: Column, trials: int) -> Column:

@@ -11,6 +11,7 @@ import pytest
 from growth_metrics.llm import queries
 from growth_metrics.llm.label_model import ABSTAIN, NEGATIVE, POSITIVE, UNKNOWN, fit_label_model
 from growth_metrics.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from growth_metrics.llm.toxicity_lexicons import learn_lexicons
 from tests.llm.corpus import ODD_ROWS, sample_rows, with_clashes, words
 from tests.support import assert_rows, rows_of, sample_data
 
@@ -56,12 +57,35 @@ def test_accuracies_and_correlations_are_estimated_without_labels():
     assert np.mean((fitted.posterior(votes) > 0.5) == truth) > 0.96
 
 
+@pytest.mark.parametrize("copies", [100, 10**8])
+def test_a_huge_unlabelled_corpus_does_not_turn_the_class_into_a_topic(copies):
+    rng = np.random.default_rng(0)
+    truth, topic = rng.random((2, 3000, 1)) < 0.2
+    chances = np.hstack([np.where(truth, 0.9, 0.01)] * 2 + [np.where(topic, 0.7, 0.01)] * 8)
+    votes = np.where(rng.random(chances.shape) < chances, POSITIVE, ABSTAIN)
+
+    known = np.where(np.arange(3000) < 1000, truth[:, 0], UNKNOWN)
+    fitted = fit_label_model(votes, np.where(known == UNKNOWN, copies, 1), known)
+    assert np.mean((fitted.posterior(votes[1000:]) > 0.5) == truth[1000:, 0]) > 0.96
+
+
 def test_slang_that_no_list_has_is_learned_from_labels(documents, model):
     rows = list(corpus(300, [INSULTS, SLANG], seed=2))
     scored = score_toxicity(documents(rows, toxic="int32"), model)
     assert scored.where("predicted != toxic").isEmpty()
 
 
+def test_a_stem_that_harmless_texts_mention_in_passing_is_learned_from_its_density(documents):
+    rng, rows = random.Random(4), []
+    for doc_id in range(200):
+        is_toxic = doc_id % 20 == 0
+        forms = [f"quormig{ending}" for ending in words(rng, 4 if is_toxic else 1)]
+        rows.append((doc_id, " ".join(words(rng, 120) + forms), int(is_toxic)))
+    docs = documents(rows, label="int32")
+    learned = learn_lexicons(docs.drop("label"), docs.drop("text"), lexicons=1, max_entries=100)
+    assert sorted(learned["learned_0"]) == ["quor*", "quormi*"]
+
+
 def test_the_voters_alone_train_the_classifier_whatever_the_row_order(documents, labels):
     docs = documents(corpus(500, [INSULTS], seed=3), toxic="int32")
     fitted = fit_toxicity_model(docs, labels([]))
