@@ -1,13 +1,15 @@
 """DataFrame helpers that the corpus operators share."""
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.operators.joins import look_up
+from growth_metrics.schemas import STRING, schema_of
 from growth_metrics.sources.scratch import materialize
-from growth_metrics.sources.tables import table_path
+from growth_metrics.sources.tables import local_table, table_path
 
 MAX_BROADCAST_ROWS = 4_000_000
 
@@ -27,6 +29,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def write_parameters(spark: SparkSession, path: str, **parameters: object) -> None:
+    """Store a model's parameters, NumPy arrays included, as a line of JSON under a new ``path``."""
+    line = json.dumps(parameters, default=lambda array: array.tolist())
+    local_table(spark, [(line,)], schema_of(value=STRING)).write.text(path)
+
+
+def read_parameters(spark: SparkSession, path: str) -> dict:
+    """What :func:`write_parameters` stored, with arrays as nested lists."""
+    return json.loads(spark.read.text(path).first().value)
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds a dot."""
     return F.col(f"`{name.replace('`', '``')}`")

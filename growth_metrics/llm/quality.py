@@ -12,14 +12,22 @@ documents are a random sample. Where a stratum has too few to prove it, no rule
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.llm import binomial
-from growth_metrics.llm.frames import agreed_labels, column, join_narrow, rows_where, unused_name
+from growth_metrics.llm.frames import (
+    agreed_labels,
+    column,
+    join_narrow,
+    read_parameters,
+    rows_where,
+    unused_name,
+    write_parameters,
+)
 from growth_metrics.llm.quality_signals import RATIOS, Ratio, measure_quality
 from growth_metrics.llm.tasks import Batches, Columns, map_batches
 from growth_metrics.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
@@ -66,6 +74,21 @@ class Thresholds:
         cutoff = LOWEST_RATIO * F.pow(2.0, (F.col("level") + F.col("slack")) / LEVELS_PER_DOUBLING)
         return self.strata.select("*", rules).withColumn("cutoff", cutoff).drop("level")
 
+    def save(self, path: str) -> None:
+        """Store the rules and each stratum's certificate at a new ``path``."""
+        rules = [{"ratio": asdict(ratio), "level": level} for ratio, level in self.levels.items()]
+        spark = self.strata.sparkSession
+        self.strata.write.parquet(f"{path}/strata")
+        write_parameters(spark, f"{path}/rules", rules=rules, stratify_by=self.stratify_by)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Thresholds":
+        """Read what :meth:`save` stored. The guarantee holds for texts like the labelled ones."""
+        stored = read_parameters(spark, f"{path}/rules")
+        levels = {Ratio(**rule["ratio"]): rule["level"] for rule in stored["rules"]}
+        strata = spark.read.schema(STRATA).parquet(f"{path}/strata")
+        return cls(levels, tuple(stored["stratify_by"]), strata)
+
 
 def calibrate_thresholds(
     docs: DataFrame,

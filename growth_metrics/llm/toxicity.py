@@ -10,17 +10,17 @@ A score depends on the text alone.
 import functools
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.llm.arrays import from_binary, to_binary, to_lists
-from growth_metrics.llm.frames import agreed_labels, rows_where
+from growth_metrics.llm.frames import agreed_labels, read_parameters, rows_where, write_parameters
 from growth_metrics.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
 from growth_metrics.llm.tasks import Batches, Columns, map_batches, map_texts
 from growth_metrics.llm.toxicity_lexicons import learn_lexicons
@@ -67,6 +67,27 @@ class ToxicityModel:
         sums = np.bincount(rows, self.weights[columns] * values, len(texts))
         return sigmoid(self.intercept + sums)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model at a new ``path``, so that later crawls are scored alike."""
+        write_parameters(
+            spark,
+            path,
+            lexicons=self.panel.lexicons,
+            patterns=self.panel.patterns,
+            label_model=asdict(self.label_model),
+            weights=self.weights,
+            intercept=self.intercept,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a model stored by :meth:`save`."""
+        stored = read_parameters(spark, path)
+        panel = Panel(stored["lexicons"], stored["patterns"])
+        parts = {name: np.array(values) for name, values in stored["label_model"].items()}
+        label_model = LabelModel(float(parts.pop("prior")), **parts)
+        return cls(panel, label_model, np.array(stored["weights"]), stored["intercept"])
+
 
 def is_held_out(doc_id: Column) -> Column:
     """The third of the ids whose labels are kept for evaluation."""

@@ -68,9 +68,9 @@ class Panel:
     """A set of voters: one per lexicon, one per pattern, and two on all lexicons together."""
 
     def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]):
+        self.lexicons, self.patterns = dict(lexicons), dict(patterns)
         self.voters = [*lexicons, *patterns, *POOLED_VOTERS]
         self.entries = pa.array(sorted(set().union(*lexicons.values())), pa.string())
-        self._patterns = list(patterns.values())
         lists = [*(pa.array(terms, pa.string()) for terms in lexicons.values()), self.entries]
         self._listed = np.array([np.asarray(pc.is_in(self.entries, terms)) for terms in lists])
         self.n_features = len(self.entries) + 3 * len(lists) + len(patterns)
@@ -88,7 +88,7 @@ class Panel:
         n_words, member = np.diff(words.offsets).clip(min=1), self._listed[:, entries]
         distinct = np.array([np.bincount(rows, listed, size) for listed in member])
         totals = np.array([np.bincount(rows, listed * counts, size) for listed in member])
-        matches = [np.asarray(pc.match_substring_regex(texts, p)) for p in self._patterns]
+        matches = [np.asarray(pc.match_substring_regex(texts, p)) for p in self.patterns.values()]
         matches = np.array(matches, bool).reshape(-1, size)
         return Evidence(rows, entries, counts, n_words, (totals / n_words).T, distinct.T, matches.T)
 

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from growth_metrics.llm import binomial, quality, queries
-from growth_metrics.llm.quality_signals import measure_quality
+from growth_metrics.llm.quality_signals import RATIOS, measure_quality
+from growth_metrics.sources.tables import local_table
 from tests.llm.corpus import ODD_ROWS, prose, sample_rows, scrambled_texts, with_clashes
 from tests.support import assert_rows, rows_of, sample_data
 
@@ -89,6 +90,19 @@ def test_each_stratum_gets_the_cutoff_that_its_own_holdout_proves(documents, lab
     assert all(row.false_rejection_bound <= 0.05 for row in cutoffs.values())
 
 
+def test_stored_thresholds_give_the_same_verdicts(spark, documents, tmp_path):
+    strata = local_table(spark, [('["en"]', 200, 0, 1, 0.03)], quality.STRATA)
+    thresholds = quality.Thresholds({RATIOS[0]: 40}, ("lang",), strata)
+    thresholds.save(f"{tmp_path}/thresholds")
+    loaded = quality.Thresholds.load(spark, f"{tmp_path}/thresholds")
+    assert_rows(loaded.cutoffs(), rows_of(thresholds.cutoffs()))
+
+    text = prose(random.Random(0), 80)
+    rows = [(1, text, "en"), (2, text + "#" * 20, "en"), (3, text + "#" * 20, "de")]
+    kept = quality.drop_low_quality(documents(rows, lang="string"), loaded)
+    assert_rows(kept, [rows[0], rows[2]])
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_without_labels_only_the_base_checks_reject(documents, labels, rows):
     good = [(doc_id, prose(random.Random(0), 80)) for doc_id, _ in rows[-12:]]

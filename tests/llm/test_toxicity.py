@@ -6,11 +6,17 @@ The insults and the slang in these tests are made up.
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from growth_metrics.llm import queries
 from growth_metrics.llm.label_model import ABSTAIN, NEGATIVE, POSITIVE, UNKNOWN, fit_label_model
-from growth_metrics.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from growth_metrics.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity_model,
+    score_toxicity,
+)
 from growth_metrics.llm.toxicity_lexicons import learn_lexicons
 from tests.llm.corpus import ODD_ROWS, sample_rows, with_clashes, words
 from tests.support import assert_rows, rows_of, sample_data
@@ -93,6 +99,15 @@ def test_the_voters_alone_train_the_classifier_whatever_the_row_order(documents,
     assert (fit_toxicity_model(docs.repartition(2), labels([])).weights == fitted.weights).all()
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/model")
+    texts = pa.array([text for _, text, _ in corpus(50, [INSULTS, SLANG], seed=5)])
+    assert (loaded.score(texts) == model.score(texts)).all()
+    votes = loaded.panel.votes(loaded.panel.read(texts))
+    assert (loaded.label_model.posterior(votes) == model.label_model.posterior(votes)).all()
+
+
 def test_odd_rows_are_scored_and_kept(documents, model):
     docs = with_clashes(documents([*ODD_ROWS, (20, "ZÖRK, blarg!")]), "score Predicted")
     kept = drop_toxic(docs, model)
