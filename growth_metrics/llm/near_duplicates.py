@@ -12,13 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growth_metrics.llm import crowds, minhash
 from growth_metrics.llm.arrays import to_binary
 from growth_metrics.llm.components import LINKS, connected_components, with_roots
-from growth_metrics.llm.frames import LARGE_ROWS, join_narrow
+from growth_metrics.llm.frames import LARGE_ROWS, column, join_narrow
 from growth_metrics.llm.lsh_forest import Forest, search_forest
 from growth_metrics.llm.minhash import Similarity
 from growth_metrics.llm.tasks import Batches, Columns, map_batches, map_texts
@@ -36,7 +36,29 @@ def find_near_duplicates(
     says that it is the row's own. Texts without words, and rows without an id, are linked with
     nothing and kept. Rows that share an id are each judged by their own text.
     """
-    forest = forest or Forest.reaching(similarity)
+    verdicts = _verdicts(docs, similarity, forest or Forest.reaching(similarity))
+    return verdicts.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each group, that with the smallest id, with the columns that it came with.
+
+    If several rows of a group have that id, as repeated rows do, their content decides which one
+    stays. Rows without an id all stay, and so does one row of each id and text without words.
+    """
+    verdicts = _verdicts(docs, similarity, Forest.reaching(similarity)).where("doc_id IS NOT NULL")
+    per_id = verdicts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    affected = materialize(per_id.where("rows > 1 OR NOT kept"), "affected-ids")
+    untouched = join_narrow(docs, affected.select("doc_id"), "doc_id", "left_anti")
+    repeated = affected.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return untouched
+    tied = look_up(verdicts.where("kept"), repeated, "doc_id", "left_semi")
+    return untouched.union(_break_ties(docs, tied))
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
+    """The stored result, with each row's ``content`` and the ``root`` node of its group."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     path = scratch_path(docs.sparkSession, "near-duplicates")
     with discarding_scratch():
@@ -44,7 +66,7 @@ def find_near_duplicates(
         texts = _distinct_texts(sketches)
         rooted = with_roots(texts.drop("signature"), _components(docs, texts, similarity, forest))
         smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("smallest"))
-        groups = look_up(rooted, smallest, "root").select("fingerprint", "smallest")
+        groups = look_up(rooted, smallest, "root").select("fingerprint", "smallest", "root")
 
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
         result = look_up(sketches, groups, "fingerprint").select(
@@ -52,16 +74,28 @@ def find_near_duplicates(
             "n_shingles",
             component.alias("component_id"),
             component.eqNullSafe(F.col("doc_id")).alias("kept"),
+            "content",
+            "root",
         )
         result.write.parquet(path)
     return docs.sparkSession.read.schema(result.schema).parquet(path)
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The smallest id's document of each group. Rows that share an id stay or go together."""
-    verdicts = find_near_duplicates(docs, similarity).groupBy("doc_id").agg(F.max("kept"))
-    dropped = verdicts.toDF("doc_id", "kept").where("NOT kept").select("doc_id")
-    return join_narrow(docs, dropped, "doc_id", "left_anti")
+def _content() -> Column:
+    """A hash of id and text, which tells rows of one id apart."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("content")
+
+
+def _break_ties(docs: DataFrame, tied: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group among the ``tied`` verdicts.
+
+    Copies are folded in each task before they are shuffled, however many there are.
+    """
+    groups = tied.groupBy("root", F.when(F.col("root").isNull(), F.col("content")).alias("own"))
+    winners = groups.agg(F.min("content").alias("content")).select("content")
+    rows = docs.select("doc_id", _content(), F.struct(*map(column, docs.columns)).alias("row"))
+    copies = join_narrow(rows, winners, "content", "left_semi").groupBy("doc_id", "content")
+    return copies.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
 
 
 def _sketch(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -72,7 +106,7 @@ def _sketch(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFram
         return np.diff(offsets), minhash.fingerprints(shingles, offsets), signatures
 
     schema = schema_of(n_shingles=BIGINT, fingerprint=BINARY, signature=BINARY)
-    return map_texts(docs, sketch, schema, ["doc_id"])
+    return map_texts(docs.select("*", _content()), sketch, schema, ["doc_id", "content"])
 
 
 def _distinct_texts(sketches: DataFrame) -> DataFrame:

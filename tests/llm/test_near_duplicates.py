@@ -83,7 +83,8 @@ def test_one_document_of_each_group_stays_with_all_its_columns(documents):
     docs = with_clashes(documents(rows), "kept component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept, [(*row, *["mine"] * 3) for row in rows if row[0] != 2])
+    expected = [(1, "a b"), (3, "own"), (4, None), (None, "a b")]
+    assert_rows(kept, [(*row, *["mine"] * 3) for row in expected])
 
 
 def test_no_documents_give_no_groups(documents):
@@ -124,3 +125,17 @@ def test_components_are_found_when_no_task_holds_a_whole_one(frame, with_setting
 def test_the_query_matches_its_sql(spark):
     expected = run_on_documents(queries.NEAR_DUPLICATE_GROUPS_SQL, sample_data("sf0.01"))
     assert_rows(queries.near_duplicate_groups(spark, sample_data("sf0.01")), expected)
+
+
+def test_one_row_of_a_group_stays_even_if_its_id_is_repeated(documents):
+    rng = random.Random(7)
+    first, second, third = (" ".join(words(rng, 100)) for _ in range(3))
+    kept = [(1, first), (2, second), (4, ""), (None, first), (None, first)]
+    copies = [*[(1, first)] * 50, (2, first), (4, ""), (5, second), (5, second)]
+    tied = [(3, third), (3, f"{third} again")]
+    docs = with_clashes(documents(copies + kept + tied), "row content root")
+    left = drop_near_duplicates(docs)
+    assert left.dtypes == docs.dtypes
+    found = rows_of(left.select("doc_id", "text"))
+    assert_rows([row for row in found if row not in tied], kept)
+    assert sum(row in tied for row in found) == 1
