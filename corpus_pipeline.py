@@ -7,7 +7,7 @@ but the last returns the columns of ``documents``. The folder ``sf_dir`` also ho
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growth_metrics.llm import near_duplicates, packing, quality, secret_scan, toxicity
+from growth_metrics.llm import cli, near_duplicates, packing, quality, secret_scan, toxicity
 from growth_metrics.llm.frames import read_corpus_table
 from growth_metrics.llm.tokenization import tokenizer_file
 from growth_metrics.sources.scratch import materialize
@@ -57,3 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})

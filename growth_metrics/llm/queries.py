@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.llm import (
+    chat,
     near_duplicates,
     packing,
     quality,
@@ -31,6 +32,11 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.write_shards(_documents(spark, data_dir), table, scratch_path(spark, "shards"))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training example for each assistant turn of ``conversations``, with its loss span."""
+    return chat.expand_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def token_stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, decoded from the token stream written."""
     path, tokenizer = scratch_path(spark, "token-stream"), tokenizer_file("byte_bpe_50k.json")
