@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -62,17 +62,24 @@ def map_texts(
     added: T.StructType,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The columns ``keep`` (all by default), then those that ``measure`` gives for each text."""
+    """The columns ``keep`` (all by default), then those that ``measure`` gives for each text.
+
+    ``measure`` sees texts as :func:`with_texts` gives them. A text that is kept goes to Python only
+    once, and comes back unchanged.
+    """
     kept = names_except(docs.columns if keep is None else keep, added.names)
-    rows = with_texts(docs, kept)
+    keeps_text = "text" in kept and ("text", "string") in docs.dtypes
+    rows = _by_position(docs, map(column, kept)) if keeps_text else with_texts(docs, kept)
 
     def task(batches: Batches) -> Iterator[Columns]:
+        if keeps_text:
+            place = kept.index("text")
+            batches = (batch.append_column("text", _readable(batch[place])) for batch in batches)
         for *others, texts in text_slices(batches):
             yield [*others, *measure(texts)]
 
-    return map_batches(rows, task, T.StructType([*rows.schema[:-1], *added])).toDF(
-        *kept, *added.names
-    )
+    schema = T.StructType([*rows.schema[: len(kept)], *added])
+    return map_batches(rows, task, schema).toDF(*kept, *added.names)
 
 
 def with_texts(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,8 +88,7 @@ def with_texts(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Bytes that aren't UTF-8 become U+FFFD.
     """
     text = F.make_valid_utf8(F.col("text").cast("string"))
-    columns = [*map(column, keep), F.coalesce(text, F.lit(""))]
-    return docs.select(*(value.alias(f"c{place}") for place, value in enumerate(columns)))
+    return _by_position(docs, [*map(column, keep), F.coalesce(text, F.lit(""))])
 
 
 def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
@@ -113,6 +119,22 @@ def windows(batches: Batches, rows: int) -> Iterator[pa.Table]:
         yield held
 
 
+def _by_position(frame: DataFrame, columns: Iterable[Column]) -> DataFrame:
+    """Name columns by their place, so that no name of the caller's can clash or need quoting."""
+    return frame.select(*(value.alias(f"c{place}") for place, value in enumerate(columns)))
+
+
+def _readable(texts: pa.Array) -> pa.Array:
+    """Null texts as empty ones, and bytes that aren't UTF-8 as U+FFFD."""
+    texts = texts.fill_null("")
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        damaged = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in damaged], texts.type)
+    return texts
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
