@@ -11,7 +11,9 @@ from growth_metrics.schemas import STRING, schema_of
 from growth_metrics.sources.scratch import materialize
 from growth_metrics.sources.tables import local_table, table_path
 
-MAX_BROADCAST_ROWS = 4_000_000
+MAX_BROADCAST_BYTES = 256_000_000
+# Enough for a row of a key and a few numbers or hashes.
+NARROW_ROW_BYTES = 64
 
 # Parquet settings for rows of up to many megabytes. By default the writer first looks at its size
 # after 100 rows, which would give row groups too large for a reader's memory.
@@ -68,14 +70,16 @@ def rows_where(
     return judge(docs.toDF(*names)).where(passes).select(*map(column, names)).toDF(*docs.columns)
 
 
-def join_narrow(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Join wide ``rows``, such as texts, to a ``lookup`` of a few small columns.
+def join_narrow(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, row_bytes: int = NARROW_ROW_BYTES
+) -> DataFrame:
+    """Join wide ``rows``, such as texts, to a ``lookup`` of at most ``row_bytes`` a row.
 
-    The lookup is stored and counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast, so the texts
+    The lookup is stored and counted. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, so the texts
     stay where they are; beyond that both sides are shuffled. Null keys match nothing.
     """
     stored = materialize(lookup, "lookup")
-    if stored.count() > MAX_BROADCAST_ROWS:
+    if stored.count() * row_bytes > MAX_BROADCAST_BYTES:
         return look_up(rows, stored, key, how)
     joined = rows.join(F.broadcast(stored), key, how)
     return joined.select(*map(column, [*rows.columns, *names_except(joined.columns, rows.columns)]))

@@ -10,12 +10,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growth_metrics.llm.frames import column, join_narrow, names_except, unused_name
+from growth_metrics.llm.frames import (
+    NARROW_ROW_BYTES,
+    column,
+    join_narrow,
+    names_except,
+    unused_name,
+)
 from growth_metrics.llm.trigram_index import bit_of, block_of, build_index, candidate_blocks
 from growth_metrics.llm.trigram_queries import EVERYTHING, trigram_query, trigrams_of
 
 _SPANS = "array<struct<start:int,rule:int,end:int,kind:string>>"
 _UTF_32_MARK = b"\x00\x00\xfe\xff"
+# A 64-bit array element and its null flag, rounded up.
+_BYTES_PER_BITMAP = 9
 
 
 @dataclass(frozen=True)
@@ -80,7 +88,8 @@ def find_secrets(
             index = build_index(docs, set().union(*map(trigrams_of, queries.values())))
         candidates = candidate_blocks(index, [queries[rule] for rule in indexed])
         rows = docs.withColumn(block, block_of(doc_id))
-        rows = join_narrow(rows, candidates.toDF(block, bitmaps), block, "left")
+        row_bytes = NARROW_ROW_BYTES + _BYTES_PER_BITMAP * len(indexed)
+        rows = join_narrow(rows, candidates.toDF(block, bitmaps), block, "left", row_bytes)
 
     def is_candidate(rule: Rule) -> Column:
         if rule not in indexed:

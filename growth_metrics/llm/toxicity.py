@@ -38,8 +38,8 @@ EXAMPLES_PER_TASK = 250_000
 class Training:
     """The voters to start from, and the bounds on what is learned.
 
-    Counts cover all documents. The classifier is fitted on about ``max_examples`` of them, chosen
-    by a hash of their id, and knows the ``max_entries`` learned words and stems with most evidence.
+    Counts cover all documents. The classifier is fitted on about ``max_examples`` of them, drawn
+    row by row, and knows the ``max_entries`` learned words and stems with most evidence.
     Its solver stops after ``max_steps`` steps, even if the weights are still moving a little.
     """
 
@@ -111,8 +111,8 @@ def fit_toxicity_model(
     if len(panel.voters) > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS} voters are supported")
 
-    ballots = materialize(look_up(_ballots(docs, panel), labels, "doc_id"), "ballots")
-    ballots = ballots.fillna(UNKNOWN, ["label"])
+    ballots = _ballots(docs, panel).withColumn("row", F.monotonically_increasing_id())
+    ballots = materialize(look_up(ballots, labels, "doc_id"), "ballots").fillna(UNKNOWN, ["label"])
     patterns = ballots.groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = _unpack(patterns["votes"].combine_chunks(), len(panel.voters))
@@ -123,17 +123,13 @@ def fit_toxicity_model(
         prior_odds = label_model.prior / (1 - label_model.prior)
         return ToxicityModel(panel, label_model, np.zeros(panel.n_features), np.log(prior_odds))
     size = min(total, training.max_examples)
-    sample = ballots.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < size)
-    # A fixed order keeps the way in which rows happened to arrive out of the solver's rounding.
-    tasks = math.ceil(size / EXAMPLES_PER_TASK)
-    sample = sample.repartitionById(tasks, F.hash("doc_id")).sortWithinPartitions("doc_id")
     fitted = LogisticRegression(
         weightCol="weight",
         regParam=training.penalty / size,
         standardization=False,
         maxIter=training.max_steps,
         tol=1e-5,
-    ).fit(_examples(sample, label_model))
+    ).fit(_examples(training_sample(ballots, size, total), label_model))
     return ToxicityModel(panel, label_model, fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -154,6 +150,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return rows_where(docs, judge, "predicted = 0", ["text"])
 
 
+def training_sample(rows: DataFrame, size: int, total: int) -> DataFrame:
+    """About ``size`` of the ``total`` rows, which have a ``doc_id`` and a unique number ``row``.
+
+    Each row is drawn and placed by itself, so a null or much-repeated id floods neither the sample
+    nor a task. A fixed order keeps the way in which rows arrive out of the solver's rounding.
+    """
+    drawn = rows.where(F.pmod(F.xxhash64("row"), F.lit(total)) < size)
+    dealt = drawn.repartitionById(math.ceil(size / EXAMPLES_PER_TASK), F.hash("row"))
+    return dealt.sortWithinPartitions("doc_id", "row")
+
+
 def _ballots(docs: DataFrame, panel: Panel) -> DataFrame:
     """Each document's ``votes``, a byte per voter, and its ``features``."""
     vector_fields = VectorUDT.sqlType().names

@@ -83,9 +83,9 @@ def test_no_query_excludes_a_text_that_matches():
     assert excluded > 10_000
 
 
-@pytest.mark.parametrize("broadcast_limit", [frames.MAX_BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_limit", [frames.MAX_BROADCAST_BYTES, 0])
 def test_spans_are_those_of_a_full_scan(documents, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_limit)
     rng = random.Random(1)
     rows = [(n, "".join(rng.choices(FRAGMENTS, k=rng.randrange(12)))) for n in range(-700, 700)]
     rows += [*ODD_ROWS, (None, "token=abcdefg"), (22, "token=token: abcdefg")]
