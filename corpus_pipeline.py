@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growth_metrics.llm import cli, near_duplicates, packing, quality, secret_scan, toxicity
-from growth_metrics.llm.frames import read_corpus_table
+from growth_metrics.llm.frames import LARGE_ROWS, read_corpus_table
 from growth_metrics.llm.tokenization import tokenizer_file
 from growth_metrics.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize(stage(spark, docs, sf_dir), name, LARGE_ROWS)
     return docs
 
 
