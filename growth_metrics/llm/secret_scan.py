@@ -5,7 +5,7 @@ pattern runs on those alone. A rule without mandatory trigrams runs on every doc
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +31,15 @@ class Rule:
     """A Java pattern that never matches the empty string, and the ``group`` that is the secret.
 
     The group must end the match; put what follows it in a lookahead. Matches are leftmost and don't
-    overlap. Those whose secret is shorter than ``min_length`` are then dropped.
+    overlap. Those whose secret is shorter than ``min_length`` are then dropped. A span covers
+    the secret alone or, with ``whole_match``, also what leads up to it, such as its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, access key ids, and long hexadecimal strings.
@@ -48,6 +50,7 @@ BASE_RULES = (
         r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -109,7 +112,11 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[SECRET]"
 ) -> DataFrame:
-    """``docs`` with each secret, or run of overlapping ones, replaced. Null texts stay null."""
+    """``docs`` with each secret, or run of overlapping ones, replaced. Null texts stay null.
+
+    What leads up to a secret, such as the name that it is assigned to, stays in the text.
+    """
+    rules = [replace(rule, whole_match=False) for rule in rules]
     saved = unused_name(docs, "secrets")
     renamed = docs.withColumnRenamed("secrets", saved)
     text = F.when(F.size("secrets") > 0, _redacted(F.col("text"), F.col("secrets"), placeholder))
@@ -126,14 +133,17 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
         F.regexp_extract_all(text, pattern, rule.group).alias("secrets"),
     )
 
-    def span(end: Column, secret: Column) -> Column:
-        return F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind))
-
     def locate(parts: Column) -> Column:
+        covered = parts.matches if rule.whole_match else parts.secrets
+
+        def span(end: Column, i: Column) -> Column:
+            found = F.struct(end - F.length(covered[i]), F.lit(number), end, F.lit(rule.kind))
+            return F.when(F.length(parts.secrets[i]) >= rule.min_length, found)
+
         steps = F.transform(parts.matches, lambda m, i: F.length(parts.gaps[i]) + F.length(m))
-        return F.zip_with(_running(steps, lambda a, b: a + b), parts.secrets, span).cast(_SPANS)
+        return F.transform(_running(steps, lambda a, b: a + b), span).cast(_SPANS)
 
-    return F.filter(_let(parts, locate), lambda s: s["end"] - s["start"] >= rule.min_length)
+    return F.filter(_let(parts, locate), lambda span: span.isNotNull())
 
 
 def _redacted(text: Column, spans: Column, placeholder: str) -> Column:

@@ -27,8 +27,11 @@ PLAIN_RULES = [RULES[0], Rule("access", "AKIA[A-Z0-9]+", 0, 20), Rule("hex", "[0
 
 
 def scan(text, rules=(*PLAIN_RULES, *FORMAT_RULES)):
+    def start(match, rule):
+        return match.start() if rule.kind == "assign" else match.start(rule.group)
+
     return sorted(
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (start(match, rule), number, match.end(rule.group), rule.kind)
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -116,6 +119,23 @@ def test_redaction_merges_overlaps_and_touches_nothing_else(documents):
     assert redact_secrets(documents([])).isEmpty()
 
 
+def test_an_assignment_starts_at_its_name_but_is_judged_by_its_value(spark, documents, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        '😀 Token = "abcdef"': (1, 0, 0, "assign:2:17"),
+        "password=short": (0, 0, 0, ""),
+        "token=no secret:abcdef": (1, 0, 0, "assign:9:22"),
+        f"api_key={HEX}": (1, 0, 1, "assign:0:40,hex:8:40"),
+        "passwd=AKIA" + "X" * 16: (1, 1, 0, "assign:0:27,access:7:27"),
+    }
+    documents(enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_the_query_digests_the_base_spans_without_python(spark):
     def listed(spans):
         return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
