@@ -6,6 +6,7 @@ Events are reduced to one row per customer and day or month before any join or w
 many events one account sends, it then has no more rows than the calendar.
 """
 
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -33,6 +34,9 @@ TRAILING_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 # 2^14 registers keep a daily sketch under 17 kB, with a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+# To drop redeliveries, a task holds all of its events in memory.
+EVENTS_PER_TASK = 500_000
+
 
 def active_events(events: DataFrame) -> DataFrame:
     """The active events, redeliveries included, with ``activity_date`` and ``month_start``."""
@@ -45,17 +49,23 @@ def active_events(events: DataFrame) -> DataFrame:
 def active_users_by_period(
     events: DataFrame, customers: DataFrame, grains: Sequence[str] = ("day", "week", "month")
 ) -> DataFrame:
-    """Exact active users, those of them who are valid customers, and usage per calendar period."""
+    """Exact active users, those of them who are valid customers, and usage per calendar period.
+
+    A user is counted on their first active day of a period, so no task keeps a period's users.
+    """
+    previous_day = F.lag("activity_date").over(
+        Window.partitionBy("customerid").orderBy("activity_date")
+    )
+    is_first = F.expr("previous_day IS NULL OR previous_day < period_start")
     return (
         _uses_by(events, "customerid", "activity_date")
+        .withColumn("previous_day", previous_day)
         .join(known_ids(valid_customers(customers)), "customerid", "left")
         .select("*", F.inline(periods_of("activity_date", grains)))
-        .groupBy("customerid", "known", "grain", "period_start")
-        .agg(F.sum("uses").alias("uses"))
         .groupBy("grain", "period_start")
         .agg(
-            F.count("*").alias("active_users"),
-            F.count("known").alias("valid_active_users"),
+            F.count_if(is_first).alias("active_users"),
+            F.count_if(is_first & F.col("known")).alias("valid_active_users"),
             F.sum("uses").alias("total_usage"),
         )
         .withColumn("usage_per_active_user", F.try_divide("total_usage", "active_users"))
@@ -241,6 +251,13 @@ def estimate_active_users(
 
 
 def _uses_by(events: DataFrame, *key: str) -> DataFrame:
-    """The active events' summed ``uses`` per key, counting a redelivered event once."""
-    once = active_events(events).select("event_id", *key, "usage_count").distinct()
+    """The active events' summed ``uses`` per key, counting a redelivered event once.
+
+    The number of tasks follows the number of events. Adaptive execution would go by their
+    compressed size, which is a small part of the memory that they take.
+    """
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(events.count() / EVENTS_PER_TASK))
+    columns = ["event_id", *key, "usage_count"]
+    once = active_events(events).select(*columns).repartition(tasks, *columns).distinct()
     return once.groupBy(*key).agg(F.sum("usage_count").alias("uses"))

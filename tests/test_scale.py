@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from growth_metrics.operators import changes, kpis, retention
+from growth_metrics.operators import activity, changes, kpis, retention
 from growth_metrics.operators.cleaning import clean_customers, clean_usage
 from growth_metrics.operators.copies import fold_copies, unfold_copies
 from growth_metrics.operators.joins import look_up
@@ -15,7 +15,7 @@ from growth_metrics.operators.ranking import running_totals
 from growth_metrics.plans.incremental import MERGED_EVENTS
 from growth_metrics.queries import all_queries
 from growth_metrics.sources import event_table
-from tests.support import assert_rows, event, final_plan, sample_data
+from tests.support import assert_rows, event, final_plan, sample_data, write_tables
 
 # With these, Spark treats the tests' small tables as it would treat huge ones.
 NOTHING_IS_SMALL = {
@@ -119,6 +119,24 @@ def test_the_large_table_is_scanned_once_and_nothing_is_forced_to_broadcast(
     assert "Broadcast" not in plan
 
 
+def test_active_users_are_counted_without_a_group_per_user_and_period(table, customers):
+    days = ["2025-01-30", "2025-01-31", "2025-02-01", "2025-02-03", "2025-02-04"]
+    events = table("usage_events", [event(n, 1, day) for n, day in enumerate(days)] * 2)
+    found = activity.active_users_by_period(events, customers)
+    assert not re.search(r"keys=\[[^\]]*customerid[^\]]*period_start", executed(found))
+    expected = [("day", 1)] * 5 + [("week", 1), ("month", 1)] * 2
+    assert_rows(found.select("grain", "active_users"), expected)
+
+
+@pytest.mark.parametrize("name", ["active_users_by_period", "product_usage_rollup"])
+def test_more_events_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(activity, "EVENTS_PER_TASK", 10, raising=False)
+    tasks = 5 * spark.sparkContext.defaultParallelism
+    events = [event(n, 1, "2025-01-01") for n in range(10 * tasks)]
+    plan = executed(all_queries()[name](spark, write_tables(tmp_path, {"usage_events": events})))
+    assert re.findall(r"hashpartitioning\(event_id[^)]*, (\d+)\)", plan) == [str(tasks)]
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     plan = executed(all_queries()["time_to_core_adoption"](spark, sample_data("sf0.001")))
     (scan,) = re.findall(r"FileScan.*/usage_events\.parquet.*", plan)
