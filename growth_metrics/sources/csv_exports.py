@@ -109,21 +109,13 @@ def read_by_header(
 
     A file is refused unless its header names every column exactly once.
     """
-    first_lines = (
-        scanned.where("file_block_start = 0")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("line_text", "position").alias("line_text"))
-    )
-    own_header = F.when(text_files.first_line_of_piece() == 1, F.col("line_text"))
-    header = F.max(own_header).over(Window.partitionBy(text_files.file_name()))
     fields = split_fields(F.regexp_replace("header", "^\N{BYTE ORDER MARK}", ""))
     places = [(F.array_position("names", name) - 1).cast("int") for name in schema.names]
     layouts = (
-        first_lines.withColumn("header", header)
+        _headers(scanned)
         .withColumn("names", F.transform(fields, lambda field: _canonical(unquote(field), aliases)))
         .select(
-            "file_path",
+            F.explode("paths").alias("file_path"),
             F.array_size("names").alias("width"),
             F.array(*places).alias("places"),
             _header_faults(F.col("names"), schema).alias("header_faults"),
@@ -150,6 +142,24 @@ def _open(spark: SparkSession, path: str) -> tuple[DataFrame, Unread]:
     return text_files.scan_text(spark.read, path), partial(unread_files, spark, path)
 
 
+def _headers(scanned: DataFrame) -> DataFrame:
+    """A row per file: line 1 as ``header``, and the ``paths`` of its pieces.
+
+    Keep both in one aggregation. Beside ``collect_set``, Spark holds one line per file as it reads;
+    for ``min_by`` of a string alone, it would sort all the lines first.
+    """
+    position = F.when(text_files.is_first_split(), F.monotonically_increasing_id())
+    return (
+        scanned.where("file_block_start = 0")
+        .withColumn("position", position)
+        .groupBy(text_files.file_name())
+        .agg(
+            F.min_by("line_text", "position").alias("header"),
+            F.collect_set("file_path").alias("paths"),
+        )
+    )
+
+
 def _parse_by_position(
     lines: DataFrame, schema: T.StructType, lenient: Collection[str] = ()
 ) -> DataFrame:

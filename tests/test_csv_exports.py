@@ -157,6 +157,17 @@ def test_a_file_in_pieces_has_one_header_and_one_numbering(spark, table, tmp_pat
     assert refusals(export) == {"file_name=torn.csv": "2 malformed line(s), the first at line 21"}
 
 
+def test_every_piece_is_read_by_the_header_of_the_first(spark, table, tmp_path):
+    header = "total_usage,customerid,action_type_id"
+    lines = [("whole.csv", n, header if n == 1 else f"{n},1,2") for n in range(1, 30)]
+    lines += [("headless.csv", 11, header), ("headless.csv", 12, "3,3,3")]
+    write_lines(table("usage_csv_lines", lines), str(tmp_path / "files"), lines_per_piece=10)
+    export = csv_exports.read_usage_by_header(spark, str(tmp_path / "files"))
+    assert_rows(export.rows, [(1, 2, n) for n in range(2, 30)])
+    missing = ", ".join(f"missing column {name}" for name in USAGE.names)
+    assert refusals(export) == {"file_name=headless.csv": missing}
+
+
 def test_files_that_spark_passes_over_are_reported(spark, tmp_path):
     folder = write_files(tmp_path, good="header\n1,1,1\n", _late="header\n2,2,2\n", hollow="")
     (tmp_path / "_SUCCESS").touch()

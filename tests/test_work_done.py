@@ -11,17 +11,19 @@ import pytest
 
 from growth_metrics.plans.refresh import load_usage
 from growth_metrics.queries import all_queries
+from growth_metrics.sources.csv_exports import read_usage_by_header
 from growth_metrics.streaming.launch import STREAMS
 from tests.support import Landing, rows_of, sample_data, write_csv
 
 
 @dataclass
 class Work:
-    """Rows over all tasks, and the rows that scans took from each input table."""
+    """Rows over all tasks, those that scans took from each table, and the largest task's bytes."""
 
     read: int = 0
     written: int = 0
     shuffled: int = 0
+    task_memory: int = 0
     scanned: Counter = field(default_factory=Counter)
 
 
@@ -67,6 +69,7 @@ def measuring(spark, tmp_path_factory, with_settings):
                 work.read += metrics["Input Metrics"]["Records Read"]
                 work.written += metrics["Output Metrics"]["Records Written"]
                 work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.task_memory = max(work.task_memory, metrics["Peak Execution Memory"])
                 for update in entry["Task Info"]["Accumulables"]:
                     if update["ID"] in tables:
                         work.scanned[tables[update["ID"]]] += int(update["Update"])
@@ -90,6 +93,19 @@ def test_a_load_writes_its_rows_once_and_shuffles_none(spark, measuring, tmp_pat
     assert 5000 <= work.written < 5020 and work.read < 10_020 and work.shuffled < 20
 
 
+def test_reading_by_header_takes_no_more_memory_for_a_longer_file(spark, measuring, tmp_path):
+    def task_memory(lines):
+        folder = tmp_path / str(lines)
+        header = "customerid,action_type_id,total_usage"
+        write_csv(folder / f"{'usage' * 40}.csv", header, [(1, 1, 1)] * lines)
+        with measuring() as work:
+            export = read_usage_by_header(spark, str(folder))
+        assert export.files.first().loaded_rows == lines
+        return work.task_memory
+
+    assert task_memory(300_000) < 1.1 * task_memory(100)
+
+
 def rows_read_for(measuring, job, stream, deliver) -> int:
     """Work off the backlog, then count what the batch of one more delivery reads."""
     job.catch_up(stream)
