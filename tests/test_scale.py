@@ -159,3 +159,22 @@ def test_a_batch_meets_only_its_busy_days_in_full(spark, tmp_path, table, monkey
     assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 2025-03-01", executed(candidates))
     assert_rows(candidates, [(1,), (5,), (6,)])
     assert_rows(stored.admit(1, batch).select("event_id"), [(7,), (8,)])
+
+
+def test_a_backlog_of_new_days_is_not_read_again_to_be_broadcast(
+    spark, tmp_path, table, monkeypatch
+):
+    def events(days_by_id):
+        rows = [event(n, 1, day) for n, day in days_by_id.items()]
+        return changes.dated_events(table("usage_events", rows))
+
+    monkeypatch.setattr(event_table, "MAX_BROADCAST_KEYS", 3)
+    stored = event_table.EventTable(spark, tmp_path, MERGED_EVENTS, "received_date")
+    stored.admit(0, events({1: "2025-01-01", 2: "2025-01-02", 3: None}))
+    new_days = dict.fromkeys([5, 6, 7], "2025-01-03")
+    batch = events({2: "2025-01-02", 3: None, 4: "2025-01-02", **new_days})
+
+    candidates = stored.stored_keys(batch, ["event_id"])
+    assert "Join" not in executed(candidates)
+    assert_rows(candidates, [(2,), (3,)])
+    assert_rows(stored.admit(1, batch).select("event_id"), [(4,), (5,), (6,), (7,)])

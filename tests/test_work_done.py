@@ -13,7 +13,7 @@ from growth_metrics.plans.refresh import load_usage
 from growth_metrics.queries import all_queries
 from growth_metrics.sources.csv_exports import read_usage_by_header
 from growth_metrics.streaming.launch import STREAMS
-from tests.support import Landing, rows_of, sample_data, write_csv
+from tests.support import Landing, customer, event, rows_of, sample_data, write_csv, write_tables
 
 
 @dataclass
@@ -106,6 +106,18 @@ def test_reading_by_header_takes_no_more_memory_for_a_longer_file(spark, measuri
     assert task_memory(300_000) < 1.1 * task_memory(100)
 
 
+def test_the_live_views_share_their_reads_of_stored_usage(spark, measuring, tmp_path):
+    tables = {
+        "customers_raw": [customer(1, subscribed="2025-01-02")],
+        "usage_raw": [(n, 1, 1) for n in range(5000)],
+        "usage_events": [event(1, 1, "2025-01-03"), event(2, 1, "2025-01-04")],
+    }
+    with measuring() as work:
+        all_queries()["live_kpi_views"](spark, write_tables(tmp_path, tables)).collect()
+    # Once to store it, then once each for the KPIs, the core actions and the row count.
+    assert work.read // 5000 == 4
+
+
 def rows_read_for(measuring, job, stream, deliver) -> int:
     """Work off the backlog, then count what the batch of one more delivery reads."""
     job.catch_up(stream)

@@ -8,7 +8,7 @@ import pytest
 
 from growth_metrics.operators import reports
 from growth_metrics.operators.cleaning import clean_customers
-from growth_metrics.queries import all_queries, inputs, loading
+from growth_metrics.queries import all_queries, inputs, loading, streams
 from tests.support import assert_rows, customer, day, event, run_ahead, write_tables
 from tests.worked_example import CUSTOMERS, USAGE
 
@@ -195,3 +195,24 @@ def test_export_changes_are_counted_and_stored_by_key(spark, tmp_path):
     assert stored.count() == 14
     restated = stored.where("is_restated").select("run_date", "source", "customerid", "change")
     assert_rows(restated, [(FEBRUARY, "customers", 3, "changed"), (MARCH, "usage", 1, "changed")])
+
+
+@pytest.mark.parametrize(
+    ("usage_rows", "pairs", "actions", "power_users"),
+    [([(1, 1, None), (1, 1, None), (1, 2, None), (1, None, 4)], 2, 2, 1), ([(9, 1, 5)], 1, 0, 0)],
+)
+def test_live_views_are_counted_with_null_figures_or_no_rows(
+    spark, tmp_path, usage_rows, pairs, actions, power_users
+):
+    subscribers = [customer(n, subscribed="2025-01-02") for n in (1, 1, None)]
+    tables = {"customers_raw": [*subscribers, customer(2, channel=None)], "usage_raw": usage_rows}
+    figures = streams.live_kpi_views(spark, write_tables(tmp_path, tables))
+    assert_rows(
+        figures.where("metric = 'row_count'").select("view_name", "value"),
+        [
+            *(("dim_customers_clean", 4.0), ("fct_usage_clean", float(pairs))),
+            *(("kpi_signup_channel", 2.0), ("kpi_north_star_subscriber_detail", 3.0)),
+            *((name, 1.0) for name in ("kpi_conversion", "kpi_churn", "kpi_engagement_summary")),
+            *(("kpi_feature_adoption", float(actions)), ("kpi_power_users", float(power_users))),
+        ],
+    )
