Shuffle each export row once in export_changes

Symptom: export_changes shuffled about ten times the bytes that it read.
Evidence: On 0.03 GB it wrote and read 276 MB of shuffle. Rows were doubled for their two runs and shuffled by value (135 MB), then again by key (141 MB).
Fix: Shuffle the rows once by key, into a number of tasks that follows the row count, and double and group them there. A count by key bucket finds hot keys, which keep the two combining shuffles.
Effect: at 1 GB of input CPU 664 -> 604 s, shuffle 2.87 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.98 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 805 -> 235 MB; at 6 GB of input CPU 3215 -> 2371 s, shuffle 16.02 -> 4.19 GB, spill 4.97 -> 0.00 GB, read 3.85 -> 6.37 GB, longest task 43 -> 6 s, peak JVM execution memory of a task 1275 -> 436 MB; with hot keys, at 1 GB of input CPU 650 -> 649 s, shuffle 2.75 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.03 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 872 -> 201 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from growth_metrics.functions.measures import constant, total
 from growth_metrics.operators.changes import USAGE_KEY
+from growth_metrics.operators.hot_keys import size_shuffle
 from growth_metrics.operators.reshaping import stack
 from growth_metrics.schemas import CUSTOMERS, DATE, STRING, schema_of
 from growth_metrics.sources.tables import local_table
@@ -20,6 +21,9 @@ from growth_metrics.sources.tables import local_table
 SOURCES = ("customers", "usage")
 CHANGES = ("added", "removed", "unchanged", "changed")
 
+# A task holds each of its rows in memory for two runs, grouped both by row and by key.
+ROWS_PER_TASK = 100_000
+
 
 def run_dates(customer_snapshots: DataFrame, usage_snapshots: DataFrame) -> list[date]:
     """The days on which either export was delivered, in order."""
@@ -69,6 +73,18 @@ def count_changes(compared: DataFrame, runs: Sequence[date]) -> DataFrame:
 
 def _compare(
     snapshots: DataFrame, key: Sequence[str], runs: Sequence[date], is_restated: Column
+) -> DataFrame:
+    """Shuffle each row once, by key, so that one task compares all of a key's runs.
+
+    Hot keys are left to the shuffles of the groupings, which combine their rows on the way.
+    """
+    tasks, is_hot = size_shuffle(snapshots, key, ROWS_PER_TASK)
+    parts = snapshots.where(~is_hot).repartition(tasks, *key), snapshots.where(is_hot)
+    return stack(_compare_keys(part, key, runs, is_restated) for part in parts)
+
+
+def _compare_keys(
+    snapshots: DataFrame, key: Sequence[str], runs: Sequence[date], is_restated: Column
 ) -> DataFrame:
     """Each row counts as ``after`` in its own run and ``before`` in the next, so nothing is joined.
 

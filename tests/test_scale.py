@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from growth_metrics.operators import activity, changes, kpis, retention
+from growth_metrics.operators import activity, changes, hot_keys, kpis, retention, snapshots
 from growth_metrics.operators.cleaning import clean_customers, clean_usage
 from growth_metrics.operators.copies import fold_copies, unfold_copies
 from growth_metrics.operators.joins import look_up
@@ -15,7 +15,17 @@ from growth_metrics.operators.ranking import running_totals
 from growth_metrics.plans.incremental import MERGED_EVENTS
 from growth_metrics.queries import all_queries
 from growth_metrics.sources import event_table
-from tests.support import assert_rows, event, final_plan, sample_data, write_tables
+from tests.support import (
+    assert_rows,
+    customer,
+    day,
+    event,
+    final_plan,
+    run_sql,
+    sample_data,
+    sql_of,
+    write_tables,
+)
 
 # With these, Spark treats the tests' small tables as it would treat huge ones.
 NOTHING_IS_SMALL = {
@@ -137,6 +147,29 @@ def test_more_events_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch, name)
     assert re.findall(r"hashpartitioning\(event_id[^)]*, (\d+)\)", plan) == [str(tasks)]
 
 
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_a_shuffle_is_sized_by_its_rows_and_its_hot_key_is_found(spark, hot_id):
+    rows = spark.range(400_000).selectExpr(f"if(id % 5 = 0, {hot_id}, id) AS customerid")
+    tasks, is_hot = hot_keys.size_shuffle(rows, ["customerid"], rows_per_task=400)
+    assert tasks == 1000
+    assert rows.where(~is_hot).where(f"customerid <=> {hot_id}").isEmpty()
+    assert 80_000 <= rows.where(is_hot).count() < 80_200
+
+
+def test_hot_and_ordinary_export_keys_are_compared_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 10)
+    first, second, third = (day(f"2025-0{month}-01") for month in (1, 2, 3))
+    customers, usage = [], []
+    for n, copies in ((None, 20), (7, 20), (8, 1)):
+        customers += [(first, *customer(n)), (second, *customer(n, None, None))] * copies
+        customers += [(third, *customer(n, None, None))] * (copies + 1)
+        usage += [(first, n, None, 5), (first, n, None, None), (second, n, None, -1)] * copies
+        usage += [(run, n, 1, uses) for run in (first, second) for uses in range(copies)]
+    folder = write_tables(tmp_path, {"customer_snapshots": customers, "usage_snapshots": usage})
+    query = all_queries()["export_changes"]
+    assert_rows(query(spark, folder), run_sql(sql_of(query), folder))
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     plan = executed(all_queries()["time_to_core_adoption"](spark, sample_data("sf0.001")))
     (scan,) = re.findall(r"FileScan.*/usage_events\.parquet.*", plan)

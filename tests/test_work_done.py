@@ -13,7 +13,16 @@ from growth_metrics.plans.refresh import load_usage
 from growth_metrics.queries import all_queries
 from growth_metrics.sources.csv_exports import read_usage_by_header
 from growth_metrics.streaming.launch import STREAMS
-from tests.support import Landing, customer, event, rows_of, sample_data, write_csv, write_tables
+from tests.support import (
+    Landing,
+    customer,
+    day,
+    event,
+    rows_of,
+    sample_data,
+    write_csv,
+    write_tables,
+)
 
 
 @dataclass
@@ -118,6 +127,18 @@ def test_the_live_views_share_their_reads_of_stored_usage(spark, measuring, tmp_
     assert work.read // 5000 == 4
 
 
+def test_export_rows_are_shuffled_once(spark, measuring, tmp_path):
+    runs = [day(f"2025-0{month}-01") for month in range(1, 6)]
+    exports = {
+        "customer_snapshots": [(run, *customer(n)) for run in runs for n in range(500)],
+        "usage_snapshots": [(run, n, 1, run.month) for run in runs for n in range(500)],
+    }
+    with measuring() as work:
+        all_queries()["export_changes"](spark, write_tables(tmp_path, exports)).collect()
+    # 5,000 rows, at most a count for each of the 1,000 keys, and the lines of the report.
+    assert 5000 <= work.shuffled < 6500
+
+
 def rows_read_for(measuring, job, stream, deliver) -> int:
     """Work off the backlog, then count what the batch of one more delivery reads."""
     job.catch_up(stream)
