Shuffle a user's monthly usage once in product_usage_rollup

Symptom: product_usage_rollup shuffled nearly twice the bytes that it read.
Evidence: On 0.09 GB it wrote and read 157 MB of shuffle: 63 MB to drop redeliveries, 34 MB to sum by user and product, and 60 MB for a copy of every user at each rollup level.
Fix: Deal events by user, month and product, with hot customers cut into slices, so they are deduplicated and summed in one task. One shuffle of those sums then counts each user on their first row of a product, family and month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 392 -> 320 s, shuffle 1.95 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.70 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 1516 -> 1041 s, shuffle 12.38 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 4.20 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 872 -> 470 MB; with hot keys, at 1 GB of input CPU 339 -> 354 s, shuffle 1.79 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.68 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growth_metrics.definitions import CORE_ACTIONS, SNAPSHOT_DATE, UNKNOWN
@@ -25,6 +25,7 @@ from growth_metrics.functions.dates import (
 )
 from growth_metrics.functions.measures import total
 from growth_metrics.operators.cleaning import first_signups, subscriptions, valid_customers
+from growth_metrics.operators.hot_keys import size_shuffle
 from growth_metrics.operators.joins import known_ids, look_up
 from growth_metrics.operators.lifecycle import subscription_spans
 from growth_metrics.sources.scratch import materialize
@@ -36,6 +37,8 @@ SKETCH_PRECISION = 14
 
 # To drop redeliveries, a task holds all of its events in memory.
 EVENTS_PER_TASK = 500_000
+# Slices of a hot customer's events land on tasks by hash, so it takes many to fill them evenly.
+SLICES_PER_TASK = 32
 
 
 def active_events(events: DataFrame) -> DataFrame:
@@ -209,21 +212,41 @@ def product_usage_rollup(events: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly active users and usage per product, per product family and overall.
 
     Events of unlisted products, and of products without a family, go to the family ``Unknown``.
+    With a user's month in order of family and product, they are counted on their first row of each
+    group. Those counts add up from level to level, so no user is copied once per level.
     """
-    uses = _uses_by(events, "customerid", "month_start", "product_id")
+    uses = _uses_by(events, "customerid", "month_start", "product_id", sliced=True)
+    # Gathering a user's month before the lookup keeps the family names out of the shuffle.
+    uses = uses.repartition("customerid", "month_start")
     keys = ["month_start", "product_family", "product_id"]
+    user_month = Window.partitionBy("customerid", "month_start").orderBy(*keys[1:])
+
+    def differs(name: str) -> Column:
+        return ~F.lag(name).over(user_month).eqNullSafe(F.col(name))
+
+    is_first = {
+        "all": F.lag("product_family").over(user_month).isNull(),
+        "family": differs("product_family"),
+        "product": differs("product_family") | differs("product_id"),
+    }
+    tallies = (
+        look_up(uses, products.select("product_id", "product_family"), "product_id")
+        .fillna({"product_family": UNKNOWN})
+        .withColumns(is_first)
+        .groupBy(*keys)
+        .agg(*(F.count_if(name).alias(name) for name in is_first), F.sum("uses").alias("uses"))
+    )
     level = (
         F.when(F.grouping("product_family") == 1, "all")
         .when(F.grouping("product_id") == 1, "family")
         .otherwise("product")
     )
+    users = F.coalesce(*(F.when(level == name, F.sum(name)) for name in is_first))
     return (
-        look_up(uses, products.select("product_id", "product_family"), "product_id")
-        .fillna({"product_family": UNKNOWN})
-        .groupingSets([keys, keys[:2], keys[:1]], *keys)
+        tallies.groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
             level.alias("rollup_level"),
-            F.count_distinct("customerid").alias("active_users"),
+            users.alias("active_users"),
             F.sum("uses").alias("total_usage"),
         )
         .select("month_start", "rollup_level", *keys[1:], "active_users", "total_usage")
@@ -250,14 +273,30 @@ def estimate_active_users(
     )
 
 
-def _uses_by(events: DataFrame, *key: str) -> DataFrame:
+def _uses_by(events: DataFrame, *key: str, sliced: bool = False) -> DataFrame:
     """The active events' summed ``uses`` per key, counting a redelivered event once.
 
     The number of tasks follows the number of events. Adaptive execution would go by their
     compressed size, which is a small part of the memory that they take.
+
+    ``sliced`` saves a shuffle by dealing the events by key, so they are summed where they land.
+    A hot customer's keys are then cut into slices, and come back as one row for each slice.
     """
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(events.count() / EVENTS_PER_TASK))
     columns = ["event_id", *key, "usage_count"]
-    once = active_events(events).select(*columns).repartition(tasks, *columns).distinct()
-    return once.groupBy(*key).agg(F.sum("usage_count").alias("uses"))
+    active = active_events(events).select(*columns)
+    if sliced:
+        tasks, is_hot = size_shuffle(events, ["customerid"], EVENTS_PER_TASK)
+        slices = F.when(is_hot, SLICES_PER_TASK * tasks).otherwise(1)
+        copies = Window.partitionBy(*key, "event_id_slice").orderBy("event_id", "usage_count")
+        key = ("event_id_slice", *key)
+        once = (
+            active.withColumn("event_id_slice", F.pmod(F.xxhash64("event_id"), slices))
+            .repartition(tasks, *key)
+            .withColumn("is_first_copy", F.rank().over(copies) == F.row_number().over(copies))
+            .where("is_first_copy")
+        )
+    else:
+        cores = events.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(events.count() / EVENTS_PER_TASK))
+        once = active.repartition(tasks, *columns).distinct()
+    return once.groupBy(*key).agg(F.sum("usage_count").alias("uses")).drop("event_id_slice")

@@ -170,6 +170,43 @@ def test_hot_and_ordinary_export_keys_are_compared_alike(spark, tmp_path, monkey
     assert_rows(query(spark, folder), run_sql(sql_of(query), folder))
 
 
+def test_the_rollup_spreads_a_hot_customer_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(activity, "EVENTS_PER_TASK", 20_000)
+    events = spark.range(400_000).selectExpr(
+        "id AS event_id",
+        "if(id % 5 = 0, 7, id) AS customerid",
+        "1L AS usage_count",
+        "TIMESTAMP '2025-01-15' AS event_ts",
+    )
+    uses = activity._uses_by(events, "customerid", "month_start", sliced=True)
+    tasks = uses.withColumn("task", F.spark_partition_id()).groupBy("task").sum("uses")
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 1.25 * 400_000 / len(sizes)
+
+
+@pytest.mark.parametrize("hot_key_rows", [10, 1000])
+def test_the_rollup_counts_odd_events_alike_whether_sliced_or_not(
+    spark, tmp_path, monkeypatch, hot_key_rows
+):
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", hot_key_rows)
+    used = [1, 2, 3, 99, None] * 4
+    events = [event(n, 7, "2025-01-01", product=product) for n, product in enumerate(used)] * 2
+    events += [event(50, 8, "2025-01-31", count=count, product=2) for count in (3, 4, 0, None)]
+    events += [event(51, 9, "2025-01-02"), event(52, None, "2025-01-02")]
+    events += [event(53, 10, None, received="2025-01-02")]
+    products = [(1, "Lite", "Solo", 1), (2, "Plus", "Solo", 2), (3, "Beta", None, 3)]
+    folder = write_tables(tmp_path, {"usage_events": events, "products": products})
+    assert_rows(
+        all_queries()["product_usage_rollup"](spark, folder).drop("month_start"),
+        [
+            *(("product", "Solo", 1, 1, 4), ("product", "Solo", 2, 2, 11)),
+            *(("product", "Unknown", product, 1, 4) for product in (3, 99)),
+            *(("product", "Unknown", None, 2, 5), ("all", None, None, 3, 28)),
+            *(("family", "Solo", None, 2, 15), ("family", "Unknown", None, 2, 13)),
+        ],
+    )
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     plan = executed(all_queries()["time_to_core_adoption"](spark, sample_data("sf0.001")))
     (scan,) = re.findall(r"FileScan.*/usage_events\.parquet.*", plan)

@@ -139,6 +139,15 @@ def test_export_rows_are_shuffled_once(spark, measuring, tmp_path):
     assert 5000 <= work.shuffled < 6500
 
 
+def test_the_rollup_shuffles_each_event_and_each_used_product_once(spark, measuring, tmp_path):
+    events = [event(n, n % 100, "2025-01-01", product=n // 500) for n in range(5000)]
+    folder = write_tables(tmp_path, {"usage_events": events, "products": [(1, "Lite", "Solo", 1)]})
+    with measuring() as work:
+        all_queries()["product_usage_rollup"](spark, folder).collect()
+    # 5,000 events, 1,000 pairs of user and product, a count per user, and the lines of the report.
+    assert 5000 <= work.shuffled < 6500
+
+
 def rows_read_for(measuring, job, stream, deliver) -> int:
     """Work off the backlog, then count what the batch of one more delivery reads."""
     job.catch_up(stream)
